@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +39,13 @@ class AnnotationTask:
         if self.batch_size < 1 or self.max_attempts < 1:
             raise ValueError("The batch size and the number of attempts must be positive.")
 
+    @classmethod
+    def from_mapping(cls, settings: Mapping[str, Any]) -> AnnotationTask:
+        """Read the ``annotation`` section and the ``task`` type of a parsed settings file."""
+        description = (settings.get("task") or {}).get("type", cls.description)
+        options = {"description": description, **(settings.get("annotation") or {})}
+        return cls(**options | {"labels": tuple(options.get("labels", cls.labels))})
+
     @property
     def fallback_label(self) -> str:
         return self.labels[0]

@@ -18,7 +18,7 @@ from corpusmill.operators.distributions import (
     summarize_lengths,
     whiskers,
 )
-from corpusmill.operators.joins import union_all
+from corpusmill.operators.joins import local_table, union_all
 from corpusmill.operators.quality import as_metrics
 from corpusmill.operators.ranking import top_rows, top_rows_per_group
 
@@ -86,7 +86,9 @@ def corpus_profile(rows: DataFrame) -> DataFrame:
 
 def describe_lengths(rows: DataFrame) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of ``chars`` and of ``words``."""
-    lengths = _measures(rows).unpivot([], None, "measure", "value")
+    # A row of nulls counts for nothing, but keeps both measures in the result of an empty corpus.
+    nothing = local_table(rows.sparkSession, [(None, None)], "chars int, words int")
+    lengths = _measures(rows).union(nothing).unpivot([], None, "measure", "value")
     summary = summarize_lengths(lengths, F.col("value"), ["measure"])
     return summary.select("measure", "n", "mean", "std", "minimum", "q1", "median", "q3", "maximum")
 
