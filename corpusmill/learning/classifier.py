@@ -109,6 +109,7 @@ class TextClassifier:
             {
                 "rank": np.arange(1, n_terms + 1),
                 "term": self.vocabulary.terms,
+                "doc_freq": self.vocabulary.doc_freq,
                 "idf": self.vocabulary.idf,
                 "coefficients": pa.array(list(by_term), pa.list_(pa.float64())),
             }

@@ -19,7 +19,9 @@ from corpusmill.learning.selection import (
     certainty,
     check_strategies,
 )
-from corpusmill.learning.training import train
+from corpusmill.learning.training import fit
+from corpusmill.learning.training_set import TrainingSet
+from corpusmill.learning.vocabulary import Vocabulary
 from corpusmill.operators.joins import local_table, union_all
 from corpusmill.operators.ranking import DEFAULT_SEED, random_key
 from corpusmill.operators.splits import SEED_SIZE, TEST_SHARE, active_learning_split
@@ -78,7 +80,8 @@ class Experiment:
         return _history([step for steps in runs for step in steps], test)
 
     def _fit(self, labeled: DataFrame) -> TextClassifier:
-        return train(labeled, self.model_key, self.vocabulary_size)
+        vocabulary = Vocabulary.fit(labeled, self.vocabulary_size)
+        return fit(TrainingSet(labeled, vocabulary, hand_labeled=True), self.model_key)
 
     def _grow(self, start: _Step, pool: DataFrame) -> list[_Step]:
         steps, labeled = [start], start.added

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from corpusmill.learning.training_set import TrainingSet
 
 MAX_ITERATIONS = 1000
 
-# Sets of up to this size, which is what people label by hand, are solved without Spark passes.
-HAND_LABELED_SIZE = 500
+# The most hand-labelled examples that are solved in memory rather than by Spark passes.
+IN_MEMORY_LIMIT = 1000
+
+# The solver stops once its recent passes have lowered the summed loss by less than about this.
+_LOSS_RESOLUTION = 0.01
 
 
 def fit_logistic(data: TrainingSet, balanced: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -20,36 +23,40 @@ def fit_logistic(data: TrainingSet, balanced: bool) -> tuple[np.ndarray, np.ndar
 
     Of two classes the first scores 0; more than two get a multinomial model.
     """
-    rows = data.rows.withColumn("weight", F.col("class_weight") if balanced else F.lit(1.0))
-    solve = _solve_in_memory if data.size <= HAND_LABELED_SIZE else _solve_on_spark
-    coefficients, intercepts = solve(data, rows)
+    weight = (F.col("class_weight") if balanced else F.lit(1.0)).alias("weight")
+    is_few = data.hand_labeled and data.size <= IN_MEMORY_LIMIT
+    coefficients, intercepts = (_solve_in_memory if is_few else _solve_on_spark)(data, weight)
     if len(data.sizes) == 2:
         return np.insert(coefficients, 0, 0.0, axis=0), np.insert(intercepts, 0, 0.0)
     return coefficients, intercepts
 
 
-def _solve_on_spark(data: TrainingSet, rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    # Spark ML averages the loss, so the same optimum needs a penalty of one over the examples.
+def _solve_on_spark(data: TrainingSet, weight: Column) -> tuple[np.ndarray, np.ndarray]:
+    # Spark ML averages the loss, so the penalty and the tolerance are divided by the examples.
     estimator = LogisticRegression(
-        regParam=1 / data.size, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-6
+        regParam=1 / data.size,
+        weightCol="weight",
+        standardization=False,
+        maxIter=MAX_ITERATIONS,
+        tol=float(np.clip(_LOSS_RESOLUTION / data.size, 1e-8, 1e-5)),
     )
-    if len(data.sizes) == 2:
-        rows = data.with_scale_floor(rows)
-    model = estimator.fit(data.in_solver_tasks(rows))
-    return model.coefficientMatrix.toArray(), model.interceptVector.toArray()
+    model = estimator.fit(data.in_solver_tasks(data.vectors().select("features", "label", weight)))
+    return data.basis.by_term(model.coefficientMatrix.toArray()), model.interceptVector.toArray()
 
 
-def _solve_in_memory(data: TrainingSet, rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def _solve_in_memory(data: TrainingSet, weight: Column) -> tuple[np.ndarray, np.ndarray]:
     """Bound optimisation (Boehning, 1992), with one unknown per example instead of per term.
 
     The log loss never curves by more than a half, so each step is the same ridge regression on
     new targets, and its matrix is inverted once.
     """
-    examples = sorted(rows.select("text_id", "features", "label", "weight").collect())
-    features = np.array([example.features.toArray() for example in examples])
-    truth = np.eye(len(data.sizes))[[example.label for example in examples]]
-    products, ones = features @ features.T, np.ones((len(examples), 1))
-    ridge = products + np.diag([2 / example.weight for example in examples])
+    examples = data.rows.select("text_id", "tokens", "label", weight).toArrow().sort_by("text_id")
+    cells = data.vocabulary.weigh(examples["tokens"].combine_chunks())
+    features = np.zeros((data.size, data.vocabulary.dimension))
+    features[cells.row, cells.term] = cells.weight
+    truth = np.eye(len(data.sizes))[examples["label"].to_numpy()]
+    products, ones = features @ features.T, np.ones((data.size, 1))
+    ridge = products + np.diag(2 / examples["weight"].to_numpy())
     solver = np.linalg.inv(np.block([[ridge, ones], [ones.T, 0]]))[:, :-1]
 
     scores = np.zeros_like(truth)

@@ -50,7 +50,7 @@ def fit_calibrated_svm(data: TrainingSet) -> tuple[np.ndarray, np.ndarray]:
     """
     sizes = fold_sizes(data.sizes).tolist()
     quotas = {name: by_fold[:-1] for name, by_fold in zip(data.sizes, sizes, strict=True)}
-    folded = deal(data.rows, quotas, "calibration folds").withColumn("weight", F.lit(1.0))
+    folded = deal(data.vectors(), quotas, "calibration folds")
 
     def fit_one(task: tuple[int, int]) -> tuple[np.ndarray, float]:
         fold, label = task
@@ -62,11 +62,10 @@ def fit_calibrated_svm(data: TrainingSet) -> tuple[np.ndarray, np.ndarray]:
             return np.zeros(data.vocabulary.dimension), math.log(n_true / (data.size - n_true))
         rows = folded.withColumn("label", (F.col("label") == label).cast("int"))
         estimator = LinearSVC(regParam=1 / n_fitted, standardization=False, maxIter=MAX_ITERATIONS)
-        others = data.with_scale_floor(rows.where(F.col("part") != fold))
-        svm = estimator.fit(data.in_solver_tasks(others))
+        svm = estimator.fit(data.in_solver_tasks(rows.where(F.col("part") != fold)))
         held_out = svm.transform(rows.where(F.col("part") == fold))
         slope, offset = _sigmoid(data.in_solver_tasks(held_out), n_held_true, n_held - n_held_true)
-        return slope * svm.coefficients.toArray(), slope * svm.intercept + offset
+        return slope * data.basis.by_term(svm.coefficients.values), slope * svm.intercept + offset
 
     shape = (FOLDS, len(sizes))
     fitted = map_concurrently(folded.sparkSession, fit_one, product(*map(range, shape)))

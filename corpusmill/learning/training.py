@@ -3,22 +3,16 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import DataFrame
 
 from corpusmill.learning.classifier import TextClassifier, check_model_key
 from corpusmill.learning.logistic import fit_logistic
+from corpusmill.learning.naive_bayes import fit_naive_bayes
 from corpusmill.learning.svm import fit_calibrated_svm
 from corpusmill.learning.training_set import TrainingSet
 from corpusmill.learning.vocabulary import VOCABULARY_SIZE, Vocabulary
 
 
-def _fit_naive_bayes(data: TrainingSet) -> tuple[np.ndarray, np.ndarray]:
-    """Log likelihoods with add-one smoothing, and log priors that, unlike Spark ML's, have none."""
-    model = NaiveBayes(smoothing=1.0).fit(data.rows)
-    return model.theta.toArray(), np.log(np.array(list(data.sizes.values())) / data.size)
-
-
 def fit(data: TrainingSet, model_key: str = "logreg") -> TextClassifier:
     """Fit one kind of model on a training set. With a single class, it always predicts that."""
     check_model_key(model_key)
@@ -27,7 +21,7 @@ def fit(data: TrainingSet, model_key: str = "logreg") -> TextClassifier:
     elif model_key == "svm":
         coefficients, intercepts = fit_calibrated_svm(data)
     elif model_key == "nb":
-        coefficients, intercepts = _fit_naive_bayes(data)
+        coefficients, intercepts = fit_naive_bayes(data)
     else:
         coefficients, intercepts = fit_logistic(data, balanced=model_key == "logreg_balanced")
     return TextClassifier(
@@ -45,4 +39,4 @@ def train(
 ) -> TextClassifier:
     """Fit a vocabulary and a model on all the examples."""
     check_model_key(model_key)
-    return fit(TrainingSet.prepare(examples, Vocabulary.fit(examples, vocabulary_size)), model_key)
+    return fit(TrainingSet(examples, Vocabulary.fit(examples, vocabulary_size)), model_key)

@@ -1,16 +1,16 @@
-"""Examples of ``text_id``, ``text`` and ``auto_label`` in the form that Spark ML fits models on."""
+"""Examples of ``text_id``, ``text`` and ``auto_label``, made ready for fitting models."""
 
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Mapping
-from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpusmill.functions.terms import tokenize
+from corpusmill.learning.vectors import SolverBasis
 from corpusmill.learning.vocabulary import Vocabulary
 from corpusmill.operators.joins import local_table
 from corpusmill.operators.splits import class_sizes
@@ -25,52 +25,46 @@ _MAX_COEFFICIENTS = 50_000_000
 
 def balanced_weights(sizes: Mapping[str, int]) -> dict[str, float]:
     """Weights under which all classes count the same, and the examples as many as they are."""
-    return {name: sum(sizes.values()) / (len(sizes) * size) for name, size in sizes.items()}
+    n_examples = sum(sizes.values())
+    return {name: n_examples / (len(sizes) * size) for name, size in sizes.items()}
 
 
-@dataclass(frozen=True)
 class TrainingSet:
-    """Examples as TF-IDF vectors, staged once for all the passes of all the models fitted on them.
+    """Examples with their vocabulary and class sizes, shared by all models fitted on them.
 
-    ``rows`` has ``features``, the class's index as ``label``, and its ``class_weight``.
+    ``rows`` has each example's ``tokens``, its class's index as ``label`` and its ``class_weight``.
+    ``hand_labeled`` marks a set whose size is a labelling budget, not a share of the corpus.
     """
 
-    vocabulary: Vocabulary
-    sizes: Mapping[str, int]
-    rows: DataFrame
-
-    @classmethod
-    def prepare(cls, examples: DataFrame, vocabulary: Vocabulary) -> TrainingSet:
-        sizes = class_sizes(examples)
-        if not sizes:
+    def __init__(self, examples: DataFrame, vocabulary: Vocabulary, hand_labeled: bool = False):
+        self.vocabulary = vocabulary
+        self.hand_labeled = hand_labeled
+        self.basis = SolverBasis(vocabulary)
+        self.sizes = class_sizes(examples)
+        self.size = sum(self.sizes.values())
+        if not self.sizes:
             raise ValueError("There are no examples to train on.")
-        if len(sizes) * vocabulary.dimension > _MAX_COEFFICIENTS:
-            raise ValueError(f"{len(sizes)} classes are too many for {vocabulary.dimension} terms.")
+        if len(self.sizes) * vocabulary.dimension > _MAX_COEFFICIENTS:
+            raise ValueError(f"{len(self.sizes)} classes are too many for this vocabulary.")
+        weights = balanced_weights(self.sizes)
         classes = local_table(
             examples.sparkSession,
-            [(name, i, weight) for i, (name, weight) in enumerate(balanced_weights(sizes).items())],
+            [(name, index, weights[name]) for index, name in enumerate(self.sizes)],
             "auto_label string, label int, class_weight double",
         )
-        features = vocabulary.vectors(tokenize("text")).alias("features")
-        vectors = examples.select("text_id", "auto_label", features)
-        return cls(vocabulary, sizes, stage(vectors.join(F.broadcast(classes), "auto_label")))
-
-    @property
-    def size(self) -> int:
-        return sum(self.sizes.values())
+        texts = examples.select("text_id", "auto_label", tokenize("text").alias("tokens"))
+        self.rows = texts.join(F.broadcast(classes), "auto_label")
+        self._vectors: DataFrame | None = None
+        self._staging = threading.Lock()
+
+    def vectors(self) -> DataFrame:
+        """The rows with ``features`` in place of tokens, staged once for all passes and models."""
+        with self._staging:
+            if self._vectors is None:
+                features = self.basis.vectors(F.col("tokens"))
+                self._vectors = stage(self.rows.withColumn("features", features).drop("tokens"))
+            return self._vectors
 
     def in_solver_tasks(self, rows: DataFrame) -> DataFrame:
         """Some of the rows, in no more tasks than an iterative solver can make good use of."""
         return rows.coalesce(math.ceil(self.size / _EXAMPLES_PER_TASK))
-
-    def with_scale_floor(self, rows: DataFrame) -> DataFrame:
-        """Rows of ``features``, ``label`` and ``weight`` that a two-class model converges fast on.
-
-        Spark ML divides every feature by its deviation while it solves. That stretches rare terms
-        so far that it needs several times the passes. One more row, huge in every feature and of
-        next to no weight, puts a floor under the deviations and leaves the optimum where it is.
-        A multinomial model cannot have it: its loss would overflow on that row.
-        """
-        everywhere = array_to_vector(F.array_repeat(F.lit(2e12), self.vocabulary.dimension))
-        floor = rows.sparkSession.range(0, 1, 1, 1).select(everywhere, F.lit(0), F.lit(1e-24))
-        return rows.select("features", "label", "weight").union(floor)

@@ -9,7 +9,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -92,6 +91,16 @@ def _occurrences(token_lists: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
     return np.concatenate([rows, rows[1:][within_text]]), found
 
 
+def row_lists(row: np.ndarray, n_rows: int, values: np.ndarray | pa.Array) -> pa.ListArray:
+    """Gather values, which are ordered by their ``row``, into one list per row."""
+    starts = np.searchsorted(row, np.arange(n_rows + 1))
+    return pa.ListArray.from_arrays(starts.astype(np.int32), values)
+
+
+def structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
 class TermWeights(NamedTuple):
     """The non-zero cells of a batch's TF-IDF matrix, ordered by row and then by term."""
 
@@ -102,9 +111,7 @@ class TermWeights(NamedTuple):
     n_rows: int
 
     def per_row(self, cells: np.ndarray | pa.Array) -> pa.ListArray:
-        """One value per cell, gathered into a list per row."""
-        starts = np.searchsorted(self.row, np.arange(self.n_rows + 1))
-        return pa.ListArray.from_arrays(starts.astype(np.int32), cells)
+        return row_lists(self.row, self.n_rows, cells)
 
     def row_sums(self, cells: np.ndarray) -> np.ndarray:
         return np.bincount(self.row, cells, self.n_rows)
@@ -112,13 +119,14 @@ class TermWeights(NamedTuple):
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Fitted terms in rank order, with their idf.
+    """Fitted terms in rank order, with the number of texts that hold each, and their idf.
 
     It has a fixed size, however large the corpus, and travels with the tasks. Applying it looks
     up a whole Arrow batch of terms at once and needs neither a join nor a shuffle.
     """
 
     terms: pa.Array
+    doc_freq: np.ndarray
     idf: np.ndarray
 
     @classmethod
@@ -127,7 +135,8 @@ class Vocabulary:
 
     @classmethod
     def from_arrow(cls, ranked: pa.Table) -> Vocabulary:
-        return cls(ranked["term"].combine_chunks(), ranked["idf"].to_numpy())
+        numbers = (ranked[name].to_numpy() for name in ("doc_freq", "idf"))
+        return cls(ranked["term"].combine_chunks(), *numbers)
 
     @property
     def dimension(self) -> int:
@@ -150,7 +159,7 @@ class Vocabulary:
         @F.arrow_udf("array<struct<term: string, weight: double>>")
         def weights_by_term(token_lists: pa.Array) -> pa.Array:
             cells = self.weigh(token_lists)
-            return cells.per_row(_structs(term=self.terms.take(cells.term), weight=cells.weight))
+            return cells.per_row(structs(term=self.terms.take(cells.term), weight=cells.weight))
 
         return weights_by_term(tokens)
 
@@ -161,7 +170,7 @@ class Vocabulary:
         def weights_by_rank(token_lists: pa.Array) -> pa.Array:
             cells = self.weigh(token_lists)
             n_tokens = token_lists.value_lengths().fill_null(0).to_numpy().astype(np.int64)
-            return _structs(
+            return structs(
                 n_terms=np.maximum(2 * n_tokens - 1, 0),
                 n_known=cells.row_sums(cells.occurrences).astype(np.int64),
                 term_ranks=cells.per_row(cells.term + 1),
@@ -169,22 +178,3 @@ class Vocabulary:
             )
 
         return weights_by_rank(tokens)
-
-    def vectors(self, tokens: Column) -> Column:
-        """A text's weights as a sparse Spark ML vector."""
-
-        @F.arrow_udf(VectorUDT())
-        def sparse_vectors(token_lists: pa.Array) -> pa.Array:
-            cells = self.weigh(token_lists)
-            return _structs(
-                type=np.zeros(cells.n_rows, np.int8),
-                size=np.full(cells.n_rows, self.dimension, np.int32),
-                indices=cells.per_row(cells.term),
-                values=cells.per_row(cells.weight),
-            )
-
-        return sparse_vectors(tokens)
-
-
-def _structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
-    return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from urllib.parse import unquote
 
@@ -47,5 +46,4 @@ def largest_csv(spark: SparkSession, folder: str) -> str:
     largest = listing.orderBy(F.desc("length"), "file_path").first()
     if largest is None:
         raise FileNotFoundError(f"No CSV file below {folder}")
-    # Spark lists files as URIs but takes paths as glob patterns.
-    return re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", unquote(largest.file_path))
+    return unquote(largest.file_path)

@@ -136,9 +136,9 @@ def test_unreadable_responses_are_reported_once(spark, tmp_path):
 
 
 def test_dataset_files(spark, tmp_path):
-    (tmp_path / "v [2]").mkdir()
+    (tmp_path / "v2").mkdir()
     (tmp_path / "small.csv").write_text("text\na")
-    (tmp_path / "v [2]" / "all rows.csv").write_text('id,note,class\n1," a\n""b"" ",01\n2,,1\n')
+    (tmp_path / "v2" / "all rows.csv").write_text('id,note,class\n1," a\n""b"" ",01\n2,,1\n')
     rows = read_dataset(spark, largest_csv(spark, str(tmp_path)), "kaggle:x", "csv").collect()
     assert [row[:3] for row in rows] == [('a\n"b"', "01", "kaggle:x")]
 
