@@ -43,7 +43,10 @@ def confident_examples(
 
 
 def draft_guide(
-    labeled: DataFrame, model: LanguageModel, task: AnnotationTask = SENTIMENT, n_hard_cases: int = 10
+    labeled: DataFrame,
+    model: LanguageModel,
+    task: AnnotationTask = SENTIMENT,
+    n_hard_cases: int = 10,
 ) -> str:
     """Have the model write a Markdown guide from confident examples and from doubtful texts."""
     shown = [F.col("auto_label").alias("label"), task.excerpt(F.col("text")).alias("text")]
@@ -71,7 +74,9 @@ def _read_proposal(reply: str) -> list[tuple[str, str, str]]:
     """Label, description and overall assessment of each proposed class; none if unreadable."""
     try:
         proposal = json.loads(reply[reply.index("{") : reply.rindex("}") + 1])
-        classes = {str(item["label"]): str(item.get("description", "")) for item in proposal["classes"]}
+        classes = {
+            str(item["label"]): str(item.get("description", "")) for item in proposal["classes"]
+        }
         return [(*described, str(proposal.get("assessment", ""))) for described in classes.items()]
     except (ValueError, TypeError, KeyError):
         return []

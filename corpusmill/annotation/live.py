@@ -47,7 +47,7 @@ class LiveAnnotator:
         for attempt in range(self.task.max_attempts):
             pending = requests
             if replies:
-                answered = union_all(replies).where("usable")
+                answered = union_all(replies).dropna(subset="answers")
                 pending = stage(requests.join(answered, "request", "left_anti"))
                 if pending.isEmpty():
                     break
@@ -55,8 +55,9 @@ class LiveAnnotator:
                 time.sleep(self.retry_seconds * 2 ** (attempt - 1))
             replies.append(log.write(self._ask(pending, attempt + 1, len(replies))))
 
-        current = union_all(replies).where("usable").join(requests, "request", "left_semi")
-        answers = answers_by_text(current.drop("request", "usable"), self.task)
+        usable = union_all(replies).dropna(subset="answers")
+        current = usable.join(requests, "request", "left_semi")
+        answers = answers_by_text(current.drop("request"), self.task)
         return apply_answers(rows.where(F.isnotnull("text")), answers, self.task)
 
     def _ask(self, requests: DataFrame, attempt: int, serial: int) -> DataFrame:
@@ -73,5 +74,5 @@ class LiveAnnotator:
             F.lit(attempt).alias("attempt"),
             F.lit(serial).alias("reply_id"),
             "reply",
-            F.isnotnull(read_answers("reply", F.size("row_ids"))).alias("usable"),
+            read_answers("reply", F.size("row_ids")).alias("answers"),
         )

@@ -31,7 +31,8 @@ def batch_prompts(rows: DataFrame, task: AnnotationTask = SENTIMENT) -> DataFram
 
     Batches follow ``row_id`` across any gaps in it, so only the last one can be short.
     """
-    texts = rows.where(F.isnotnull("text")).select("row_id", task.excerpt(F.col("text")).alias("text"))
+    shown = task.excerpt(F.col("text")).alias("text")
+    texts = rows.where(F.isnotnull("text")).select("row_id", shown)
     numbered = number_rows(with_range_buckets(texts, "row_id"), [], ["row_id"])
     batch_no = F.ceil(F.col("number") / task.batch_size).alias("batch_no")
     members = F.sort_array(F.collect_list(F.struct("row_id", "text"))).alias("members")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from corpusmill.annotation.task import SENTIMENT, AnnotationTask, accepted_confidence
 from corpusmill.functions.expressions import bind
-from corpusmill.functions.json_values import as_list, as_string, at, enclosed, is_object, parse_strict
+from corpusmill.functions.json_values import as_string, enclosed, parse_strict
 from corpusmill.functions.text import strip
 from corpusmill.operators.dedup import first_per_key
 
@@ -17,13 +17,12 @@ _NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 
 def _answer(element: Column) -> Column:
     """A list element's stated label and confidence, or null if it is malformed."""
-    confidence = at(element, "$.confidence")
-    written = confidence.cast("string")
+    written = element["confidence"].cast("string")
     answer = F.struct(
-        as_string(at(element, "$.label")).alias("label"),
-        written.try_cast("double").alias("confidence"),
+        as_string(element["label"]).alias("label"), written.try_cast("double").alias("confidence")
     )
-    return F.when(is_object(element) & (F.isnull(confidence) | written.rlike(_NUMBER)), answer)
+    is_sound = F.isnull(element["confidence"]) | written.rlike(_NUMBER)
+    return F.when(F.isnotnull(element) & is_sound, answer)
 
 
 def read_answers(reply: Column | str, n_texts: Column) -> Column:
@@ -34,32 +33,31 @@ def read_answers(reply: Column | str, n_texts: Column) -> Column:
     """
     unfenced = F.regexp_replace(strip(reply), _CODE_FENCE, "")
     document = F.coalesce(parse_strict(unfenced), parse_strict(enclosed(reply, "[", "]")))
-    answers = F.transform(F.slice(as_list(document), 1, n_texts), _answer)
+    # An element that is not an object comes out as null.
+    elements = F.try_variant_get(document, "$", "array<struct<label variant, confidence variant>>")
+    answers = F.transform(F.slice(elements, 1, n_texts), _answer)
     return bind(answers, lambda found: F.when(F.forall(found, F.isnotnull), found))
 
 
 def answers_by_text(replies: DataFrame, task: AnnotationTask = SENTIMENT) -> DataFrame:
-    """One row per reply and text that it was asked about; ``row_ids`` lists these texts.
+    """One row per reply and text that it was asked about, from its ``row_ids`` and ``answers``.
 
     Adds ``position``, ``row_id``, ``usable``, ``auto_label``, ``confidence`` and ``is_new``.
     Texts that a reply leaves unanswered get the fallback label at confidence 0.
     """
-    kept = [name for name in replies.columns if name not in ("reply", "row_ids")]
+    kept = [name for name in replies.columns if name not in ("reply", "row_ids", "answers")]
     answer = F.get("answers", "pos")
     stated = answer["label"]
     confidence = F.when(F.isnull(answer), 0.0).otherwise(accepted_confidence(answer["confidence"]))
-    return (
-        replies.withColumn("answers", read_answers("reply", F.size("row_ids")))
-        .select(*kept, "answers", F.posexplode("row_ids").alias("pos", "row_id"))
-        .select(
-            *kept,
-            (F.col("pos") + 1).alias("position"),
-            "row_id",
-            F.isnotnull("answers").alias("usable"),
-            task.accepted_label(stated).alias("auto_label"),
-            confidence.alias("confidence"),
-            (F.isnotnull(stated) & F.isnull(task.known_label(stated))).alias("is_new"),
-        )
+    asked = replies.select(*kept, "answers", F.posexplode("row_ids").alias("pos", "row_id"))
+    return asked.select(
+        *kept,
+        (F.col("pos") + 1).alias("position"),
+        "row_id",
+        F.isnotnull("answers").alias("usable"),
+        task.accepted_label(stated).alias("auto_label"),
+        confidence.alias("confidence"),
+        (F.isnotnull(stated) & F.isnull(task.known_label(stated))).alias("is_new"),
     )
 
 
@@ -67,7 +65,8 @@ def logged_answers(log: DataFrame, task: AnnotationTask = SENTIMENT) -> DataFram
     """:func:`answers_by_text` for a log whose batches are ``n_texts`` ids from ``first_row_id``."""
     offsets = F.sequence(F.lit(0), F.col("n_texts") - 1)
     row_ids = F.transform(offsets, lambda offset: F.try_add("first_row_id", offset))
-    return answers_by_text(log.withColumn("row_ids", row_ids), task)
+    answers = read_answers("reply", F.col("n_texts"))
+    return answers_by_text(log.withColumns({"row_ids": row_ids, "answers": answers}), task)
 
 
 def within_attempts(log: DataFrame, task: AnnotationTask = SENTIMENT) -> DataFrame:
@@ -84,7 +83,9 @@ def best_answers(answers: DataFrame) -> DataFrame:
     return first_per_key(narrow, ["row_id"], [~F.col("usable"), "attempt", "reply_id"])
 
 
-def apply_answers(rows: DataFrame, answers: DataFrame, task: AnnotationTask = SENTIMENT) -> DataFrame:
+def apply_answers(
+    rows: DataFrame, answers: DataFrame, task: AnnotationTask = SENTIMENT
+) -> DataFrame:
     """Add ``auto_label``, ``confidence`` and ``is_disputed`` to every row, answered or not."""
     best = best_answers(answers).select("row_id", "auto_label", "confidence")
     fallback = {"auto_label": task.fallback_label, "confidence": 0.0}

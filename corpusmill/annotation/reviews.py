@@ -92,7 +92,7 @@ def text_index(labeled: DataFrame) -> DataFrame:
 
 
 def tally_measures() -> list[Column]:
-    """Aggregates that combine tallies: the number of reviews, and the first and the last of them."""
+    """Aggregates that combine tallies: the number of reviews, and the first and the last one."""
     return [
         total("n_reviews").alias("n_reviews"),
         F.min("first_review").alias("first_review"),
@@ -103,7 +103,8 @@ def tally_measures() -> list[Column]:
 def with_empty_tally(rows: DataFrame) -> DataFrame:
     """Add the tally of a row that nobody has reviewed."""
     none = F.lit(None).cast("struct<review_id: bigint, choice: string>")
-    return rows.withColumns(dict(zip(TALLY_COLUMNS, (F.lit(0).cast("long"), none, none), strict=True)))
+    zero = F.lit(0).cast("long")
+    return rows.withColumns({"n_reviews": zero, "first_review": none, "last_review": none})
 
 
 def match_reviews(reviews: DataFrame, index: DataFrame) -> DataFrame:

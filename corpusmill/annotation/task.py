@@ -22,7 +22,7 @@ class AnnotationTask:
 
     Texts are sent ``batch_size`` at a time, and a batch gets ``max_attempts`` tries. A text
     without a usable answer gets the first label at confidence 0, which sends it to review.
-    ``excerpt_length`` bounds what a request pays for per text; None sends whole texts.
+    Texts are sent whole, unless ``excerpt_length`` bounds what a request pays for per text.
     """
 
     labels: tuple[str, ...] = SENTIMENT_LABELS
@@ -31,7 +31,7 @@ class AnnotationTask:
     threshold: float = REVIEW_THRESHOLD
     batch_size: int = 10
     max_attempts: int = 3
-    excerpt_length: int | None = 500
+    excerpt_length: int | None = None
 
     def __post_init__(self) -> None:
         if not self.labels:
@@ -68,8 +68,10 @@ class AnnotationTask:
 
 
 SENTIMENT = AnnotationTask()
+SENTIMENT_FROM_EXCERPTS = AnnotationTask(excerpt_length=500)
 
 
 def accepted_confidence(stated: Column) -> Column:
     """The confidence that an answer results in, from 0 to 1."""
-    return F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.coalesce(stated, F.lit(UNSTATED_CONFIDENCE))))
+    confidence = F.coalesce(stated, F.lit(UNSTATED_CONFIDENCE))
+    return F.greatest(F.lit(0.0), F.least(F.lit(1.0), confidence))

@@ -22,7 +22,9 @@ from corpusmill.storage.workspace import output_folder
 
 
 def _parser() -> argparse.ArgumentParser:
-    listing = "\n".join(f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in JOBS.items())
+    listing = "\n".join(
+        f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in JOBS.items()
+    )
     parser = argparse.ArgumentParser(
         prog="corpusmill",
         description="Run one job, store its result as the table 'result' and show its first rows.",
@@ -80,8 +82,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job = JOBS[given.job]
     signature = inspect.signature(job)
     try:
-        configured = _configured_options(_read_settings(given.settings) if given.settings else {})
-        options = {name: value for name, value in configured.items() if name in signature.parameters}
+        configured = _configured_options(_read_settings(given.settings)) if given.settings else {}
+        options = {
+            name: value for name, value in configured.items() if name in signature.parameters
+        }
         options.update(map(_given_option, given.set))
         signature.bind(None, given.data_dir, **options)
     except (OSError, TypeError, ValueError) as mistake:

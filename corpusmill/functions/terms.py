@@ -34,7 +34,7 @@ def terms(tokens: Column) -> Column:
 
     def with_pairs(words: Column) -> Column:
         followers = F.slice(words, 2, F.size(words))
-        pairs = F.transform(followers, lambda word, i: F.concat_ws(" ", F.get(words, i), word))
+        pairs = F.transform(followers, lambda word, i: F.concat(F.get(words, i), F.lit(" "), word))
         return F.concat(words, pairs)
 
     return bind(tokens, with_pairs)

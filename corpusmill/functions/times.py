@@ -25,7 +25,9 @@ def utc_date(iso_time: Column) -> Column:
     """The UTC date of an ISO 8601 time, or null if it is unreadable. No offset means UTC."""
     # Spark reads an offset only after seconds.
     with_seconds = F.regexp_replace(iso_time, r"^(.{16})(?=[Z+-])", "$1:00")
-    clock = F.when(
-        iso_time.rlike(f"^{_DATE}{_CLOCK}{_OFFSET}$"), _utc_clock(with_seconds.try_cast("timestamp"))
-    ).when(iso_time.rlike(f"^{_DATE}({_CLOCK})?$"), iso_time.try_cast("timestamp_ntz"))
-    return clock.cast("date")
+    with_offset = _utc_clock(with_seconds.try_cast("timestamp"))
+    return (
+        F.when(iso_time.rlike(f"^{_DATE}{_CLOCK}{_OFFSET}$"), with_offset)
+        .when(iso_time.rlike(f"^{_DATE}({_CLOCK})?$"), iso_time.try_cast("timestamp_ntz"))
+        .cast("date")
+    )

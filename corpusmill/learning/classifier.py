@@ -72,7 +72,7 @@ class TextClassifier:
         return class_probabilities(tokens)
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``probabilities``, ``predicted_label`` and its ``confidence``; works on streams too."""
+        """Add ``probabilities``, ``predicted_label`` and its ``confidence``, to a stream too."""
         scored = rows.withColumn("probabilities", self.probabilities(tokenize("text")))
         return scored.withColumns(
             {

@@ -63,7 +63,7 @@ class Experiment:
         check_model_key(self.model_key)
 
     def run(self, examples: DataFrame) -> DataFrame:
-        """Per strategy and iteration: ``n_labeled``, ``accuracy``, macro ``f1`` and ``added_ids``."""
+        """Per strategy and iteration: ``n_labeled``, ``accuracy``, macro ``f1``, ``added_ids``."""
         narrow = examples.select("text_id", "text", "auto_label")
         parts = active_learning_split(narrow, self.seed_size, self.test_share, self.seed)
         starters, pool, test = (

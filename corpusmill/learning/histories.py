@@ -104,19 +104,19 @@ def report_lines(outcomes: DataFrame, curves: DataFrame) -> DataFrame:
     tables = {
         "Final metrics": (outcomes, ["strategy", "final_size", "final_accuracy", "final_f1"]),
         "Learning curves": (curves, [name for name in curves.columns if name != "experiment_id"]),
-        "Savings against random selection": (outcomes, ["strategy", "reached_at", "saved", "saved_pct"]),
+        "Savings against random": (outcomes, ["strategy", "reached_at", "saved", "saved_pct"]),
     }
-    title = F.format_string(
-        "\n## Experiment %d\n\nBest strategy: **%s** (F1 %.4f)", "experiment_id", "strategy", "final_f1"
-    )
-    heads = [F.lit(f"\n### {name}\n\n{markdown_table(columns, [])}") for name, (_, columns) in tables.items()]
+    verdict = "\n## Experiment %d\n\nBest strategy: **%s** (F1 %.4f)"
+    heads = [F.format_string(verdict, "experiment_id", "strategy", "final_f1")]
+    for name, (_, columns) in tables.items():
+        heads.append(F.lit(f"\n### {name}\n\n{markdown_table(columns, [])}"))
     # A heading has no strategy or size, and nulls sort first, so it precedes its table's rows.
     headings = outcomes.where("is_best").select(
-        "experiment_id", F.posexplode(F.array(title, *heads)).alias("section", "line")
+        "experiment_id", F.posexplode(F.array(*heads)).alias("section", "line")
     )
     bodies = (
         _table_lines(rows, section, columns[0], columns)
         for section, (rows, columns) in enumerate(tables.values(), start=1)
     )
-    lines = union_all([headings, *bodies]).orderBy("experiment_id", "section", "strategy", "n_labeled")
-    return lines.select(F.col("line").alias("value"))
+    order = ["experiment_id", "section", "strategy", "n_labeled"]
+    return union_all([headings, *bodies]).orderBy(*order).select(F.col("line").alias("value"))

@@ -63,7 +63,8 @@ def read_advice(replies: DataFrame) -> DataFrame:
         .when(is_training, "logreg_balanced")
         .otherwise("logreg")
     )
-    seed_size = F.when(size >= 2 * F.col("n_classes").cast("long"), size).otherwise(_seed_size_by_rule())
+    is_enough = size >= 2 * F.col("n_classes").cast("long")
+    seed_size = F.when(is_enough, size).otherwise(_seed_size_by_rule())
     findings = {
         "parsed": F.isnotnull(advice),
         "model_key": model_key,
@@ -104,6 +105,8 @@ def ask_advisor(
             f"{evidence}\nName the key of the model {request} as JSON."
         )
 
-    rows = [(*row, stage, reply_or_none(advisor, prompt(row.asDict()))) for row in profile.collect()]
+    rows = [
+        (*row, stage, reply_or_none(advisor, prompt(row.asDict()))) for row in profile.collect()
+    ]
     schema = f"{profile.schema.toDDL()}, stage string, reply string"
     return read_advice(local_table(examples.sparkSession, rows, schema)).drop("reply")

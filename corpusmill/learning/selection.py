@@ -52,15 +52,16 @@ def least_certain(scores: DataFrame, strategy: str, size: int = BATCH_SIZE) -> D
 
 
 def random_batch(scores: DataFrame, size: int = BATCH_SIZE, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Per model, ``size`` pool examples drawn uniformly, with their ``draw`` and the ``pool_size``."""
+    """Per model, ``size`` pool examples drawn uniformly, with ``draw`` and ``pool_size``."""
     pool = _pool(scores).select(*_EXAMPLE).distinct()
-    drawn = top_rows_per_group(pool, ["model_name"], [random_key("batch", seed, *_EXAMPLE)], size, "draw")
+    order = [random_key("batch", seed, *_EXAMPLE)]
+    drawn = top_rows_per_group(pool, ["model_name"], order, size, "draw")
     sizes = pool.groupBy("model_name").agg(F.count("*").alias("pool_size"))
     return drawn.join(sizes, "model_name").select("model_name", "draw", "example_id", "pool_size")
 
 
 def move_to_labeled(scores: DataFrame, batch: DataFrame) -> DataFrame:
-    """Each example's ``membership`` once ``batch`` has left the pool, and the step it was ``added_in``."""
+    """Each example's ``membership`` once ``batch`` is labelled, and its step as ``added_in``."""
     steps = scores.select(*_EXAMPLE, F.when(F.isnotnull("true_label"), 0).alias("step"))
     added_in = F.min("step")
     return (

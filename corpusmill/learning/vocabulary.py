@@ -27,7 +27,7 @@ def count_terms(documents: DataFrame, identity: str) -> DataFrame:
 
 
 def vocabulary_table(documents: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
-    """The ``size`` most frequent terms with their ``rank``, ``n``, ``doc_freq`` and smoothed ``idf``.
+    """The ``size`` most frequent terms, with ``rank``, ``n``, ``doc_freq`` and smoothed ``idf``.
 
     Each text emits its terms once as they occur and once without repeats, so that one
     aggregation by term gives both counts and no pair of document and term is shuffled.
@@ -164,7 +164,7 @@ class Vocabulary:
         return weights_by_term(tokens)
 
     def coverage(self, tokens: Column) -> Column:
-        """A struct of a text's ``n_terms``, the ``n_known`` ones, ``term_ranks`` and ``weights``."""
+        """A struct of a text's ``n_terms``, ``n_known`` terms, ``term_ranks`` and ``weights``."""
 
         @F.arrow_udf("n_terms long, n_known long, term_ranks array<int>, weights array<double>")
         def weights_by_rank(token_lists: pa.Array) -> pa.Array:

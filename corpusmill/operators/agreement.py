@@ -79,7 +79,9 @@ def annotation_quality(rows: DataFrame, threshold: float = REVIEW_THRESHOLD) ->
     )
 
 
-def confidence_bins(rows: DataFrame, bins: int = 20, threshold: float = REVIEW_THRESHOLD) -> DataFrame:
+def confidence_bins(
+    rows: DataFrame, bins: int = 20, threshold: float = REVIEW_THRESHOLD
+) -> DataFrame:
     """Rows ``n`` and ``n_disputed`` in equal bins from the lowest to the highest confidence."""
     values = rows.select(F.col("confidence").alias("value")).dropna()
     span = values.agg(F.array(F.min("value"), F.max("value"))).scalar()

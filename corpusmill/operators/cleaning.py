@@ -138,7 +138,8 @@ def removal_summary(rows: DataFrame, presets: Mapping[str, Preset] = PRESETS) ->
         F.count("length").alias("distinct"),
     )
     outcomes = union_all(
-        _survivors(texts, preset).withColumn("preset", F.lit(name)) for name, preset in presets.items()
+        _survivors(texts, preset).withColumn("preset", F.lit(name))
+        for name, preset in presets.items()
     )
     counts = outcomes.withColumn("overall", texts.agg(overall).scalar()).select("*", "overall.*")
     return counts.select(

@@ -29,7 +29,7 @@ def _first_delivered(rows: DataFrame) -> DataFrame:
 
 
 class GrowingCorpus:
-    """A text keeps the row under which it first arrived; later copies only add to ``times_seen``."""
+    """A text keeps the row under which it first arrived; copies only add to ``times_seen``."""
 
     def __init__(self, folder: Location):
         self._table = MergedTable(folder, ["text_digest"], _first_delivered)

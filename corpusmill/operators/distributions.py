@@ -32,13 +32,14 @@ def summarize_lengths(
         *(F.count_if(condition).alias(name) for name, condition in conditions.items()),
     )
     known = F.isnotnull("length")
+    frequency = F.when(known, F.struct("length", "times"))
     summary = counted.groupBy(*by).agg(
         total(F.when(known, F.col("times"))).alias("n"),
         F.sum(F.col("length") * F.col("times")).alias("sum"),
         F.min("length").alias("minimum"),
         F.max("length").alias("maximum"),
         F.percentile("length", [0.25, 0.5, 0.75], F.col("times")).alias("quartiles"),
-        F.sort_array(F.collect_list(F.when(known, F.struct("length", "times")))).alias("frequencies"),
+        F.sort_array(F.collect_list(frequency)).alias("frequencies"),
         *(total(name).alias(name) for name in conditions),
     )
     mean = F.try_divide("sum", "n")
@@ -83,7 +84,8 @@ def whiskers() -> tuple[Column, Column]:
 
 def exact_median(rows: DataFrame, column: str) -> DataFrame:
     """One row with the interpolated ``median`` of a column that may have any number of values."""
-    counted = stage(rows.where(F.isnotnull(column)).groupBy(column).agg(F.count("*").alias("times")))
+    values = rows.where(F.isnotnull(column))
+    counted = stage(values.groupBy(column).agg(F.count("*").alias("times")))
     middle = (F.col("group_size") + 1) / 2
     central = number_rows(
         with_range_buckets(counted, column),

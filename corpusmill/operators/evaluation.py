@@ -34,9 +34,8 @@ def class_metrics(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     A class is listed if it is ever true or predicted. A ratio that would divide by zero is 0.
     """
     is_truth = F.col("side") == "true_label"
-    sides = counts.withColumn("is_correct", F.col("true_label") == F.col("predicted_label")).unpivot(
-        [*by, "n", "is_correct"], list(_PAIR), "side", "class_label"
-    )
+    marked = counts.withColumn("is_correct", F.col("true_label") == F.col("predicted_label"))
+    sides = marked.unpivot([*by, "n", "is_correct"], list(_PAIR), "side", "class_label")
 
     def examples(condition):
         return F.sum(F.when(condition, F.col("n")).otherwise(0))

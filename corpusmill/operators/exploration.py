@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import re
+import operator
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,7 +43,8 @@ def _texts(rows: DataFrame) -> DataFrame:
 
 
 def _classed_texts(rows: DataFrame) -> DataFrame:
-    return _texts(rows).withColumn("class_label", F.coalesce(normalize_label("label"), F.lit(UNLABELED)))
+    class_label = F.coalesce(normalize_label("label"), F.lit(UNLABELED))
+    return _texts(rows).withColumn("class_label", class_label)
 
 
 def _measures(rows: DataFrame) -> DataFrame:
@@ -77,9 +79,8 @@ def corpus_profile(rows: DataFrame) -> DataFrame:
     )
     class_name = F.coalesce(lookup(CLASS_NAMES, F.col("label")), "label", F.lit(UNLABELED))
     source_name = F.coalesce(F.regexp_replace("source", "^rss:", "RSS: "), F.lit("unknown"))
-    sections = union_all(
-        [figures, _value_counts(rows, "class", class_name), _value_counts(rows, "source", source_name)]
-    )
+    counts = [_value_counts(rows, "class", class_name), _value_counts(rows, "source", source_name)]
+    sections = union_all([figures, *counts])
     percent = F.try_divide(100 * F.col("value"), rows.agg(F.count("*")).scalar())
     return sections.withColumn("pct", F.when(F.col("section") != "summary", percent))
 
@@ -163,7 +164,7 @@ def top_words_by_class(rows: DataFrame, k: int = 10) -> DataFrame:
 
 def preview_markup(rows: DataFrame, k: int = 5, snippet_length: int = 200) -> DataFrame:
     """Snippets of the first ``k`` texts with leftover HTML anywhere, and the number of all such."""
-    noisy = rows.where(F.col("text").rlike("|".join(map(re.escape, MARKUP_TRACES))))
+    noisy = rows.where(reduce(operator.or_, map(F.col("text").contains, MARKUP_TRACES)))
     return (
         noisy.select("row_id", F.substring("text", 1, snippet_length).alias("snippet"))
         .orderBy("row_id")

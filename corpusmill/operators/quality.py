@@ -79,15 +79,16 @@ def quality_indicators(
     )
 
     texts, forms = F.count_distinct("exact"), F.count_distinct("form")
-    copies = (
-        rows.select(*by, digest("text").alias("exact"), digest(spacing_form("text")).alias("form"))
-        .groupBy(*by)
-        .agg((F.count("exact") - texts).alias("duplicates"), (texts - forms).alias("near_duplicates"))
+    exact, form = digest("text").alias("exact"), digest(spacing_form("text")).alias("form")
+    digests = rows.select(*by, exact, form)
+    copies = digests.groupBy(*by).agg(
+        (F.count("exact") - texts).alias("duplicates"), (texts - forms).alias("near_duplicates")
     )
 
     size = F.when(F.isnotnull("label"), F.col("count"))
     imbalance = F.coalesce(F.max(size) / F.min(size), F.lit(1.0))
-    balance = rows.groupBy(*by, "label").count().groupBy(*by).agg(imbalance.alias("imbalance_ratio"))
+    classes = rows.groupBy(*by, "label").count()
+    balance = classes.groupBy(*by).agg(imbalance.alias("imbalance_ratio"))
     return side_by_side([lengths, copies, balance], by)
 
 
@@ -118,7 +119,8 @@ def quality_findings(
     column = F.regexp_extract("metric", "^missing_(.+)", 1)
     figures = (
         as_metrics(indicators, indicators.columns)
-        .withColumns({"item": column, "metric": F.regexp_replace("metric", "^missing_.+", "missing")})
+        .withColumn("item", column)
+        .withColumn("metric", F.regexp_replace("metric", "^missing_.+", "missing"))
         .where((F.col("metric") != "missing") | (F.col("value") > 0))
     )
     is_inconsistent = F.col("label") != F.col("spelling")
@@ -218,14 +220,17 @@ def estimate_quality(rows: DataFrame, by: Sequence[str]) -> DataFrame:
             F.count("*").alias("n_texts"),
             distinct("text").alias("distinct_texts"),
             distinct(spacing_form("text")).alias("distinct_forms"),
-            *(quartiles[i].alias(f"length_{name}") for i, name in enumerate(("q1", "median", "q3"))),
+            quartiles[0].alias("length_q1"),
+            quartiles[1].alias("length_median"),
+            quartiles[2].alias("length_q3"),
         )
     )
 
 
 def mark_estimated_outliers(rows: DataFrame, rank_error: float = 0.0002) -> DataFrame:
-    """Add ``text_length``, sketched quartiles ``q1`` and ``q3``, and whether to ``keep`` the row."""
-    measured = rows.where(F.isnotnull("text")).withColumn("text_length", F.length("text").cast("long"))
+    """Add ``text_length``, sketched quartiles ``q1`` and ``q3``, and whether to ``keep`` a row."""
+    length = F.length("text").cast("long")
+    measured = rows.where(F.isnotnull("text")).withColumn("text_length", length)
     q1, q3 = measured.approxQuantile("text_length", [0.25, 0.75], rank_error) or (None, None)
-    quartiles = {"q1": F.lit(q1).cast("long"), "q3": F.lit(q3).cast("long")}
-    return measured.withColumns(quartiles).withColumn("keep", F.col("text_length").between(*fences()))
+    bounded = measured.withColumns({"q1": F.lit(q1).cast("long"), "q3": F.lit(q3).cast("long")})
+    return bounded.withColumn("keep", F.col("text_length").between(*fences()))

@@ -18,7 +18,9 @@ DEFAULT_SEED = 42
 Wanted = Callable[[Column, Column], Column]
 
 
-def top_rows(rows: DataFrame, order: Sequence[Column | str], k: int, rank: str = "rank") -> DataFrame:
+def top_rows(
+    rows: DataFrame, order: Sequence[Column | str], k: int, rank: str = "rank"
+) -> DataFrame:
     """The ``k`` rows with the smallest ``order`` values, numbered from 1 in a leading column.
 
     Each task keeps only its own best ``k``. Negate a number to rank by its greatest values.
@@ -34,10 +36,11 @@ def top_rows_per_group(
     """The first ``k`` rows of each group, numbered from 1.
 
     Spark cuts every task's share of a group down to ``k`` rows before the shuffle as long as
-    ``k`` is small. Beyond that, the rows are cut down per input partition first.
+    ``k`` is small. Beyond that, each group is salted and cut down slice by slice first.
     """
     threshold = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    scopes = [by] if k <= threshold else [[*by, F.spark_partition_id()], by]
+    salt = F.pmod(F.xxhash64(*rows.columns), F.lit(_bucket_count(rows)))
+    scopes = [by] if k <= threshold else [[*by, salt], by]
     for scope in scopes:
         number = F.row_number().over(Window.partitionBy(*scope).orderBy(*order))
         rows = rows.withColumn(rank, number).where(F.col(rank) <= k)

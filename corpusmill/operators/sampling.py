@@ -28,7 +28,9 @@ def take_first(rows: DataFrame, by: Sequence[str], order: Sequence[str], limit:
     return _up_to(with_range_buckets(rows, order[0]), by, order, limit).select(*rows.columns)
 
 
-def cap_by_class(rows: DataFrame, group: str, label: str, order: Sequence[str], cap: str) -> DataFrame:
+def cap_by_class(
+    rows: DataFrame, group: str, label: str, order: Sequence[str], cap: str
+) -> DataFrame:
     """At most ``cap`` rows per group, with equal room for each of the group's classes.
 
     Every class gives its first rows. Room that is left over goes to the first unlabelled rows,
@@ -50,7 +52,7 @@ def cap_by_class(rows: DataFrame, group: str, label: str, order: Sequence[str],
 def draw_per_group(
     rows: DataFrame, by: Sequence[str], identity: str, limit: str, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Draw ``limit`` rows from each group without replacement; adds ``draw`` and ``n_candidates``."""
+    """Draw ``limit`` rows per group without replacement; adds ``draw`` and ``n_candidates``."""
     keyed = rows.withColumn("_key", random_key("group draw", seed, identity))
     drawn = _up_to(with_key_buckets(keyed, "_key"), by, ["_key"], limit).drop("_key")
     return drawn.withColumnsRenamed({"number": "draw", "group_size": "n_candidates"})

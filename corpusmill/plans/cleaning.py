@@ -77,7 +77,8 @@ def preset_removal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_text_noise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strip entities, tags and control characters from every text, and tell which changed."""
-    rows = read_texts(spark, data_dir, "raw_texts").withColumn("repaired", clean_text(F.col("text")))
+    raw = read_texts(spark, data_dir, "raw_texts")
+    rows = raw.withColumn("repaired", clean_text(F.col("text")))
     changed = ~F.equal_null("repaired", "text")
     return rows.select("row_id", F.col("repaired").alias("text"), changed.alias("changed"))
 

@@ -85,9 +85,10 @@ class Run:
         return StageResult(examples.count(), *final.agg(F.max("n_labeled"), F.max("f1")).first())
 
     def train(self, out: Location) -> StageResult:
-        figures = train_and_report(self._examples(), out)
-        n_train = F.sum("n_train")
-        return StageResult(*figures.agg(n_train + F.sum("support"), n_train, F.max("f1_macro")).first())
+        classes = train_and_report(self._examples(), out).collect()
+        n_train = sum(row.n_train for row in classes)
+        n_test = sum(row.support for row in classes)
+        return StageResult(n_train + n_test, n_train, classes[0].f1_macro)
 
     def finish(self, stage: str) -> StageResult:
         """The stage's result. It is recorded last, and a stage that has one is not run again."""

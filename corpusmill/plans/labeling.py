@@ -20,7 +20,7 @@ from corpusmill.annotation.replies import (
     prefer_existing_labels,
     within_attempts,
 )
-from corpusmill.annotation.task import SENTIMENT, AnnotationTask
+from corpusmill.annotation.task import SENTIMENT, SENTIMENT_FROM_EXCERPTS, AnnotationTask
 from corpusmill.operators.cleaning import Preset, clean
 from corpusmill.operators.joins import local_table
 from corpusmill.operators.ranking import DEFAULT_SEED
@@ -55,7 +55,7 @@ def _with_logged_labels(rows: DataFrame, data_dir: str, task: AnnotationTask) ->
 
 
 def build_batch_prompts(
-    spark: SparkSession, data_dir: str, task: AnnotationTask = SENTIMENT
+    spark: SparkSession, data_dir: str, task: AnnotationTask = SENTIMENT_FROM_EXCERPTS
 ) -> DataFrame:
     """Cut the raw texts into consecutive batches and word one annotation request for each."""
     return batch_prompts(read_table(spark, data_dir, "raw_texts"), task)
@@ -127,7 +127,7 @@ def annotate_with_supplied_classifier(
     spark: SparkSession,
     data_dir: str,
     classifier: BatchClassifier = keyword_classifier,
-    task: AnnotationTask = SENTIMENT,
+    task: AnnotationTask = SENTIMENT_FROM_EXCERPTS,
 ) -> DataFrame:
     """Label the raw texts with any batch classifier, by default one that counts cue words."""
     annotated = annotate(read_texts(spark, data_dir, "raw_texts"), classifier, task)
@@ -173,7 +173,8 @@ def propose_taxonomy(
     """Have a language model judge the raw texts' labels from a sample and propose classes."""
     raw = normalize_labels(read_table(spark, data_dir, "raw_texts"))
     classes = propose_classes(raw, model, task, sample_size, seed)
-    return StoredTable(output_folder(spark, out_dir, "taxonomy") / "taxonomy").write(classes, "json")
+    out = output_folder(spark, out_dir, "taxonomy")
+    return StoredTable(out / "taxonomy").write(classes, "json")
 
 
 def examples_per_label(spark: SparkSession, data_dir: str, per_label: int = 5) -> DataFrame:

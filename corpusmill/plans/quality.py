@@ -32,7 +32,12 @@ def _findings_document(findings: DataFrame) -> dict[str, Any]:
     """The findings as nested JSON. Should labels be countless, it lists the most frequent."""
     order = [F.desc("value"), "item"]
     listed = top_rows_per_group(findings, ["metric"], order, LISTED_ROWS + 1).collect()
-    document = {"missing": {}, "class_count": {}, "inconsistent_labels": [], "lists_all_labels": True}
+    document = {
+        "missing": {},
+        "class_count": {},
+        "inconsistent_labels": [],
+        "lists_all_labels": True,
+    }
     for row in sorted(listed, key=lambda row: (row.metric, row.rank)):
         value = int(row.value) if row.value is not None and row.value.is_integer() else row.value
         if row.rank > LISTED_ROWS:
@@ -77,10 +82,11 @@ def clean_and_compare(raw: DataFrame, preset: Preset | str, out: Location) -> Da
         return int(value) if value.is_integer() else value
 
     rows = sorted(comparison.collect(), key=lambda row: quality.COMPARED_METRICS.index(row.metric))
-    table = markdown_table(
-        ["Metric", "Before", "After", "Change"],
-        [(name, shown(old), shown(new), signed_change(*change)) for name, old, new, *change in rows],
-    )
+    lines = [
+        (metric, shown(old), shown(new), signed_change(difference, percent))
+        for metric, old, new, difference, percent in rows
+    ]
+    table = markdown_table(["Metric", "Before", "After", "Change"], lines)
     sections = {"Cleaning preset": f"`{preset}`", "Before and after": table}
     write_report(out / "QUALITY_REPORT.md", "Quality report", sections)
     return comparison

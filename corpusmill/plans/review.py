@@ -100,7 +100,8 @@ def store_review_tasks(
     rows: DataFrame, identity: str, out: Location, labels: Sequence[str] = SENTIMENT_LABELS
 ) -> None:
     """Write the rows as ``review_tasks``, one JSON object per line, and the tool's form."""
-    StoredTable(out / "review_tasks").add_version(rows.select(task_json(identity).alias("value")), "text")
+    lines = rows.select(task_json(identity).alias("value"))
+    StoredTable(out / "review_tasks").add_version(lines, "text")
     (out / "review_form.xml").write_text(review_form(labels))
 
 
@@ -130,7 +131,7 @@ def parse_review_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def import_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the exported reviews into the stored ``labeled`` table, a copy of the labelled texts."""
+    """Merge the exported reviews into ``labeled``, a stored copy of the labelled texts."""
     table = StoredTable(output_folder(spark, out_dir, "review-import") / "labeled")
     current = table.read() if table.latest() else _labeled(spark, data_dir)
     return table.write(merge_reviews(current, _exports(spark, data_dir))).select(

@@ -1,5 +1,7 @@
 WITH texts AS (FROM {{measured_texts}}),
-classes AS (SELECT label, class_label, count(*) AS n FROM texts WHERE label IS NOT NULL GROUP BY ALL),
+classes AS (
+    SELECT label, class_label, count(*) AS n FROM texts WHERE label IS NOT NULL GROUP BY ALL
+),
 figures AS (
     SELECT count(*) AS total_rows, count(text) - count(DISTINCT text) AS duplicates,
         count(DISTINCT text) - count(DISTINCT form) AS near_duplicates,

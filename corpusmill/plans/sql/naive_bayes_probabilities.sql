@@ -1,4 +1,4 @@
--- Class probabilities for the enclosing statement's "scored" (id) and "features" (id, term, weight).
+-- Class probabilities for the enclosing statement's "scored" (id), "features" (id, term, weight).
 WITH examples AS (
     SELECT text_id, auto_label AS class_label FROM labeled_texts
     WHERE text IS NOT NULL AND auto_label IS NOT NULL

@@ -1,4 +1,5 @@
-SELECT model_name, true_label AS class_label, coalesce(n / nullif(n_predicted, 0), 0) AS "precision",
+SELECT model_name, true_label AS class_label,
+    coalesce(n / nullif(n_predicted, 0), 0) AS "precision",
     coalesce(n / nullif(n_true, 0), 0) AS recall,
     coalesce(2 * "precision" * recall / nullif("precision" + recall, 0), 0) AS f1,
     n_true::BIGINT AS support

@@ -3,7 +3,7 @@ FROM (
     SELECT doc_id, unnest([token, token || ' ' || follower]) AS term
     FROM (
         SELECT doc_id, unnest(tokens) AS token, unnest(tokens[2:]) AS follower
-        FROM (SELECT doc_id, regexp_extract_all(lower(text), '[\pL\pN_]{2,}') AS tokens FROM documents)
+        FROM (SELECT *, regexp_extract_all(lower(text), '[\pL\pN_]{2,}') AS tokens FROM documents)
     )
 )
 WHERE term IS NOT NULL

@@ -69,7 +69,7 @@ def choose_model_by_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def choose_model_by_advisor(
     spark: SparkSession, data_dir: str, *, model: LanguageModel, purpose: str = TRAINING
 ) -> DataFrame:
-    """Have a language model choose the model from the examples' profile; the rule is the fallback."""
+    """Have a language model choose the model from the examples' profile, or else the rule."""
     return ask_advisor(examples_of(read_table(spark, data_dir, "labeled_texts")), model, purpose)
 
 

@@ -6,7 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from corpusmill.functions.expressions import bind
-from corpusmill.functions.json_values import as_list, as_object, as_text, at, is_object, parse_strict
+from corpusmill.functions.json_values import (
+    as_list,
+    as_object,
+    as_text,
+    at,
+    is_object,
+    parse_strict,
+)
 from corpusmill.sources.entries import entry, outcome
 
 # Envelope members that may hold the entries, in the order they are tried.
@@ -23,9 +30,9 @@ def _unless_empty(value: Column) -> Column:
 
 def _listed_objects(document: Column) -> Column:
     """The members of each entry of a response; null in place of whatever has another shape."""
-    inner = F.coalesce(*(bind(at(document, f"$.{name}"), _unless_empty) for name in ENVELOPE_MEMBERS))
+    members = (bind(at(document, f"$.{name}"), _unless_empty) for name in ENVELOPE_MEMBERS)
     nothing = F.when(is_object(document), F.parse_json(F.lit("[]")))
-    return F.transform(as_list(F.coalesce(inner, nothing, document)), as_object)
+    return F.transform(as_list(F.coalesce(*members, nothing, document)), as_object)
 
 
 def _entry(members: Column) -> Column:

@@ -21,7 +21,7 @@ def _records(content: str) -> list[list[str]]:
     """The records of a CSV text, header first, without empty lines."""
     csv.field_size_limit(max(csv.field_size_limit(), len(content) + 2))
     # The added empty line comes out as an empty record unless an open quote swallows it.
-    *records, last = csv.reader(io.StringIO(content.removeprefix("﻿") + "\n\n", newline=""))
+    *records, last = csv.reader(io.StringIO(content.removeprefix("\ufeff") + "\n\n", newline=""))
     if last:
         raise UnreadableItem("unclosed quote")
     return [record for record in records if record]
@@ -60,7 +60,9 @@ def read_archives(specs: DataFrame, files: DataFrame) -> DataFrame:
 
     Files of equal size go by the smallest ``file_id``. Each task passes on one file per download.
     """
-    sources = sources_of_type(specs, ARCHIVE).select("source_id", "source", "text_field", "label_field")
+    sources = sources_of_type(specs, ARCHIVE).select(
+        "source_id", "source", "text_field", "label_field"
+    )
     is_csv = F.col("file_path").endswith(".csv") & F.isnotnull("content")
     largest_first = F.when(is_csv, F.struct(-F.octet_length("content"), "file_id"))
     file = F.struct(F.col("file_id").alias("item_id"), "content", "fetched_at")

@@ -32,7 +32,8 @@ def read_dataset(
     if file_format == "csv":
         rows = spark.read.csv(path, **_CSV_OPTIONS)
         typed = spark.read.csv(path, inferSchema=True, **_CSV_OPTIONS)
-        columns = detect_columns(typed, text_column, label_column, (CSV_TEXT_NAMES, CSV_LABEL_NAMES))
+        usual = (CSV_TEXT_NAMES, CSV_LABEL_NAMES)
+        columns = detect_columns(typed, text_column, label_column, usual)
     else:
         rows = spark.read.load(path, file_format)
         columns = detect_columns(rows, text_column, label_column)
@@ -42,7 +43,8 @@ def read_dataset(
 def largest_csv(spark: SparkSession, folder: str) -> str:
     """The path, for :func:`read_dataset`, of the largest ``.csv`` file anywhere below a folder."""
     options = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
-    listing = spark.read.load(folder, "binaryFile", **options).select("_metadata.file_path", "length")
+    files = spark.read.load(folder, "binaryFile", **options)
+    listing = files.select("_metadata.file_path", "length")
     largest = listing.orderBy(F.desc("length"), "file_path").first()
     if largest is None:
         raise FileNotFoundError(f"No CSV file below {folder}")

@@ -64,7 +64,8 @@ def read_hub(specs: DataFrame, hub_rows: DataFrame) -> DataFrame:
     """The entry rows of each loadable dataset's chosen split, with class ids turned into names."""
     layouts = hub_layouts(specs).where("loadable")
     records = hub_rows.join(layouts, ["source_id", "split_name"])
-    return entry_rows(records.withColumnRenamed("hub_row_id", "item_id"), bind(_record(), _read_record))
+    items = records.withColumnRenamed("hub_row_id", "item_id")
+    return entry_rows(items, bind(_record(), _read_record))
 
 
 def column_coverage(specs: DataFrame, hub_rows: DataFrame) -> DataFrame:

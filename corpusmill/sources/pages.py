@@ -8,7 +8,6 @@ from html.parser import HTMLParser
 from typing import NamedTuple
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from corpusmill.functions.text import WHITE_SPACE
 from corpusmill.sources.entries import Entry, UnreadableItem, parse_with
@@ -16,7 +15,9 @@ from corpusmill.sources.entries import Entry, UnreadableItem, parse_with
 DEFAULT_SELECTOR = "p"
 
 # HTML elements that have no end tag, and those whose content is not text.
-VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_ELEMENTS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 HIDDEN_ELEMENTS = frozenset({"script", "style"})
 
 _SELECTOR_STEP = re.compile(r"(\*|[\w-]+)?((?:[.#][\w-]+)*)")

@@ -74,11 +74,19 @@ def stream_clean_texts(
     The stream has no state. The stored table decides between copies, so they are recognised
     however far apart they arrive, and the smallest ``row_id`` wins even if it comes last.
     """
+
+    def long_enough(batch: DataFrame) -> DataFrame:
+        """Filtering each batch, not the stream, keeps Spark from repairing every text twice."""
+        kept = batch.where(F.length("text") >= MIN_LENGTH)
+        return kept.withColumn("form", digest(spacing_form("text")))
+
+    def first_of_form(rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, ["form"], ["row_id"])
+
     texts = repair(stream_table(spark, data_dir, "raw_texts", files_per_batch))
-    keyed = texts.where(F.length("text") >= MIN_LENGTH).withColumn("form", digest(spacing_form("text")))
     out = output_folder(spark, out_dir, "clean-stream")
-    table = MergedTable(out / "cleaned", ["form"], lambda rows: first_per_key(rows, ["form"], ["row_id"]))
-    return upsert_stream(keyed, table, out / "progress").drop("form")
+    table = MergedTable(out / "cleaned", ["form"], first_of_form)
+    return upsert_stream(texts, table, out / "progress", long_enough).drop("form")
 
 
 def stream_daily_source_quality(

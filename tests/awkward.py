@@ -11,19 +11,19 @@ TEXTS = [
     None,
     "",
     " \t\n",
-    " 　",
+    "\u00a0\u3000",
     "ok",
     "A good film, and a great cast to go with it.",
     "A good film, and a great cast to go with it.",
-    "a GOOD film,\tand a great cast  to go with it. ",
+    "a GOOD film,\tand a great\u00a0cast  to go with it. ",
     "A good film and a great cast to go with it",
     "<p>A good film, and a great cast to go with it.</p>",
     "Awful &amp; dull &amp;lt; &#8217; &#0039; &#x27; &AMP; &zork; &#38;amp; &l&#116;;",
     "&lt;br&gt;bad &#55357; &#1114112; &#99999999999999999999; &#128578; &#0; &#65279; &#36;1",
-    "bell\x07and\x1ftab\tstay apart\x7f, as do ​ and   lines",
+    "bell\x07and\x1ftab\tstay apart\x7f, as do \u200b and \u2028 lines",
     "Хороший ФИЛЬМ, but the ending was dull — «да»",
     "хороший фильм, but the ending was dull — «да»",
-    "café café CAFÉ straße 映画 🙂 snake_case x 42 a1",
+    "cafe\u0301 café CAFÉ straße 映画 🙂 snake_case x 42 a1",
     "1 < 2 but <" + "long " * 20 + "> is no tag, while <a\nhref=x> is one",
     "?!... --",
     "very very very long and lovely " * 400 + "&amp; bad at the very end",
@@ -65,7 +65,7 @@ def feature(name, dtype="string", class_names=None):
 
 
 def spec(source_id, source_type, **options):
-    return {"source_id": source_id, "source_type": source_type, "locator": f"a/{source_id}"} | options
+    return dict(source_id=source_id, source_type=source_type, locator=f"a/{source_id}") | options
 
 
 REPLIES = [

@@ -32,11 +32,12 @@ class ExactModel:
     def __init__(self, texts, labels, vocabulary_size=15_000, balanced=False):
         occurrences = Counter(term for text in texts for term in terms_of(text))
         holders = Counter(term for text in texts for term in set(terms_of(text)))
-        self.terms = sorted(occurrences, key=lambda term: (-occurrences[term], term))[:vocabulary_size]
+        ranked = sorted(occurrences, key=lambda term: (-occurrences[term], term))
+        self.terms = ranked[:vocabulary_size]
         self.idf = np.log((1 + len(texts)) / (1 + np.array([holders[t] for t in self.terms]))) + 1
         self.classes = sorted(set(labels))
 
-        truth = np.equal.outer(np.array(labels, object), np.array(self.classes, object)).astype(float)
+        truth = np.eye(len(self.classes))[[self.classes.index(label) for label in labels]]
         weights = truth @ (truth.mean() * len(labels) / truth.sum(axis=0)) if balanced else 1
         self.coefficients = self._solve(self._features(texts), truth, np.reshape(weights, (-1, 1)))
 

@@ -13,7 +13,8 @@ from corpusmill.statements import statement
 from tests.support import sql_rows, table_rows
 
 MARKUP = re.compile(
-    r"""(<!--.*?-->|<(?:script|style)\b.*?</(?:script|style)>|<[a-z/!](?:"[^"]*"|'[^']*'|[^>])*>)""",
+    r"(<!--.*?-->|<(?:script|style)\b.*?</(?:script|style)>"
+    r"""|<[a-z/!](?:"[^"]*"|'[^']*'|[^>])*>)""",
     re.DOTALL | re.IGNORECASE,
 )
 
@@ -33,7 +34,9 @@ def _elements(page):
         elif tag and tag[2].lower() not in ("script", "style", "br", "img", "meta"):
             values = {
                 name: "".join(value).split()
-                for name, *value in re.findall(r"""(\w+)=(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", piece)
+                for name, *value in re.findall(
+                    r"""(\w+)=(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", piece
+                )
             }
             traits = {tag[2].lower()}
             traits.update("." + name for name in values.get("class", []))
@@ -108,7 +111,7 @@ def _specs(data_dir, source_type):
 
 def _rows(identity, item, entries, source):
     return [
-        {identity: item[identity], "position": i, "text": text.strip(), "label": label, "source": source}
+        {identity: item[identity]} | dict(position=i, text=text.strip(), label=label, source=source)
         for i, (text, label) in enumerate(entries, start=1)
         if text and text.strip()
     ]

@@ -26,7 +26,8 @@ def test_experiment_matches_a_plain_replay(spark, data, tmp_path):
     for strategy in ("entropy", "margin", "random"):
         steps = [step for step in history if step.strategy == strategy]
         assert [step.n_labeled for step in steps] == [50, 70, 90, 110, 130, 150]
-        assert json.loads((tmp_path / f"history_{strategy}.json").read_text())[5]["f1"] == steps[5].f1
+        written = json.loads((tmp_path / f"history_{strategy}.json").read_text())
+        assert written == [step.asDict() for step in steps]
         labeled, pool, expected = [], parts["pool"], parts["seed"]
         for step in steps:
             if expected is None:
@@ -47,7 +48,9 @@ def test_experiment_matches_a_plain_replay(spark, data, tmp_path):
             }
             expected = None
             if strategy in certainties:
-                expected = sorted(i for _, i in sorted(zip(certainties[strategy].round(12), pool))[:20])
+                expected = sorted(
+                    i for _, i in sorted(zip(certainties[strategy].round(12), pool))[:20]
+                )
     assert "Best strategy" in (tmp_path / "ACTIVE_LEARNING_REPORT.md").read_text()
 
 
@@ -55,7 +58,9 @@ def test_cycle_stands_still_once_the_pool_is_empty(spark, small_data, tmp_path):
     parts = splitting.seed_pool_test_split(spark, small_data).collect()
     available = sorted(row.text_id for row in parts if row.split != "test")
     steps = sorted(active_learning.active_learning_cycle(spark, small_data, tmp_path).collect())
-    assert [step.n_labeled for step in steps] == [min(50 + 20 * i, len(available)) for i in range(6)]
+    assert [step.n_labeled for step in steps] == [
+        min(50 + 20 * i, len(available)) for i in range(6)
+    ]
     assert sorted(i for step in steps for i in step.added_ids) == available
     assert (steps[5].added_ids, steps[5].f1) == ([], pytest.approx(steps[4].f1))
     assert (tmp_path / "history_entropy.json").exists()
@@ -78,7 +83,9 @@ def test_experiment_works_with_another_model_and_few_examples(spark):
 
 
 def test_next_batch_is_the_most_uncertain_under_the_exact_model(spark, data, tmp_path):
-    labeled = [r for r in table_rows(data, "labeled_texts") if None not in (r["text"], r["auto_label"])]
+    labeled = [
+        r for r in table_rows(data, "labeled_texts") if None not in (r["text"], r["auto_label"])
+    ]
     exact = ExactModel([r["text"] for r in labeled], [r["auto_label"] for r in labeled], 10_000)
     cleaned = sql_rows(data, statement("clean_aggressive"))
     pool = {row["row_id"]: row["text"] for row in cleaned if row["label"] is None}

@@ -110,7 +110,7 @@ def test_guide_is_written_from_confident_examples(spark, small_data, tmp_path):
     examples = labeling.examples_per_label(spark, small_data).collect()
 
     def model(prompt):
-        assert all(json.dumps(row.text[:500], ensure_ascii=False) in prompt for row in examples)
+        assert all(json.dumps(row.text, ensure_ascii=False) in prompt for row in examples)
         return "Intro\n## pos\nPraise.\n### Examples\n- x\n## Edge cases\nIrony."
 
     sections = labeling.write_annotation_guide(spark, small_data, tmp_path, model=model).collect()
@@ -130,7 +130,8 @@ def test_advisor_is_followed_and_the_rule_stands_in_for_it(spark, small_data):
     assert (advice.parsed, advice.model_key, advice.seed_size) == (True, "svm", 24)
     fallback = choose(spark, small_data, model=lambda prompt: 1 / 0).first()
     assert not fallback.parsed
-    assert fallback.model_key == training.choose_model_by_profile(spark, small_data).first().model_key
+    by_rule = training.choose_model_by_profile(spark, small_data).first()
+    assert fallback.model_key == by_rule.model_key
 
 
 def test_chat_endpoint_speaks_the_protocol(monkeypatch):

@@ -27,7 +27,7 @@ REPAIRS = {
     "x<br />y": "x y",
     "a\x07b": "a b",
     "a\tb": "a\tb",
-    "　a\n\nb&nbsp;&#160;c": "a b c",
+    "\u3000a\n\nb&nbsp;&#160;c": "a b c",
     "<" + "\U0001f642" * 60 + ">": "",
     "<" + "x" * 61 + "><>": "<" + "x" * 61 + "><>",
 }
@@ -66,7 +66,9 @@ def test_stripping_and_matching_agree_on_white_space(spark):
 
 
 def test_label_maps_of_any_size_and_kind_agree(spark):
-    rows = local_table(spark, enumerate(["YES", "yes ", "1", None, "Other"]), "id int, label string")
+    rows = local_table(
+        spark, enumerate(["YES", "yes ", "1", None, "Other"]), "id int, label string"
+    )
     short = CANONICAL_LABELS | {"Yes": "pos", "YES": "sure"}
     long = short | {f"code {i}": "neg" for i in range(500)}
     table = local_table(spark, long.items(), "spelling string, canonical string")

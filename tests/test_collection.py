@@ -13,7 +13,15 @@ from corpusmill.statements import statement
 from corpusmill.storage.folders import Location
 from tests.awkward import FETCHED, TABLES, feature, spec
 from tests.plain_readers import collected_rows
-from tests.support import assert_same_rows, frame, rows_of, sql_rows, stored, table_rows, write_tables
+from tests.support import (
+    assert_same_rows,
+    frame,
+    rows_of,
+    sql_rows,
+    stored,
+    table_rows,
+    write_tables,
+)
 
 
 def first_copies(rows):
@@ -64,7 +72,11 @@ def test_capped_sample_follows_the_settings(spark, data):
 
 def test_report_gives_each_failed_source_its_reason(spark, tmp_path):
     more = [spec(11, "rss"), spec(12, "rss", enabled=False)]
-    responses = [(1, 11, 200, "<cut", FETCHED), (2, 11, 503, "", FETCHED), (3, 11, 503, "", FETCHED)]
+    responses = [
+        (1, 11, 200, "<cut", FETCHED),
+        (2, 11, 503, "", FETCHED),
+        (3, 11, 503, "", FETCHED),
+    ]
     tables = TABLES | {"source_specs": TABLES["source_specs"] + more, "http_responses": responses}
     report = collection.collection_report(spark, write_tables(tmp_path, **tables)).collect()
     assert {row.source_id: row.reason or row.status for row in report} == {

@@ -20,8 +20,8 @@ def test_a_stopped_run_resumes_and_matches_the_plain_versions(spark, data, tmp_p
     out = tmp_path / "out"
 
     def run(**options):
-        experiment = Experiment(iterations=1)
-        return end_to_end.end_to_end_run(spark, data, out, experiment=experiment, **options).collect()
+        options["experiment"] = Experiment(iterations=1)
+        return end_to_end.end_to_end_run(spark, data, out, **options).collect()
 
     # The third stage stops after it has written its table.
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):

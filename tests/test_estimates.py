@@ -17,7 +17,9 @@ def assert_is_quantile(estimate, lengths, p, error):
 
 
 def assert_frequent_terms(result, data, size, error):
-    truth = Counter(term for row in table_rows(data, "raw_texts") for term in terms_of(row["text"] or ""))
+    truth = Counter(
+        term for row in table_rows(data, "raw_texts") for term in terms_of(row["text"] or "")
+    )
     allowed = math.ceil(error * truth.total())
     rows = sorted(result.collect())
     assert [row.rank for row in rows] == list(range(1, size + 1))
@@ -33,12 +35,14 @@ def test_source_estimates(spark, data):
         if row["text"] is not None:
             texts[row["source"]].append(row["text"])
     rows = quality.approx_quality_by_source(spark, data).collect()
-    assert {row.source: row.n_texts for row in rows} == {name: len(own) for name, own in texts.items()}
+    assert {row.source: row.n_texts for row in rows} == {
+        name: len(own) for name, own in texts.items()
+    }
     for row in rows:
         own = texts[row.source]
         forms = {" ".join(text.lower().split()) for text in own}
-        for estimate, exact in ((row.distinct_texts, len(set(own))), (row.distinct_forms, len(forms))):
-            assert abs(estimate - exact) <= max(2, 0.05 * exact)
+        for estimate, exact in ((row.distinct_texts, set(own)), (row.distinct_forms, forms)):
+            assert abs(estimate - len(exact)) <= max(2, 0.05 * len(exact))
         for estimate, p in zip(row[-3:], (0.25, 0.5, 0.75)):
             assert_is_quantile(estimate, list(map(len, own)), p, 0.01)
 

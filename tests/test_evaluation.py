@@ -9,7 +9,9 @@ from tests.support import stored
 
 
 def metrics(spark, *cells):
-    per_class = class_metrics(local_table(spark, cells, "true_label string, predicted_label string, n long"))
+    per_class = class_metrics(
+        local_table(spark, cells, "true_label string, predicted_label string, n long")
+    )
     return sorted(per_class.collect()), overall_metrics(per_class).first()
 
 

@@ -60,7 +60,8 @@ def test_group_draws_are_uniform_and_ignore_the_stored_order(spark):
     rows = spark.range(4000).select("id", F.lit("one").alias("kind"), F.lit(600).alias("limit"))
 
     def drawn(candidates):
-        return sorted(draw_per_group(candidates, ["kind"], "id", "limit").select("draw", "id").collect())
+        sample = draw_per_group(candidates, ["kind"], "id", "limit")
+        return sorted(sample.select("draw", "id").collect())
 
     first = drawn(rows)
     assert first == drawn(rows.orderBy(F.desc("id")).repartition(3))

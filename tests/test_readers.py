@@ -57,7 +57,12 @@ def test_feed_rules():
         "<item><title>title</title><description> </description></item>"
         "<item><description><![CDATA[<p>&amp;</p>]]></description></item><item/></channel></rss>"
     )
-    assert parse_feed(rss) == [("&lt;b>", "A"), ("title", None), ("<p>&amp;</p>", None), (None, None)]
+    assert parse_feed(rss) == [
+        ("&lt;b>", "A"),
+        ("title", None),
+        ("<p>&amp;</p>", None),
+        (None, None),
+    ]
     atom = (
         '<a:feed xmlns:a="urn:a"><a:entry><a:summary>s</a:summary>'
         '<a:category term="T">no</a:category></a:entry></a:feed>'
@@ -123,7 +128,9 @@ def test_largest_csv_is_measured_in_bytes_and_failures_are_reported(spark, tmp_p
 
 
 def test_unreadable_responses_are_reported_once(spark, tmp_path):
-    collection.unwrap_api_responses(spark, write_tables(tmp_path / "in", **TABLES), tmp_path / "out")
+    collection.unwrap_api_responses(
+        spark, write_tables(tmp_path / "in", **TABLES), tmp_path / "out"
+    )
     problems = stored(spark, tmp_path / "out" / "unreadable")
     assert sorted((row["response_id"], row["problem"]) for row in problems) == [
         *((i, "entries are not a list of objects") for i in range(3, 8)),
@@ -143,7 +150,9 @@ def test_dataset_files(spark, tmp_path):
     assert [row[:3] for row in rows] == [('a\n"b"', "01", "kaggle:x")]
 
     (tmp_path / "hub.json").write_text('{"a.b": "x", "label": 1}\n{"a.b": "y", "label": -1}')
-    rows = read_dataset(spark, str(tmp_path / "hub.json"), "hf:x", "json", class_names=["neg", "pos"])
+    rows = read_dataset(
+        spark, str(tmp_path / "hub.json"), "hf:x", "json", class_names=["neg", "pos"]
+    )
     assert sorted(row[:2] for row in rows.collect()) == [("x", "pos"), ("y", None)]
 
 

@@ -30,7 +30,9 @@ def test_a_failed_write_leaves_the_last_content_readable(spark, folder):
 
 def test_merged_table_takes_each_batch_once_across_restarts(spark, folder):
     def reopened():
-        return MergedTable(folder, ["key"], lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")))
+        return MergedTable(
+            folder, ["key"], lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n"))
+        )
 
     def batch(size):
         return spark.range(size).select(F.nullif("id", F.lit(0)).alias("key"), F.lit(1).alias("n"))

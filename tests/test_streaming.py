@@ -72,11 +72,13 @@ def test_a_stop_right_after_a_write_loses_and_doubles_nothing(spark, data, tmp_p
             raise ConnectionError("stopped before the batch was recorded")
 
     arrivals.deliver(2)
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="stop"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(MergedTable, "upsert", upsert_and_stop)
-        run()
+        with pytest.raises(StreamingQueryException, match="stopped"):
+            run()
     arrivals.deliver(1)
-    expected = feed_entries(data) if name == "stream_feed_ingest" else sql_rows(data, statement(name))
+    is_feed = name == "stream_feed_ingest"
+    expected = feed_entries(data) if is_feed else sql_rows(data, statement(name))
     assert_same_rows(rows_of(run()), expected)
 
 
@@ -97,6 +99,8 @@ def test_scoring_resumes_with_the_saved_model(spark, small_data, tmp_path):
     rows = rows_of(JOBS["stream_score_texts"](spark, arrivals.data_dir, out))
     assert_same_rows(rows, sql_rows(small_data, statement("stream_score_texts")))
 
-    lines = [line for part in out.glob("review_tasks/part-*") for line in part.read_bytes().splitlines()]
+    lines = [
+        line for part in out.glob("review_tasks/part-*") for line in part.read_bytes().splitlines()
+    ]
     disputed = sorted(row["row_id"] for row in rows if row["is_disputed"])
     assert sorted(json.loads(line)["id"] for line in lines) == disputed != []

@@ -28,7 +28,9 @@ def balanced_predictions(spark, data):
 
 
 def examples(spark, *pairs):
-    rows = [{"text_id": i, "text": text, "auto_label": label} for i, (text, label) in enumerate(pairs)]
+    rows = [
+        {"text_id": i, "text": text, "auto_label": label} for i, (text, label) in enumerate(pairs)
+    ]
     return frame(spark, "labeled_texts", rows)
 
 
@@ -111,7 +113,9 @@ def test_models_are_compared_on_one_split(spark, data):
 
 def test_top_features(spark, data):
     labeled = table_rows(data, "labeled_texts")
-    polar = [row for row in labeled if row["text"] is not None and row["auto_label"] in ("pos", "neg")]
+    polar = [
+        row for row in labeled if row["text"] is not None and row["auto_label"] in ("pos", "neg")
+    ]
     exact = ExactModel([row["text"] for row in polar], [row["auto_label"] for row in polar])
     coefficients = dict(zip(exact.terms, exact.coefficients[:, 1]))
     rising = sorted(coefficients.values())
@@ -128,16 +132,21 @@ def test_pseudo_labels(spark, data):
     polar = [row for row in cleaned.values() if row["label"] in ("pos", "neg")]
     exact = ExactModel([row["text"] for row in polar], [row["label"] for row in polar])
     rows = training.pseudo_label_unlabeled(spark, data).collect()
-    assert {row.row_id: row.label for row in rows} == {i: row["label"] for i, row in cleaned.items()}
+    assert {row.row_id: row.label for row in rows} == {
+        i: row["label"] for i, row in cleaned.items()
+    }
     for row, p in zip(rows, exact.probabilities([cleaned[row.row_id]["text"] for row in rows])):
         assert (row.from_model, row.is_disputed) == (row.label is None, row.confidence < 0.7)
         if row.from_model:
-            assert 0.5 <= row.confidence == pytest.approx(p[int(row.auto_label == "pos")], abs=0.005)
+            assert row.confidence >= 0.5
+            assert row.confidence == pytest.approx(p[int(row.auto_label == "pos")], abs=0.005)
         else:
             assert (row.auto_label, row.confidence) == (row.label, 1)
 
 
-@pytest.mark.parametrize(("labels", "model_key"), [("aab", "logreg"), ("aaaabc", "logreg_balanced")])
+@pytest.mark.parametrize(
+    ("labels", "model_key"), [("aab", "logreg"), ("aaaabc", "logreg_balanced")]
+)
 def test_hand_labeled_sets_reach_the_optimum(spark, texts, labels, model_key):
     sample = [text for text in texts.values() if text is not None][:57] + ["", "?", "one"]
     classes = [labels[i % len(labels)] for i in range(len(sample))]
@@ -161,10 +170,15 @@ def test_a_loaded_model_scores_exactly_as_the_saved_one(spark, tmp_path, model_k
 
 @pytest.mark.parametrize(
     ("pairs", "probabilities"),
-    [([("good", "pos"), ("fine", "pos")], [1]), ([("", "a"), ("?", "b"), ("x", "b")], [1 / 3, 2 / 3])],
+    [
+        ([("good", "pos"), ("fine", "pos")], [1]),
+        ([("", "a"), ("?", "b"), ("x", "b")], [1 / 3, 2 / 3]),
+    ],
     ids=["one class", "no terms"],
 )
-def test_with_nothing_to_learn_the_model_gives_the_class_shares(spark, tmp_path, pairs, probabilities):
+def test_with_nothing_to_learn_the_model_gives_the_class_shares(
+    spark, tmp_path, pairs, probabilities
+):
     rows = examples(spark, *pairs)
     train(rows).save(Location(spark, str(tmp_path)))
     model = TextClassifier.load(Location(spark, str(tmp_path)))
