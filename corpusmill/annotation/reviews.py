@@ -12,6 +12,7 @@ from corpusmill.functions.expressions import bind, total
 from corpusmill.functions.json_values import as_list, as_string, at, is_object, parse_strict
 from corpusmill.functions.labels import REVIEW_THRESHOLD, is_disputed
 from corpusmill.functions.text import digest
+from corpusmill.operators.dedup import drop_repeats
 from corpusmill.operators.joins import union_all
 from corpusmill.storage.workspace import stage
 
@@ -76,7 +77,7 @@ def read_reviews(exports: DataFrame) -> DataFrame:
     ``exports`` may be a stream.
     """
     task = F.col("task")
-    distinct = exports.dropDuplicates(["review_id"])
+    distinct = drop_repeats(exports, "review_id")
     return distinct.withColumn("task", parse_strict(F.col("task_json"))).select(
         "review_id",
         "task_id",

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpusmill.functions.terms import tokenize
@@ -21,7 +21,6 @@ from corpusmill.learning.selection import (
 )
 from corpusmill.learning.training import fit
 from corpusmill.learning.training_set import TrainingSet
-from corpusmill.learning.vocabulary import Vocabulary
 from corpusmill.operators.joins import local_table, union_all
 from corpusmill.operators.ranking import DEFAULT_SEED, random_key
 from corpusmill.operators.splits import SEED_SIZE, TEST_SHARE, active_learning_split
@@ -80,25 +79,32 @@ class Experiment:
         return _history([step for steps in runs for step in steps], test)
 
     def _fit(self, labeled: DataFrame) -> TextClassifier:
-        vocabulary = Vocabulary.fit(labeled, self.vocabulary_size)
-        return fit(TrainingSet(labeled, vocabulary, hand_labeled=True), self.model_key)
+        return fit(TrainingSet(labeled, self.vocabulary_size, hand_labeled=True), self.model_key)
 
     def _grow(self, start: _Step, pool: DataFrame) -> list[_Step]:
+        luck = random_key("batch", self.seed, "text_id")
+        if start.strategy == RANDOM:
+            # No model has a say in these picks, so one pass draws them for all iterations.
+            pool = _pick(pool, luck, self.iterations * self.batch_size)
+
+        def priority(model: TextClassifier) -> Column:
+            if start.strategy == RANDOM:
+                return luck
+            return certainty(start.strategy, model.probabilities(tokenize("text")))
+
         steps, labeled = [start], start.added
         for iteration in range(1, self.iterations + 1):
             remaining = pool.join(labeled, "text_id", "left_anti")
-            batch = stage(self._pick(remaining, start.strategy, steps[-1].model))
+            batch = _pick(remaining, priority(steps[-1].model), self.batch_size)
             labeled = labeled.unionByName(batch)
             steps.append(_Step(start.strategy, iteration, batch, self._fit(labeled)))
         return steps
 
-    def _pick(self, pool: DataFrame, strategy: str, model: TextClassifier) -> DataFrame:
-        if strategy == RANDOM:
-            priority = random_key("batch", self.seed, "text_id")
-        else:
-            priority = certainty(strategy, model.probabilities(tokenize("text")))
-        ranked = pool.withColumn("priority", priority).orderBy("priority", "text_id")
-        return ranked.limit(self.batch_size).drop("priority")
+
+def _pick(pool: DataFrame, priority: Column, size: int) -> DataFrame:
+    """The examples with the smallest priority values, staged so that the pick is final."""
+    ranked = pool.withColumn("priority", priority).orderBy("priority", "text_id")
+    return stage(ranked.limit(size).drop("priority"))
 
 
 def _history(steps: Sequence[_Step], test: DataFrame) -> DataFrame:

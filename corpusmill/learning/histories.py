@@ -12,6 +12,7 @@ from corpusmill.operators.joins import union_all
 from corpusmill.storage.reports import markdown_table
 
 _RUN = ["experiment_id", "strategy"]
+_ITERATIONS_PER_BLOCK = 10_000
 _CURVE_COLUMNS = [(strategy, metric) for strategy in STRATEGIES for metric in ("accuracy", "f1")]
 
 
@@ -27,37 +28,42 @@ def strategy_outcomes(points: DataFrame) -> DataFrame:
     selection ended on, and ``saved`` how many labels fewer that is. Random gets both too, which
     shows when a "saving" is only a noisy curve. ``gain`` is the final F1 over random's.
     """
-    ends = points.groupBy(*_RUN).agg(
+    # Points meet their run's summary block by block, so that no long run lands on a single task.
+    blocked = points.withColumn("block", F.floor(F.col("iteration") / _ITERATIONS_PER_BLOCK))
+    ends = blocked.groupBy(*_RUN).agg(
         F.min_by("n_labeled", "iteration").alias("start_size"),
         F.max_by("n_labeled", "iteration").alias("final_size"),
         F.max_by("accuracy", "iteration").alias("final_accuracy"),
         F.max_by("f1", "iteration").alias("final_f1"),
+        F.collect_set("block").alias("block"),
     )
-    baselines = ends.where(F.col("strategy") == RANDOM).select(
-        "experiment_id", F.col("final_size").alias("budget"), F.col("final_f1").alias("level")
-    )
-    reached = (
-        points.join(baselines, "experiment_id")
-        .where(F.col("f1") >= F.col("level"))
-        .groupBy(*_RUN)
-        .agg(F.min_by("n_labeled", "iteration").alias("reached_at"))
-    )
-    # From here on an experiment is at most one row per strategy.
     experiment = Window.partitionBy("experiment_id")
-    place = F.row_number().over(experiment.orderBy(F.desc("final_f1"), "strategy"))
 
     def of_baseline(column: str) -> Column:
         return F.max(F.when(F.col("strategy") == RANDOM, F.col(column))).over(experiment)
 
-    saved = of_baseline("final_size") - F.col("reached_at")
-    return ends.join(reached, _RUN, "left").withColumns(
+    compared = ends.withColumns(
         {
-            "saved": saved,
-            "saved_pct": 100.0 * saved / of_baseline("final_size"),
-            "is_best": place == 1,
-            "gain": F.col("final_f1") - of_baseline("final_f1"),
+            "budget": of_baseline("final_size"),
+            "level": of_baseline("final_f1"),
+            "place": F.row_number().over(experiment.orderBy(F.desc("final_f1"), "strategy")),
         }
     )
+    good_enough = F.when(F.col("f1") >= F.col("level"), F.col("iteration"))
+    reached = (
+        compared.withColumn("block", F.explode("block"))
+        .join(blocked, [*_RUN, "block"])
+        .groupBy(*compared.drop("block").columns)
+        .agg(F.min_by("n_labeled", good_enough).alias("reached_at"))
+    )
+    saved = F.col("budget") - F.col("reached_at")
+    verdicts = {
+        "saved": saved,
+        "saved_pct": 100.0 * saved / F.col("budget"),
+        "is_best": F.col("place") == 1,
+        "gain": F.col("final_f1") - F.col("level"),
+    }
+    return reached.withColumns(verdicts).drop("budget", "level", "place")
 
 
 def across_experiments(outcomes: DataFrame) -> DataFrame:

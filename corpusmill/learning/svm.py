@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from corpusmill.learning.concurrency import map_concurrently
 from corpusmill.learning.training_set import TrainingSet
-from corpusmill.operators.splits import deal
+from corpusmill.operators.splits import dealer
 
 FOLDS = 3
 
@@ -50,7 +50,7 @@ def fit_calibrated_svm(data: TrainingSet) -> tuple[np.ndarray, np.ndarray]:
     """
     sizes = fold_sizes(data.sizes).tolist()
     quotas = {name: by_fold[:-1] for name, by_fold in zip(data.sizes, sizes, strict=True)}
-    folded = deal(data.vectors(), quotas, "calibration folds")
+    folded = data.vectors().transform(dealer(data.vectors(), quotas, "calibration folds"))
 
     def fit_one(task: tuple[int, int]) -> tuple[np.ndarray, float]:
         fold, label = task

@@ -10,7 +10,7 @@ from corpusmill.learning.logistic import fit_logistic
 from corpusmill.learning.naive_bayes import fit_naive_bayes
 from corpusmill.learning.svm import fit_calibrated_svm
 from corpusmill.learning.training_set import TrainingSet
-from corpusmill.learning.vocabulary import VOCABULARY_SIZE, Vocabulary
+from corpusmill.learning.vocabulary import VOCABULARY_SIZE
 
 
 def fit(data: TrainingSet, model_key: str = "logreg") -> TextClassifier:
@@ -39,4 +39,4 @@ def train(
 ) -> TextClassifier:
     """Fit a vocabulary and a model on all the examples."""
     check_model_key(model_key)
-    return fit(TrainingSet(examples, Vocabulary.fit(examples, vocabulary_size)), model_key)
+    return fit(TrainingSet(examples, vocabulary_size), model_key)

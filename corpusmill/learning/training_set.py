@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from corpusmill.functions.terms import tokenize
 from corpusmill.learning.vectors import SolverBasis
-from corpusmill.learning.vocabulary import Vocabulary
+from corpusmill.learning.vocabulary import VOCABULARY_SIZE, Vocabulary
 from corpusmill.operators.joins import local_table
 from corpusmill.operators.splits import class_sizes
 from corpusmill.storage.workspace import stage
@@ -33,17 +33,25 @@ class TrainingSet:
     """Examples with their vocabulary and class sizes, shared by all models fitted on them.
 
     ``rows`` has each example's ``tokens``, its class's index as ``label`` and its ``class_weight``.
+    ``vocabulary`` is a fitted one, or the size of the one to fit on the examples.
     ``hand_labeled`` marks a set whose size is a labelling budget, not a share of the corpus.
     """
 
-    def __init__(self, examples: DataFrame, vocabulary: Vocabulary, hand_labeled: bool = False):
-        self.vocabulary = vocabulary
-        self.hand_labeled = hand_labeled
-        self.basis = SolverBasis(vocabulary)
+    def __init__(
+        self,
+        examples: DataFrame,
+        vocabulary: Vocabulary | int = VOCABULARY_SIZE,
+        hand_labeled: bool = False,
+    ):
         self.sizes = class_sizes(examples)
         self.size = sum(self.sizes.values())
         if not self.sizes:
             raise ValueError("There are no examples to train on.")
+        if not isinstance(vocabulary, Vocabulary):
+            vocabulary = Vocabulary.fit(examples, vocabulary, n_texts=self.size)
+        self.vocabulary = vocabulary
+        self.basis = SolverBasis(vocabulary)
+        self.hand_labeled = hand_labeled
         if len(self.sizes) * vocabulary.dimension > _MAX_COEFFICIENTS:
             raise ValueError(f"{len(self.sizes)} classes are too many for this vocabulary.")
         weights = balanced_weights(self.sizes)

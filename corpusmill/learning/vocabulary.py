@@ -26,11 +26,14 @@ def count_terms(documents: DataFrame, identity: str) -> DataFrame:
     return documents.select(identity, F.inline(tally(terms(tokenize("text")))))
 
 
-def vocabulary_table(documents: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
+def vocabulary_table(
+    documents: DataFrame, size: int = VOCABULARY_SIZE, n_texts: int | None = None
+) -> DataFrame:
     """The ``size`` most frequent terms, with ``rank``, ``n``, ``doc_freq`` and smoothed ``idf``.
 
     Each text emits its terms once as they occur and once without repeats, so that one
     aggregation by term gives both counts and no pair of document and term is shuffled.
+    A caller who knows the number of non-null texts saves the pass that counts them.
     """
     texts = documents.where(F.isnotnull("text"))
     counts = (
@@ -40,7 +43,7 @@ def vocabulary_table(documents: DataFrame, size: int = VOCABULARY_SIZE) -> DataF
         .groupBy("term")
         .agg(F.sum(1 - F.col("once")).alias("n"), F.sum("once").alias("doc_freq"))
     )
-    n_documents = texts.agg(F.count("*")).scalar()
+    n_documents = texts.agg(F.count("*")).scalar() if n_texts is None else n_texts
     idf = F.ln((1 + n_documents) / (1 + F.col("doc_freq"))) + 1
     top = top_rows(counts, [-F.col("n"), "term"], size)
     return top.select("term", "rank", "n", "doc_freq", idf.alias("idf"))
@@ -130,8 +133,10 @@ class Vocabulary:
     idf: np.ndarray
 
     @classmethod
-    def fit(cls, documents: DataFrame, size: int = VOCABULARY_SIZE) -> Vocabulary:
-        return cls.from_arrow(vocabulary_table(documents, size).toArrow().sort_by("rank"))
+    def fit(
+        cls, documents: DataFrame, size: int = VOCABULARY_SIZE, n_texts: int | None = None
+    ) -> Vocabulary:
+        return cls.from_arrow(vocabulary_table(documents, size, n_texts).toArrow().sort_by("rank"))
 
     @classmethod
     def from_arrow(cls, ranked: pa.Table) -> Vocabulary:

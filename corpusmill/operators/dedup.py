@@ -2,14 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpusmill.functions.text import digest
 
 
+def drop_repeats(rows: DataFrame, identity: str) -> DataFrame:
+    """Keep one of the rows that share an id and are therefore copies; ``rows`` may be a stream.
+
+    A stream remembers the ids it has seen. Spark would send it every copy, all of one id to the
+    same task, so copies that lie together are dropped before the shuffle, as in a batch.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[identity], return_index=True)[1])
+
+    if rows.isStreaming:
+        rows = rows.mapInArrow(thinned, rows.schema)
+    return rows.dropDuplicates([identity])
+
+
 def first_per_key(
     rows: DataFrame, key: Sequence[Column | str], order: Sequence[Column | str], **measures: Column
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ from corpusmill.storage.workspace import stage
 
 DEFAULT_SEED = 42
 
+# Bucket bounds beyond this many are interpolated, which keeps the quantile sketch small.
+_SKETCHED_QUANTILES = 2048
+
 # Tells whether any of the numbers from its first to its second argument is wanted.
 Wanted = Callable[[Column, Column], Column]
 
@@ -58,7 +62,7 @@ def random_key(purpose: str, seed: int, *identity: Column | str) -> Column:
 
 def _bucket_count(rows: DataFrame) -> int:
     """Enough buckets for each to be well below the size of one shuffle partition."""
-    return 8 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(64, 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def with_key_buckets(rows: DataFrame, key: str) -> DataFrame:
@@ -72,8 +76,10 @@ def with_range_buckets(rows: DataFrame, column: str) -> DataFrame:
     The bounds are estimated once and then fixed, so retried tasks see the same buckets.
     """
     count = _bucket_count(rows)
-    bounds = rows.approxQuantile(column, [i / count for i in range(1, count)], 0.25 / count)
-    splits = [-math.inf, *sorted({0.0, *bounds}), math.inf]
+    shares = np.linspace(0, 1, min(count, _SKETCHED_QUANTILES))
+    quantiles = rows.approxQuantile(column, shares.tolist(), 0.25 / len(shares)) or shares
+    bounds = np.unique(np.interp(np.linspace(0, 1, count), shares, quantiles))
+    splits = [-math.inf, *bounds.tolist(), math.inf]
     return Bucketizer(splits=splits, inputCol=column, outputCol="bucket").transform(rows)
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from corpusmill.operators.joins import local_table
 from corpusmill.operators.ranking import DEFAULT_SEED, number_rows, random_key, with_key_buckets
+from corpusmill.storage.workspace import stage
 
 TEST_SHARE = 0.2
 SEED_SIZE = 50
@@ -42,22 +43,22 @@ def apportion(places: int, sizes: Mapping[str, int]) -> dict[str, int]:
     return {name: quota + (name in favoured) for name, (quota, _) in shares.items()}
 
 
-def deal(
-    examples: DataFrame, quotas: Mapping[str, Sequence[int]], purpose: str, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """Add ``part``: of each class, exactly ``quotas[class][i]`` random examples are in part ``i``.
+def dealer(
+    members: DataFrame, quotas: Mapping[str, Sequence[int]], purpose: str, seed: int = DEFAULT_SEED
+) -> Callable[[DataFrame], DataFrame]:
+    """A transform that adds ``part``: ``quotas[class][i]`` random members are in part ``i``.
 
-    The rest of the class form one more part, and the class's ``quotas`` are added as well. Each
-    example has a random key. Only the keys at which one part ends are looked up; comparing with
+    The rest of a class form one more part, and the class's ``quotas`` are added as well. Each
+    member has a random key. Only the keys at which one part ends are looked up; comparing with
     them then places every example where it lies, however large its class is.
     """
-    spark = examples.sparkSession
+    spark = members.sparkSession
     key = random_key(purpose, seed, "text_id")
     ends = {name: list(accumulate(sizes)) for name, sizes in quotas.items()}
 
     # Both broadcast tables have one row per class, and class_sizes bounds the classes.
     wanted = local_table(spark, ends.items(), "auto_label string, ends array<bigint>")
-    keys = examples.select("auto_label", key.alias("key")).join(F.broadcast(wanted), "auto_label")
+    keys = members.select("auto_label", key.alias("key")).join(F.broadcast(wanted), "auto_label")
     found = number_rows(
         with_key_buckets(keys, "key"),
         by=["auto_label", "ends"],
@@ -65,16 +66,24 @@ def deal(
         wanted=lambda first, last: F.exists("ends", lambda end: end.between(first, last)),
     )
     key_at = {(row.auto_label, row.number): row.key for row in found.collect()}
-
     bounds = local_table(
         spark,
         [(name, quotas[name], [key_at.get((name, end)) for end in ends[name]]) for name in quotas],
         "auto_label string, quotas array<bigint>, last_keys array<bigint>",
     )
-    # Leading parts without examples have no last key.
-    passed = F.filter("last_keys", lambda last: F.isnull(last) | (key > last))
-    placed = examples.join(F.broadcast(bounds), "auto_label")
-    return placed.select(*examples.columns, "quotas", F.size(passed).alias("part"))
+
+    def with_parts(examples: DataFrame) -> DataFrame:
+        # Leading parts without examples have no last key.
+        passed = F.filter("last_keys", lambda last: F.isnull(last) | (key > last))
+        placed = examples.join(F.broadcast(bounds), "auto_label")
+        return placed.select(*examples.columns, "quotas", F.size(passed).alias("part"))
+
+    return with_parts
+
+
+def _members(examples: DataFrame) -> DataFrame:
+    """The examples' ids and classes, staged so that working out a split reads the texts once."""
+    return stage(examples.select("text_id", "auto_label"))
 
 
 def _test_quotas(sizes: Mapping[str, int], test_share: float) -> dict[str, int]:
@@ -84,12 +93,16 @@ def _test_quotas(sizes: Mapping[str, int], test_share: float) -> dict[str, int]:
 
 
 def _named_parts(
-    examples: DataFrame, parts: Mapping[str, Mapping[str, int]], rest: str, seed: int
+    examples: DataFrame,
+    members: DataFrame,
+    parts: Mapping[str, Mapping[str, int]],
+    rest: str,
+    seed: int,
 ) -> DataFrame:
     """Add ``class_<part>_size`` for each part that has quotas, and the example's ``split``."""
     classes = next(iter(parts.values()))
     quotas = {name: [sizes[name] for sizes in parts.values()] for name in classes}
-    return deal(examples, quotas, "split", seed).select(
+    return examples.transform(dealer(members, quotas, "split", seed)).select(
         *examples.columns,
         *(F.get("quotas", i).alias(f"class_{part}_size") for i, part in enumerate(parts)),
         F.get(F.lit([*parts, rest]), "part").alias("split"),
@@ -100,8 +113,9 @@ def train_test_split(
     examples: DataFrame, test_share: float = TEST_SHARE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Mark each example ``train`` or ``test`` so that every class meets its exact test quota."""
-    test = _test_quotas(class_sizes(examples), test_share)
-    return _named_parts(examples, {"test": test}, "train", seed)
+    members = _members(examples)
+    test = _test_quotas(class_sizes(members), test_share)
+    return _named_parts(examples, members, {"test": test}, "train", seed)
 
 
 def active_learning_split(
@@ -114,11 +128,12 @@ def active_learning_split(
 
     The test examples are those of :func:`train_test_split`.
     """
-    sizes = class_sizes(examples)
+    members = _members(examples)
+    sizes = class_sizes(members)
     test = _test_quotas(sizes, test_share)
     others = {name: size - test[name] for name, size in sizes.items()}
     starters = apportion(min(seed_size, sum(others.values())), others)
-    return _named_parts(examples, {"test": test, "seed": starters}, "pool", seed)
+    return _named_parts(examples, members, {"test": test, "seed": starters}, "pool", seed)
 
 
 def stable_split(

@@ -42,6 +42,7 @@ __all__ = [
 ]
 
 ALL_STRATEGIES = Experiment()
+REPORT_NAME = "ACTIVE_LEARNING_REPORT.md"
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +127,7 @@ def run_and_report(experiment: Experiment, examples: DataFrame, out: Location) -
         "Savings against random selection": table("strategy", "reached_at", "saved", "saved_pct"),
         "Best strategy": next(row.strategy for row in outcomes if row.is_best),
     }
-    write_report(out / "ACTIVE_LEARNING_REPORT.md", "Active learning report", sections)
+    write_report(out / REPORT_NAME, "Active learning report", sections)
     return history
 
 

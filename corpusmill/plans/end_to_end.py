@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from corpusmill.annotation.chat import LanguageModel
+from corpusmill.annotation.live import LiveAnnotator
 from corpusmill.annotation.task import SENTIMENT, AnnotationTask
 from corpusmill.learning.experiment import Experiment
+from corpusmill.learning.model_choice import ACTIVE_LEARNING, TRAINING, ask_advisor
 from corpusmill.operators.cleaning import Preset, resolve_preset
 from corpusmill.operators.joins import local_table
 from corpusmill.operators.splits import examples_of
-from corpusmill.plans.active_learning import ALL_STRATEGIES, run_and_report
+from corpusmill.plans.active_learning import ALL_STRATEGIES, REPORT_NAME, run_and_report
 from corpusmill.plans.collection import collect_texts
 from corpusmill.plans.exploration import report_corpus
 from corpusmill.plans.quality import clean_and_compare
@@ -48,6 +51,7 @@ class Run:
     preset: Preset | str
     task: AnnotationTask
     experiment: Experiment
+    model: LanguageModel | None
 
     def _table(self, stage: str, name: str) -> StoredTable:
         return StoredTable(self.out / stage / name)
@@ -56,6 +60,12 @@ class Run:
         labeled = self._table("annotate", "labeled").read()
         return examples_of(labeled).select(F.col("row_id").alias("text_id"), "text", "auto_label")
 
+    def _advice(self, stage: str, evidence: str = "") -> Row | None:
+        if self.model is None:
+            return None
+        task = self.task.description
+        return ask_advisor(self._examples(), self.model, stage, task, evidence).first()
+
     def collect(self, out: Location) -> StageResult:
         texts = collect_texts(self.collector, out)
         raw = self._table("collect", "raw").write(with_row_ids(merge_copies(texts)))
@@ -68,24 +78,36 @@ class Run:
         return StageResult(raw.count(), self._table("clean", "cleaned").read().count())
 
     def annotate(self, out: Location) -> StageResult:
-        """Adopt the source labels that belong to the taxonomy; other rows stay unannotated."""
+        """Adopt the source labels that belong to the taxonomy; a language model fills the rest."""
         cleaned = self._table("clean", "cleaned").read()
         is_known = F.col("label").isin(*self.task.labels)
         adopted = cleaned.withColumns(
             {"auto_label": F.when(is_known, F.col("label")), "confidence": F.when(is_known, 1.0)}
         )
-        labeled = self._table("annotate", "labeled").write(self.task.flag_disputed(adopted))
+        annotated = self.task.flag_disputed(adopted)
+        if self.model is not None:
+            annotator = LiveAnnotator(self.model, self.task)
+            asked = annotator.annotate(annotated.where(F.isnull("auto_label")), out / "replies")
+            annotated = annotated.where(is_known).unionByName(asked)
+        labeled = self._table("annotate", "labeled").write(annotated)
         report_annotation_quality(labeled, out, self.task.threshold)
         return StageResult(labeled.count(), self._examples().count())
 
     def active_learning(self, out: Location) -> StageResult:
-        examples = self._examples()
-        history = run_and_report(self.experiment, examples, out)
-        final = history.where(F.col("iteration") == self.experiment.iterations)
+        examples, experiment = self._examples(), self.experiment
+        if advice := self._advice(ACTIVE_LEARNING):
+            (out / "advice.json").write_json(advice.asDict())
+            experiment = replace(experiment, model_key=advice.model_key, seed_size=advice.seed_size)
+        history = run_and_report(experiment, examples, out)
+        final = history.where(F.col("iteration") == experiment.iterations)
         return StageResult(examples.count(), *final.agg(F.max("n_labeled"), F.max("f1")).first())
 
     def train(self, out: Location) -> StageResult:
-        classes = train_and_report(self._examples(), out).collect()
+        model_key, curves = None, (self.out / "active_learning" / REPORT_NAME).read_text()
+        if advice := self._advice(TRAINING, evidence=curves):
+            (out / "advice.json").write_json(advice.asDict())
+            model_key = advice.model_key
+        classes = train_and_report(self._examples(), out, model_key).collect()
         n_train = sum(row.n_train for row in classes)
         n_test = sum(row.support for row in classes)
         return StageResult(n_train + n_test, n_train, classes[0].f1_macro)
@@ -108,6 +130,7 @@ class Run:
             "preset": asdict(resolve_preset(self.preset)),
             "task": asdict(self.task),
             "experiment": asdict(self.experiment),
+            "uses_language_model": self.model is not None,
         }
         wanted = json.loads(json.dumps(settings, default=sorted))
         record = self.out / "settings.json"
@@ -127,14 +150,17 @@ def end_to_end_run(
     settings: CollectionSettings = DEFAULT_SETTINGS,
     task: AnnotationTask = SENTIMENT,
     experiment: Experiment = ALL_STRATEGIES,
+    model: LanguageModel | None = None,
 ) -> DataFrame:
     """Collect, clean, label, compare selection strategies and train the final model.
 
-    ``sources`` is the source list, by default the data folder's. Called again with the same
-    ``out_dir``, the run carries on after its last finished stage.
+    ``sources`` is the source list, by default the data folder's. A language ``model``, if given,
+    labels what the sources left unlabelled and advises on the classifier. Called again with the
+    same ``out_dir``, the run carries on after its last finished stage.
     """
     out = output_folder(spark, out_dir, "run")
-    run = Run(out, Collector.open(spark, data_dir, sources, settings), preset, task, experiment)
+    collector = Collector.open(spark, data_dir, sources, settings)
+    run = Run(out, collector, preset, task, experiment, model)
     run.claim_folder()
     results = [(stage, *run.finish(stage)) for stage in STAGES]
     outputs = [

@@ -22,6 +22,7 @@ from corpusmill.annotation.replies import (
 )
 from corpusmill.annotation.task import SENTIMENT, SENTIMENT_FROM_EXCERPTS, AnnotationTask
 from corpusmill.operators.cleaning import Preset, clean
+from corpusmill.operators.dedup import drop_repeats
 from corpusmill.operators.joins import local_table
 from corpusmill.operators.ranking import DEFAULT_SEED
 from corpusmill.operators.relabeling import normalize_labels
@@ -65,7 +66,7 @@ def parse_annotator_replies(
     spark: SparkSession, data_dir: str, task: AnnotationTask = SENTIMENT
 ) -> DataFrame:
     """Show what each logged reply says about each text of its batch, new labels included."""
-    replies = _reply_log(spark, data_dir).dropDuplicates(["reply_id"])
+    replies = drop_repeats(_reply_log(spark, data_dir), "reply_id")
     answers = logged_answers(replies, replace(task, allow_new_labels=True))
     label = F.col("auto_label").alias("label")
     return answers.select("reply_id", "position", "row_id", "usable", label, "confidence", "is_new")

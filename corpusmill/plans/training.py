@@ -117,7 +117,7 @@ def train_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit all four kinds of model on the same features and rank them by macro F1 on the test."""
     parts = train_test_split(_examples(spark, data_dir))
-    data = TrainingSet(_side(parts, "train"), Vocabulary.fit(_side(parts, "train")))
+    data = TrainingSet(_side(parts, "train"))
     models = map_concurrently(spark, lambda model_key: fit(data, model_key), MODEL_NAMES)
     scores = evaluate_together(models, _side(parts, "test"))
     return top_rows(scores, [-F.col("f1_macro"), "model"], len(models)).select(
@@ -174,7 +174,7 @@ def train_and_report(
         profile = training_profile(examples).first()
         model_key = profile.model_key if profile else "logreg"
     parts = train_test_split(examples, test_share)
-    data = TrainingSet(_side(parts, "train"), Vocabulary.fit(_side(parts, "train")))
+    data = TrainingSet(_side(parts, "train"))
     model = fit(data, model_key)
     model.save(out / "model")
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corpusmill.operators.dedup import drop_repeats
 from corpusmill.sources.apis import read_api
 from corpusmill.sources.entries import entry_rows, outcome
 from corpusmill.sources.feeds import read_feed
@@ -26,7 +27,7 @@ def read_responses(
     ``responses`` may be a stream. A failed fetch is a problem, whatever its body says.
     """
     sources = sources_of_type(specs, *types)
-    distinct = responses.join(sources, "source_id", "left_semi").dropDuplicates(["response_id"])
+    distinct = drop_repeats(responses.join(sources, "source_id", "left_semi"), "response_id")
     items = distinct.join(sources, "source_id").withColumnRenamed("response_id", "item_id")
 
     failure = (

@@ -1,5 +1,6 @@
 """The whole run: its counts, its outputs, and resuming it."""
 
+import json
 import math
 
 import pytest
@@ -53,3 +54,18 @@ def test_a_stopped_run_resumes_and_matches_the_plain_versions(spark, data, tmp_p
     assert run() == stages
     with pytest.raises(ValueError, match="other settings"):
         run(preset="balanced")
+
+
+def test_a_language_model_labels_the_rest_and_chooses_the_classifier(spark, small_data, tmp_path):
+    # The replies are made up for this test.
+    def model(prompt):
+        if "JSON list" in prompt:
+            return json.dumps([{"label": "neutral", "confidence": 0.8}] * 10)
+        return '{"model": "nb", "seed_size": 12}'
+
+    options = {"experiment": Experiment(["random"], iterations=1), "model": model}
+    stages = end_to_end.end_to_end_run(spark, small_data, tmp_path, **options).collect()
+    assert stages[2].rows_in == stages[2].rows_out
+    assert stages[3].rows_out == 12 + 20
+    assert {row["confidence"] for row in stored(spark, tmp_path / "annotate/labeled")} == {0.8, 1}
+    assert json.loads((tmp_path / "train/model_config.json").read_text())["model_key"] == "nb"

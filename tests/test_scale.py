@@ -82,7 +82,9 @@ def test_cleaning_repairs_and_shuffles_each_text_once(spark, small_data):
     assert len(described(cleaned, "ReusedExchange")) == 1
 
 
-@pytest.mark.parametrize("name", ["normalize_labels", "agreement_by_source", "swap_inverted_labels"])
+@pytest.mark.parametrize(
+    "name", ["normalize_labels", "agreement_by_source", "swap_inverted_labels"]
+)
 def test_label_jobs_never_read_the_texts(spark, small_data, name):
     for scan in described(JOBS[name](spark, small_data), "Scan parquet"):
         assert "text" not in scan.requiredSchema().fieldNames()

@@ -9,7 +9,6 @@ import pytest
 from corpusmill.learning.classifier import MODEL_NAMES, TextClassifier
 from corpusmill.learning.training import fit, train
 from corpusmill.learning.training_set import TrainingSet
-from corpusmill.learning.vocabulary import Vocabulary
 from corpusmill.plans import training
 from corpusmill.statements import statement
 from corpusmill.storage.folders import Location
@@ -151,7 +150,7 @@ def test_hand_labeled_sets_reach_the_optimum(spark, texts, labels, model_key):
     sample = [text for text in texts.values() if text is not None][:57] + ["", "?", "one"]
     classes = [labels[i % len(labels)] for i in range(len(sample))]
     rows = examples(spark, *zip(sample, classes))
-    model = fit(TrainingSet(rows, Vocabulary.fit(rows), hand_labeled=True), model_key)
+    model = fit(TrainingSet(rows, hand_labeled=True), model_key)
     found = [row.probabilities for row in sorted(model.predict(rows).collect())]
     exact = ExactModel(sample, classes, balanced=model_key == "logreg_balanced")
     assert np.abs(found - exact.probabilities(sample)).max() < 1e-6
