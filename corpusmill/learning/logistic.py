@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column
@@ -45,28 +47,31 @@ def _solve_on_spark(data: TrainingSet, weight: Column) -> tuple[np.ndarray, np.n
 
 
 def _solve_in_memory(data: TrainingSet, weight: Column) -> tuple[np.ndarray, np.ndarray]:
-    """Bound optimisation (Boehning, 1992), with one unknown per example instead of per term.
+    """Gradient descent with Nesterov momentum, the coefficients being a mix of the examples.
 
-    The log loss never curves by more than a half, so each step is the same ridge regression on
-    new targets, and its matrix is inverted once.
+    It factorises no matrix on purpose: ``numpy.linalg.inv`` can hang for good in a process that
+    has forked, and starting Spark forks.
     """
     examples = data.rows.select("text_id", "tokens", "label", weight).toArrow().sort_by("text_id")
     cells = data.vocabulary.weigh(examples["tokens"].combine_chunks())
     features = np.zeros((data.size, data.vocabulary.dimension))
     features[cells.row, cells.term] = cells.weight
+    products = features @ features.T
     truth = np.eye(len(data.sizes))[examples["label"].to_numpy()]
-    products, ones = features @ features.T, np.ones((data.size, 1))
-    ridge = products + np.diag(2 / examples["weight"].to_numpy())
-    solver = np.linalg.inv(np.block([[ridge, ones], [ones.T, 0]]))[:, :-1]
+    first_scored = 1 if len(data.sizes) == 2 else 0
+    weights = np.outer(examples["weight"], np.arange(len(data.sizes)) >= first_scored)
+
+    def gradient(mix_and_intercepts: np.ndarray) -> np.ndarray:
+        mix, intercepts = mix_and_intercepts[:-1], mix_and_intercepts[-1]
+        odds = np.exp(products @ mix + intercepts)
+        errors = weights * (odds / odds.sum(axis=1, keepdims=True) - truth)
+        return np.vstack([errors + mix, errors.sum(axis=0)])
 
-    scores = np.zeros_like(truth)
-    free = slice(1, None) if len(data.sizes) == 2 else slice(None)
+    # With features of unit length, no example adds more than 1 to the penalty's curvature of 1.
+    curvature = 1 + data.size
+    momentum = 1 - 1 / math.sqrt(curvature)
+    current = previous = np.zeros((data.size + 1, len(data.sizes)))
     for _ in range(MAX_ITERATIONS):
-        odds = np.exp(scores)
-        targets = scores - 2 * (odds / odds.sum(axis=1, keepdims=True) - truth)
-        solution = solver @ targets[:, free]
-        step = products @ solution[:-1] + solution[-1] - scores[:, free]
-        scores[:, free] += step
-        if np.abs(step).max() < 1e-9:
-            break
-    return solution[:-1].T @ features, solution[-1]
+        ahead = current + momentum * (current - previous)
+        previous, current = current, ahead - gradient(ahead) / curvature
+    return current[:-1, first_scored:].T @ features, current[-1, first_scored:]
