@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -16,9 +17,8 @@ from corpusmill.annotation.prompts import batch_prompts
 from corpusmill.annotation.replies import answers_by_text, apply_answers, read_answers
 from corpusmill.annotation.task import SENTIMENT, AnnotationTask
 from corpusmill.functions.text import digest
-from corpusmill.operators.joins import union_all
 from corpusmill.storage.folders import Location
-from corpusmill.storage.tables import StoredTable
+from corpusmill.storage.tables import StoredTable, Version
 from corpusmill.storage.workspace import stage
 
 
@@ -26,39 +26,48 @@ from corpusmill.storage.workspace import stage
 class LiveAnnotator:
     """Sends every batch to ``model``, ``calls_per_task`` at a time from each running task.
 
-    Each try is one Spark job over the batches that still lack a usable reply, and its replies are
-    stored before they are read. Lost executors therefore repeat only the calls they had under
-    way, and a rerun asks only for what the stored replies leave open.
+    The batches go out in waves of ``batches_per_wave``. Each try is one Spark job over a wave's
+    batches that still lack a usable reply, and its replies are stored as soon as it ends. A lost
+    executor repeats only the calls of its running tasks, and a stopped run at most one wave's.
     """
 
     model: LanguageModel
     task: AnnotationTask = SENTIMENT
     calls_per_task: int = 4
+    batches_per_wave: int = 100_000
     retry_seconds: float = 1.0
 
     def annotate(self, rows: DataFrame, log_folder: Location) -> DataFrame:
         """Add ``auto_label``, ``confidence`` and ``is_disputed``; replies go to ``log_folder``."""
-        log = StoredTable(log_folder)
         # Replies are kept under their request's digest, so they never answer a changed request.
         request = digest(F.concat(F.to_json("row_ids"), "prompt")).alias("request")
-        requests = stage(batch_prompts(rows, self.task).select(request, "row_ids", "prompt"))
-        replies = [log.read_versions(version) for version in log.versions()]
+        wave = F.ceil(F.col("batch_no") / self.batches_per_wave).alias("wave")
+        prompts = batch_prompts(rows, self.task)
+        requests = stage(prompts.select(request, "row_ids", "prompt", wave), ["wave"])
 
+        tries = []
+        for number in range(1, max(math.ceil(requests.count() / self.batches_per_wave), 1) + 1):
+            log = StoredTable(log_folder / f"wave-{number:06d}")
+            tries += self._finish_wave(requests.where(F.col("wave") == number), log)
+        replies = log.read_versions(*tries).join(requests, "request", "left_semi").drop("request")
+        answers = answers_by_text(replies, self.task)
+        return apply_answers(rows.where(F.isnotnull("text")), answers, self.task)
+
+    def _finish_wave(self, requests: DataFrame, log: StoredTable) -> list[Version]:
+        """Ask for what the logged replies leave open, and return all the logged tries."""
+        tries = log.versions()
+        cores = requests.sparkSession.sparkContext.defaultParallelism
         for attempt in range(self.task.max_attempts):
-            pending = requests
-            if replies:
-                answered = union_all(replies).dropna(subset="answers")
-                pending = stage(requests.join(answered, "request", "left_anti"))
-                if pending.isEmpty():
+            if tries:
+                answered = log.read_versions(*tries).dropna(subset="answers")
+                requests = stage(requests.join(answered, "request", "left_anti"))
+                if requests.isEmpty():
                     break
             if attempt:
                 time.sleep(self.retry_seconds * 2 ** (attempt - 1))
-            replies.append(log.write(self._ask(pending, attempt + 1, len(replies))))
-
-        usable = union_all(replies).dropna(subset="answers")
-        current = usable.join(requests, "request", "left_semi")
-        answers = answers_by_text(current.drop("request"), self.task)
-        return apply_answers(rows.where(F.isnotnull("text")), answers, self.task)
+            replies = self._ask(requests.repartition(cores, "request"), attempt + 1, len(tries))
+            tries.append(log.add_version(replies))
+        return tries
 
     def _ask(self, requests: DataFrame, attempt: int, serial: int) -> DataFrame:
         call, threads = partial(reply_or_none, self.model), self.calls_per_task

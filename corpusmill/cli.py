@@ -10,12 +10,11 @@ from collections.abc import Sequence
 from pathlib import Path
 from typing import Any
 
-from pyspark.sql import SparkSession
-
 from corpusmill.annotation.chat import ChatEndpoint
 from corpusmill.annotation.task import AnnotationTask
 from corpusmill.jobs import JOBS
 from corpusmill.learning.experiment import Experiment
+from corpusmill.session import session_builder
 from corpusmill.sources.specs import CollectionSettings
 from corpusmill.storage.tables import StoredTable
 from corpusmill.storage.workspace import output_folder
@@ -92,7 +91,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(f"{given.job}: {mistake}")
 
     logging.basicConfig()
-    spark = SparkSession.builder.appName(f"corpusmill {given.job}").getOrCreate()
+    spark = session_builder(f"corpusmill {given.job}").getOrCreate()
     out = output_folder(spark, given.out, given.job)
     if "out_dir" in signature.parameters:
         options["out_dir"] = out.path

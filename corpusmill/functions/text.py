@@ -16,14 +16,13 @@ WHITE_SPACE = (
 
 # What counts as markup noise: character entities, short tags and control characters.
 ENTITY = "&(?:[A-Za-z]+|#[0-9]+);"
-_TAG_REST = "[^>]{1,60}>"
-TAG = "<" + _TAG_REST
-_CONTROL_CODES = (*range(0x00, 0x09), 0x0B, 0x0C, *range(0x0E, 0x20), 0x7F)
+TAG = "<[^>]{1,60}>"
+CONTROL_CODES = (*range(0x00, 0x09), 0x0B, 0x0C, *range(0x0E, 0x20), 0x7F)
 
 # A control character or a tag. Java tests singly listed characters with one table lookup, so
 # starting with such a list makes the search twice as fast as the plain alternative would.
 _CONTROL_OR_TAG = "[<{}](?:(?<!<)|{})".format(
-    "".join(rf"\x{code:02X}" for code in _CONTROL_CODES), _TAG_REST
+    "".join(rf"\x{code:02X}" for code in CONTROL_CODES), TAG.removeprefix("<")
 )
 
 # The named entities that are decoded.

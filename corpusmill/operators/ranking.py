@@ -18,17 +18,31 @@ DEFAULT_SEED = 42
 # Bucket bounds beyond this many are interpolated, which keeps the quantile sketch small.
 _SKETCHED_QUANTILES = 2048
 
+_MERGED_BY_ONE_TASK = 5_000_000
+
 # Tells whether any of the numbers from its first to its second argument is wanted.
 Wanted = Callable[[Column, Column], Column]
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def top_rows(
     rows: DataFrame, order: Sequence[Column | str], k: int, rank: str = "rank"
 ) -> DataFrame:
     """The ``k`` rows with the smallest ``order`` values, numbered from 1 in a leading column.
 
-    Each task keeps only its own best ``k``. Negate a number to rank by its greatest values.
+    Negate a number to rank by its greatest values. Each task keeps only its own best ``k``, and
+    one task merges these; where they would be too many for it, a middle level merges them first.
     """
+    partitions = _shuffle_partitions(rows)
+    if partitions * k > _MERGED_BY_ONE_TASK:
+        # The lower 33 bits of this id are a row's place within its partition.
+        place = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+        leaders = rows.sortWithinPartitions(*order).withColumn("_place", place)
+        rows = leaders.where(F.col("_place") < k).drop("_place")
+        rows = rows.repartition(math.isqrt(partitions), *order)
     entry = F.struct(F.struct(*order).alias("order"), F.struct(*rows.columns).alias("row"))
     best = rows.orderBy(*order).limit(k).agg(F.sort_array(F.collect_list(entry)).alias("best"))
     return best.select(F.posexplode("best")).select((F.col("pos") + 1).alias(rank), "col.row.*")
@@ -62,7 +76,7 @@ def random_key(purpose: str, seed: int, *identity: Column | str) -> Column:
 
 def _bucket_count(rows: DataFrame) -> int:
     """Enough buckets for each to be well below the size of one shuffle partition."""
-    return max(64, 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return max(64, 4 * _shuffle_partitions(rows))
 
 
 def with_key_buckets(rows: DataFrame, key: str) -> DataFrame:

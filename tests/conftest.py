@@ -1,7 +1,8 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
+
+from corpusmill.session import session_builder
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -9,12 +10,13 @@ pytest.register_assert_rewrite("tests.support")
 @pytest.fixture(scope="session")
 def spark():
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # Far from UTC, so that a result that depends on the session's zone fails its test.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .getOrCreate()

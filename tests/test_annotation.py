@@ -11,8 +11,10 @@ import pytest
 
 from corpusmill.annotation.chat import ChatEndpoint, reply_or_none
 from corpusmill.annotation.classifiers import annotate
+from corpusmill.annotation.live import LiveAnnotator
 from corpusmill.annotation.task import SENTIMENT, AnnotationTask
 from corpusmill.plans import labeling, training
+from corpusmill.storage.folders import Location
 from tests.awkward import TABLES
 from tests.support import frame, stored, table_rows, write_tables
 
@@ -89,6 +91,26 @@ def test_live_model_is_asked_again_only_for_unanswered_batches(spark, tmp_path):
     assert run() == (labels, ["dead"] * 6 + ["fine"] + ["flaky"] * 3)
 
 
+def test_a_stopped_live_run_keeps_its_finished_waves(spark, tmp_path, monkeypatch):
+    def labels(answer):
+        reply = json.dumps([{"label": answer}] * 10)
+        annotator = LiveAnnotator(lambda prompt: reply, batches_per_wave=2)
+        labeled = annotator.annotate(rows, Location(spark, str(tmp_path)))
+        return [row.auto_label for row in sorted(labeled.collect())]
+
+    def finish_first_wave_only(annotator, requests, log):
+        if not log.folder.path.endswith("1"):
+            raise ConnectionError("stopped")
+        return finish_wave(annotator, requests, log)
+
+    rows = frame(spark, "raw_texts", enumerate(["text"] * 45))
+    finish_wave = LiveAnnotator._finish_wave
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(LiveAnnotator, "_finish_wave", finish_first_wave_only)
+        labels("neg")
+    assert labels("mixed") == ["neg"] * 20 + ["mixed"] * 25
+
+
 def test_taxonomy_is_proposed_from_a_sample(spark, small_data):
     prompts = []
 

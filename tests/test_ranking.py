@@ -6,6 +6,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
+from corpusmill.operators import ranking
 from corpusmill.operators.distributions import exact_median
 from corpusmill.operators.joins import local_table
 from corpusmill.operators.ranking import number_rows, top_rows_per_group, with_range_buckets
@@ -39,6 +40,14 @@ def test_buckets_split_a_hot_group(rows):
     assert sizes.agg(F.max("count")).first()[0] < len(ROWS) / 20
 
 
+@pytest.mark.parametrize("merged_by_one_task", [10**6, 10], ids=["one level", "two levels"])
+def test_top_rows(rows, monkeypatch, merged_by_one_task):
+    monkeypatch.setattr(ranking, "_MERGED_BY_ONE_TASK", merged_by_one_task)
+    top = sorted(ranking.top_rows(rows, [F.bitwise_not("value")], 70).collect())
+    largest = sorted(IDS, reverse=True)[:70]
+    assert [(row.rank, row.value) for row in top] == list(enumerate(largest, start=1))
+
+
 @pytest.mark.parametrize("k", [3, 1200])
 def test_top_rows_per_group(rows, k):
     top = top_rows_per_group(rows, ["kind"], ["value"], k).collect()
