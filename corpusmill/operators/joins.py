@@ -1,4 +1,4 @@
-"""Joins between large tables and the summaries computed from them."""
+"""Joins of large tables with lookup tables and with summaries."""
 
 from __future__ import annotations
 
@@ -12,6 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from corpusmill.storage.workspace import stage
+
+# The largest lookup table that is broadcast, in stored bytes.
+_BROADCAST_BYTES = 16 * 2**20
+
+# Any key that is not among this many most frequent ones has less than that fraction of the rows.
+_FREQUENT_KEYS = 10_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; absent columns are null."""
@@ -27,6 +35,28 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def join_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows``, whose keys may be very uneven, to a table with at most one row per key.
+
+    A table that Spark knows to be small is broadcast. Of any other, only the entries for the most
+    frequent keys are, and just the rows with rarer keys are shuffled. ``how`` is ``inner``,
+    ``left`` or ``left_semi``.
+    """
+    keys = list(keys)
+    if table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), keys, how)
+    if rows.isStreaming:
+        # A stream's frequent keys cannot be counted beforehand.
+        return rows.join(table, keys, how)
+    counts = rows.groupBy(*keys).count().orderBy(F.desc("count"), *keys)
+    frequent = F.broadcast(stage(counts.limit(_FREQUENT_KEYS).select(*keys)))
+    hot, cold = (join_null_safe(rows, frequent, keys, side) for side in ("left_semi", "left_anti"))
+    hot_entries = F.broadcast(table.join(frequent, keys, "left_semi"))
+    return hot.join(hot_entries, keys, how).unionByName(cold.join(table, keys, how))
+
+
 def side_by_side(summaries: Sequence[DataFrame], by: Sequence[str]) -> DataFrame:
     """Combine summaries that have at most one row per group; ``by`` may be empty or hold nulls."""
     stacked = union_all(summaries)

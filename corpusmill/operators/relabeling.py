@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from corpusmill.functions.expressions import lookup
 from corpusmill.functions.labels import CANONICAL_LABELS, normalize_label
-from corpusmill.operators.joins import local_table
+from corpusmill.operators.joins import join_lookup, local_table
 from corpusmill.storage.workspace import stage
 
 # Label spellings and their classes: a dict, or a table of ``spelling`` and ``canonical``.
@@ -24,8 +24,8 @@ _OPPOSITES = {"pos": "neg", "neg": "pos"}
 def normalize_labels(rows: DataFrame, label_map: LabelMap = CANONICAL_LABELS) -> DataFrame:
     """Replace each ``label`` that the map knows, in any case, with its class.
 
-    A short dict becomes an expression. A longer one or a table is joined, by broadcast if Spark
-    finds it small enough. A spelling listed twice takes the first class in code point order.
+    A short dict becomes an expression, and a longer one or a table is joined. A spelling that is
+    listed twice takes the first of its classes in code point order.
     """
     if not isinstance(label_map, DataFrame):
         if len(label_map) <= _INLINE_ENTRIES:
@@ -36,7 +36,7 @@ def normalize_labels(rows: DataFrame, label_map: LabelMap = CANONICAL_LABELS) ->
     spellings = label_map.groupBy(F.lower("spelling").alias("_spelling"))
     classes = stage(spellings.agg(F.min("canonical").alias("_canonical")))
     return (
-        rows.join(classes, F.lower("label") == F.col("_spelling"), "left")
+        join_lookup(rows.withColumn("_spelling", F.lower("label")), classes, ["_spelling"], "left")
         .withColumn("label", F.coalesce("_canonical", "label"))
         .drop("_spelling", "_canonical")
     )
@@ -59,7 +59,7 @@ def swap_labels(rows: DataFrame, sources: DataFrame) -> DataFrame:
     """Exchange pos and neg in the rows of ``sources``, and mark these as ``source_inverted``."""
     marked = stage(sources.select("source", F.lit(True).alias("source_inverted")).distinct())
     swapped = F.when(F.col("source_inverted"), lookup(_OPPOSITES, F.col("label")))
-    return rows.join(marked, "source", "left").withColumns(
+    return join_lookup(rows, marked, ["source"], "left").withColumns(
         {
             "label": F.coalesce(swapped, "label"),
             "source_inverted": F.isnotnull("source_inverted"),

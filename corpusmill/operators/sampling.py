@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpusmill.functions.expressions import total
+from corpusmill.operators.joins import join_lookup
 from corpusmill.operators.ranking import (
     DEFAULT_SEED,
     number_rows,
@@ -40,12 +41,12 @@ def cap_by_class(
     per_class = F.floor(F.try_divide(F.max(cap), F.count(label))).alias("_per_class")
     taken = F.when(F.isnotnull(label), F.least("count", "_per_class"))
     room = stage(
-        sizes.join(sizes.groupBy(group).agg(per_class), group)
+        join_lookup(sizes, stage(sizes.groupBy(group).agg(per_class)), [group])
         .groupBy(group, "_per_class")
         .agg((F.max(cap) - total(taken)).alias("_left_over"))
     )
     quota = F.when(F.isnull(label), F.col("_left_over")).otherwise(F.col("_per_class"))
-    entitled = rows.join(room, group).withColumn("_quota", quota).where(F.col("_quota") > 0)
+    entitled = join_lookup(rows, room, [group]).withColumn("_quota", quota).where("_quota > 0")
     return take_first(entitled, [group, label], order, "_quota").select(*rows.columns)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from corpusmill.operators.dedup import keep_first
 from corpusmill.operators.deliveries import GrowingCorpus, monthly_deliveries
-from corpusmill.operators.joins import union_all
+from corpusmill.operators.joins import join_lookup, union_all
 from corpusmill.operators.ranking import DEFAULT_SEED
 from corpusmill.operators.sampling import cap_by_class, draw_per_group
 from corpusmill.sources.archives import read_archives
@@ -111,7 +111,7 @@ def stratified_source_cap(
     """Cap each hub dataset with equal room per class, so that no class crowds out the others."""
     caps = _specs(spark, data_dir).select("source_id", settings.row_cap().alias("cap"))
     columns = ["hub_row_id", "source_id", "text", "label"]
-    rows = stage(_hub_texts(spark, data_dir).join(caps, "source_id").select(*columns, "cap"))
+    rows = stage(join_lookup(_hub_texts(spark, data_dir).select(*columns), caps, ["source_id"]))
     return cap_by_class(rows, "source_id", "label", ["hub_row_id"], "cap").select(*columns)
 
 
@@ -123,8 +123,9 @@ def shuffled_source_sample(
 ) -> DataFrame:
     """Draw twice the cap at random from each hub dataset, which leaves room to balance classes."""
     limits = _specs(spark, data_dir).select("source_id", (2 * settings.row_cap()).alias("limit"))
-    rows = _hub_texts(spark, data_dir).select("source_id", "hub_row_id").join(limits, "source_id")
-    drawn = draw_per_group(stage(rows), ["source_id"], "hub_row_id", "limit", seed)
+    candidates = _hub_texts(spark, data_dir).select("source_id", "hub_row_id")
+    rows = stage(join_lookup(candidates, limits, ["source_id"]))
+    drawn = draw_per_group(rows, ["source_id"], "hub_row_id", "limit", seed)
     return drawn.select("source_id", F.col("draw").cast("int"), "hub_row_id", "n_candidates")
 
 

@@ -20,7 +20,7 @@ from corpusmill.operators.evaluation import (
     full_matrix,
     overall_metrics,
 )
-from corpusmill.operators.joins import local_table, union_all
+from corpusmill.operators.joins import join_lookup, local_table, union_all
 from corpusmill.operators.ranking import top_rows
 from corpusmill.operators.splits import TEST_SHARE, class_sizes, examples_of, train_test_split
 from corpusmill.sources.tables import read_table, read_texts
@@ -90,7 +90,7 @@ def train_logreg_balanced(spark: SparkSession, data_dir: str) -> DataFrame:
     weights = balanced_weights(class_sizes(_side(parts, "train")))
     by_class = local_table(spark, weights.items(), "auto_label string, class_weight double")
     predictions = _train_and_predict(parts, "logreg_balanced")
-    weighted = predictions.join(by_class, "auto_label", "left")
+    weighted = join_lookup(predictions, by_class, ["auto_label"], "left")
     return weighted.select(*predictions.columns, "class_weight")
 
 

@@ -10,6 +10,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corpusmill.operators.joins import join_lookup
 from corpusmill.sources.columns import CSV_LABEL_NAMES, CSV_TEXT_NAMES, choose_column
 from corpusmill.sources.entries import Entry, UnreadableItem, entry_rows, outcome, parse_with
 from corpusmill.sources.specs import ARCHIVE, sources_of_type
@@ -67,7 +68,7 @@ def read_archives(specs: DataFrame, files: DataFrame) -> DataFrame:
     largest_first = F.when(is_csv, F.struct(-F.octet_length("content"), "file_id"))
     file = F.struct(F.col("file_id").alias("item_id"), "content", "fetched_at")
     downloads = (
-        files.join(sources, "source_id")
+        join_lookup(files, sources, ["source_id"])
         .groupBy("download_id", *sources.columns)
         .agg(F.min_by(file, largest_first).alias("file"))
         .select("download_id", *sources.columns, "file.*")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from corpusmill.functions.expressions import total
 from corpusmill.functions.times import iso_utc
 from corpusmill.operators.dedup import keep_first
-from corpusmill.operators.joins import union_all
+from corpusmill.operators.joins import join_lookup, union_all
 from corpusmill.operators.ranking import number_rows, with_range_buckets
 from corpusmill.operators.sampling import cap_by_class, take_first
 from corpusmill.sources.archives import read_archives
@@ -121,7 +121,7 @@ class Collector:
             source_type().isin(HUB, ARCHIVE).alias("is_balanced"),
         )
         source, *order = COLLECTION_ORDER
-        offered = take_first(texts.join(caps, source), [source], order, "offer")
+        offered = take_first(join_lookup(texts, caps, [source]), [source], order, "offer")
         classed = stage(offered.withColumn("class", F.when(F.col("is_balanced"), F.col("label"))))
         return cap_by_class(classed, source, "class", order, "cap").select(*texts.columns)
 

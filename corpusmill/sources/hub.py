@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from corpusmill.functions.expressions import bind
 from corpusmill.functions.json_values import as_integer, as_object, as_text, parse_strict
+from corpusmill.operators.joins import join_lookup
 from corpusmill.sources.columns import LABEL_NAMES, TEXT_NAMES
 from corpusmill.sources.entries import entry, entry_rows, outcome
 from corpusmill.sources.specs import HUB, sources_of_type
@@ -63,7 +64,7 @@ def _read_record(members: Column) -> Column:
 def read_hub(specs: DataFrame, hub_rows: DataFrame) -> DataFrame:
     """The entry rows of each loadable dataset's chosen split, with class ids turned into names."""
     layouts = hub_layouts(specs).where("loadable")
-    records = hub_rows.join(layouts, ["source_id", "split_name"])
+    records = join_lookup(hub_rows, layouts, ["source_id", "split_name"])
     items = records.withColumnRenamed("hub_row_id", "item_id")
     return entry_rows(items, bind(_record(), _read_record))
 
@@ -77,7 +78,7 @@ def column_coverage(specs: DataFrame, hub_rows: DataFrame) -> DataFrame:
         "n_with_label": F.count(F.try_element_at("members", "label_column").cast("string")),
     }
     filled = (
-        hub_rows.join(layouts, "source_id")
+        join_lookup(hub_rows, layouts, ["source_id"])
         .withColumn("members", _record())
         .groupBy("source_id")
         .agg(*(count.alias(name) for name, count in counts.items()))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpusmill.operators.dedup import drop_repeats
+from corpusmill.operators.joins import join_lookup
 from corpusmill.sources.apis import read_api
 from corpusmill.sources.entries import entry_rows, outcome
 from corpusmill.sources.feeds import read_feed
@@ -27,8 +28,9 @@ def read_responses(
     ``responses`` may be a stream. A failed fetch is a problem, whatever its body says.
     """
     sources = sources_of_type(specs, *types)
-    distinct = drop_repeats(responses.join(sources, "source_id", "left_semi"), "response_id")
-    items = distinct.join(sources, "source_id").withColumnRenamed("response_id", "item_id")
+    wanted = join_lookup(responses, sources, ["source_id"], "left_semi")
+    distinct = drop_repeats(wanted, "response_id").withColumnRenamed("response_id", "item_id")
+    items = join_lookup(distinct, sources, ["source_id"])
 
     failure = (
         F.when(F.isnull("status_code"), "no answer")
@@ -47,4 +49,4 @@ def latest_responses(responses: DataFrame) -> DataFrame:
     """Each source's last fetched response, found without shuffling any body."""
     last = F.max(F.struct("fetched_at", "response_id"))["response_id"].alias("response_id")
     latest = stage(responses.groupBy("source_id").agg(last))
-    return responses.join(latest, ["source_id", "response_id"], "left_semi")
+    return join_lookup(responses, latest, ["source_id", "response_id"], "left_semi")

@@ -1,11 +1,13 @@
 """What matters on a cluster: how often texts are read, and what is shuffled where."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from corpusmill.jobs import JOBS
+from corpusmill.operators import joins
 from corpusmill.operators.cleaning import clean
 from corpusmill.operators.quality import flag_issues
 from corpusmill.operators.sampling import take_first
@@ -71,6 +73,17 @@ def test_a_hot_key_overloads_no_partition(skewed, operator):
         assert max(sizes) < 0.25 * sum(sizes)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_lookup_too_large_to_broadcast_gives_the_plain_join(spark, skewed, monkeypatch, how):
+    monkeypatch.setattr(joins, "_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "_FREQUENT_KEYS", 5)
+    rows = skewed.select("row_id", F.when(F.col("row_id") % 7 > 0, F.col("source")).alias("source"))
+    entries = [(name, i) for i, name in enumerate(["hot", None, "absent", *map(str, range(50))])]
+    table = joins.local_table(spark, entries, "source string, value int")
+    joined = joins.join_lookup(rows, table, ["source"], how)
+    assert Counter(joined.collect()) == Counter(rows.join(table, "source", how).collect())
+
+
 @pytest.mark.parametrize("name", ["clean_zscore_preset", "length_histograms", "describe_lengths"])
 def test_texts_are_scanned_once(spark, small_data, name):
     assert len(described(JOBS[name](spark, small_data), "Scan parquet")) == 1
