@@ -95,5 +95,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     out = output_folder(spark, given.out, given.job)
     if "out_dir" in signature.parameters:
         options["out_dir"] = out.path
-    StoredTable(out / "result").write(job(spark, given.data_dir, **options)).show()
+    result = job(spark, given.data_dir, **options)
+    # A summary that is already in memory keeps its order by going into one file.
+    StoredTable(out / "result").write(result.coalesce(1) if result.isLocal() else result).show()
     print(f"The output is in {out.path}")

@@ -109,7 +109,8 @@ def number_rows(
 
     ``rows`` needs a ``bucket`` column that never falls along ``order``. Only bucket sizes are
     accumulated per group; rows are sorted within their bucket and shifted by the size of the
-    buckets before it, so a huge group is spread over many tasks.
+    buckets before it, so a huge group is spread over many tasks. (Without ``by``, Spark warns of
+    an unpartitioned window. That window holds one row per bucket, not the data.)
 
     ``wanted`` keeps the rows with certain numbers and may use the ``by`` columns and
     ``group_size``. Buckets without a wanted number are dropped before any row is sorted.
