@@ -61,12 +61,12 @@ def answers_by_text(replies: DataFrame, task: AnnotationTask = SENTIMENT) -> Dat
     )
 
 
-def logged_answers(log: DataFrame, task: AnnotationTask = SENTIMENT) -> DataFrame:
-    """:func:`answers_by_text` for a log whose batches are ``n_texts`` ids from ``first_row_id``."""
+def read_log(log: DataFrame) -> DataFrame:
+    """Add ``row_ids`` and ``answers`` to replies on ``n_texts`` ids from ``first_row_id``."""
     offsets = F.sequence(F.lit(0), F.col("n_texts") - 1)
     row_ids = F.transform(offsets, lambda offset: F.try_add("first_row_id", offset))
     answers = read_answers("reply", F.col("n_texts"))
-    return answers_by_text(log.withColumns({"row_ids": row_ids, "answers": answers}), task)
+    return log.withColumns({"row_ids": row_ids, "answers": answers})
 
 
 def within_attempts(log: DataFrame, task: AnnotationTask = SENTIMENT) -> DataFrame:
@@ -101,15 +101,14 @@ def prefer_existing_labels(annotated: DataFrame, task: AnnotationTask = SENTIMEN
     return task.flag_disputed(annotated.withColumns(trusted))
 
 
-def failed_batches(log: DataFrame, task: AnnotationTask = SENTIMENT) -> DataFrame:
-    """The logged batches without a usable reply, and whether they have used up their tries."""
-    usable = F.isnotnull(read_answers("reply", F.col("n_texts")))
+def failed_batches(replies: DataFrame, task: AnnotationTask = SENTIMENT) -> DataFrame:
+    """The batches of a read log that have no usable reply, and whether their tries are used up."""
     n_tries = F.size(F.collect_set("attempt"))
     return (
-        within_attempts(log, task)
+        within_attempts(replies, task)
         .groupBy("first_row_id", "n_texts")
         .agg(
-            F.bool_or(usable).alias("answered"),
+            F.bool_or(F.isnotnull("answers")).alias("answered"),
             n_tries.alias("n_tries"),
             (n_tries == task.max_attempts).alias("failed_all_tries"),
         )

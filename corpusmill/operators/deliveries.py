@@ -49,5 +49,9 @@ class GrowingCorpus:
         )
         self._table.upsert(arrivals, delivery)
 
+    def compact(self) -> None:
+        """Store all deliveries so far as one version that any Parquet reader can use."""
+        self._table.compact()
+
     def read(self) -> DataFrame:
         return self._table.read().drop("text_digest", "arrival")

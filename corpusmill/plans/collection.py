@@ -213,4 +213,5 @@ def merge_monthly_collections(
     corpus = GrowingCorpus(output_folder(spark, out_dir, "monthly-merge") / "corpus")
     for name, rows in monthly_deliveries(read_table(spark, data_dir, "raw_texts")).items():
         corpus.merge(name, rows)
+    corpus.compact()
     return corpus.read()

@@ -14,10 +14,11 @@ from corpusmill.annotation.guidance import confident_examples, draft_guide, prop
 from corpusmill.annotation.live import LiveAnnotator
 from corpusmill.annotation.prompts import batch_prompts
 from corpusmill.annotation.replies import (
+    answers_by_text,
     apply_answers,
     failed_batches,
-    logged_answers,
     prefer_existing_labels,
+    read_log,
     within_attempts,
 )
 from corpusmill.annotation.task import SENTIMENT, SENTIMENT_FROM_EXCERPTS, AnnotationTask
@@ -29,7 +30,7 @@ from corpusmill.operators.relabeling import normalize_labels
 from corpusmill.plans.review import report_annotation_quality, store_review_tasks
 from corpusmill.sources.tables import read_table, read_texts
 from corpusmill.storage.tables import StoredTable
-from corpusmill.storage.workspace import output_folder
+from corpusmill.storage.workspace import output_folder, stage
 
 __all__ = [
     "annotate_with_live_model",
@@ -52,7 +53,7 @@ def _reply_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_logged_labels(rows: DataFrame, data_dir: str, task: AnnotationTask) -> DataFrame:
     replies = within_attempts(_reply_log(rows.sparkSession, data_dir), task)
-    return apply_answers(rows, logged_answers(replies, task), task)
+    return apply_answers(rows, answers_by_text(read_log(replies), task), task)
 
 
 def build_batch_prompts(
@@ -67,7 +68,7 @@ def parse_annotator_replies(
 ) -> DataFrame:
     """Show what each logged reply says about each text of its batch, new labels included."""
     replies = drop_repeats(_reply_log(spark, data_dir), "reply_id")
-    answers = logged_answers(replies, replace(task, allow_new_labels=True))
+    answers = answers_by_text(read_log(replies), replace(task, allow_new_labels=True))
     label = F.col("auto_label").alias("label")
     return answers.select("reply_id", "position", "row_id", "usable", label, "confidence", "is_new")
 
@@ -76,7 +77,7 @@ def failed_annotation_batches(
     spark: SparkSession, data_dir: str, task: AnnotationTask = SENTIMENT
 ) -> DataFrame:
     """List the batches that got no usable reply, so that they can be sent again."""
-    return failed_batches(_reply_log(spark, data_dir), task)
+    return failed_batches(read_log(_reply_log(spark, data_dir)), task)
 
 
 def auto_label_texts(
@@ -84,9 +85,10 @@ def auto_label_texts(
 ) -> DataFrame:
     """Label every raw text from the logged replies; store the table and the failed batches."""
     out = output_folder(spark, out_dir, "auto-label")
-    failed = failed_annotation_batches(spark, data_dir, task)
-    StoredTable(out / "failed_batches").add_version(failed, "json")
-    labeled = _with_logged_labels(read_table(spark, data_dir, "raw_texts"), data_dir, task)
+    replies = stage(read_log(within_attempts(_reply_log(spark, data_dir), task)).drop("reply"))
+    StoredTable(out / "failed_batches").add_version(failed_batches(replies, task), "json")
+    raw = read_table(spark, data_dir, "raw_texts")
+    labeled = apply_answers(raw, answers_by_text(replies, task), task)
     return StoredTable(out / "labeled").write(labeled)
 
 

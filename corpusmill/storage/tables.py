@@ -93,57 +93,60 @@ class MergedTable:
     """A keyed table that takes in named batches of rows, each exactly once.
 
     ``merge`` reduces rows to one per key, and must give the same result whether it sees them all
-    at once or partly merged already. A batch therefore costs only its own rows: it is stored as
-    a change, and readers merge the keys that changes touch. The whole table is rewritten once the
-    changes are as large as it is, which keeps all rewriting linear in the data taken in.
+    at once or partly merged already. A batch therefore costs only its own rows: it is stored in
+    the subfolder ``changes``, and :meth:`read` merges the keys that changes touch. The table's own
+    versions are always whole. A new one is written when the changes have grown as large as the
+    last, which keeps all rewriting linear in the data taken in, and on :meth:`compact`.
     """
 
     def __init__(
         self, folder: Location, key: Sequence[str], merge: Callable[[DataFrame], DataFrame]
     ):
         self._table = StoredTable(folder)
+        self._change_log = StoredTable(folder / "changes")
         self._key = list(key)
         self._merge = merge
-        self._current: list[Version] = []
-        self.batches: set[str] = set()
-        for version in self._table.versions():
-            self._track(version)
-
-    def _track(self, version: Version) -> None:
-        """Keep ``_current`` as the last whole version followed by the changes since."""
-        if "batch" in version.note:
-            self.batches.add(version.note["batch"])
-            self._current.append(version)
-        else:
-            self._current = [version]
+        self._wholes = self._table.versions()
+        self._changes = self._change_log.versions()
+
+    @property
+    def batches(self) -> set[str]:
+        """The names of the batches taken in so far."""
+        notes = (version.note for version in self._wholes + self._changes)
+        return {note["batch"] for note in notes if "batch" in note}
+
+    def _pending(self) -> list[Version]:
+        """The changes that the last whole version does not hold yet."""
+        return self._changes[self._wholes[-1].note["n_changes"] :] if self._wholes else []
+
+    def _add_whole(self, rows: DataFrame, **note: Any) -> None:
+        self._wholes.append(self._table.add_version(rows, n_changes=len(self._changes), **note))
 
     def start_from(self, rows: DataFrame) -> None:
         """Make ``rows``, which have one row per key, the content of a table that has none yet."""
-        if not self._current:
-            self._track(self._table.add_version(rows))
+        if not self._wholes:
+            self._add_whole(rows)
 
     def upsert(self, rows: DataFrame, batch: str) -> None:
         """Merge ``rows`` into the table, unless a batch of this name was merged before."""
-        if batch in self.batches:
-            return
-        self._track(self._table.add_version(self._merge(rows), batch=batch))
-        whole, *changes = (version.size for version in self._current)
-        if changes and sum(changes) >= whole:
-            self.compact()
+        if not self._wholes:
+            self._add_whole(self._merge(rows), batch=batch)
+        elif batch not in self.batches:
+            self._changes.append(self._change_log.add_version(self._merge(rows), batch=batch))
+            if sum(change.size for change in self._pending()) >= self._wholes[-1].size:
+                self.compact()
 
     def compact(self) -> None:
-        """Fold all changes into one version that any Parquet reader can use on its own."""
-        if len(self._current) > 1:
-            self._track(self._table.add_version(self.read()))
+        """Fold the pending changes into a new version, for readers that know only Parquet."""
+        if self._pending():
+            self._add_whole(self.read())
 
     def read(self) -> DataFrame:
         """The table's current content, one row per key."""
-        if not self._current:
-            raise FileNotFoundError(f"No complete table at {self._table.folder.path}")
-        whole = self._table.read_versions(self._current[0])
-        if len(self._current) == 1:
+        whole = self._table.read()
+        if not self._pending():
             return whole
-        changes = self._table.read_versions(*self._current[1:])
+        changes = self._change_log.read_versions(*self._pending())
         same_key = [whole[name].eqNullSafe(changes[name]) for name in self._key]
         untouched = whole.join(changes, same_key, "left_anti")
         touched = whole.join(changes, same_key, "left_semi")

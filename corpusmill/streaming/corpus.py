@@ -26,7 +26,7 @@ from corpusmill.sources.tables import read_table, stream_table
 from corpusmill.sources.web import read_responses
 from corpusmill.storage.tables import MergedTable
 from corpusmill.storage.workspace import output_folder
-from corpusmill.streaming.runner import upsert_stream
+from corpusmill.streaming.runner import UpsertSink
 
 __all__ = ["stream_clean_texts", "stream_daily_source_quality", "stream_feed_ingest"]
 
@@ -36,6 +36,7 @@ def stream_feed_ingest(
     data_dir: str,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
+    compact: bool = True,
 ) -> DataFrame:
     """Ingest feed polls as they arrive, holding each entry's text once although polls overlap.
 
@@ -60,7 +61,8 @@ def stream_feed_ingest(
 
     out = output_folder(spark, out_dir, "feed-stream")
     table = MergedTable(out / "entries", ["text_digest"], first_listing)
-    return upsert_stream(listings, table, out / "progress").drop("text_digest", "position")
+    entries = UpsertSink(table, out / "progress", compact).take_in(listings)
+    return entries.drop("text_digest", "position")
 
 
 def stream_clean_texts(
@@ -68,6 +70,7 @@ def stream_clean_texts(
     data_dir: str,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
+    compact: bool = True,
 ) -> DataFrame:
     """Repair arriving texts and keep a corpus without short texts and near copies up to date.
 
@@ -86,7 +89,7 @@ def stream_clean_texts(
     texts = repair(stream_table(spark, data_dir, "raw_texts", files_per_batch))
     out = output_folder(spark, out_dir, "clean-stream")
     table = MergedTable(out / "cleaned", ["form"], first_of_form)
-    return upsert_stream(texts, table, out / "progress", long_enough).drop("form")
+    return UpsertSink(table, out / "progress", compact).take_in(texts, long_enough).drop("form")
 
 
 def stream_daily_source_quality(
@@ -94,6 +97,7 @@ def stream_daily_source_quality(
     data_dir: str,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
+    compact: bool = True,
 ) -> DataFrame:
     """Keep quality counts per source and UTC day up to date, to spot a source turning noisy."""
     day = ["source", "collected_on"]
@@ -119,4 +123,5 @@ def stream_daily_source_quality(
         return first_per_key(rows, day, [-F.col("n_rows")])
 
     out = output_folder(spark, out_dir, "quality-stream")
-    return upsert_stream(counts, MergedTable(out / "daily_quality", day, newest), out / "progress")
+    table = MergedTable(out / "daily_quality", day, newest)
+    return UpsertSink(table, out / "progress", compact).take_in(counts)

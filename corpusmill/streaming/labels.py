@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusmill.annotation import reviews
-from corpusmill.annotation.replies import best_answers, logged_answers, within_attempts
+from corpusmill.annotation.replies import answers_by_text, best_answers, read_log, within_attempts
 from corpusmill.annotation.task import SENTIMENT, AnnotationTask
 from corpusmill.learning.classifier import TextClassifier
 from corpusmill.operators.cleaning import repair
@@ -17,7 +17,7 @@ from corpusmill.plans.training import fit_naive_bayes
 from corpusmill.sources.tables import read_table, read_texts, stream_table
 from corpusmill.storage.tables import MergedTable, StoredTable
 from corpusmill.storage.workspace import output_folder
-from corpusmill.streaming.runner import append_stream, upsert_stream
+from corpusmill.streaming.runner import UpsertSink, append_stream
 
 __all__ = ["stream_auto_label", "stream_review_upsert", "stream_score_texts"]
 
@@ -27,16 +27,16 @@ def stream_auto_label(
     data_dir: str,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
+    compact: bool = True,
     task: AnnotationTask = SENTIMENT,
 ) -> DataFrame:
     """Apply annotator replies as they arrive, keeping the best answer so far for each text."""
     replies = stream_table(spark, data_dir, "annotator_replies", files_per_batch)
     row_ids = read_table(spark, data_dir, "raw_texts").select("row_id")
     out = output_folder(spark, out_dir, "label-stream")
-    labels = upsert_stream(
-        logged_answers(within_attempts(replies, task), task),
-        MergedTable(out / "labels", ["row_id"], best_answers),
-        out / "progress",
+    table = MergedTable(out / "labels", ["row_id"], best_answers)
+    labels = UpsertSink(table, out / "progress", compact).take_in(
+        answers_by_text(read_log(within_attempts(replies, task)), task),
         prepare=lambda answers: best_answers(answers).join(row_ids, "row_id"),
     )
     answered = F.col("usable").alias("answered")
@@ -56,6 +56,7 @@ def stream_review_upsert(
     data_dir: str,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
+    compact: bool = True,
 ) -> DataFrame:
     """Apply reviews to a stored copy of the labelled texts as they arrive; return reviewed rows.
 
@@ -75,8 +76,8 @@ def stream_review_upsert(
     def tallies(batch: DataFrame) -> DataFrame:
         return reviews.match_reviews(batch, index.read()).to(start.schema.toNullable())
 
-    exports = stream_table(spark, data_dir, "review_exports", files_per_batch)
-    current = upsert_stream(reviews.read_reviews(exports), table, out / "progress", tallies)
+    arrived = reviews.read_reviews(stream_table(spark, data_dir, "review_exports", files_per_batch))
+    current = UpsertSink(table, out / "progress", compact).take_in(arrived, tallies)
     last_review_id = F.col("last_review.review_id").alias("last_review_id")
     return current.where(F.col("n_reviews") > 0).select(
         "text_id", "label", "auto_label", "confidence", "n_reviews", last_review_id

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,6 +12,42 @@ from corpusmill.storage.folders import Location
 from corpusmill.storage.tables import MergedTable
 
 
+@dataclass(frozen=True)
+class UpsertSink:
+    """A table that a stream is merged into, and the folder that records the stream's progress.
+
+    With ``compact``, each run ends on a whole version of the table that any tool can read. Frequent
+    small runs on a huge table are cheaper without.
+    """
+
+    table: MergedTable
+    progress: Location
+    compact: bool = True
+
+    def take_in(
+        self, rows: DataFrame, prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch
+    ) -> DataFrame:
+        """Merge the stream's new rows, each batch through ``prepare``, and return the table.
+
+        A stop between storing a batch and recording it makes Spark replay the batch. The table
+        knows the batches it holds, so a replay doubles nothing.
+        """
+
+        def store(batch: DataFrame, batch_id: int) -> None:
+            if str(batch_id) in self.table.batches:
+                # The stream's own state is rebuilt only if the replayed batch is evaluated.
+                batch.write.format("noop").mode("append").save()
+            else:
+                self.table.upsert(prepare(batch), str(batch_id))
+
+        _catch_up(rows.writeStream.outputMode("update").foreachBatch(store), self.progress)
+        if not self.table.batches:
+            self.table.upsert(prepare(rows.sparkSession.createDataFrame([], rows.schema)), "start")
+        if self.compact:
+            self.table.compact()
+        return self.table.read()
+
+
 def _catch_up(writer: DataStreamWriter, progress: Location) -> None:
     query = writer.option("checkpointLocation", progress.path).trigger(availableNow=True).start()
     try:
@@ -22,28 +59,3 @@ def _catch_up(writer: DataStreamWriter, progress: Location) -> None:
 def append_stream(rows: DataFrame, folder: Location, file_format: str, progress: Location) -> None:
     """Append the stream's new rows to a folder. Spark's file sink writes each exactly once."""
     _catch_up(rows.writeStream.format(file_format).option("path", folder.path), progress)
-
-
-def upsert_stream(
-    rows: DataFrame,
-    table: MergedTable,
-    progress: Location,
-    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
-) -> DataFrame:
-    """Merge the stream's new rows into ``table``, each batch through ``prepare``; return the table.
-
-    A stop between storing a batch and recording it in ``progress`` makes Spark replay the batch.
-    The table knows the batches it holds, so a replay doubles nothing.
-    """
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        if str(batch_id) in table.batches:
-            # The stream's own state is rebuilt only if the replayed batch is evaluated.
-            batch.write.format("noop").mode("append").save()
-        else:
-            table.upsert(prepare(batch), str(batch_id))
-
-    _catch_up(rows.writeStream.outputMode("update").foreachBatch(store), progress)
-    if not table.batches:
-        table.upsert(prepare(rows.sparkSession.createDataFrame([], rows.schema)), "start")
-    return table.read()

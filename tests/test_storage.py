@@ -40,7 +40,7 @@ def test_merged_table_takes_each_batch_once_across_restarts(spark, folder):
     for name, size in [("a", 5000), ("b", 2), ("a", 5000), ("c", 1), ("b", 2)]:
         reopened().upsert(batch(size), name)
     expected = {None: 3, 1: 2, **dict.fromkeys(range(2, 5000), 1)}
-    assert len(StoredTable(folder).versions()) == 3, "small batches must not rewrite the table"
+    assert len(StoredTable(folder).versions()) == 1, "small batches must not rewrite the table"
     assert reopened().read().count() == 5000
     assert dict(reopened().read().collect()) == expected
 

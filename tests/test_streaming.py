@@ -12,7 +12,7 @@ from corpusmill.jobs import JOBS
 from corpusmill.statements import statement
 from corpusmill.storage.tables import MergedTable
 from tests.plain_readers import web_rows
-from tests.support import COLUMNS, assert_same_rows, rows_of, sql_rows, table_rows
+from tests.support import COLUMNS, assert_same_rows, rows_of, sql_rows, stored, table_rows
 
 STREAMED_TABLES = {
     "stream_auto_label": "annotator_replies",
@@ -82,6 +82,18 @@ def test_a_stop_right_after_a_write_loses_and_doubles_nothing(spark, data, tmp_p
     assert_same_rows(rows_of(run()), expected)
 
 
+def test_the_stored_copy_holds_every_row_with_the_reviews_applied(spark, small_data, tmp_path):
+    arrivals = Arrivals(small_data, tmp_path / "in", "review_exports")
+    arrivals.deliver(2)
+    JOBS["stream_review_upsert"](spark, arrivals.data_dir, tmp_path / "out", compact=False)
+    arrivals.deliver(1)
+    JOBS["stream_review_upsert"](spark, arrivals.data_dir, tmp_path / "out")
+    merged = statement("import_reviews")
+    expected = sql_rows(small_data, f"SELECT * EXCLUDE (reviewed) FROM ({merged})")
+    rows = stored(spark, tmp_path / "out" / "labeled")
+    assert_same_rows([{name: row[name] for name in expected[0]} for row in rows], expected)
+
+
 def test_a_stream_without_files_gives_an_empty_table(spark, data, tmp_path):
     arrivals = Arrivals(data, tmp_path / "in", "raw_texts")
     assert JOBS["stream_clean_texts"](spark, arrivals.data_dir, tmp_path / "out").count() == 0
