@@ -62,9 +62,9 @@ def parse_with(parser: Callable[..., list[Entry]], *arguments: Column | str) ->
 def entry_rows(items: DataFrame, read: Column, *extra: str) -> DataFrame:
     """Expand each item's outcome. ``position`` counts all its entries from 1, blank ones too."""
     origin = ["source_id", "item_id", "source", "fetched_at", *extra]
-    expanded = items.select(*origin, read.alias("outcome")).select(
-        *origin, "outcome.problem", F.posexplode_outer("outcome.entries")
-    )
+    # Filters stop at a generator. Below a plain column they would each parse the item again.
+    outcomes = items.select(*origin, F.inline(F.array(read)))
+    expanded = outcomes.select(*origin, "problem", F.posexplode_outer("entries"))
     rows = expanded.select(
         *origin,
         (F.col("pos") + 1).alias("position"),

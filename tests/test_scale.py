@@ -11,6 +11,7 @@ from corpusmill.operators import joins
 from corpusmill.operators.cleaning import clean
 from corpusmill.operators.quality import flag_issues
 from corpusmill.operators.sampling import take_first
+from corpusmill.sources.collector import Collector
 
 
 def final_plan(result):
@@ -103,6 +104,32 @@ def test_label_jobs_never_read_the_texts(spark, small_data, name):
         assert "text" not in scan.requiredSchema().fieldNames()
 
 
+def json_parses(result):
+    """How many calls of the JSON parser the optimised plan holds."""
+    return result._jdf.queryExecution().optimizedPlan().toString().count("parseJson")
+
+
+def test_collecting_parses_each_item_once(spark, small_data):
+    rows = Collector.open(spark, small_data).read()
+    assert json_parses(rows) == len(["hub records", "API responses"])
+    python_parsers = sum(step.udfs().size() for step in described(rows, "ArrowEvalPython"))
+    assert python_parsers == len(["archives", "pages", "feeds"])
+
+
+@pytest.mark.parametrize(
+    ("name", "parses"),
+    [
+        ("detect_source_columns", 1),
+        ("load_hub_datasets", 1),
+        ("parse_annotator_replies", 2),
+        ("parse_model_advice", 1),
+        ("parse_review_exports", 1),
+    ],
+)
+def test_the_optimizer_does_not_copy_the_json_parser(spark, small_data, name, parses):
+    assert json_parses(JOBS[name](spark, small_data)) == parses
+
+
 def test_top_k_is_cut_before_the_shuffle_and_filters_reach_the_scan(spark, small_data):
     plan = final_plan(JOBS["examples_per_label"](spark, small_data)).toString()
     assert re.search(r"Exchange.*WindowGroupLimit[^\n]*Partial", plan, re.DOTALL)
