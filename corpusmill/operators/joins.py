@@ -7,7 +7,7 @@ from functools import reduce
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -57,6 +57,16 @@ def join_lookup(
     return hot.join(hot_entries, keys, how).unionByName(cold.join(table, keys, how))
 
 
+def summary_for_join(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
+    """One row of ``measures`` per key, to be joined to rows among which a key may be very frequent.
+
+    Spark splits the hot partitions of a join only if it shuffles both sides for that join.
+    Grouping by a struct of the keys keeps it from reusing the partitioning of the summary.
+    """
+    summary = rows.groupBy(F.struct(*keys).alias("_keys")).agg(*measures)
+    return summary.select("_keys.*", *summary.columns[1:])
+
+
 def side_by_side(summaries: Sequence[DataFrame], by: Sequence[str]) -> DataFrame:
     """Combine summaries that have at most one row per group; ``by`` may be empty or hold nulls."""
     stacked = union_all(summaries)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -17,3 +20,19 @@ RECOMMENDED_SETTINGS = {
 def session_builder(name: str = "corpusmill") -> SparkSession.Builder:
     """A session builder with the recommended settings."""
     return SparkSession.builder.appName(name).config(map=RECOMMENDED_SETTINGS)
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` to the queries started in a ``with`` block, then restore the caller's."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -50,14 +52,28 @@ class Location:
         system.deleteOnExit(path)
         return self
 
-    def write_text(self, text: str) -> None:
+    @contextmanager
+    def made_for_block(self) -> Iterator[Location]:
+        """Create this folder, which must be new, and remove it when the ``with`` block ends."""
+        self.make_temporary()
+        try:
+            yield self
+        finally:
+            system, path = self._open()
+            system.delete(path, True)
+            system.cancelDeleteOnExit(path)
+
+    def write_bytes(self, content: bytes) -> None:
         system, path = self._open()
         stream = system.create(path, True)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode("utf-8"))
+
     def read_text(self) -> str:
         system, path = self._open()
         stream = system.open(path)

@@ -5,14 +5,19 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from corpusmill.session import temporary_settings
 from corpusmill.storage.folders import Location
 
 logger = logging.getLogger(__name__)
 
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder named by ``spark.checkpoint.dir``, which every executor can read and write.
@@ -49,3 +54,32 @@ def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     path = (scratch / "rows").path
     rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@dataclass(frozen=True)
+class Scratch:
+    """Staging for a job of many steps, whose disk use must not add up from step to step.
+
+    The shuffle files of a step are freed as soon as its table is written.
+    """
+
+    folder: Location
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`stage`, but the table goes when the scratch space is closed."""
+        path = (self.folder / uuid.uuid4().hex).path
+        with temporary_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+            rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Stage a result that is still to be read after the scratch space is closed."""
+        with temporary_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+            return stage(rows)
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[Scratch]:
+    """A new scratch folder on shared storage, for the length of a ``with`` block."""
+    with (shared_folder(spark) / f"scratch-{uuid.uuid4().hex}").made_for_block() as folder:
+        yield Scratch(folder)
