@@ -27,6 +27,11 @@ class Location:
         configuration = self.spark._jsparkSession.sessionState().newHadoopConf()
         return path.getFileSystem(configuration), path
 
+    def uri(self) -> str:
+        """The path with its scheme, for readers that would take a bare path to be local."""
+        system, path = self._open()
+        return system.makeQualified(path).toUri().toString()
+
     def is_file(self) -> bool:
         system, path = self._open()
         return system.isFile(path)
