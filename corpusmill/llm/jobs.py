@@ -5,21 +5,37 @@ The digests make two runs, or two versions of a corpus, comparable without stori
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpusmill.llm import chat
 from corpusmill.llm.decontamination import find_benchmark_passages
 from corpusmill.llm.jaccard.join import near_duplicate_groups
+from corpusmill.llm.language import fit_language_model, identify_languages
+from corpusmill.llm.pages.extraction import extract_main_text, fit_block_labeller
 from corpusmill.llm.quality import apply_host_rules, measure_documents
 from corpusmill.llm.substrings import remove_repeated_passages
 from corpusmill.llm.tokens.counting import count_tokens
 from corpusmill.llm.tokens.encoding import round_trip
 from corpusmill.llm.tokens.vocabulary import Vocabulary, tokenizer_file
+from corpusmill.llm.urls import build_index, judge_urls
+from corpusmill.operators.joins import local_table
 from corpusmill.sources.tables import read_table
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 ENCODING_TOKENIZER = "byte_bpe_multi_50k.tiktoken"
 
+# Host, path and verdict of the rules that apply unless a job is given others.
+URL_RULES = (
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+)
+
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words that each document loses to 50-word passages of earlier documents."""
@@ -29,6 +45,13 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of each page, without its menus, adverts, comments and the like."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, fit_block_labeller(pages))
+    return extracted.select("page_id", "url", "text", "n_chars")
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Count each document's tokens, and tell where to cut it for a context of 512."""
     vocabulary = Vocabulary.from_json(tokenizer_file(COUNTING_TOKENIZER, tokenizer_dir))
@@ -44,6 +67,15 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *measures, "base_failed", "kept", "host_rate", "host_rejected")
 
 
+def url_verdicts(
+    spark: SparkSession, data_dir: str, rules: Sequence[Sequence[str]] = URL_RULES
+) -> DataFrame:
+    """Allow or block each page by the longest rule that fits its URL; with none, allow it."""
+    index = build_index(local_table(spark, rules, "host string, path string, verdict string"))
+    judged = judge_urls(read_table(spark, data_dir, "pages"), index)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words that lie in ten-word passages of the benchmark's items."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -57,12 +89,44 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def chat_digests(turns: DataFrame, template: chat.ChatTemplate = chat.ChatTemplate()) -> DataFrame:
+    """Format conversations, and digest the turns and the trained text read back from the result."""
+    whole = chat.whole_conversations(chat.format_conversations(turns, template))
+    formatted = chat.formatted_text(F.col("segments"))
+    read = whole.withColumns(
+        {
+            "turns": template.read_turns(formatted),
+            "trained": chat.trained_text(F.col("segments"), template),
+        }
+    )
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        F.length(formatted).cast("long").alias("formatted_chars"),
+        "valid",
+        "complete",
+    )
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose five-word shingles have a Jaccard similarity of 0.75 or more."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
     return groups.select("doc_id", "n_shingles", "component_id", "group_size")
 
 
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the languages from three quarters of the documents, and predict them for all."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % 4
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", fold.eqNullSafe(2))
+    predicted = identify_languages(docs, fit_language_model(docs.where(fold != 2)))
+    nearest = F.col("nearest").alias("lang_pred")
+    return predicted.select("doc_id", "held_out", nearest, "score", "rejected")
+
+
 def token_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
