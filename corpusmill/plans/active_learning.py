@@ -22,7 +22,7 @@ from corpusmill.operators.joins import local_table
 from corpusmill.operators.ranking import DEFAULT_SEED, top_rows
 from corpusmill.operators.splits import examples_of
 from corpusmill.plans.review import store_review_tasks
-from corpusmill.sources.tables import read_table, read_texts
+from corpusmill.sources.tables import read_table
 from corpusmill.storage.folders import Location
 from corpusmill.storage.reports import markdown_table, write_report
 from corpusmill.storage.tables import StoredTable
@@ -54,7 +54,7 @@ def _curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return examples_of(read_texts(spark, data_dir, "labeled_texts"))
+    return examples_of(read_table(spark, data_dir, "labeled_texts"))
 
 
 def select_by_entropy(spark: SparkSession, data_dir: str, size: int = BATCH_SIZE) -> DataFrame:
@@ -87,7 +87,7 @@ def next_batch_to_label(
 ) -> DataFrame:
     """Train on the labelled texts and export the most uncertain unlabelled ones for review."""
     model = train(_examples(spark, data_dir), "logreg", SELECTION_VOCABULARY_SIZE)
-    cleaned = clean(read_texts(spark, data_dir, "raw_texts"), "aggressive")
+    cleaned = clean(read_table(spark, data_dir, "raw_texts"), "aggressive")
     pool = stage(cleaned.where(F.isnull("label")).select("row_id", "text"))
     scored = model.predict(pool).withColumn("entropy", entropy("probabilities"))
     picked = top_rows(scored, [-F.col("entropy"), "row_id"], size)

@@ -17,7 +17,7 @@ from corpusmill.operators.cleaning import (
 )
 from corpusmill.operators.dedup import keep_first
 from corpusmill.operators.joins import union_all
-from corpusmill.sources.tables import read_table, read_texts
+from corpusmill.sources.tables import read_table
 from corpusmill.storage.tables import StoredTable
 from corpusmill.storage.workspace import output_folder
 
@@ -46,7 +46,7 @@ def clean_corpus(
     label_map: relabeling.LabelMap = CANONICAL_LABELS,
 ) -> DataFrame:
     """Clean the raw texts by a named preset and store them as ``cleaned``."""
-    cleaned = clean(read_texts(spark, data_dir, "raw_texts"), preset, label_map)
+    cleaned = clean(read_table(spark, data_dir, "raw_texts"), preset, label_map)
     return StoredTable(output_folder(spark, out_dir, "clean") / "cleaned").write(cleaned)
 
 
@@ -72,12 +72,12 @@ def clean_zscore_preset(spark: SparkSession, data_dir: str, deviations: float =
 
 def preset_removal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what each cleaning preset would remove, step by step, to help choose one."""
-    return removal_summary(read_texts(spark, data_dir, "raw_texts"))
+    return removal_summary(read_table(spark, data_dir, "raw_texts"))
 
 
 def clean_text_noise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strip entities, tags and control characters from every text, and tell which changed."""
-    raw = read_texts(spark, data_dir, "raw_texts")
+    raw = read_table(spark, data_dir, "raw_texts")
     rows = raw.withColumn("repaired", clean_text(F.col("text")))
     changed = ~F.equal_null("repaired", "text")
     return rows.select("row_id", F.col("repaired").alias("text"), changed.alias("changed"))
@@ -116,7 +116,7 @@ def dedup_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _dedup_by_form(spark: SparkSession, data_dir: str, form: Column) -> DataFrame:
-    texts = read_texts(spark, data_dir, "raw_texts").where(F.isnotnull("text"))
+    texts = read_table(spark, data_dir, "raw_texts").where(F.isnotnull("text"))
     counts = {"n_copies": F.count("*"), "n_spellings": F.count_distinct(digest("text"))}
     return keep_first(texts.select("row_id", "text", "label"), form, **counts)
 

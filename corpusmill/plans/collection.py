@@ -15,7 +15,7 @@ from corpusmill.sources.collector import Collector, check_sources, merge_copies
 from corpusmill.sources.entries import problems_of, texts_of
 from corpusmill.sources.hub import column_coverage, read_hub
 from corpusmill.sources.specs import API, DEFAULT_SETTINGS, FEED, PAGE, CollectionSettings
-from corpusmill.sources.tables import read_table, read_texts
+from corpusmill.sources.tables import read_table
 from corpusmill.sources.unified import CORPUS_COLUMNS, to_corpus
 from corpusmill.sources.web import read_responses
 from corpusmill.storage.folders import Location
@@ -46,7 +46,7 @@ def _specs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _hub_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = read_hub(_specs(spark, data_dir), read_texts(spark, data_dir, "hub_rows"))
+    rows = read_hub(_specs(spark, data_dir), read_table(spark, data_dir, "hub_rows"))
     return texts_of(rows).withColumnRenamed("item_id", "hub_row_id")
 
 
@@ -74,7 +74,7 @@ def validate_sources(
 
 def detect_source_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which columns of each hub dataset hold text and label, and how well they are filled."""
-    return column_coverage(_specs(spark, data_dir), read_texts(spark, data_dir, "hub_rows"))
+    return column_coverage(_specs(spark, data_dir), read_table(spark, data_dir, "hub_rows"))
 
 
 def load_hub_datasets(spark: SparkSession, data_dir: str) -> DataFrame:

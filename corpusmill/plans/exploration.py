@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from corpusmill.operators import exploration
 from corpusmill.operators.cleaning import Preset, clean
-from corpusmill.sources.tables import read_table, read_texts
+from corpusmill.sources.tables import read_table
 from corpusmill.storage.folders import Location
 from corpusmill.storage.reports import listed_table, write_report
 from corpusmill.storage.tables import StoredTable
@@ -27,7 +27,7 @@ __all__ = [
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_texts(spark, data_dir, "raw_texts")
+    return read_table(spark, data_dir, "raw_texts")
 
 
 def report_corpus(rows: DataFrame, out: Location) -> DataFrame:

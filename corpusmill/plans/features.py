@@ -14,7 +14,7 @@ from corpusmill.learning.vocabulary import (
     vocabulary_table,
 )
 from corpusmill.operators.cleaning import repair
-from corpusmill.sources.tables import read_texts
+from corpusmill.sources.tables import read_table
 
 __all__ = [
     "approx_vocabulary",
@@ -27,22 +27,22 @@ __all__ = [
 
 def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words and adjacent word pairs of each document."""
-    return count_terms(read_texts(spark, data_dir, "documents"), "doc_id")
+    return count_terms(read_table(spark, data_dir, "documents"), "doc_id")
 
 
 def vocabulary_idf(spark: SparkSession, data_dir: str, size: int = VOCABULARY_SIZE) -> DataFrame:
     """Fit the vocabulary of the labelled texts: their most frequent terms, each with its idf."""
-    return vocabulary_table(read_texts(spark, data_dir, "labeled_texts"), size)
+    return vocabulary_table(read_table(spark, data_dir, "labeled_texts"), size)
 
 
 def approx_vocabulary(spark: SparkSession, data_dir: str, size: int = 10_000) -> DataFrame:
     """Estimate the raw texts' most frequent terms without shuffling their countless rare pairs."""
-    return estimate_frequent_terms(read_texts(spark, data_dir, "raw_texts"), size)
+    return estimate_frequent_terms(read_table(spark, data_dir, "raw_texts"), size)
 
 
 def tfidf_weights(spark: SparkSession, data_dir: str, size: int = VOCABULARY_SIZE) -> DataFrame:
     """Give each labelled text its unit-length TF-IDF weights, one row per vocabulary term in it."""
-    texts = read_texts(spark, data_dir, "labeled_texts")
+    texts = read_table(spark, data_dir, "labeled_texts")
     weights = Vocabulary.fit(texts, size).term_weights(tokenize("text"))
     return texts.select("text_id", F.inline(weights))
 
@@ -51,7 +51,7 @@ def tfidf_for_new_texts(
     spark: SparkSession, data_dir: str, size: int = VOCABULARY_SIZE
 ) -> DataFrame:
     """Apply the labelled texts' vocabulary to the raw texts, and show how much of each it knows."""
-    vocabulary = Vocabulary.fit(read_texts(spark, data_dir, "labeled_texts"), size)
-    texts = repair(read_texts(spark, data_dir, "raw_texts"))
+    vocabulary = Vocabulary.fit(read_table(spark, data_dir, "labeled_texts"), size)
+    texts = repair(read_table(spark, data_dir, "raw_texts"))
     found = vocabulary.coverage(tokenize("text")).alias("found")
     return texts.select("row_id", found).select("row_id", "found.*")

@@ -28,7 +28,7 @@ from corpusmill.operators.joins import local_table
 from corpusmill.operators.ranking import DEFAULT_SEED
 from corpusmill.operators.relabeling import normalize_labels
 from corpusmill.plans.review import report_annotation_quality, store_review_tasks
-from corpusmill.sources.tables import read_table, read_texts
+from corpusmill.sources.tables import read_table
 from corpusmill.storage.tables import StoredTable
 from corpusmill.storage.workspace import output_folder, stage
 
@@ -117,7 +117,7 @@ def clean_and_label_corpus(
 ) -> DataFrame:
     """Build a training table: clean, fill missing labels from replies, queue doubtful rows."""
     out = output_folder(spark, out_dir, "clean-and-label")
-    raw = read_texts(spark, data_dir, "raw_texts")
+    raw = read_table(spark, data_dir, "raw_texts")
     cleaned = StoredTable(out / "cleaned").write(clean(raw, preset))
     annotated = _with_logged_labels(cleaned, data_dir, task)
     labeled = StoredTable(out / "labeled").write(prefer_existing_labels(annotated, task))
@@ -133,7 +133,7 @@ def annotate_with_supplied_classifier(
     task: AnnotationTask = SENTIMENT_FROM_EXCERPTS,
 ) -> DataFrame:
     """Label the raw texts with any batch classifier, by default one that counts cue words."""
-    annotated = annotate(read_texts(spark, data_dir, "raw_texts"), classifier, task)
+    annotated = annotate(read_table(spark, data_dir, "raw_texts"), classifier, task)
     return annotated.select("row_id", "auto_label", "confidence", "is_disputed")
 
 

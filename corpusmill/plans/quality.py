@@ -11,7 +11,7 @@ from corpusmill.functions.text import MAX_LENGTH, MIN_LENGTH
 from corpusmill.operators import quality
 from corpusmill.operators.cleaning import Preset, clean
 from corpusmill.operators.ranking import top_rows_per_group
-from corpusmill.sources.tables import read_table, read_texts
+from corpusmill.sources.tables import read_table
 from corpusmill.storage.folders import Location
 from corpusmill.storage.reports import LISTED_ROWS, markdown_table, signed_change, write_report
 from corpusmill.storage.tables import StoredTable
@@ -66,7 +66,7 @@ def detect_quality_issues(
     max_length: int = MAX_LENGTH,
 ) -> DataFrame:
     """Measure every kind of problem in the raw texts and write them to ``problems.json``."""
-    raw = read_texts(spark, data_dir, "raw_texts")
+    raw = read_table(spark, data_dir, "raw_texts")
     findings = quality.quality_findings(raw, min_length, max_length)
     return _store_findings(findings, output_folder(spark, out_dir, "quality"))
 
@@ -99,13 +99,13 @@ def compare_quality(
     preset: Preset | str = "aggressive",
 ) -> DataFrame:
     """Measure the raw texts, clean them, measure again, and report what cleaning changed."""
-    raw = read_texts(spark, data_dir, "raw_texts")
+    raw = read_table(spark, data_dir, "raw_texts")
     return clean_and_compare(raw, preset, output_folder(spark, out_dir, "quality"))
 
 
 def quality_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each source on its own by the quality indicators, to find the noisy ones."""
-    return quality.quality_indicators(read_texts(spark, data_dir, "raw_texts"), ["source"]).select(
+    return quality.quality_indicators(read_table(spark, data_dir, "raw_texts"), ["source"]).select(
         "source",
         "total_rows",
         F.col("missing_text").alias("missing_texts"),
@@ -124,17 +124,17 @@ def quality_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_row_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark every raw row with the problems it has, for inspection or for a custom filter."""
-    return quality.flag_issues(read_texts(spark, data_dir, "raw_texts"))
+    return quality.flag_issues(read_table(spark, data_dir, "raw_texts"))
 
 
 def flag_script_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the texts that mix Latin and Cyrillic writing."""
-    return quality.flag_script_mix(read_texts(spark, data_dir, "raw_texts"))
+    return quality.flag_script_mix(read_table(spark, data_dir, "raw_texts"))
 
 
 def approx_quality_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each source's distinct texts and length quartiles in one cheap pass."""
-    return quality.estimate_quality(read_texts(spark, data_dir, "raw_texts"), ["source"])
+    return quality.estimate_quality(read_table(spark, data_dir, "raw_texts"), ["source"])
 
 
 def approx_iqr_filter(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from corpusmill.operators.evaluation import (
 from corpusmill.operators.joins import join_lookup, local_table, union_all
 from corpusmill.operators.ranking import top_rows
 from corpusmill.operators.splits import TEST_SHARE, class_sizes, examples_of, train_test_split
-from corpusmill.sources.tables import read_table, read_texts
+from corpusmill.sources.tables import read_table
 from corpusmill.storage.folders import Location
 from corpusmill.storage.reports import markdown_table, write_report
 from corpusmill.storage.tables import StoredTable
@@ -48,7 +48,7 @@ _POLAR_LABELS = ("neg", "pos")
 
 
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    labeled = read_texts(spark, data_dir, "labeled_texts")
+    labeled = read_table(spark, data_dir, "labeled_texts")
     return examples_of(labeled).select("text_id", "text", "auto_label")
 
 
@@ -106,7 +106,7 @@ def fit_naive_bayes(labeled: DataFrame) -> TextClassifier:
 
 def train_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit naive Bayes and give every text, annotated or not, its probability of each class."""
-    texts = read_texts(spark, data_dir, "labeled_texts").where(F.isnotnull("text"))
+    texts = read_table(spark, data_dir, "labeled_texts").where(F.isnotnull("text"))
     model = fit_naive_bayes(texts)
     by_class = F.arrays_zip(F.lit(list(model.classes)), "probabilities")
     return model.predict(texts).select(
@@ -221,7 +221,7 @@ def score_with_saved_model(
     if model_dir is None:
         train_and_report(_examples(spark, data_dir), out)
     model = TextClassifier.load(out / "model" if model_dir is None else Location(spark, model_dir))
-    scored = model.annotate(repair(read_texts(spark, data_dir, "raw_texts"))).select(
+    scored = model.annotate(repair(read_table(spark, data_dir, "raw_texts"))).select(
         "row_id", F.col("auto_label").alias("predicted_label"), "confidence", "is_disputed"
     )
     return StoredTable(out / "predictions").write(scored)
@@ -231,7 +231,7 @@ def pseudo_label_unlabeled(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Learn pos and neg from the rows that sources labelled, and label the unlabelled rows."""
-    cleaned = stage(clean(read_texts(spark, data_dir, "raw_texts"), "conservative"))
+    cleaned = stage(clean(read_table(spark, data_dir, "raw_texts"), "conservative"))
     polar = cleaned.where(F.col("label").isin(*_POLAR_LABELS))
     model = train(polar.withColumnsRenamed({"row_id": "text_id", "label": "auto_label"}))
     rows = cleaned.withColumn("from_model", F.isnull("label"))

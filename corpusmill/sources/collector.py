@@ -24,7 +24,7 @@ from corpusmill.sources.specs import (
     source_name,
     source_type,
 )
-from corpusmill.sources.tables import read_table, read_texts
+from corpusmill.sources.tables import read_table
 from corpusmill.sources.web import latest_responses, read_responses
 from corpusmill.storage.workspace import stage
 
@@ -50,7 +50,7 @@ class Collector:
         """Use the staged tables of a data folder, and its source list unless another is given."""
         return cls(
             read_table(spark, data_dir, "source_specs") if specs is None else specs,
-            read_texts(spark, data_dir, "hub_rows"),
+            read_table(spark, data_dir, "hub_rows"),
             read_table(spark, data_dir, "archive_files"),
             read_table(spark, data_dir, "http_responses"),
             settings,

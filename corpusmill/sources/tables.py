@@ -27,20 +27,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table, whose first column is a unique id, for work that is heavy on every row.
-
-    A small table in few files would leave most cores idle, so it is spread over them. A large
-    one is read as it lies.
-    """
-    rows = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    is_small = Location(spark, f"{data_dir}/{name}.parquet").size() < cores * _ROW_GROUP_BYTES
-    if is_small and len(rows.inputFiles()) < cores:
-        return rows.repartition(cores, rows.columns[0])
-    return rows
-
-
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

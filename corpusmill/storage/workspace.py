@@ -8,6 +8,8 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +21,11 @@ logger = logging.getLogger(__name__)
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
+@cache
+def _single_machine_folder() -> str:
+    return Path(tempfile.mkdtemp(prefix="corpusmill-")).as_uri()
+
+
 def shared_folder(spark: SparkSession) -> Location:
     """The folder named by ``spark.checkpoint.dir``, which every executor can read and write.
 
@@ -27,10 +34,9 @@ def shared_folder(spark: SparkSession) -> Location:
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="corpusmill-"))
-        path = context.getCheckpointDir()
+        path = _single_machine_folder()
     return Location(spark, path) / "corpusmill"
 
 

@@ -14,7 +14,7 @@ from corpusmill.annotation.task import SENTIMENT, AnnotationTask
 from corpusmill.learning.classifier import TextClassifier
 from corpusmill.operators.cleaning import repair
 from corpusmill.plans.training import fit_naive_bayes
-from corpusmill.sources.tables import read_table, read_texts, stream_table
+from corpusmill.sources.tables import read_table, stream_table
 from corpusmill.storage.tables import MergedTable, StoredTable
 from corpusmill.storage.workspace import output_folder
 from corpusmill.streaming.runner import UpsertSink, append_stream
@@ -96,7 +96,7 @@ def stream_score_texts(
     """
     out = output_folder(spark, out_dir, "score-stream")
     if StoredTable(out / "model").latest() is None:
-        fit_naive_bayes(read_texts(spark, data_dir, "labeled_texts")).save(out / "model")
+        fit_naive_bayes(read_table(spark, data_dir, "labeled_texts")).save(out / "model")
     model = TextClassifier.load(out / "model")
 
     texts = repair(stream_table(spark, data_dir, "raw_texts", files_per_batch))
