@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpusmill.functions.expressions import share
+from corpusmill.functions.expressions import share, total
 from corpusmill.functions.labels import CANONICAL_LABELS
 from corpusmill.functions.text import (
     MAX_LENGTH,
@@ -42,6 +42,20 @@ COMPARED_METRICS = (
 )
 
 
+def _profile(rows: DataFrame, *kept: Column | str) -> DataFrame:
+    """All that the quality figures need to know of each text, staged from one pass over them."""
+    return stage(
+        rows.select(
+            *kept,
+            F.length("text").alias("length"),
+            is_blank("text").alias("blank"),
+            has_noise("text").alias("noisy"),
+            digest("text").alias("exact"),
+            digest(spacing_form("text")).alias("form"),
+        )
+    )
+
+
 def quality_indicators(
     rows: DataFrame,
     by: Sequence[str] = (),
@@ -51,17 +65,19 @@ def quality_indicators(
     """All quality indicators as columns: one row per group, or one for the whole corpus.
 
     Each group is judged alone, by its own quartiles and its own copies. Null texts count only
-    in ``total_rows`` and ``missing_text``. No text is shuffled, only digests and counts.
+    in ``total_rows`` and ``missing_text``. Texts are read once and never shuffled.
     """
     gaps = {f"missing_{name}": F.isnull(name) for name in REQUIRED_COLUMNS}
+    marks = (gap.alias(name) for name, gap in gaps.items())
+    profile = _profile(rows, *dict.fromkeys([*by, "label"]), *marks)
     lower, upper = fences()
     lengths = summarize_lengths(
-        rows,
-        F.length("text"),
+        profile,
+        F.col("length"),
         by,
-        empty_texts=is_blank("text"),
-        encoding_issues=has_noise("text"),
-        **gaps,
+        empty_texts=F.col("blank"),
+        encoding_issues=F.col("noisy"),
+        **{name: F.col(name) for name in gaps},
     ).select(
         *by,
         (F.col("n") + F.col("missing_text")).alias("total_rows"),
@@ -78,16 +94,15 @@ def quality_indicators(
         *(F.col(name).alias(f"length_{name}") for name in ("mean", "std", "q1", "median", "q3")),
     )
 
-    texts, forms = F.count_distinct("exact"), F.count_distinct("form")
-    exact, form = digest("text").alias("exact"), digest(spacing_form("text")).alias("form")
-    digests = rows.select(*by, exact, form)
-    copies = digests.groupBy(*by).agg(
-        (F.count("exact") - texts).alias("duplicates"), (texts - forms).alias("near_duplicates")
+    texts = profile.where(F.isnotnull("exact")).groupBy(*by, "form", "exact").count()
+    forms = texts.groupBy(*by, "form").agg(
+        F.sum(F.col("count") - 1).alias("duplicates"), (F.count("*") - 1).alias("near_duplicates")
     )
+    copies = forms.groupBy(*by).agg(*(total(name).alias(name) for name in forms.columns[-2:]))
 
     size = F.when(F.isnotnull("label"), F.col("count"))
     imbalance = F.coalesce(F.max(size) / F.min(size), F.lit(1.0))
-    classes = rows.groupBy(*by, "label").count()
+    classes = profile.groupBy(*by, "label").count()
     balance = classes.groupBy(*by).agg(imbalance.alias("imbalance_ratio"))
     return side_by_side([lengths, copies, balance], by)
 
@@ -156,16 +171,7 @@ def flag_issues(
     The first row of each text and form is found by aggregation and joined back on ``row_id``,
     which is unique on both sides, so no task receives all copies of a text.
     """
-    profile = stage(
-        rows.select(
-            "row_id",
-            F.length("text").alias("length"),
-            is_blank("text").alias("blank"),
-            has_noise("text").alias("noisy"),
-            digest("text").alias("exact"),
-            digest(spacing_form("text")).alias("form"),
-        )
-    )
+    profile = _profile(rows, "row_id")
 
     def firsts(key: str) -> DataFrame:
         earliest = profile.groupBy(key).agg(F.min("row_id").alias("row_id"))

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
-from typing import Any
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusmill.functions.text import MAX_LENGTH, MIN_LENGTH
 from corpusmill.operators import quality
 from corpusmill.operators.cleaning import Preset, clean
-from corpusmill.operators.ranking import top_rows_per_group
 from corpusmill.sources.tables import read_table
 from corpusmill.storage.folders import Location
-from corpusmill.storage.reports import LISTED_ROWS, markdown_table, signed_change, write_report
+from corpusmill.storage.reports import (
+    Part,
+    comma_separated,
+    json_opening,
+    markdown_table,
+    signed_change,
+    write_document,
+    write_report,
+)
 from corpusmill.storage.tables import StoredTable
 from corpusmill.storage.workspace import output_folder
 
@@ -28,33 +33,35 @@ __all__ = [
 ]
 
 
-def _findings_document(findings: DataFrame) -> dict[str, Any]:
-    """The findings as nested JSON. Should labels be countless, it lists the most frequent."""
-    order = [F.desc("value"), "item"]
-    listed = top_rows_per_group(findings, ["metric"], order, LISTED_ROWS + 1).collect()
-    document = {
-        "missing": {},
-        "class_count": {},
-        "inconsistent_labels": [],
-        "lists_all_labels": True,
-    }
-    for row in sorted(listed, key=lambda row: (row.metric, row.rank)):
+def _findings_document(findings: DataFrame) -> list[Part]:
+    """The findings as nested JSON. The members for labels, of any number, are made by Spark."""
+    figures = {"missing": {}}
+    is_per_label = F.col("metric").isin("class_count", "inconsistent_label")
+    for row in sorted(findings.where(~is_per_label).collect()):
         value = int(row.value) if row.value is not None and row.value.is_integer() else row.value
-        if row.rank > LISTED_ROWS:
-            document["lists_all_labels"] = False
-        elif row.metric == "inconsistent_label":
-            found = {"label": row.item, "canonical": row.canonical, "rows": value}
-            document["inconsistent_labels"].append(found)
-        elif row.metric in ("missing", "class_count"):
-            document[row.metric][row.item] = value
+        if row.metric == "missing":
+            figures["missing"][row.item] = value
         else:
-            document[row.metric] = value
-    return document
+            figures[row.metric] = value
+
+    def members(metric: str, member: Column) -> DataFrame:
+        return comma_separated(findings.where(F.col("metric") == metric), "item", member)
+
+    count = F.col("value").cast("long").alias("rows")
+    pair = F.to_json(F.create_map("item", count))
+    finding = F.to_json(F.struct(F.col("item").alias("label"), "canonical", count))
+    return [
+        json_opening(figures) + '  "class_count": {\n',
+        members("class_count", F.substring(pair, 2, F.length(pair) - 2)),
+        '  },\n  "inconsistent_labels": [\n',
+        members("inconsistent_label", finding),
+        "  ]\n}\n",
+    ]
 
 
 def _store_findings(findings: DataFrame, out: Location) -> DataFrame:
     stored = StoredTable(out / "findings").write(findings)
-    (out / "problems.json").write_json(_findings_document(stored))
+    write_document(out / "problems.json", _findings_document(stored))
     return stored.drop("canonical")
 
 

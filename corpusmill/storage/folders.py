@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -68,13 +68,25 @@ class Location:
             system.delete(path, True)
             system.cancelDeleteOnExit(path)
 
+    def write_parts(self, parts: Iterable[bytes | Location]) -> None:
+        """Make this file from bytes and other files, which are streamed and never held whole."""
+        system, path = self._open()
+        with closing(system.create(path, True)) as target:
+            for part in parts:
+                if isinstance(part, bytes):
+                    target.write(part)
+                else:
+                    other_system, other_path = part._open()
+                    with closing(other_system.open(other_path)) as source:
+                        source.transferTo(target)
+
     def write_bytes(self, content: bytes) -> None:
+        self.write_parts([content])
+
+    def rename(self, target: Location) -> None:
         system, path = self._open()
-        stream = system.create(path, True)
-        try:
-            stream.write(content)
-        finally:
-            stream.close()
+        if not system.rename(path, target._open()[1]):
+            raise OSError(f"Could not rename {self.path} to {target.path}")
 
     def write_text(self, text: str) -> None:
         self.write_bytes(text.encode("utf-8"))

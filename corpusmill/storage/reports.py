@@ -1,16 +1,19 @@
-"""Markdown for people to read. The figures behind a report are always stored whole beside it."""
+"""Reports and documents as single files, however many rows their tables have."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+import json
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from corpusmill.storage.folders import Location
+from corpusmill.storage.workspace import scratch_space
 
-# Rows that a report lists from one table.
-LISTED_ROWS = 1000
+# A stretch of a document: a text, or lines that are the ordered rows of a one-column table.
+Part = str | DataFrame
 
 
 def _cell(value: Any) -> str:
@@ -27,13 +30,17 @@ def markdown_table(header: Sequence[str], rows: Iterable[Sequence[Any]]) -> str:
     return "\n".join("| " + " | ".join(map(_cell, line)) + " |" for line in lines)
 
 
-def listed_table(header: Sequence[str], ordered: DataFrame) -> str:
-    """A Markdown table of the leading rows of ``ordered``, saying so if there are more."""
-    rows = ordered.take(LISTED_ROWS + 1)
-    table = markdown_table(header, rows[:LISTED_ROWS])
-    if len(rows) > LISTED_ROWS:
-        table += f"\n\nThe first {LISTED_ROWS} rows are listed; the stored table has them all."
-    return table
+def listed_table(header: Sequence[str], ordered: DataFrame) -> list[Part]:
+    """A Markdown table of all rows of ``ordered``, whose lines Spark makes."""
+
+    def cell(value: Column, kind: str) -> Column:
+        text = F.format_string("%.4f", value) if kind == "double" else value.cast("string")
+        safe = F.replace(F.regexp_replace(text, r"\R", " "), F.lit("|"), F.lit("\\|"))
+        return F.when(F.isnull(value), "n/a").otherwise(safe)
+
+    cells = (cell(ordered[number], kind) for number, (_, kind) in enumerate(ordered.dtypes))
+    lines = ordered.select(F.format_string("| %s |", F.concat_ws(" | ", *cells)))
+    return [markdown_table(header, []) + "\n", lines]
 
 
 def signed_change(difference: float, percent: float) -> str:
@@ -44,7 +51,37 @@ def signed_change(difference: float, percent: float) -> str:
     return f"{amount} ({percent:+.1f}%)"
 
 
-def write_report(file: Location, title: str, sections: Mapping[str, str]) -> None:
+def json_opening(members: Mapping[str, Any]) -> str:
+    """The start of a JSON object with these members, left open for more."""
+    return json.dumps(members, ensure_ascii=False, indent=2).removesuffix("\n}") + ",\n"
+
+
+def comma_separated(rows: DataFrame, key: str, text: Column) -> DataFrame:
+    """The inner lines of a JSON list or object, in the order of a unique ``key``."""
+    comma = F.when(F.col(key) < rows.agg(F.max(key)).scalar(), ",").otherwise("")
+    return rows.orderBy(key).select(F.concat(F.lit("    "), text, comma))
+
+
+def write_document(file: Location, parts: Sequence[Part]) -> None:
+    """Write the parts as one file. Spark writes the rows, and its files are then joined."""
+
+    def written(folder: Location) -> Iterator[bytes | Location]:
+        for number, part in enumerate(parts):
+            if isinstance(part, str):
+                yield part.encode("utf-8")
+            else:
+                own = folder / str(number)
+                part.toDF("value").write.text(own.path)
+                names = [name for name in own.names() if name.startswith("part-")]
+                yield from (own / name for name in sorted(names, key=len))
+
+    with scratch_space(file.spark) as scratch:
+        file.write_parts(list(written(scratch.folder)))
+
+
+def write_report(file: Location, title: str, sections: Mapping[str, str | list[Part]]) -> None:
     """Write a Markdown document with one heading per section."""
-    parts = [f"# {title}", *(f"## {heading}\n\n{body}" for heading, body in sections.items())]
-    file.write_text("\n\n".join(parts) + "\n")
+    parts: list[Part] = [f"# {title}\n"]
+    for heading, body in sections.items():
+        parts += [f"\n## {heading}\n\n", *([f"{body}\n"] if isinstance(body, str) else body)]
+    write_document(file, parts)

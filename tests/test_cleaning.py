@@ -112,3 +112,14 @@ def test_exploration_report_lists_classes_and_sources(spark, tmp_path):
     report = (tmp_path / "EXPLORATION_REPORT.md").read_text()
     assert "| total_rows | 30 |" in report and "| positive | 3 | 10.0% |" in report
     assert r"| RSS: https://feed.example/a\|b | 6 | 20.0% |" in report
+
+
+def test_every_label_and_source_is_reported(spark, tmp_path):
+    rows = [(n, f"text {n}", f'"label" {n}', f"source {n}") for n in range(1500)]
+    data_dir = write_tables(tmp_path / "in", raw_texts=rows)
+    quality.detect_quality_issues(spark, data_dir, tmp_path)
+    findings = json.loads((tmp_path / "problems.json").read_text())
+    assert findings["class_count"] == {row[2]: 1 for row in rows}
+    exploration.eda_report(spark, data_dir, tmp_path)
+    report = (tmp_path / "EXPLORATION_REPORT.md").read_text()
+    assert all(f"| {name} | 1 |" in report for row in rows for name in row[2:])
