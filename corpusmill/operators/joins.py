@@ -20,6 +20,8 @@ _BROADCAST_BYTES = 16 * 2**20
 # Any key that is not among this many most frequent ones has less than that fraction of the rows.
 _FREQUENT_KEYS = 10_000
 
+_STREAM_SALTS = 32
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; absent columns are null."""
@@ -48,8 +50,10 @@ def join_lookup(
     if table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _BROADCAST_BYTES:
         return rows.join(F.broadcast(table), keys, how)
     if rows.isStreaming:
-        # A stream's frequent keys cannot be counted beforehand.
-        return rows.join(table, keys, how)
+        # A stream's frequent keys cannot be counted beforehand, so all keys are salted.
+        salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(_STREAM_SALTS)))
+        copies = table.withColumn("_salt", F.explode(F.lit(list(range(_STREAM_SALTS)))))
+        return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
     counts = rows.groupBy(*keys).count().orderBy(F.desc("count"), *keys)
     frequent = F.broadcast(stage(counts.limit(_FREQUENT_KEYS).select(*keys)))
     hot, cold = (join_null_safe(rows, frequent, keys, side) for side in ("left_semi", "left_anti"))

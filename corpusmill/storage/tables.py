@@ -3,7 +3,7 @@
 A table is a folder of numbered versions (``v000001``, ``v000002``, ...), each an ordinary Spark
 output. A version counts once its ``_version.json`` is written, which happens last, so a job
 that stops halfway leaves the previous content in force. Superseded versions are never deleted
-here; that is left to the retention rules of the storage.
+here. ``superseded()`` lists them, and they may be expired at any time that no job is reading them.
 """
 
 from __future__ import annotations
@@ -17,6 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from corpusmill.storage.folders import Location
+from corpusmill.storage.json_arrays import read_json_arrays, write_json_arrays
+
+# Beside Spark's own formats: a column of JSON documents, as files of one array each.
+JSON_ARRAYS = "json_arrays"
 
 _MARKER = "_version.json"
 _VERSION_NAME = re.compile(r"v(\d+)")
@@ -26,6 +30,7 @@ _VERSION_NAME = re.compile(r"v(\d+)")
 class Version:
     """One completely written output folder, with what its writer noted about it."""
 
+    number: int
     path: str
     file_format: str
     schema: StructType
@@ -52,11 +57,17 @@ class StoredTable:
         if marker is None:
             return None
         schema = StructType.fromJson(marker["schema"])
-        return Version(folder.path, marker["format"], schema, marker["size"], marker["note"])
+        return Version(number, folder.path, marker["format"], schema, marker["size"], marker["note"])
+
+    def versions(self, after: int = 0) -> list[Version]:
+        """The complete versions with a number above ``after``, oldest first."""
+        return list(filter(None, (self._version(n) for n in self._numbers() if n > after)))
 
-    def versions(self) -> list[Version]:
-        """The complete versions, oldest first."""
-        return list(filter(None, map(self._version, self._numbers())))
+    def superseded(self, before: int | None = None) -> list[str]:
+        """The folders of the versions older than number ``before``, by default the latest."""
+        if before is None:
+            before = latest.number if (latest := self.latest()) else 0
+        return [self._version_folder(n).path for n in self._numbers() if n < before]
 
     def latest(self) -> Version | None:
         """The newest complete version, if there is one."""
@@ -64,18 +75,24 @@ class StoredTable:
 
     def add_version(self, rows: DataFrame, file_format: str = "parquet", **note: Any) -> Version:
         """Write ``rows`` as the next version; ``note`` is stored with it as JSON."""
-        folder = self._version_folder(max(self._numbers(), default=0) + 1)
-        rows.write.format(file_format).save(folder.path)
+        number = max(self._numbers(), default=0) + 1
+        folder = self._version_folder(number)
+        if file_format == JSON_ARRAYS:
+            write_json_arrays(rows, folder)
+        else:
+            rows.write.format(file_format).save(folder.path)
         size = folder.size()
         (folder / _MARKER).write_json(
             {"format": file_format, "size": size, "note": note, "schema": rows.schema.jsonValue()}
         )
-        return Version(folder.path, file_format, rows.schema, size, note)
+        return Version(number, folder.path, file_format, rows.schema, size, note)
 
     def read_versions(self, *versions: Version) -> DataFrame:
         """The rows of versions that share a format and schema."""
-        reader = self.folder.spark.read.format(versions[0].file_format)
-        return reader.schema(versions[0].schema).load([version.path for version in versions])
+        spark, paths = self.folder.spark, [version.path for version in versions]
+        if versions[0].file_format == JSON_ARRAYS:
+            return read_json_arrays(spark, paths).select("value")
+        return spark.read.load(paths, versions[0].file_format, versions[0].schema)
 
     def write(self, rows: DataFrame, file_format: str = "parquet", **note: Any) -> DataFrame:
         """Replace the table's content with ``rows`` and return them as stored."""
@@ -96,7 +113,8 @@ class MergedTable:
     at once or partly merged already. A batch therefore costs only its own rows: it is stored in
     the subfolder ``changes``, and :meth:`read` merges the keys that changes touch. The table's own
     versions are always whole. A new one is written when the changes have grown as large as the
-    last, which keeps all rewriting linear in the data taken in, and on :meth:`compact`.
+    last, which keeps all rewriting linear in the data taken in, and on :meth:`compact`. Opening the
+    table reads only the last whole version's marker and those of the changes since.
     """
 
     def __init__(
@@ -106,47 +124,55 @@ class MergedTable:
         self._change_log = StoredTable(folder / "changes")
         self._key = list(key)
         self._merge = merge
-        self._wholes = self._table.versions()
-        self._changes = self._change_log.versions()
+        self._whole = self._table.latest()
+        self._pending = self._change_log.versions(after=self._last_folded) if self._whole else []
+
+    @property
+    def _last_folded(self) -> int:
+        """The number of the last change that the whole version holds."""
+        return self._whole.note["last_change"] if self._whole else 0
 
     @property
     def batches(self) -> set[str]:
         """The names of the batches taken in so far."""
-        notes = (version.note for version in self._wholes + self._changes)
-        return {note["batch"] for note in notes if "batch" in note}
-
-    def _pending(self) -> list[Version]:
-        """The changes that the last whole version does not hold yet."""
-        return self._changes[self._wholes[-1].note["n_changes"] :] if self._wholes else []
+        folded = self._whole.note["batches"] if self._whole else []
+        return {*folded, *(change.note["batch"] for change in self._pending)}
 
-    def _add_whole(self, rows: DataFrame, **note: Any) -> None:
-        self._wholes.append(self._table.add_version(rows, n_changes=len(self._changes), **note))
+    def _add_whole(self, rows: DataFrame, *new_batches: str) -> None:
+        last_change = self._pending[-1].number if self._pending else self._last_folded
+        batches = sorted({*self.batches, *new_batches})
+        self._whole = self._table.add_version(rows, last_change=last_change, batches=batches)
+        self._pending = []
 
     def start_from(self, rows: DataFrame) -> None:
         """Make ``rows``, which have one row per key, the content of a table that has none yet."""
-        if not self._wholes:
+        if not self._whole:
             self._add_whole(rows)
 
     def upsert(self, rows: DataFrame, batch: str) -> None:
         """Merge ``rows`` into the table, unless a batch of this name was merged before."""
-        if not self._wholes:
-            self._add_whole(self._merge(rows), batch=batch)
+        if not self._whole:
+            self._add_whole(self._merge(rows), batch)
         elif batch not in self.batches:
-            self._changes.append(self._change_log.add_version(self._merge(rows), batch=batch))
-            if sum(change.size for change in self._pending()) >= self._wholes[-1].size:
+            self._pending.append(self._change_log.add_version(self._merge(rows), batch=batch))
+            if sum(change.size for change in self._pending) >= self._whole.size:
                 self.compact()
 
     def compact(self) -> None:
         """Fold the pending changes into a new version, for readers that know only Parquet."""
-        if self._pending():
+        if self._pending:
             self._add_whole(self.read())
 
+    def superseded(self) -> list[str]:
+        """The folders that may be expired. The last folded change stays, to number the next."""
+        return self._table.superseded() + self._change_log.superseded(self._last_folded)
+
     def read(self) -> DataFrame:
         """The table's current content, one row per key."""
         whole = self._table.read()
-        if not self._pending():
+        if not self._pending:
             return whole
-        changes = self._change_log.read_versions(*self._pending())
+        changes = self._change_log.read_versions(*self._pending)
         same_key = [whole[name].eqNullSafe(changes[name]) for name in self._key]
         untouched = whole.join(changes, same_key, "left_anti")
         touched = whole.join(changes, same_key, "left_semi")

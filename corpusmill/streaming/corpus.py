@@ -36,7 +36,7 @@ def stream_feed_ingest(
     data_dir: str,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
-    compact: bool = True,
+    compact: bool = False,
 ) -> DataFrame:
     """Ingest feed polls as they arrive, holding each entry's text once although polls overlap.
 
@@ -70,7 +70,7 @@ def stream_clean_texts(
     data_dir: str,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
-    compact: bool = True,
+    compact: bool = False,
 ) -> DataFrame:
     """Repair arriving texts and keep a corpus without short texts and near copies up to date.
 
@@ -97,7 +97,7 @@ def stream_daily_source_quality(
     data_dir: str,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
-    compact: bool = True,
+    compact: bool = False,
 ) -> DataFrame:
     """Keep quality counts per source and UTC day up to date, to spot a source turning noisy."""
     day = ["source", "collected_on"]

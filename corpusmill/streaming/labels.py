@@ -17,7 +17,7 @@ from corpusmill.plans.training import fit_naive_bayes
 from corpusmill.sources.tables import read_table, stream_table
 from corpusmill.storage.tables import MergedTable, StoredTable
 from corpusmill.storage.workspace import output_folder
-from corpusmill.streaming.runner import UpsertSink, append_stream
+from corpusmill.streaming.runner import UpsertSink, append_json_arrays, append_stream
 
 __all__ = ["stream_auto_label", "stream_review_upsert", "stream_score_texts"]
 
@@ -27,7 +27,7 @@ def stream_auto_label(
     data_dir: str,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
-    compact: bool = True,
+    compact: bool = False,
     task: AnnotationTask = SENTIMENT,
 ) -> DataFrame:
     """Apply annotator replies as they arrive, keeping the best answer so far for each text."""
@@ -56,7 +56,7 @@ def stream_review_upsert(
     data_dir: str,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
-    compact: bool = True,
+    compact: bool = False,
 ) -> DataFrame:
     """Apply reviews to a stored copy of the labelled texts as they arrive; return reviewed rows.
 
@@ -108,5 +108,5 @@ def stream_score_texts(
     # The tasks follow from the stored predictions, so that no text is scored twice.
     stored = spark.readStream.schema(scored.schema).parquet(predictions.path)
     tasks = stored.where("is_disputed").select("task")
-    append_stream(tasks, out / "review_tasks", "text", out / "progress" / "review_tasks")
+    append_json_arrays(tasks, out / "review_tasks", out / "progress" / "review_tasks")
     return spark.read.schema(scored.schema).parquet(predictions.path).drop("task")

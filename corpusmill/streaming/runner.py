@@ -8,21 +8,26 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from corpusmill.session import temporary_settings
 from corpusmill.storage.folders import Location
-from corpusmill.storage.tables import MergedTable
+from corpusmill.storage.tables import JSON_ARRAYS, MergedTable, StoredTable
+
+# Late rows always count, so state is never dropped. It is kept on disk rather than on the heap.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
 class UpsertSink:
     """A table that a stream is merged into, and the folder that records the stream's progress.
 
-    With ``compact``, each run ends on a whole version of the table that any tool can read. Frequent
-    small runs on a huge table are cheaper without.
+    A run writes only its own rows. With ``compact``, it ends by rewriting the table as a whole
+    version that any tool can read.
     """
 
     table: MergedTable
     progress: Location
-    compact: bool = True
+    compact: bool = False
 
     def take_in(
         self, rows: DataFrame, prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch
@@ -40,7 +45,8 @@ class UpsertSink:
             else:
                 self.table.upsert(prepare(batch), str(batch_id))
 
-        _catch_up(rows.writeStream.outputMode("update").foreachBatch(store), self.progress)
+        writer = rows.writeStream.outputMode("update").foreachBatch(store)
+        _catch_up(writer, self.progress)
         if not self.table.batches:
             self.table.upsert(prepare(rows.sparkSession.createDataFrame([], rows.schema)), "start")
         if self.compact:
@@ -49,7 +55,9 @@ class UpsertSink:
 
 
 def _catch_up(writer: DataStreamWriter, progress: Location) -> None:
-    query = writer.option("checkpointLocation", progress.path).trigger(availableNow=True).start()
+    store = progress.spark.conf.get(_STATE_STORE, None) or _ROCKSDB
+    with temporary_settings(progress.spark, {_STATE_STORE: store}):
+        query = writer.trigger(availableNow=True).start(checkpointLocation=progress.path)
     try:
         query.awaitTermination()
     finally:
@@ -59,3 +67,14 @@ def _catch_up(writer: DataStreamWriter, progress: Location) -> None:
 def append_stream(rows: DataFrame, folder: Location, file_format: str, progress: Location) -> None:
     """Append the stream's new rows to a folder. Spark's file sink writes each exactly once."""
     _catch_up(rows.writeStream.format(file_format).option("path", folder.path), progress)
+
+
+def append_json_arrays(documents: DataFrame, folder: Location, progress: Location) -> None:
+    """Store each batch of a stream of JSON documents, exactly once, as a table of array files."""
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        table = StoredTable(folder / f"batch-{batch_id:06d}")
+        if table.latest() is None:
+            table.add_version(batch, JSON_ARRAYS)
+
+    _catch_up(documents.writeStream.foreachBatch(store), progress)

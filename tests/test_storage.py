@@ -1,5 +1,9 @@
 """Versioned tables, scratch space and reports."""
 
+import shutil
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -7,7 +11,7 @@ from pyspark.sql import functions as F
 from corpusmill.storage import reports
 from corpusmill.storage.folders import Location
 from corpusmill.storage.tables import MergedTable, StoredTable
-from corpusmill.storage.workspace import shared_folder, stage
+from corpusmill.storage.workspace import scratch_space, shared_folder, stage
 
 
 @pytest.fixture
@@ -48,6 +52,21 @@ def test_merged_table_takes_each_batch_once_across_restarts(spark, folder):
     reopened().upsert(batch(1), "c")
     assert dict(StoredTable(folder).read().collect()) == expected
 
+    expired = reopened().superseded()
+    assert len(expired) == len(["the first whole version", "the first change"])
+    for path in expired:
+        shutil.rmtree(path)
+    for name in ("a", "b", "d"):
+        reopened().upsert(batch(1), name)
+    assert dict(reopened().read().collect()) == expected | {None: 4}
+
+
+def test_scratch_space_frees_its_tables_but_not_its_results(spark):
+    with scratch_space(spark) as scratch:
+        passing = scratch.stage(spark.range(5))
+        result, files = scratch.keep(passing), passing.inputFiles()
+    assert result.count() == 5 and not any(Path(urlparse(file).path).exists() for file in files)
+
 
 def test_staged_rows_lie_in_the_shared_folder(spark):
     staged = stage(spark.range(10))
@@ -75,11 +94,15 @@ def test_signed_change(before, after, shown):
     assert reports.signed_change(after - before, 100 * (after - before) / before) == shown
 
 
-def test_markdown_cells_cannot_break_the_table():
-    table = reports.markdown_table(["a", "b", "c"], [("x|y\nz", 0.5, None)])
+def test_markdown_cells_cannot_break_the_table(spark, folder):
+    rows = [("x|y\nz", 0.5, None)]
+    table = reports.markdown_table(["a", "b", "c"], rows)
     assert table.splitlines()[-1] == r"| x\|y z | 0.5000 | n/a |"
+    listed = spark.createDataFrame(rows, "a string, b double, c double")
+    reports.write_document(folder / "table.md", reports.listed_table(listed.columns, listed))
+    assert (folder / "table.md").read_text() == table + "\n"
 
 
-def test_a_shortened_listing_says_so(spark):
-    assert "are listed" not in reports.listed_table(["id"], spark.range(reports.LISTED_ROWS))
-    assert "are listed" in reports.listed_table(["id"], spark.range(reports.LISTED_ROWS + 1))
+def test_a_listing_is_whole_and_in_order(spark, folder):
+    reports.write_document(folder / "ids.md", reports.listed_table(["id"], spark.range(0, 5000, 1, 12)))
+    assert (folder / "ids.md").read_text().splitlines()[2:] == [f"| {n} |" for n in range(5000)]

@@ -12,7 +12,15 @@ from corpusmill.jobs import JOBS
 from corpusmill.statements import statement
 from corpusmill.storage.tables import MergedTable
 from tests.plain_readers import web_rows
-from tests.support import COLUMNS, assert_same_rows, rows_of, sql_rows, stored, table_rows
+from tests.support import (
+    COLUMNS,
+    arrow_table,
+    assert_same_rows,
+    rows_of,
+    sql_rows,
+    stored,
+    table_rows,
+)
 
 STREAMED_TABLES = {
     "stream_auto_label": "annotator_replies",
@@ -85,15 +93,27 @@ def test_a_stop_right_after_a_write_loses_and_doubles_nothing(spark, data, tmp_p
 def test_the_stored_copy_holds_every_row_with_the_reviews_applied(spark, small_data, tmp_path):
     arrivals = Arrivals(small_data, tmp_path / "in", "review_exports")
     arrivals.deliver(2)
-    JOBS["stream_review_upsert"](spark, arrivals.data_dir, tmp_path / "out", compact=False)
-    arrivals.deliver(1)
     JOBS["stream_review_upsert"](spark, arrivals.data_dir, tmp_path / "out")
+    arrivals.deliver(1)
+    JOBS["stream_review_upsert"](spark, arrivals.data_dir, tmp_path / "out", compact=True)
+    assert list(tmp_path.glob("out/progress/state/0/*/*.zip")), "the seen ids must be in RocksDB"
     merged = statement("import_reviews")
     expected = sql_rows(small_data, f"SELECT * EXCLUDE (reviewed) FROM ({merged})")
     rows = stored(spark, tmp_path / "out" / "labeled")
     assert_same_rows([{name: row[name] for name in expected[0]} for row in rows], expected)
 
 
+def test_a_one_row_delivery_does_not_rewrite_the_table(spark, small_data, tmp_path):
+    arrivals = Arrivals(small_data, tmp_path / "in", "raw_texts")
+    arrivals.deliver(3)
+    before = JOBS["stream_clean_texts"](spark, arrivals.data_dir, tmp_path / "out").count()
+    late = arrow_table("raw_texts", [(1, "A late text that is long enough to be kept.")])
+    pq.write_table(late, tmp_path / "in" / "raw_texts.parquet" / "late.parquet")
+    assert JOBS["stream_clean_texts"](spark, arrivals.data_dir, tmp_path / "out").count() == before + 1
+    assert len(list(tmp_path.glob("out/cleaned/v*"))) == 1
+    assert len(stored(spark, tmp_path / "out" / "cleaned" / "changes")) == 1
+
+
 def test_a_stream_without_files_gives_an_empty_table(spark, data, tmp_path):
     arrivals = Arrivals(data, tmp_path / "in", "raw_texts")
     assert JOBS["stream_clean_texts"](spark, arrivals.data_dir, tmp_path / "out").count() == 0
@@ -111,8 +131,6 @@ def test_scoring_resumes_with_the_saved_model(spark, small_data, tmp_path):
     rows = rows_of(JOBS["stream_score_texts"](spark, arrivals.data_dir, out))
     assert_same_rows(rows, sql_rows(small_data, statement("stream_score_texts")))
 
-    lines = [
-        line for part in out.glob("review_tasks/part-*") for line in part.read_bytes().splitlines()
-    ]
+    parts = [json.loads(part.read_bytes()) for part in out.glob("review_tasks/*/*/part-*.json")]
     disputed = sorted(row["row_id"] for row in rows if row["is_disputed"])
-    assert sorted(json.loads(line)["id"] for line in lines) == disputed != []
+    assert sorted(task["id"] for part in parts for task in part) == disputed != []
