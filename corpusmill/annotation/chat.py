@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import logging
 import os
+import time
 import urllib.request
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -48,3 +49,14 @@ def reply_or_none(model: LanguageModel, prompt: str) -> str | None:
     except Exception as error:
         logging.getLogger(__name__).warning("The language model gave no reply: %r", error)
         return None
+
+
+def first_reply(model: LanguageModel, prompt: str, tries: int, pause: float = 0.0) -> str | None:
+    """The first reply that is not blank, or None. The ``pause`` doubles after each failed try."""
+    for failures in range(tries):
+        if failures:
+            time.sleep(pause * 2 ** (failures - 1))
+        reply = reply_or_none(model, prompt)
+        if reply and not reply.isspace():
+            return reply
+    return None

@@ -8,11 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpusmill.annotation.chat import LanguageModel, reply_or_none
+from corpusmill.annotation.chat import LanguageModel, first_reply, reply_or_none
 from corpusmill.annotation.task import SENTIMENT, AnnotationTask
+from corpusmill.functions.expressions import total
 from corpusmill.functions.labels import SENTIMENT_LABELS
 from corpusmill.functions.text import is_blank
-from corpusmill.operators.joins import local_table
+from corpusmill.operators.joins import join_null_safe, local_table
 from corpusmill.operators.ranking import DEFAULT_SEED, top_rows_per_group
 from corpusmill.operators.sampling import draw
 from corpusmill.storage.workspace import stage
@@ -20,9 +21,6 @@ from corpusmill.storage.workspace import stage
 # An example for the guide must have been labelled with at least this confidence.
 EXAMPLE_CONFIDENCE = 0.85
 
-# How many of the existing labels, the most frequent, a model is told about.
-_DESCRIBED_LABELS = 50
-
 
 def _as_json(rows: DataFrame) -> str:
     """A handful of rows as JSON lines, to be quoted in a prompt."""
@@ -64,9 +62,8 @@ def draft_guide(
         f"Confidently labelled texts:\n{_as_json(examples.select(*shown))}\n\n"
         f"Texts that were labelled with doubt:\n{_as_json(hard_cases.select(*shown))}\n"
     )
-    for _ in range(task.max_attempts):
-        if guide := (reply_or_none(model, prompt) or "").strip():
-            return guide + "\n"
+    if guide := first_reply(model, prompt, task.max_attempts):
+        return guide.strip() + "\n"
     raise RuntimeError("The language model wrote no annotation guide.")
 
 
@@ -88,15 +85,20 @@ def propose_classes(
     task: AnnotationTask = SENTIMENT,
     sample_size: int = 100,
     seed: int = DEFAULT_SEED,
+    named_labels: int = 50,
 ) -> DataFrame:
     """Have the model judge the existing labels from a sample of texts and propose classes.
 
     One row per proposed ``label``: its ``description``, the rows ``n_existing`` that carry it
-    already, whether it ``is_new``, and the model's ``assessment`` of the existing labels.
+    already, whether it ``is_new``, and the model's ``assessment`` of the existing labels. The
+    question names the ``named_labels`` most frequent labels, and counts the others and their rows.
     """
     texts = rows.where(~is_blank("text"))
     sizes = stage(texts.groupBy("label").agg(F.count("*").alias("n_existing")))
-    frequent = sizes.orderBy(F.desc("n_existing"), "label").limit(_DESCRIBED_LABELS)
+    frequent = sizes.orderBy(F.desc("n_existing"), "label").limit(named_labels)
+    others = join_null_safe(sizes, frequent.select("label"), ["label"], "left_anti").agg(
+        F.count("*").alias("n_other_labels"), total("n_existing").alias("n_existing")
+    )
     shown = texts.select("row_id", "label", task.excerpt(F.col("text")).alias("text"))
     sample = draw(shown, "row_id", sample_size, seed).select("label", "text")
     prompt = (
@@ -104,7 +106,8 @@ def propose_classes(
         "fit the texts, and propose the classes that it should have; they may be new. Reply with "
         'only a JSON object of the form {"assessment": "...", "classes": [{"label": "...", '
         '"description": "..."}]}.\n\n'
-        f"Rows per existing label (null is unlabelled):\n{_as_json(frequent)}\n\n"
+        f"Rows per existing label (null is unlabelled):\n{_as_json(frequent)}\n"
+        f"{_as_json(others)}\n\n"
         f"A random sample of the texts:\n{_as_json(sample)}\n"
     )
     for _ in range(task.max_attempts):

@@ -14,19 +14,22 @@ from pyspark.sql import functions as F
 
 from corpusmill.annotation.chat import LanguageModel, reply_or_none
 from corpusmill.annotation.prompts import batch_prompts
-from corpusmill.annotation.replies import answers_by_text, apply_answers, read_answers
+from corpusmill.annotation.replies import answers_by_text, apply_answers, with_answers
 from corpusmill.annotation.task import SENTIMENT, AnnotationTask
 from corpusmill.functions.text import digest
 from corpusmill.storage.folders import Location
 from corpusmill.storage.tables import StoredTable, Version
 from corpusmill.storage.workspace import stage
 
+# A wave has this many batches for each call that can be under way, unless its size is given.
+_BATCHES_PER_CALLER = 500
+
 
 @dataclass(frozen=True)
 class LiveAnnotator:
     """Sends every batch to ``model``, ``calls_per_task`` at a time from each running task.
 
-    The batches go out in waves of ``batches_per_wave``. Each try is one Spark job over a wave's
+    The batches go out in waves that grow with the cluster. Each try is one Spark job over a wave's
     batches that still lack a usable reply, and its replies are stored as soon as it ends. A lost
     executor repeats only the calls of its running tasks, and a stopped run at most one wave's.
     """
@@ -34,25 +37,42 @@ class LiveAnnotator:
     model: LanguageModel
     task: AnnotationTask = SENTIMENT
     calls_per_task: int = 4
-    batches_per_wave: int = 100_000
+    batches_per_wave: int | None = None
     retry_seconds: float = 1.0
 
     def annotate(self, rows: DataFrame, log_folder: Location) -> DataFrame:
-        """Add ``auto_label``, ``confidence`` and ``is_disputed``; replies go to ``log_folder``."""
+        """Add ``auto_label``, ``confidence`` and ``is_disputed``; replies go to ``log_folder``.
+
+        The batches that stay unanswered are stored there as ``failed_batches``, and their rows get
+        confidence 0. If the first wave gets no usable reply at all, that is an error.
+        """
+        callers = rows.sparkSession.sparkContext.defaultParallelism * self.calls_per_task
+        wave_size = self.batches_per_wave or callers * _BATCHES_PER_CALLER
         # Replies are kept under their request's digest, so they never answer a changed request.
         request = digest(F.concat(F.to_json("row_ids"), "prompt")).alias("request")
-        wave = F.ceil(F.col("batch_no") / self.batches_per_wave).alias("wave")
+        wave = F.ceil(F.col("batch_no") / wave_size).alias("wave")
+        # A task holds a few ranges of consecutive batches, so it writes to only a few waves.
         prompts = batch_prompts(rows, self.task)
-        requests = stage(prompts.select(request, "row_ids", "prompt", wave), ["wave"])
+        requests = stage(prompts.select(request, "batch_no", "row_ids", "prompt", wave), ["wave"])
 
         tries = []
-        for number in range(1, max(math.ceil(requests.count() / self.batches_per_wave), 1) + 1):
+        for number in range(1, max(math.ceil(requests.count() / wave_size), 1) + 1):
             log = StoredTable(log_folder / f"wave-{number:06d}")
             tries += self._finish_wave(requests.where(F.col("wave") == number), log)
-        replies = log.read_versions(*tries).join(requests, "request", "left_semi").drop("request")
-        answers = answers_by_text(replies, self.task)
+            if number == 1 and self._usable(log.read_versions(*tries), requests).isEmpty():
+                break
+        replies = self._usable(log.read_versions(*tries), requests)
+        failed = requests.join(replies, "request", "left_anti").select("batch_no", "row_ids")
+        report = StoredTable(log_folder / "failed_batches").add_version(failed, "json")
+        if replies.isEmpty() and not requests.isEmpty():
+            raise RuntimeError(f"The language model answered no batch; see {report.path}.")
+        answers = answers_by_text(replies.drop("request"), self.task)
         return apply_answers(rows.where(F.isnotnull("text")), answers, self.task)
 
+    @staticmethod
+    def _usable(logged: DataFrame, requests: DataFrame) -> DataFrame:
+        return logged.dropna(subset="answers").join(requests, "request", "left_semi")
+
     def _finish_wave(self, requests: DataFrame, log: StoredTable) -> list[Version]:
         """Ask for what the logged replies leave open, and return all the logged tries."""
         tries = log.versions()
@@ -77,11 +97,11 @@ class LiveAnnotator:
                 return pa.array(pool.map(call, prompts.to_pylist()), pa.string())
 
         ask = F.arrow_udf(ask_all, "string").asNondeterministic()
-        return requests.withColumn("reply", ask("prompt")).select(
+        replies = requests.select(
             "request",
             "row_ids",
             F.lit(attempt).alias("attempt"),
             F.lit(serial).alias("reply_id"),
-            "reply",
-            read_answers("reply", F.size("row_ids")).alias("answers"),
+            ask("prompt").alias("reply"),
         )
+        return with_answers(replies)

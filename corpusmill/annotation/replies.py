@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from corpusmill.annotation.task import SENTIMENT, AnnotationTask, accepted_confidence
 from corpusmill.functions.expressions import bind
-from corpusmill.functions.json_values import as_string, enclosed, parse_strict
+from corpusmill.functions.json_values import as_string, enclosed, with_json
 from corpusmill.functions.text import strip
 from corpusmill.operators.dedup import first_per_key
 
@@ -25,18 +25,19 @@ def _answer(element: Column) -> Column:
     return F.when(F.isnotnull(element) & is_sound, answer)
 
 
-def read_answers(reply: Column | str, n_texts: Column) -> Column:
-    """The first ``n_texts`` answers of a reply, or null if the reply is unusable.
+def with_answers(replies: DataFrame) -> DataFrame:
+    """Add the ``answers`` of each ``reply`` on its ``row_ids``, or null if the reply is unusable.
 
     The reply may be wrapped in a code fence or in prose. One malformed answer voids them all,
     since the others can no longer be trusted to be in place.
     """
-    unfenced = F.regexp_replace(strip(reply), _CODE_FENCE, "")
-    document = F.coalesce(parse_strict(unfenced), parse_strict(enclosed(reply, "[", "]")))
+    unfenced = F.regexp_replace(strip("reply"), _CODE_FENCE, "")
+    parsed = with_json(replies, "answers", unfenced, enclosed("reply", "[", "]"))
     # An element that is not an object comes out as null.
-    elements = F.try_variant_get(document, "$", "array<struct<label variant, confidence variant>>")
-    answers = F.transform(F.slice(elements, 1, n_texts), _answer)
-    return bind(answers, lambda found: F.when(F.forall(found, F.isnotnull), found))
+    elements = F.try_variant_get("answers", "$", "array<struct<label variant, confidence variant>>")
+    answers = F.transform(F.slice(elements, 1, F.size("row_ids")), _answer)
+    sound = bind(answers, lambda found: F.when(F.forall(found, F.isnotnull), found))
+    return parsed.withColumn("answers", sound)
 
 
 def answers_by_text(replies: DataFrame, task: AnnotationTask = SENTIMENT) -> DataFrame:
@@ -65,8 +66,7 @@ def read_log(log: DataFrame) -> DataFrame:
     """Add ``row_ids`` and ``answers`` to replies on ``n_texts`` ids from ``first_row_id``."""
     offsets = F.sequence(F.lit(0), F.col("n_texts") - 1)
     row_ids = F.transform(offsets, lambda offset: F.try_add("first_row_id", offset))
-    answers = read_answers("reply", F.col("n_texts"))
-    return log.withColumns({"row_ids": row_ids, "answers": answers})
+    return with_answers(log.withColumn("row_ids", row_ids))
 
 
 def within_attempts(log: DataFrame, task: AnnotationTask = SENTIMENT) -> DataFrame:

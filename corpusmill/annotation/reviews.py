@@ -5,15 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from xml.etree import ElementTree
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusmill.functions.expressions import bind, total
-from corpusmill.functions.json_values import as_list, as_string, at, is_object, parse_strict
+from corpusmill.functions.json_values import as_integer, as_list, as_string, at, is_object, with_json
 from corpusmill.functions.labels import REVIEW_THRESHOLD, is_disputed
 from corpusmill.functions.text import digest
 from corpusmill.operators.dedup import drop_repeats
-from corpusmill.operators.joins import union_all
+from corpusmill.operators.joins import join_lookup, union_all
+from corpusmill.storage.json_arrays import read_json_arrays
 from corpusmill.storage.workspace import stage
 
 # The review tool's names for the shown text, the label control, and the origin of predictions.
@@ -71,19 +72,34 @@ def _final_choice(task: Column) -> Column:
     return bind(at(F.get(F.filter(results, is_choice), 0), "$.value.choices[0]"), as_string)
 
 
+def _findings(task: Column) -> list[Column]:
+    return [
+        is_object(task).alias("readable"),
+        as_string(at(task, "$.data.text")).alias("review_text"),
+        _final_choice(task).alias("choice"),
+    ]
+
+
 def read_reviews(exports: DataFrame) -> DataFrame:
     """Per distinct review: ``task_id``, whether it is ``readable``, ``review_text`` and ``choice``.
 
     ``exports`` may be a stream.
     """
-    task = F.col("task")
-    distinct = drop_repeats(exports, "review_id")
-    return distinct.withColumn("task", parse_strict(F.col("task_json"))).select(
-        "review_id",
-        "task_id",
-        is_object(task).alias("readable"),
-        as_string(at(task, "$.data.text")).alias("review_text"),
-        _final_choice(task).alias("choice"),
+    tasks = with_json(drop_repeats(exports, "review_id"), "task", F.col("task_json"))
+    return tasks.select("review_id", "task_id", *_findings(F.col("task")))
+
+
+def read_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """Like :func:`read_reviews`, for the tool's export file or a folder of them.
+
+    ``review_id`` is a struct of ``file_name`` and ``position``; a file that is no JSON array gives
+    one row without a position.
+    """
+    tasks = with_json(read_json_arrays(spark, [path]), "task", F.col("value"))
+    return tasks.select(
+        F.struct("file_name", "position").alias("review_id"),
+        as_integer(at(F.col("task"), "$.id")).alias("task_id"),
+        *_findings(F.col("task")),
     )
 
 
@@ -108,6 +124,38 @@ def with_empty_tally(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"n_reviews": zero, "first_review": none, "last_review": none})
 
 
+def _by_id(claims: DataFrame, index: DataFrame) -> DataFrame:
+    """Add the ``text_id`` that answers to a ``task_id`` alone, or with its ``claimed`` text."""
+    accepted = F.explode(F.array_distinct(F.array("digest", F.lit(None)))).alias("accepted")
+    is_addressed = [F.col("task_id") == F.col("text_id"), F.equal_null("claimed", "accepted")]
+    return stage(claims.join(index.select("text_id", accepted), is_addressed, "left"))
+
+
+def _first_rows(index: DataFrame) -> DataFrame:
+    return index.groupBy(F.col("digest").alias("claimed")).agg(F.min("text_id").alias("text_id"))
+
+
+def trace_reviews(reviews: DataFrame, index: DataFrame) -> DataFrame:
+    """Each review's ``choice``, the ``text_id`` that :func:`match_reviews` finds, and by which rule.
+
+    The ``outcome`` is ``by_id``, ``by_text``, ``unmatched`` or ``no_choice``.
+    """
+    claim = F.struct("task_id", digest("review_text").alias("claimed"))
+    claiming = reviews.select("review_id", "choice", F.when(F.isnotnull("choice"), claim).alias("claim"))
+    resolved = _by_id(claiming.select("claim").dropna().distinct().select("claim", "claim.*"), index)
+    unresolved = resolved.where(F.isnull("text_id")).drop("text_id")
+    found = {
+        "by_id": resolved.where(F.isnotnull("text_id")),
+        "by_text": join_lookup(unresolved, _first_rows(index), ["claimed"]),
+    }
+    targets = union_all(
+        rows.select("claim", F.lit(rule).alias("outcome"), "text_id") for rule, rows in found.items()
+    )
+    failure = F.when(F.isnull("choice"), "no_choice").otherwise("unmatched")
+    traced = join_lookup(claiming, stage(targets), ["claim"], "left")
+    return traced.withColumn("outcome", F.coalesce("outcome", failure)).drop("claim")
+
+
 def match_reviews(reviews: DataFrame, index: DataFrame) -> DataFrame:
     """Tally the reviews that made a choice under the ``text_id`` that they are about.
 
@@ -125,17 +173,12 @@ def match_reviews(reviews: DataFrame, index: DataFrame) -> DataFrame:
         )
         .where(F.col("n_reviews") > 0)
     )
-    # A row answers to its id together with its text, and to its id alone.
-    accepted = F.explode(F.array_distinct(F.array("digest", F.lit(None)))).alias("accepted")
-    is_addressed = [F.col("task_id") == F.col("text_id"), F.equal_null("claimed", "accepted")]
-    resolved = stage(claims.join(index.select("text_id", accepted), is_addressed, "left"))
-
-    first_rows = index.groupBy("digest").agg(F.min("text_id").alias("text_id"))
+    resolved = _by_id(claims, index)
     by_text = (
         resolved.where(F.isnull("text_id"))
-        .groupBy(F.col("claimed").alias("digest"))
+        .groupBy("claimed")
         .agg(*tally_measures())
-        .join(first_rows, "digest")
+        .join(_first_rows(index), "claimed")
     )
     by_id = resolved.where(F.isnotnull("text_id"))
     return union_all([by_id, by_text]).groupBy("text_id").agg(*tally_measures())
@@ -160,10 +203,10 @@ def apply_tallies(
 
 
 def merge_reviews(
-    labeled: DataFrame, exports: DataFrame, threshold: float = REVIEW_THRESHOLD
+    labeled: DataFrame, reviews: DataFrame, threshold: float = REVIEW_THRESHOLD
 ) -> DataFrame:
     """All rows and columns of ``labeled`` after review, with ``is_disputed`` and ``reviewed``."""
-    tallies = match_reviews(read_reviews(exports), text_index(labeled))
+    tallies = match_reviews(reviews, text_index(labeled))
     before = F.col("reviewed") if "reviewed" in labeled.columns else F.lit(False)
     merged = apply_tallies(labeled.join(tallies, "text_id", "left"), threshold=threshold)
     return merged.withColumn("reviewed", before | F.isnotnull("last_review")).drop(*TALLY_COLUMNS)

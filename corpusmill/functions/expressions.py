@@ -17,6 +17,11 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
 
 
+def once(value: Column) -> Column:
+    """``value`` as a whole column that is evaluated once: no filter is pushed below a generator."""
+    return F.explode_outer(F.array(value))
+
+
 def lookup(table: Mapping[str, str], key: Column) -> Column:
     """The value for ``key`` in a short constant table, or null."""
     entries = F.create_map(*(F.lit(part) for entry in table.items() for part in entry))

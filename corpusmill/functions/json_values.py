@@ -1,18 +1,77 @@
 """Reading JSON of unknown shape through Spark's VARIANT type; a mismatch is null, never an error.
 
-An object that repeats a member name counts as invalid unless the session sets
-``spark.sql.variant.allowDuplicateKeys``, in which case the last value wins.
+Results do not depend on the session. Of a repeated member name the last value counts, and strings
+may be of any length. A whole document must fit in a VARIANT, which holds 128 MiB.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import json
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpusmill.functions.expressions import bind
+from corpusmill.functions.expressions import bind, once
+
+# Spark's parser refuses strings of 20 million UTF-16 units. Longer ones than this are handed to
+# it as an object that lists their pieces under a member of this name.
+_PIECE_LENGTH = 8_000_000
+_PIECES = "corpusmill_pieces_of_a_long_string"
+
+
+class _Number(str):
+    """A JSON number, as it was written."""
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
+
+def _written(value: Any) -> str:
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{json.dumps(key)}:{_written(v)}" for key, v in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_written, value)) + "]"
+    if isinstance(value, _Number):
+        return value
+    if isinstance(value, str) and len(value) > _PIECE_LENGTH:
+        starts = range(0, len(value), _PIECE_LENGTH)
+        return json.dumps({_PIECES: [value[start : start + _PIECE_LENGTH] for start in starts]})
+    return json.dumps(value)
+
 
+def _rewritten(documents: pa.Array) -> pa.Array:
+    """Valid documents without repeated names or overlong strings; null for invalid ones."""
 
-def parse_strict(text: Column) -> Column:
+    def rewrite(text: str) -> str | None:
+        try:
+            numbers = {"parse_int": _Number, "parse_float": _Number, "parse_constant": _refuse}
+            return _written(json.loads(text, **numbers))
+        except (ValueError, RecursionError):
+            return None
+
+    return pa.array([rewrite(text) if text else None for text in documents.to_pylist()], pa.string())
+
+
+def with_json(rows: DataFrame, name: str, *texts: Column, valid: str | None = None) -> DataFrame:
+    """Add the value of the first of ``texts`` that is exactly one JSON document, or else null.
+
+    The JVM parses everything, and only what it refuses is looked at again in Python. The column
+    ``valid`` tells a document that is too large for a VARIANT from one that is not JSON.
+    """
+    first = rows.withColumn(name, once(F.coalesce(*map(_parse_strict, texts))))
+    rewrite = F.arrow_udf(_rewritten, "string")
+    again = F.coalesce(*(rewrite(F.when(F.isnull(name), text)) for text in texts))
+    second = first.withColumn("_rewritten", once(again))
+    findings = {name: F.coalesce(name, F.try_parse_json("_rewritten"))}
+    if valid:
+        findings[valid] = F.isnotnull(name) | F.isnotnull("_rewritten")
+    return second.withColumns(findings).drop("_rewritten")
+
+
+def _parse_strict(text: Column) -> Column:
     """The text's value if it is exactly one valid JSON document, else null.
 
     Spark's parser stops after the first value and overlooks what follows. Parsed as the first
@@ -56,9 +115,14 @@ def is_object(value: Column) -> Column:
     return F.isnotnull(as_object(value))
 
 
+def _long_string(value: Column) -> Column:
+    return F.array_join(F.try_variant_get(value, f"$.{_PIECES}", "array<string>"), "")
+
+
 def as_string(value: Column) -> Column:
     """The content of a JSON string."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    is_string = F.schema_of_variant(value) == "STRING"
+    return F.when(is_string, value.cast("string")).otherwise(_long_string(value))
 
 
 def as_integer(value: Column) -> Column:
@@ -69,8 +133,10 @@ def as_integer(value: Column) -> Column:
 def as_text(value: Column) -> Column:
     """A JSON string's content, or the JSON text of any other value but null.
 
-    VARIANT prints ``1.0`` as ``1``. The two are different labels, so the fraction is put back.
+    That text is canonical, so that equal values are equal labels: it has no spaces or trailing
+    zeros, and members are sorted by name. But ``1.0`` stays apart from ``1``.
     """
     is_whole_decimal = F.like(F.schema_of_variant(value), F.lit("DECIMAL(%,0)"))
     lost_fraction = is_whole_decimal & F.isnotnull(value.try_cast("bigint"))
-    return F.concat(value.cast("string"), F.when(lost_fraction, ".0").otherwise(""))
+    printed = F.concat(value.cast("string"), F.when(lost_fraction, ".0").otherwise(""))
+    return F.coalesce(_long_string(value), printed)

@@ -54,16 +54,14 @@ def annotation_summary(
     return side_by_side([overall, agreement(rows, by)], by).fillna(0, ["n_pairs", "agreement"])
 
 
-def annotation_quality(rows: DataFrame, threshold: float = REVIEW_THRESHOLD) -> DataFrame:
-    """One row: the :func:`annotation_summary`, the median confidence and the class sizes."""
-    sizes = F.sort_array(F.collect_list(F.struct("auto_label", "count")))
-    classes = (
-        rows.where(F.isnotnull("auto_label"))
-        .groupBy("auto_label")
-        .count()
-        .agg(sizes["auto_label"].alias("auto_labels"), sizes["count"].alias("auto_label_counts"))
-    )
-    parts = [annotation_summary(rows, (), threshold), exact_median(rows, "confidence"), classes]
+def label_sizes(rows: DataFrame) -> DataFrame:
+    """The ``count`` of each ``auto_label``."""
+    return rows.where(F.isnotnull("auto_label")).groupBy("auto_label").count()
+
+
+def annotation_figures(rows: DataFrame, threshold: float = REVIEW_THRESHOLD) -> DataFrame:
+    """One row: the :func:`annotation_summary` and the median confidence."""
+    parts = [annotation_summary(rows, (), threshold), exact_median(rows, "confidence")]
     return side_by_side(parts, ()).select(
         "total",
         "n_pairs",
@@ -74,8 +72,6 @@ def annotation_quality(rows: DataFrame, threshold: float = REVIEW_THRESHOLD) ->
         "confidence_std",
         "disputed_count",
         "disputed_share",
-        "auto_labels",
-        "auto_label_counts",
     )
 
 

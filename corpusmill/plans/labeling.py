@@ -172,10 +172,11 @@ def propose_taxonomy(
     task: AnnotationTask = SENTIMENT,
     sample_size: int = 100,
     seed: int = DEFAULT_SEED,
+    named_labels: int = 50,
 ) -> DataFrame:
     """Have a language model judge the raw texts' labels from a sample and propose classes."""
     raw = normalize_labels(read_table(spark, data_dir, "raw_texts"))
-    classes = propose_classes(raw, model, task, sample_size, seed)
+    classes = propose_classes(raw, model, task, sample_size, seed, named_labels)
     out = output_folder(spark, out_dir, "taxonomy")
     return StoredTable(out / "taxonomy").write(classes, "json")
 

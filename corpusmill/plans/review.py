@@ -7,20 +7,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusmill.annotation.reviews import merge_reviews, read_reviews, review_form, task_json
+from corpusmill.annotation.reviews import (
+    MODEL_VERSION,
+    merge_reviews,
+    read_export_files,
+    read_reviews,
+    review_form,
+    task_json,
+    text_index,
+    trace_reviews,
+)
 from corpusmill.functions.labels import REVIEW_THRESHOLD, SENTIMENT_LABELS
 from corpusmill.operators.agreement import (
     agreement,
-    annotation_quality,
+    annotation_figures,
     annotation_summary,
     confidence_bins,
+    label_sizes,
 )
-from corpusmill.operators.joins import local_table, union_all
+from corpusmill.operators.joins import join_lookup, union_all
 from corpusmill.operators.ranking import DEFAULT_SEED
 from corpusmill.operators.sampling import draw
 from corpusmill.sources.tables import read_table
 from corpusmill.storage.folders import Location
-from corpusmill.storage.tables import StoredTable
+from corpusmill.storage.reports import comma_separated, json_opening, write_document
+from corpusmill.storage.tables import JSON_ARRAYS, StoredTable
 from corpusmill.storage.workspace import output_folder, stage
 
 __all__ = [
@@ -39,18 +50,30 @@ def _labeled(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labeled_texts")
 
 
-def _exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "review_exports")
+def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_reviews(read_table(spark, data_dir, "review_exports"))
 
 
 def report_annotation_quality(
     labeled: DataFrame, out: Location, threshold: float = REVIEW_THRESHOLD
 ) -> DataFrame:
-    """Write a labelled table's quality figures to ``quality_metrics.json`` and return their row."""
-    quality = annotation_quality(labeled, threshold)
-    [figures] = quality.collect()
-    (out / "quality_metrics.json").write_json(figures.asDict())
-    return local_table(out.spark, [figures], quality.schema.toDDL())
+    """Write a labelled table's quality figures to ``quality_metrics.json`` and return their row.
+
+    Only a caller who reads that row has all labels gathered in it.
+    """
+    figures, sizes = stage(annotation_figures(labeled, threshold)), stage(label_sizes(labeled))
+    name = F.regexp_extract(F.to_json(F.array("auto_label")), r"(?s)^.(.*).\z", 1)
+    document = [
+        json_opening(figures.first().asDict()) + '  "auto_labels": [\n',
+        comma_separated(sizes, "auto_label", name),
+        '  ],\n  "auto_label_counts": [\n',
+        comma_separated(sizes, "auto_label", F.col("count").cast("string")),
+        "  ]\n}\n",
+    ]
+    write_document(out / "quality_metrics.json", document)
+    listed = sizes.agg(F.sort_array(F.collect_list(F.struct("auto_label", "count")))).scalar()
+    lists = {"auto_labels": listed["auto_label"], "auto_label_counts": listed["count"]}
+    return figures.withColumns(lists)
 
 
 def annotation_quality_report(
@@ -97,11 +120,15 @@ def spot_check_sample(
 
 
 def store_review_tasks(
-    rows: DataFrame, identity: str, out: Location, labels: Sequence[str] = SENTIMENT_LABELS
+    rows: DataFrame,
+    identity: str,
+    out: Location,
+    labels: Sequence[str] = SENTIMENT_LABELS,
+    model_version: str = MODEL_VERSION,
 ) -> None:
-    """Write the rows as ``review_tasks``, one JSON object per line, and the tool's form."""
-    lines = rows.select(task_json(identity).alias("value"))
-    StoredTable(out / "review_tasks").add_version(lines, "text")
+    """Write the rows as ``review_tasks``, in files of one JSON array each, and the tool's form."""
+    tasks = rows.select(task_json(identity, model_version).alias("value"))
+    StoredTable(out / "review_tasks").add_version(tasks, JSON_ARRAYS)
     (out / "review_form.xml").write_text(review_form(labels))
 
 
@@ -127,25 +154,56 @@ def export_review_tasks(
 
 def parse_review_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the text and the final choice out of each task that the review tool exported."""
-    return read_reviews(_exports(spark, data_dir))
+    return _reviews(spark, data_dir)
+
+
+def _update_stored_copy(data_dir: str, reviews: DataFrame, out: Location) -> DataFrame:
+    """Apply reviews to ``labeled``, after adding the labelled texts that this copy still lacks."""
+    table, current = StoredTable(out / "labeled"), _labeled(out.spark, data_dir)
+    if table.latest():
+        new = current.join(table.read(), "text_id", "left_anti")
+        current = union_all([table.read(), new.withColumn("reviewed", F.lit(False))])
+    return table.write(merge_reviews(current, reviews))
 
 
 def import_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the exported reviews into ``labeled``, a stored copy of the labelled texts."""
-    table = StoredTable(output_folder(spark, out_dir, "review-import") / "labeled")
-    current = table.read() if table.latest() else _labeled(spark, data_dir)
-    return table.write(merge_reviews(current, _exports(spark, data_dir))).select(
+    out = output_folder(spark, out_dir, "review-import")
+    return _update_stored_copy(data_dir, _reviews(spark, data_dir), out).select(
         "text_id", "text", "label", "auto_label", "confidence", "is_disputed", "reviewed"
     )
 
 
+def import_review_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, export_path: str
+) -> DataFrame:
+    """Merge the review tool's export files into ``labeled``, and tell what became of each task.
+
+    ``export_path`` is one file or a folder. Tasks count in the order of file name and position;
+    ``is_final`` marks the one that decided its row. Files that are no JSON array are reported.
+    """
+    out = output_folder(spark, out_dir, "review-import")
+    read, is_task = stage(read_export_files(spark, export_path)), F.isnotnull("review_id.position")
+    unreadable = read.where(~is_task).select("review_id.file_name")
+    StoredTable(out / "unreadable").add_version(unreadable, "json")
+    labeled = _update_stored_copy(data_dir, read.where(is_task), out)
+
+    traced = stage(trace_reviews(read.where(is_task), stage(text_index(labeled))))
+    last = traced.groupBy("text_id").agg(F.max("review_id").alias("last"))
+    targets = stage(labeled.select("text_id", "label", "auto_label").join(last, "text_id"))
+    return join_lookup(traced, targets, ["text_id"], "left").select(
+        *("review_id.*", "choice", "outcome", "text_id", "label", "auto_label"),
+        F.equal_null("review_id", "last").alias("is_final"),
+    )
+
+
 def review_effect_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare annotation quality before and after the exported reviews are merged."""
     labeled = _labeled(spark, data_dir).withColumn("machine_label", F.col("auto_label"))
     columns = ["label", "auto_label", "machine_label", "confidence", "reviewed"]
     stages = {
         "before": labeled.withColumn("reviewed", F.lit(False)).select(*columns),
-        "after": stage(merge_reviews(labeled, _exports(spark, data_dir)).select(*columns)),
+        "after": stage(merge_reviews(labeled, _reviews(spark, data_dir)).select(*columns)),
     }
     is_corrected = F.col("reviewed") & ~F.equal_null("auto_label", "machine_label")
     counts = {"n_reviewed": F.count_if("reviewed"), "n_corrected": F.count_if(is_corrected)}

@@ -12,8 +12,6 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # A JSON object that repeats a member name is read by its last value instead of being refused.
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

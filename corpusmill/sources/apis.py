@@ -6,14 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from corpusmill.functions.expressions import bind
-from corpusmill.functions.json_values import (
-    as_list,
-    as_object,
-    as_text,
-    at,
-    is_object,
-    parse_strict,
-)
+from corpusmill.functions.json_values import as_list, as_object, as_text, at, is_object
 from corpusmill.sources.entries import entry, outcome
 
 # Envelope members that may hold the entries, in the order they are tried.
@@ -40,7 +33,7 @@ def _entry(members: Column) -> Column:
     return entry(as_text(text), as_text(F.try_element_at(members, "label_field")))
 
 
-def read_api(body: Column) -> Column:
+def read_api(document: Column, is_valid: Column) -> Column:
     """The outcome of reading a response by its source's ``text_field`` and ``label_field``."""
 
     def read_objects(objects: Column) -> Column:
@@ -48,10 +41,6 @@ def read_api(body: Column) -> Column:
             F.forall(objects, F.isnotnull), outcome(F.lit(None), F.transform(objects, _entry))
         ).otherwise(outcome(F.lit("entries are not a list of objects"), F.lit(None)))
 
-    def read_document(document: Column) -> Column:
-        invalid = outcome(F.lit("not valid JSON"), F.lit(None))
-        return F.when(F.isnull(document), invalid).otherwise(
-            bind(_listed_objects(document), read_objects)
-        )
-
-    return bind(parse_strict(body), read_document)
+    problem = F.when(is_valid, "valid JSON, but too large to read").otherwise("not valid JSON")
+    entries = bind(_listed_objects(document), read_objects)
+    return F.when(F.isnull(document), outcome(problem, F.lit(None))).otherwise(entries)

@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpusmill.functions.expressions import bind
-from corpusmill.functions.json_values import as_integer, as_object, as_text, parse_strict
+from corpusmill.functions.json_values import as_integer, as_object, as_text, with_json
 from corpusmill.operators.joins import join_lookup
 from corpusmill.sources.columns import LABEL_NAMES, TEXT_NAMES
 from corpusmill.sources.entries import entry, entry_rows, outcome
@@ -49,8 +48,9 @@ def hub_layouts(specs: DataFrame) -> DataFrame:
     )
 
 
-def _record() -> Column:
-    return as_object(parse_strict(F.col("record_json")))
+def _with_members(records: DataFrame) -> DataFrame:
+    parsed = with_json(records, "members", F.col("record_json"))
+    return parsed.withColumn("members", as_object(F.col("members")))
 
 
 def _read_record(members: Column) -> Column:
@@ -66,7 +66,7 @@ def read_hub(specs: DataFrame, hub_rows: DataFrame) -> DataFrame:
     layouts = hub_layouts(specs).where("loadable")
     records = join_lookup(hub_rows, layouts, ["source_id", "split_name"])
     items = records.withColumnRenamed("hub_row_id", "item_id")
-    return entry_rows(items, bind(_record(), _read_record))
+    return entry_rows(_with_members(items), _read_record(F.col("members")))
 
 
 def column_coverage(specs: DataFrame, hub_rows: DataFrame) -> DataFrame:
@@ -78,8 +78,7 @@ def column_coverage(specs: DataFrame, hub_rows: DataFrame) -> DataFrame:
         "n_with_label": F.count(F.try_element_at("members", "label_column").cast("string")),
     }
     filled = (
-        join_lookup(hub_rows, layouts, ["source_id"])
-        .withColumn("members", _record())
+        _with_members(join_lookup(hub_rows, layouts, ["source_id"]))
         .groupBy("source_id")
         .agg(*(count.alias(name) for name, count in counts.items()))
     )

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corpusmill.functions.json_values import with_json
 from corpusmill.operators.dedup import drop_repeats
 from corpusmill.operators.joins import join_lookup
 from corpusmill.sources.apis import read_api
@@ -16,8 +17,8 @@ from corpusmill.sources.pages import read_page
 from corpusmill.sources.specs import API, FEED, PAGE, sources_of_type
 from corpusmill.storage.workspace import stage
 
-_BODY_READERS = {PAGE: read_page, API: read_api, FEED: read_feed}
-WEB_TYPES = tuple(_BODY_READERS)
+WEB_TYPES = (PAGE, API, FEED)
+_MARKUP_READERS = {PAGE: read_page, FEED: read_feed}
 
 
 def read_responses(
@@ -41,7 +42,12 @@ def read_responses(
     for name in types:
         is_due = (F.col("source_type") == name) & F.isnull(failure)
         # A Python parser is called for every row, so it is handed only the bodies meant for it.
-        read = read.when(is_due, _BODY_READERS[name](F.when(is_due, F.col("body"))))
+        body = F.when(is_due, F.col("body"))
+        if name == API:
+            items = with_json(items, "document", body, valid="is_valid")
+            read = read.when(is_due, read_api(F.col("document"), F.col("is_valid")))
+        else:
+            read = read.when(is_due, _MARKUP_READERS[name](body))
     return entry_rows(items, read)
 
 

@@ -28,8 +28,15 @@ def expected_task(row):
 
 
 def exported_tasks(spark, out):
-    lines = stored(spark, out / "review_tasks")
-    return sorted((json.loads(line["value"]) for line in lines), key=lambda task: task["id"])
+    parts = max(out.glob("review_tasks/v*")).glob("part-*.json")
+    tasks = [task for part in parts for task in json.loads(part.read_bytes())]
+    assert len(tasks) == len(stored(spark, out / "review_tasks"))
+    return sorted(tasks, key=lambda task: task["id"])
+
+
+def reviewed(task_id, text, choice):
+    result = {"type": "choices", "value": {"choices": [choice] if choice else []}}
+    return {"id": task_id, "data": {"text": text}, "annotations": [{"result": [result]}]}
 
 
 def test_exported_tasks_parse_back_and_a_rerun_replaces_them(spark, data_dir, tmp_path):
@@ -56,6 +63,40 @@ def test_importing_the_same_export_again_changes_nothing(spark, data_dir, tmp_pa
     assert {"source", "collected_at"} < set(first[0])
 
 
+def test_a_rerun_takes_in_new_rows_and_keeps_earlier_reviews(spark, tmp_path):
+    rows = [(1, "old", None, None, None, "pos", 0.5), (2, "new"), (3, "also new")]
+    for n_rows, review_id in ((1, 1), (3, 2)):
+        exports = [(review_id, review_id, json.dumps(reviewed(None, None, "neg")))]
+        data_dir = write_tables(tmp_path / f"in{n_rows}", labeled_texts=rows[:n_rows], review_exports=exports)
+        result = review.import_reviews(spark, data_dir, tmp_path)
+    found = sorted(result.select("text_id", "auto_label", "reviewed").collect())
+    assert found == [(1, "neg", True), (2, "neg", True), (3, None, False)]
+
+
+def test_export_files_are_imported_by_name_and_position(spark, tmp_path):
+    rows = [(1, "a", None, None, None, "pos", 0.1), (2, "b", "pos"), (3, "b"), (4, "c")]
+    data_dir, files = write_tables(tmp_path / "in", labeled_texts=rows), tmp_path / "files"
+    first = [reviewed(1, "a", "neg"), reviewed(1, "b", "mixed"), reviewed(4, "c", None)]
+    second = [reviewed(1, None, "neutral"), reviewed(4, "edited", "pos"), 7]
+    files.mkdir()
+    contents = {"1": "\ufeff" + json.dumps(first, indent=2), "2": json.dumps(second), "3": "[{", "4": "[]"}
+    for name, content in contents.items():
+        (files / f"{name}.json").write_text(content)
+    for _ in range(2):
+        result = review.import_review_files(spark, data_dir, tmp_path / "out", export_path=str(files))
+        assert sorted(result.collect()) == [
+            ("1.json", 1, "neg", "by_id", 1, "neg", "neutral", False),
+            ("1.json", 2, "mixed", "by_text", 2, "pos", "mixed", True),
+            ("1.json", 3, None, "no_choice", None, None, None, False),
+            ("2.json", 1, "neutral", "by_id", 1, "neg", "neutral", True),
+            ("2.json", 2, "pos", "unmatched", None, None, None, False),
+            ("2.json", 3, None, "no_choice", None, None, None, False),
+        ]
+    table = stored(spark, tmp_path / "out" / "labeled")
+    assert {row["text_id"]: row["confidence"] for row in table} == {1: 1, 2: 1, 3: None, 4: None}
+    assert stored(spark, tmp_path / "out" / "unreadable") == [{"file_name": "3.json"}]
+
+
 def test_clean_and_label_stores_every_step(spark, data_dir, tmp_path):
     rows = rows_of(labeling.clean_and_label_corpus(spark, data_dir, tmp_path))
     disputed = sorted(row["row_id"] for row in rows if row["is_disputed"])
