@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import posixpath
+from collections.abc import Mapping, Sequence
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +17,7 @@ from corpusmill.operators.sampling import cap_by_class, draw_per_group
 from corpusmill.sources.archives import read_archives
 from corpusmill.sources.collector import Collector, check_sources, merge_copies
 from corpusmill.sources.entries import problems_of, texts_of
+from corpusmill.sources.files import Dataset, FileCollector
 from corpusmill.sources.hub import column_coverage, read_hub
 from corpusmill.sources.specs import API, DEFAULT_SETTINGS, FEED, PAGE, CollectionSettings
 from corpusmill.sources.tables import read_table
@@ -26,6 +31,7 @@ from corpusmill.storage.workspace import output_folder, stage
 __all__ = [
     "collect_capped_sample",
     "collect_corpus",
+    "collect_dataset_files",
     "collection_report",
     "detect_source_columns",
     "load_hub_datasets",
@@ -137,7 +143,7 @@ def collection_report(
     return collector.report(collector.read())
 
 
-def collect_texts(collector: Collector, out: Location) -> DataFrame:
+def collect_texts(collector: Collector | FileCollector, out: Location) -> DataFrame:
     """Read all enabled sources and report on each. Only a collection without any row fails."""
     rows = stage(collector.read())
     report = StoredTable(out / "sources").write(collector.report(rows)).orderBy("source_id")
@@ -168,6 +174,27 @@ def collect_corpus(
     return StoredTable(out / "raw").write(merge_copies(texts).select(*CORPUS_COLUMNS))
 
 
+def collect_dataset_files(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    datasets: Sequence[Mapping[str, Any]],
+) -> DataFrame:
+    """Collect dataset files and unpacked archives, and store one row per distinct text as ``raw``.
+
+    Each entry holds the fields of a :class:`Dataset`; a relative path starts at ``data_dir``.
+    """
+
+    def located(path: str) -> str:
+        return path if ":/" in path else posixpath.join(data_dir, path)
+
+    listed = [Dataset(**{**entry, "path": located(entry["path"])}) for entry in datasets]
+    out = output_folder(spark, out_dir, "collect-files")
+    texts = collect_texts(FileCollector(spark, listed), out)
+    return StoredTable(out / "raw").write(merge_copies(texts).select(*CORPUS_COLUMNS))
+
+
 def collect_capped_sample(
     spark: SparkSession,
     data_dir: str,

@@ -67,47 +67,7 @@ class Collector:
         return union_all(readers)
 
     def report(self, rows: DataFrame) -> DataFrame:
-        """Per listed source: its ``n_rows``, ``n_unreadable`` items, ``status`` and ``reason``.
-
-        The status is ``collected``, ``disabled`` or ``failed``. A failed source gave no row; if
-        its items were unreadable, the reason is their most frequent problem.
-        """
-        unreadable = F.when(F.isnotnull("problem"), F.col("count"))
-        most_frequent = F.when(F.isnotnull("problem"), F.struct(-F.col("count"), "problem"))
-        counts = (
-            rows.groupBy("source_id", "problem")
-            .count()
-            .groupBy("source_id")
-            .agg(
-                (F.sum("count") - total(unreadable)).alias("n_rows"),
-                total(unreadable).alias("n_unreadable"),
-                F.min_by("problem", most_frequent).alias("problem"),
-            )
-        )
-        status = (
-            F.when(~self.settings.is_enabled(), "disabled")
-            .when(F.col("n_rows") > 0, "collected")
-            .otherwise("failed")
-        )
-        reason = (
-            F.when(F.isnull(source_name()), "unknown source type")
-            .when((source_type() == HUB) & F.isnull("features"), "dataset not found")
-            .when(~F.col("loadable"), "text or label column not found")
-            .otherwise(F.coalesce("problem", F.lit("no text")))
-        )
-        return (
-            self.specs.join(counts, "source_id", "left")
-            .join(hub_layouts(self.specs).select("source_id", "loadable"), "source_id", "left")
-            .fillna(0, ["n_rows", "n_unreadable"])
-            .select(
-                "source_id",
-                F.coalesce(source_name(), "locator").alias("source"),
-                "n_rows",
-                "n_unreadable",
-                status.alias("status"),
-                F.when(status == "failed", reason).alias("reason"),
-            )
-        )
+        return report_sources(self.specs, rows, self.settings)
 
     def sample(self, texts: DataFrame) -> DataFrame:
         """At most each source's cap of its first rows, balanced by class for the two dataset types.
@@ -126,6 +86,53 @@ class Collector:
         return cap_by_class(classed, source, "class", order, "cap").select(*texts.columns)
 
 
+def report_sources(
+    specs: DataFrame, rows: DataFrame, settings: CollectionSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Per listed source: its ``n_rows``, ``n_unreadable`` items, ``status`` and ``reason``.
+
+    The status is ``collected``, ``disabled`` or ``failed``. A failed source gave no row; if
+    its items were unreadable, the reason is their most frequent problem.
+    """
+    unreadable = F.when(F.isnotnull("problem"), F.col("count"))
+    most_frequent = F.when(F.isnotnull("problem"), F.struct(-F.col("count"), "problem"))
+    counts = (
+        rows.groupBy("source_id", "problem")
+        .count()
+        .groupBy("source_id")
+        .agg(
+            (F.sum("count") - total(unreadable)).alias("n_rows"),
+            total(unreadable).alias("n_unreadable"),
+            F.min_by("problem", most_frequent).alias("problem"),
+        )
+    )
+    status = (
+        F.when(~settings.is_enabled(), "disabled")
+        .when(F.col("n_rows") > 0, "collected")
+        .otherwise("failed")
+    )
+    reason = (
+        F.when(F.isnull(source_name()), "unknown source type")
+        .when(F.isnotnull("problem"), F.col("problem"))
+        .when((source_type() == HUB) & F.isnull("features"), "dataset not found")
+        .when(~F.col("loadable"), "text or label column not found")
+        .otherwise("no text")
+    )
+    return (
+        specs.join(counts, "source_id", "left")
+        .join(hub_layouts(specs).select("source_id", "loadable"), "source_id", "left")
+        .fillna(0, ["n_rows", "n_unreadable"])
+        .select(
+            "source_id",
+            F.coalesce(source_name(), "locator").alias("source"),
+            "n_rows",
+            "n_unreadable",
+            status.alias("status"),
+            F.when(status == "failed", reason).alias("reason"),
+        )
+    )
+
+
 def merge_copies(texts: DataFrame) -> DataFrame:
     """The first collected row of each distinct text, with its ``collected_at`` time as text."""
     first = keep_first(texts, "text", COLLECTION_ORDER)

@@ -18,6 +18,12 @@ def _content(element: ElementTree.Element | None) -> str | None:
     return None if element is None else "".join(element.itertext())
 
 
+def _child(entry: ElementTree.Element, name: str) -> ElementTree.Element | None:
+    """The entry's own child of that name; extensions use the same names in other namespaces."""
+    namespace, brace, _ = entry.tag.rpartition("}")
+    return next((child for child in entry if child.tag in (namespace + brace + name, name)), None)
+
+
 def parse_feed(xml: str) -> list[Entry]:
     """Each entry's summary, or its title if that is blank, and its first category."""
     try:
@@ -30,9 +36,9 @@ def parse_feed(xml: str) -> list[Entry]:
         name = element.tag.rpartition("}")[2]
         if name not in SUMMARY_ELEMENTS:
             continue
-        summary = _content(element.find("{*}" + SUMMARY_ELEMENTS[name])) or ""
-        text = summary.strip(WHITE_SPACE) or _content(element.find("{*}title"))
-        category = element.find("{*}category")
+        summary = _content(_child(element, SUMMARY_ELEMENTS[name])) or ""
+        text = summary.strip(WHITE_SPACE) or _content(_child(element, "title"))
+        category = _child(element, "category")
         is_atom_category = name == "entry" and category is not None
         entries.append((text, category.get("term") if is_atom_category else _content(category)))
     return entries

@@ -1,51 +1,138 @@
-"""Datasets that lie in files rather than in the staged tables, read by Spark's own readers."""
+"""Datasets that lie in files, brought into the shape of the staged tables and read like them."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from urllib.parse import unquote
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from datetime import UTC, datetime
+from typing import Any
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusmill.sources.columns import CSV_LABEL_NAMES, CSV_TEXT_NAMES
-from corpusmill.sources.unified import detect_columns, to_corpus
+from corpusmill.operators.joins import local_table, union_all
+from corpusmill.sources.archives import read_archives
+from corpusmill.sources.collector import report_sources
+from corpusmill.sources.columns import LABEL_NAMES, TEXT_NAMES
+from corpusmill.sources.hub import DEFAULT_SPLIT, read_hub
+from corpusmill.sources.specs import ARCHIVE, HUB
+from corpusmill.storage.folders import Location
+
+FORMATS = ("parquet", "json", "csv", "archive", "archives")
 
 # RFC 4180: a header, quotes doubled inside quotes, and line breaks allowed in quoted fields.
 _CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True}
 
+_SPECS = (
+    "source_id bigint, source_type string, locator string, enabled boolean, split_name string, "
+    "text_field string, label_field string, "
+    "features array<struct<name string, dtype string, class_names array<string>>>"
+)
+_PROBLEMS = "source_id bigint, problem string"
+
 
-def read_dataset(
-    spark: SparkSession,
-    path: str,
-    source: str,
-    file_format: str = "parquet",
-    text_column: str | None = None,
-    label_column: str | None = None,
-    class_names: Sequence[str] | None = None,
-) -> DataFrame:
-    """A dataset in Parquet, JSON lines, ORC or CSV, in the corpus schema.
+@dataclass(frozen=True)
+class Dataset:
+    """A file or folder to collect from, under the source ``name``.
 
-    Columns that are not named are detected. CSV fields stay as written; their types are inferred
-    only to tell the textual columns from the numeric ones.
+    It holds records as ``parquet``, ``json`` lines or ``csv``; or it is an unpacked ``archive``,
+    whose largest CSV file counts; or each of its subfolders is one (``archives``). Columns that are
+    not named are detected. ``features`` may list the ``name``, ``dtype`` and ``class_names`` of the
+    records' columns; otherwise they are taken from the files.
     """
-    if file_format == "csv":
-        rows = spark.read.csv(path, **_CSV_OPTIONS)
-        typed = spark.read.csv(path, inferSchema=True, **_CSV_OPTIONS)
-        usual = (CSV_TEXT_NAMES, CSV_LABEL_NAMES)
-        columns = detect_columns(typed, text_column, label_column, usual)
+
+    name: str
+    path: str
+    format: str = "parquet"
+    text_field: str | None = None
+    label_field: str | None = None
+    features: Sequence[Mapping[str, Any]] | None = None
+
+    def __post_init__(self) -> None:
+        if self.format not in FORMATS:
+            raise ValueError(f"Unknown format {self.format!r}; choose from {', '.join(FORMATS)}.")
+
+    @property
+    def source_type(self) -> str:
+        return ARCHIVE if self.format.startswith("archive") else HUB
+
+
+class FileCollector:
+    """Collects datasets in their listed order, and their records by file and by place in it."""
+
+    def __init__(self, spark: SparkSession, datasets: Sequence[Dataset]):
+        self._items = {HUB: [], ARCHIVE: []}
+        specs, problems = [], []
+        for source_id, dataset in enumerate(datasets, start=1):
+            features = None
+            try:
+                if dataset.source_type == HUB:
+                    items, features = _records(spark, dataset), _features(spark, dataset)
+                else:
+                    items = _archive_files(spark, dataset)
+                origin = {"source_id": F.lit(source_id), "fetched_at": F.lit(datetime.now(UTC))}
+                self._items[dataset.source_type].append(items.withColumns(origin))
+            except (PySparkException, Py4JJavaError):
+                is_there = Location(spark, dataset.path).names()
+                reason = f"not readable as {dataset.format}" if is_there else "dataset not found"
+                problems.append((source_id, reason))
+            columns = DEFAULT_SPLIT, dataset.text_field, dataset.label_field, features
+            specs.append((source_id, dataset.source_type, dataset.name, True, *columns))
+        self._specs = local_table(spark, specs, _SPECS)
+        self._problems = local_table(spark, problems, _PROBLEMS)
+
+    def read(self) -> DataFrame:
+        """The entry rows of all datasets, and a problem for each that cannot be opened."""
+        readers = {HUB: read_hub, ARCHIVE: read_archives}
+        found = (readers[kind](self._specs, union_all(own)) for kind, own in self._items.items() if own)
+        return union_all([*found, self._problems])
+
+    def report(self, rows: DataFrame) -> DataFrame:
+        return report_sources(self._specs, rows)
+
+
+def _table(spark: SparkSession, dataset: Dataset, **options: Any) -> DataFrame:
+    options |= _CSV_OPTIONS if dataset.format == "csv" else {}
+    return spark.read.load(dataset.path, dataset.format, **options)
+
+
+def _records(spark: SparkSession, dataset: Dataset) -> DataFrame:
+    """Each record as JSON, under an id that sorts by file, by split and by place in the split."""
+    if dataset.format == "json":
+        rows, record = spark.read.text(dataset.path).where(F.trim("value") != ""), F.col("value")
     else:
-        rows = spark.read.load(path, file_format)
-        columns = detect_columns(rows, text_column, label_column)
-    return to_corpus(rows, source, *columns, class_names=class_names)
+        rows, record = _table(spark, dataset), F.to_json(F.struct("*"))
+    place = "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
+    return rows.select(
+        F.format_string("%s %016x %016x", *place).alias("hub_row_id"),
+        F.lit(DEFAULT_SPLIT).alias("split_name"),
+        record.alias("record_json"),
+    )
+
+
+def _features(spark: SparkSession, dataset: Dataset) -> Sequence[Mapping[str, Any]]:
+    """The columns of the records. CSV is scanned for its types only if no name tells the roles."""
+    if dataset.features is not None:
+        return dataset.features
+    table = _table(spark, dataset).drop("_corrupt_record")
+    roles = (dataset.text_field, TEXT_NAMES), (dataset.label_field, LABEL_NAMES)
+    is_named = all(named or set(usual) & set(table.columns) for named, usual in roles)
+    if dataset.format == "csv" and not is_named:
+        table = _table(spark, dataset, inferSchema=True)
+    return [{"name": name, "dtype": kind} for name, kind in table.dtypes]
 
 
-def largest_csv(spark: SparkSession, folder: str) -> str:
-    """The path, for :func:`read_dataset`, of the largest ``.csv`` file anywhere below a folder."""
+def _archive_files(spark: SparkSession, dataset: Dataset) -> DataFrame:
+    """The CSV files at any depth, each with its archive, under ids that sort by file name."""
     options = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
-    files = spark.read.load(folder, "binaryFile", **options)
-    listing = files.select("_metadata.file_path", "length")
-    largest = listing.orderBy(F.desc("length"), "file_path").first()
-    if largest is None:
-        raise FileNotFoundError(f"No CSV file below {folder}")
-    return unquote(largest.file_path)
+    files = spark.read.load(dataset.path, "binaryFile", **options)
+    depth = len([step for step in Location(spark, dataset.path).uri().split("/") if step])
+    subfolder = F.get(F.split("path", "/+"), depth) if dataset.format == "archives" else F.lit("")
+    return files.select(
+        F.concat_ws(" ", "_metadata.file_name", "path").alias("file_id"),
+        subfolder.alias("download_id"),
+        F.col("path").alias("file_path"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
+    )

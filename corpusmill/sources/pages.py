@@ -79,6 +79,20 @@ class _TextCollector(HTMLParser):
             if closed.tag == tag:
                 break
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![...>`` as browsers do, even where the base class knows no such section."""
+        try:
+            end = super().parse_marked_section(i, report)
+        except AssertionError:
+            end = -1
+        return end if end >= 0 else self.parse_bogus_comment(i, report)
+
+    def close(self) -> None:
+        """End the page; a tag or comment that it is cut off in is not text."""
+        if self.rawdata.startswith("<"):
+            self.rawdata = ""
+        super().close()
+
     def handle_data(self, data: str) -> None:
         if self._open[-1].tag not in HIDDEN_ELEMENTS:
             for nodes in self._filling:

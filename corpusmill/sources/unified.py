@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpusmill.functions.text import strip
-from corpusmill.sources.columns import LABEL_NAMES, TEXT_NAMES, choose_column
 
 CORPUS_COLUMNS = ("text", "label", "source", "collected_at")
 
@@ -19,23 +18,6 @@ def _literal_column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def detect_columns(
-    rows: DataFrame,
-    text_column: str | None = None,
-    label_column: str | None = None,
-    usual: tuple[Sequence[str], Sequence[str]] = (TEXT_NAMES, LABEL_NAMES),
-) -> tuple[str | None, str | None]:
-    """A table's text and label columns: as named, else by ``usual`` name, else the first string."""
-    strings = [name for name, data_type in rows.dtypes if data_type == "string"]
-    try:
-        return (
-            choose_column(rows.columns, text_column, usual[0], strings),
-            choose_column(rows.columns, label_column, usual[1], strings),
-        )
-    except KeyError as absent:
-        raise ValueError(f"The table has no column named {absent}.") from None
-
-
 def to_corpus(
     rows: DataFrame,
     source: str,

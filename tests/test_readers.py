@@ -6,7 +6,6 @@ from corpusmill.plans import collection
 from corpusmill.sources.archives import parse_csv
 from corpusmill.sources.entries import UnreadableItem
 from corpusmill.sources.feeds import parse_feed
-from corpusmill.sources.files import largest_csv, read_dataset
 from corpusmill.sources.pages import parse_page
 from corpusmill.sources.unified import to_corpus
 from tests.awkward import FETCHED, TABLES, spec
@@ -142,18 +141,61 @@ def test_unreadable_responses_are_reported_once(spark, tmp_path):
     ]
 
 
-def test_dataset_files(spark, tmp_path):
-    (tmp_path / "v2").mkdir()
-    (tmp_path / "small.csv").write_text("text\na")
-    (tmp_path / "v2" / "all rows.csv").write_text('id,note,class\n1," a\n""b"" ",01\n2,,1\n')
-    rows = read_dataset(spark, largest_csv(spark, str(tmp_path)), "kaggle:x", "csv").collect()
-    assert [row[:3] for row in rows] == [('a\n"b"', "01", "kaggle:x")]
+@pytest.mark.parametrize(
+    ("page", "texts"),
+    [
+        ("<p>b<!-- cut <p>x", ["b"]),
+        ("<p>cut <b cla", ["cut"]),
+        ("<p>a</p><![foo><p>b</p><![bar", ["a", "b"]),
+        ("<p>a<![CDATA[x></p><p>b &amp", ["a", "b &"]),
+    ],
+)
+def test_broken_markup_is_dropped_and_the_elements_around_it_stay(page, texts):
+    assert [text for text, _ in parse_page(page, None, None)] == texts
 
-    (tmp_path / "hub.json").write_text('{"a.b": "x", "label": 1}\n{"a.b": "y", "label": -1}')
-    rows = read_dataset(
-        spark, str(tmp_path / "hub.json"), "hf:x", "json", class_names=["neg", "pos"]
-    )
-    assert sorted(row[:2] for row in rows.collect()) == [("x", "pos"), ("y", None)]
+
+def test_feed_extensions_do_not_shadow_the_entrys_own_elements():
+    extension = "<m:description>photo</m:description><m:category>jpeg</m:category>"
+    item = f"<item>{extension}<description>story</description><category>news</category></item>"
+    assert parse_feed(f'<rss xmlns:m="urn:media">{item}</rss>') == [("story", "news")]
+
+
+def test_dataset_files_of_every_format_are_collected_in_order(spark, tmp_path):
+    files = {
+        "one/small.csv": "text\nsmall",
+        "one/v2/all rows.csv": 'id,note,class\n1," a\n""b"" ",01\n2,,1\n',
+        "many/x/a.csv": "text,label\nfrom x,1",
+        "many/y/deep/b.csv": "text,label\nfrom y,0\nfrom x,0",
+        "hub.json": '{"a.b": "x", "label": 1}\n{cut\n{"a.b": "y", "label": -1}\n{"a.b": "x", "label": 0}',
+        "plain.json": '{"n": 1, "body": "z", "target": true}',
+        "plain.csv": 'id,remark,class\n7,"c\\d, e",02\n8,y,3',
+    }
+    for name, content in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(content)
+    write_tables(tmp_path, raw_texts=[(1, "привет", "pos")])
+    features = [{"name": "a.b", "dtype": "string"}, {"name": "label", "class_names": ["neg", "pos"]}]
+    formats = {"one": "archive", "many": "archives", "plain.json": "json", "plain.csv": "csv"}
+    formats |= dict.fromkeys(["raw_texts.parquet", "absent", "one/small.csv"], "parquet")
+    datasets = [{"name": "hub", "path": "hub.json", "format": "json", "features": features}]
+    datasets += [{"name": path, "path": path, "format": kind} for path, kind in formats.items()]
+
+    rows = collection.collect_dataset_files(spark, str(tmp_path), tmp_path / "out", datasets=datasets)
+    assert sorted(row[:3] for row in rows.collect()) == [
+        ('a\n"b"', "01", "kaggle:one"),
+        ("c\\d, e", "02", "hf:plain.csv"),
+        ("from x", "1", "kaggle:many"),
+        ("from y", "0", "kaggle:many"),
+        ("x", "pos", "hf:hub"),
+        ("y", None, "hf:hub"),
+        ("z", "true", "hf:plain.json"),
+        ("привет", "pos", "hf:raw_texts.parquet"),
+    ]
+    report = (tmp_path / "out" / "COLLECTION_REPORT.md").read_text()
+    for line in ("hf:hub | 3 | 1", "absent | dataset not found", "csv | not readable as parquet"):
+        assert line in report
+    with pytest.raises(RuntimeError, match="No source yielded"):
+        collection.collect_dataset_files(spark, str(tmp_path), datasets=datasets[-2:])
 
 
 def test_source_without_text_column_is_rejected(spark):
