@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpusmill.annotation.task import SENTIMENT, AnnotationTask
+from corpusmill.operators.joins import join_lookup
 from corpusmill.operators.ranking import number_rows, with_range_buckets
+from corpusmill.storage.workspace import stage
 
 _ANSWER_FORMAT = (
     "\n\nReply with only a JSON list and nothing else: one element per text, in the same order, "
@@ -26,20 +28,42 @@ def _instructions(task: AnnotationTask) -> str:
     )
 
 
+def _with_stretches(texts: DataFrame, batch_size: int) -> DataFrame:
+    """Add ``stretch``: the first batch of the range of whole batches that a row lies in.
+
+    The ids alone are numbered, to move the edge of each bucket on to where a batch starts.
+    """
+    bucketed = with_range_buckets(texts, "row_id")
+    ids = bucketed.select("row_id", "bucket", F.col("bucket").alias("own_bucket"))
+    starts = number_rows(ids, [], ["row_id"]).where((F.col("number") - 1) % batch_size == 0)
+    firsts = starts.groupBy(F.col("own_bucket").alias("bucket")).agg(
+        F.min("row_id").alias("edge"), F.ceil(F.min("number") / batch_size).alias("first_batch")
+    )
+    earlier = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    edges = ids.select("bucket").distinct().join(firsts, "bucket", "left")
+    edges = stage(edges.withColumn("batch_before", F.max("first_batch").over(earlier)))
+    own = F.when(F.col("row_id") >= F.col("edge"), F.col("first_batch"))
+    return join_lookup(bucketed, edges, ["bucket"]).select(
+        *texts.columns, F.coalesce(own, "batch_before").alias("stretch")
+    )
+
+
 def batch_prompts(rows: DataFrame, task: AnnotationTask = SENTIMENT) -> DataFrame:
     """One row of ``batch_no``, ``row_ids``, ``numbered_texts`` and ``prompt`` per batch.
 
-    Batches follow ``row_id`` across any gaps in it, so only the last one can be short.
+    Batches follow ``row_id`` across any gaps in it, so only the last one can be short. The texts
+    are shuffled once.
     """
     shown = task.excerpt(F.col("text")).alias("text")
     texts = rows.where(F.isnotnull("text")).select("row_id", shown)
-    numbered = number_rows(with_range_buckets(texts, "row_id"), [], ["row_id"])
-    batch_no = F.ceil(F.col("number") / task.batch_size).alias("batch_no")
+    place = F.row_number().over(Window.partitionBy("stretch").orderBy("row_id")) - 1
+    batch_no = F.col("stretch") + F.floor(place / task.batch_size)
+    numbered = _with_stretches(texts, task.batch_size).withColumn("batch_no", batch_no)
     members = F.sort_array(F.collect_list(F.struct("row_id", "text"))).alias("members")
     lines = F.transform("members.text", lambda text, i: F.concat_ws(". ", i + 1, text))
     prompt = F.concat(F.lit(_instructions(task)), "numbered_texts", F.lit(_ANSWER_FORMAT))
     return (
-        numbered.groupBy(batch_no)
+        numbered.groupBy("stretch", "batch_no")
         .agg(members)
         .select(
             "batch_no",

@@ -51,3 +51,21 @@ def keep_first(
 ) -> DataFrame:
     """Keep the first of the rows whose ``same`` text is equal, comparing texts by their digests."""
     return first_per_key(rows, [digest(same)], order, **measures)
+
+
+def keep_first_with_counts(
+    rows: DataFrame, same: Column | str, variant: Column, n_variants: str
+) -> DataFrame:
+    """The smallest ``row_id`` of each ``same`` text, with ``n_copies`` and its distinct variants.
+
+    Counting is done on digests and ids alone, and the texts move once, by their unique id.
+    """
+    variants = rows.groupBy(digest(same).alias("same"), variant.alias("variant")).agg(
+        F.min("row_id").alias("row_id"), F.count("*").alias("n_copies")
+    )
+    firsts = variants.groupBy("same").agg(
+        F.min("row_id").alias("row_id"),
+        F.sum("n_copies").alias("n_copies"),
+        F.count("variant").alias(n_variants),
+    )
+    return rows.join(firsts.drop("same"), "row_id")

@@ -15,7 +15,7 @@ from corpusmill.operators.cleaning import (
     handle_missing,
     removal_summary,
 )
-from corpusmill.operators.dedup import keep_first
+from corpusmill.operators.dedup import keep_first_with_counts
 from corpusmill.operators.joins import union_all
 from corpusmill.sources.tables import read_table
 from corpusmill.storage.tables import StoredTable
@@ -112,13 +112,13 @@ def fill_or_drop_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the first row of each text, with its number of copies and of differing labels."""
     texts = read_table(spark, data_dir, "raw_texts").where(F.isnotnull("text"))
-    return keep_first(texts, "text", n_copies=F.count("*"), n_labels=F.count_distinct("label"))
+    return keep_first_with_counts(texts, "text", F.col("label"), "n_labels")
 
 
 def _dedup_by_form(spark: SparkSession, data_dir: str, form: Column) -> DataFrame:
     texts = read_table(spark, data_dir, "raw_texts").where(F.isnotnull("text"))
-    counts = {"n_copies": F.count("*"), "n_spellings": F.count_distinct(digest("text"))}
-    return keep_first(texts.select("row_id", "text", "label"), form, **counts)
+    narrow = texts.select("row_id", "text", "label")
+    return keep_first_with_counts(narrow, form, digest("text"), "n_spellings")
 
 
 def dedup_near_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
