@@ -14,6 +14,7 @@ from corpusmill.annotation.chat import ChatEndpoint
 from corpusmill.annotation.task import AnnotationTask
 from corpusmill.jobs import JOBS
 from corpusmill.learning.experiment import Experiment
+from corpusmill.operators.splits import ExampleColumns
 from corpusmill.session import session_builder
 from corpusmill.sources.specs import CollectionSettings
 from corpusmill.storage.tables import StoredTable
@@ -62,6 +63,10 @@ def _configured_options(settings: dict[str, Any]) -> dict[str, Any]:
         "task": AnnotationTask.from_mapping(settings),
         "experiment": Experiment(**settings.get("active_learning") or {}),
     }
+    for name in settings.keys() & {"columns", "train_columns", "test_columns"}:
+        options[name] = ExampleColumns(**settings[name])
+    if "datasets" in settings:
+        options["datasets"] = settings["datasets"]
     if "language_model" in settings:
         options["model"] = ChatEndpoint(**settings["language_model"])
     return options

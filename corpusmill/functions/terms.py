@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpusmill.functions.expressions import bind
@@ -29,6 +29,11 @@ def tokenize(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(TOKEN), 0)
 
 
+def tokens_of(rows: DataFrame) -> Column:
+    """The tokens of each row's ``text``, or the ``tokens`` that have taken its place."""
+    return tokenize("text") if "text" in rows.columns else F.col("tokens")
+
+
 def terms(tokens: Column) -> Column:
     """The tokens followed by each pair of consecutive tokens, joined by a space."""
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from corpusmill.functions.labels import REVIEW_THRESHOLD, is_disputed
 from corpusmill.functions.probabilities import most_probable
-from corpusmill.functions.terms import tokenize
+from corpusmill.functions.terms import tokens_of
 from corpusmill.learning.vocabulary import Vocabulary
 from corpusmill.operators.evaluation import class_metrics, confusion_counts, overall_metrics
 from corpusmill.storage.folders import Location
@@ -44,10 +44,12 @@ class TextClassifier:
 
     model_key: str
     classes: tuple[str, ...]
+    class_sizes: tuple[int, ...]
     vocabulary: Vocabulary
     coefficients: np.ndarray
     intercepts: np.ndarray
     one_against_rest: bool = False
+    converged: bool = True
 
     def _probabilities(self, token_lists: pa.ListArray) -> np.ndarray:
         cells = self.vocabulary.weigh(token_lists)
@@ -73,7 +75,7 @@ class TextClassifier:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``probabilities``, ``predicted_label`` and its ``confidence``, to a stream too."""
-        scored = rows.withColumn("probabilities", self.probabilities(tokenize("text")))
+        scored = rows.withColumn("probabilities", self.probabilities(tokens_of(rows)))
         return scored.withColumns(
             {
                 "predicted_label": most_probable("probabilities", self.classes),
@@ -95,10 +97,12 @@ class TextClassifier:
             "model_key": self.model_key,
             "model_name": MODEL_NAMES[self.model_key],
             "classes": list(self.classes),
+            "class_sizes": list(self.class_sizes),
             "n_classes": len(self.classes),
             "vectorizer": {"n_terms": len(self.vocabulary.terms), "ngram_range": [1, 2]},
             "intercepts": self.intercepts.tolist(),
             "one_against_rest": self.one_against_rest,
+            "converged": self.converged,
         }
 
     def term_table(self) -> pa.Table:
@@ -134,10 +138,12 @@ class TextClassifier:
         return cls(
             version.note["model_key"],
             tuple(version.note["classes"]),
+            tuple(version.note["class_sizes"]),
             Vocabulary.from_arrow(terms),
             np.ascontiguousarray(coefficients),
             intercepts,
             version.note["one_against_rest"],
+            version.note["converged"],
         )
 
 
@@ -145,7 +151,7 @@ def evaluate_together(models: Sequence[TextClassifier], examples: DataFrame) ->
     """The overall metrics of each ``model``, by its index, from one pass over the examples."""
     tokens = F.col("tokens")
     labels = (most_probable(model.probabilities(tokens), model.classes) for model in models)
-    predictions = examples.select("auto_label", tokenize("text").alias("tokens")).select(
+    predictions = examples.select("auto_label", tokens_of(examples).alias("tokens")).select(
         F.col("auto_label").alias("true_label"),
         F.posexplode(F.array(*labels)).alias("model", "predicted_label"),
     )

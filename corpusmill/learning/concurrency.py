@@ -12,13 +12,14 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-_MAX_THREADS = 12
+# Every running fit caches its own copy of the examples.
+_MAX_THREADS = 4
 
 
 def map_concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Apply ``work`` to all items at once, in the caller's job group and scheduler pool.
+    """Apply ``work`` to a few items at a time, in the caller's job group and scheduler pool.
 
     An iterative fit leaves the cluster idle between its passes; several at once fill the gaps.
     """

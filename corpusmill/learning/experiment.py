@@ -9,7 +9,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpusmill.functions.terms import tokenize
 from corpusmill.learning.classifier import TextClassifier, check_model_key, evaluate_together
 from corpusmill.learning.concurrency import map_concurrently
 from corpusmill.learning.selection import (
@@ -20,9 +19,9 @@ from corpusmill.learning.selection import (
     check_strategies,
 )
 from corpusmill.learning.training import fit
-from corpusmill.learning.training_set import TrainingSet
-from corpusmill.operators.joins import local_table, union_all
-from corpusmill.operators.ranking import DEFAULT_SEED, random_key
+from corpusmill.learning.training_set import TrainingSet, tokenized
+from corpusmill.operators.joins import join_lookup, local_table, union_all
+from corpusmill.operators.ranking import DEFAULT_SEED, random_key, top_rows
 from corpusmill.operators.splits import SEED_SIZE, TEST_SHARE, active_learning_split
 from corpusmill.storage.workspace import stage
 
@@ -44,8 +43,8 @@ class Experiment:
     """Grows a labelled set from a seed, ``batch_size`` pool examples at a time, per strategy.
 
     Every iteration fits a new vocabulary and model on the labelled set alone and is measured on
-    the same test examples. Picking is one pass over the pool that keeps each task's best batch;
-    the pool is never shuffled or copied, and one last pass tests all the models together.
+    the same test examples. The texts are tokenised once. Picking ranks the pool on ids and scores
+    alone and never shuffles it, and one last pass tests all the models together.
     """
 
     strategies: Sequence[str] = STRATEGIES
@@ -63,7 +62,7 @@ class Experiment:
 
     def run(self, examples: DataFrame) -> DataFrame:
         """Per strategy and iteration: ``n_labeled``, ``accuracy``, macro ``f1``, ``added_ids``."""
-        narrow = examples.select("text_id", "text", "auto_label")
+        narrow = tokenized(examples)
         parts = active_learning_split(narrow, self.seed_size, self.test_share, self.seed)
         starters, pool, test = (
             parts.where(F.col("split") == name).select(*narrow.columns)
@@ -79,7 +78,7 @@ class Experiment:
         return _history([step for steps in runs for step in steps], test)
 
     def _fit(self, labeled: DataFrame) -> TextClassifier:
-        return fit(TrainingSet(labeled, self.vocabulary_size, hand_labeled=True), self.model_key)
+        return fit(TrainingSet(labeled, self.vocabulary_size), self.model_key)
 
     def _grow(self, start: _Step, pool: DataFrame) -> list[_Step]:
         luck = random_key("batch", self.seed, "text_id")
@@ -90,7 +89,7 @@ class Experiment:
         def priority(model: TextClassifier) -> Column:
             if start.strategy == RANDOM:
                 return luck
-            return certainty(start.strategy, model.probabilities(tokenize("text")))
+            return certainty(start.strategy, model.probabilities(F.col("tokens")))
 
         steps, labeled = [start], start.added
         for iteration in range(1, self.iterations + 1):
@@ -103,8 +102,9 @@ class Experiment:
 
 def _pick(pool: DataFrame, priority: Column, size: int) -> DataFrame:
     """The examples with the smallest priority values, staged so that the pick is final."""
-    ranked = pool.withColumn("priority", priority).orderBy("priority", "text_id")
-    return stage(ranked.limit(size).drop("priority"))
+    scores = pool.select("text_id", priority.alias("priority"))
+    picked = stage(top_rows(scores, ["priority", "text_id"], size))
+    return stage(join_lookup(pool, picked, ["text_id"], "left_semi").hint("rebalance"))
 
 
 def _history(steps: Sequence[_Step], test: DataFrame) -> DataFrame:

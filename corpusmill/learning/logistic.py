@@ -2,76 +2,33 @@
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from corpusmill.learning.training_set import TrainingSet
-
-MAX_ITERATIONS = 1000
+from corpusmill.learning.training_set import MAX_ITERATIONS, Solution, TrainingSet, in_solver_tasks
 
-# The most hand-labelled examples that are solved in memory rather than by Spark passes.
-IN_MEMORY_LIMIT = 1000
+# The solver stops once the gradient, or the loss gained in its recent passes, is this small.
+TOLERANCE = 1e-9
 
-# The solver stops once its recent passes have lowered the summed loss by less than about this.
-_LOSS_RESOLUTION = 0.01
 
-
-def fit_logistic(data: TrainingSet, balanced: bool) -> tuple[np.ndarray, np.ndarray]:
+def fit_logistic(data: TrainingSet, balanced: bool) -> Solution:
     """Coefficients by class and term, and intercepts by class.
 
     Of two classes the first scores 0; more than two get a multinomial model.
     """
-    weight = (F.col("class_weight") if balanced else F.lit(1.0)).alias("weight")
-    is_few = data.hand_labeled and data.size <= IN_MEMORY_LIMIT
-    coefficients, intercepts = (_solve_in_memory if is_few else _solve_on_spark)(data, weight)
-    if len(data.sizes) == 2:
-        return np.insert(coefficients, 0, 0.0, axis=0), np.insert(intercepts, 0, 0.0)
-    return coefficients, intercepts
-
-
-def _solve_on_spark(data: TrainingSet, weight: Column) -> tuple[np.ndarray, np.ndarray]:
-    # Spark ML averages the loss, so the penalty and the tolerance are divided by the examples.
+    # Spark ML averages the loss, so the penalty is divided by the number of examples.
     estimator = LogisticRegression(
         regParam=1 / data.size,
         weightCol="weight",
         standardization=False,
         maxIter=MAX_ITERATIONS,
-        tol=float(np.clip(_LOSS_RESOLUTION / data.size, 1e-8, 1e-5)),
+        tol=TOLERANCE,
     )
-    model = estimator.fit(data.in_solver_tasks(data.vectors().select("features", "label", weight)))
-    return data.basis.by_term(model.coefficientMatrix.toArray()), model.interceptVector.toArray()
-
-
-def _solve_in_memory(data: TrainingSet, weight: Column) -> tuple[np.ndarray, np.ndarray]:
-    """Gradient descent with Nesterov momentum, the coefficients being a mix of the examples.
-
-    It factorises no matrix on purpose: ``numpy.linalg.inv`` can hang for good in a process that
-    has forked, and starting Spark forks.
-    """
-    examples = data.rows.select("text_id", "tokens", "label", weight).toArrow().sort_by("text_id")
-    cells = data.vocabulary.weigh(examples["tokens"].combine_chunks())
-    features = np.zeros((data.size, data.vocabulary.dimension))
-    features[cells.row, cells.term] = cells.weight
-    products = features @ features.T
-    truth = np.eye(len(data.sizes))[examples["label"].to_numpy()]
-    first_scored = 1 if len(data.sizes) == 2 else 0
-    weights = np.outer(examples["weight"], np.arange(len(data.sizes)) >= first_scored)
-
-    def gradient(mix_and_intercepts: np.ndarray) -> np.ndarray:
-        mix, intercepts = mix_and_intercepts[:-1], mix_and_intercepts[-1]
-        odds = np.exp(products @ mix + intercepts)
-        errors = weights * (odds / odds.sum(axis=1, keepdims=True) - truth)
-        return np.vstack([errors + mix, errors.sum(axis=0)])
-
-    # With features of unit length, no example adds more than 1 to the penalty's curvature of 1.
-    curvature = 1 + data.size
-    momentum = 1 - 1 / math.sqrt(curvature)
-    current = previous = np.zeros((data.size + 1, len(data.sizes)))
-    for _ in range(MAX_ITERATIONS):
-        ahead = current + momentum * (current - previous)
-        previous, current = current, ahead - gradient(ahead) / curvature
-    return current[:-1, first_scored:].T @ features, current[-1, first_scored:]
+    weight = F.col("class_weight") if balanced else F.lit(1.0)
+    model = estimator.fit(in_solver_tasks(data.vectors().withColumn("weight", weight), data.size))
+    coefficients = data.basis.by_term(model.coefficientMatrix.toArray())
+    intercepts = model.interceptVector.toArray()
+    if len(data.sizes) == 2:
+        coefficients, intercepts = np.insert(coefficients, 0, 0, axis=0), np.insert(intercepts, 0, 0)
+    return Solution(coefficients, intercepts, model.summary.totalIterations < MAX_ITERATIONS)

@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpusmill.annotation.chat import LanguageModel, reply_or_none
-from corpusmill.functions.json_values import as_integer, as_string, at, enclosed, parse_strict
+from corpusmill.functions.json_values import as_integer, as_string, at, enclosed, with_json
 from corpusmill.learning.classifier import MODEL_NAMES
-from corpusmill.operators.joins import local_table
 from corpusmill.operators.splits import SEED_SIZE
 
 ACTIVE_LEARNING, TRAINING = "active_learning", "training"
@@ -27,13 +23,14 @@ def _seed_size_by_rule() -> Column:
     return F.greatest(5 * F.col("n_classes").cast("long"), F.lit(SEED_SIZE))
 
 
-def training_profile(examples: DataFrame) -> DataFrame:
+def training_profile(examples: DataFrame, *extras: Column) -> DataFrame:
     """The examples' sizes, balance and mean length, and the model and seed size that suit them.
 
-    One row, or none without examples.
+    One row, or none without examples. ``extras`` aggregate each class's ``auto_label`` and ``size``.
     """
+    length = F.length("text") if "text" in examples.columns else F.col("n_chars")
     classes = examples.groupBy("auto_label").agg(
-        F.count("*").alias("size"), F.sum(F.length("text")).alias("chars")
+        F.count("*").alias("size"), F.sum(length).alias("chars")
     )
     profile = classes.agg(
         F.sum("size").alias("total"),
@@ -42,6 +39,7 @@ def training_profile(examples: DataFrame) -> DataFrame:
         F.max("size").alias("max_class_size"),
         (F.max("size") / F.min("size")).alias("imbalance"),
         F.expr("int(sum(chars) div sum(size))").alias("avg_text_len"),
+        *extras,
     )
     return profile.where(F.col("n_classes") > 0).withColumns(
         {"model_key": _model_by_rule(), "seed_size": _seed_size_by_rule().cast("int")}
@@ -71,42 +69,5 @@ def read_advice(replies: DataFrame) -> DataFrame:
         "seed_size": F.when(~is_training, seed_size),
         "reasoning": as_string(at(advice, "$.reasoning")),
     }
-    parsed = replies.withColumn("_advice", parse_strict(enclosed("reply", "{", "}")))
+    parsed = with_json(replies, "_advice", enclosed("reply", "{", "}"))
     return parsed.withColumns(findings).drop("_advice")
-
-
-def ask_advisor(
-    examples: DataFrame,
-    advisor: LanguageModel,
-    stage: str = TRAINING,
-    task: str = "sentiment analysis",
-    evidence: str = "",
-) -> DataFrame:
-    """Show an advisor the examples' profile, and return it with the advice as it was read.
-
-    ``evidence`` is passed on as it is, for example the report of an active-learning experiment.
-    If the call fails, the rule decides.
-    """
-    if stage not in (ACTIVE_LEARNING, TRAINING):
-        raise ValueError(f"Unknown stage {stage!r}; choose {ACTIVE_LEARNING} or {TRAINING}.")
-    profile = training_profile(examples).drop("model_key", "seed_size")
-    if stage == TRAINING:
-        request = 'to train on all of them. Reply with only {"model": "...", "reasoning": "..."}'
-    else:
-        request = (
-            "to guide active learning, and how many labelled examples to start from (at least two "
-            'per class). Reply with only {"model": "...", "seed_size": 0, "reasoning": "..."}'
-        )
-
-    def prompt(figures: dict) -> str:
-        return (
-            f"These figures describe the examples for {task}: {json.dumps(figures)}\n"
-            f"These models on TF-IDF features are available: {json.dumps(MODEL_NAMES)}\n"
-            f"{evidence}\nName the key of the model {request} as JSON."
-        )
-
-    rows = [
-        (*row, stage, reply_or_none(advisor, prompt(row.asDict()))) for row in profile.collect()
-    ]
-    schema = f"{profile.schema.toDDL()}, stage string, reply string"
-    return read_advice(local_table(examples.sparkSession, rows, schema)).drop("reply")

@@ -5,10 +5,10 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from corpusmill.learning.training_set import TrainingSet
+from corpusmill.learning.training_set import Solution, TrainingSet
 
 
-def fit_naive_bayes(data: TrainingSet) -> tuple[np.ndarray, np.ndarray]:
+def fit_naive_bayes(data: TrainingSet) -> Solution:
     """Log likelihoods by class and term, with add-one smoothing, and unsmoothed log priors."""
     sums = (
         data.rows.select("label", data.vocabulary.coverage(F.col("tokens")).alias("found"))
@@ -20,4 +20,4 @@ def fit_naive_bayes(data: TrainingSet) -> tuple[np.ndarray, np.ndarray]:
     masses = np.ones((len(data.sizes), data.vocabulary.dimension))
     masses[sums["label"].to_numpy(), sums["term"].to_numpy()] += sums["mass"].to_numpy()
     priors = np.array(list(data.sizes.values())) / data.size
-    return np.log(masses / masses.sum(axis=1, keepdims=True)), np.log(priors)
+    return Solution(np.log(masses / masses.sum(axis=1, keepdims=True)), np.log(priors))

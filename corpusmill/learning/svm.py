@@ -7,19 +7,20 @@ from collections.abc import Mapping
 from itertools import accumulate, product
 
 import numpy as np
-from pyspark.ml.classification import LinearSVC, LogisticRegression
+from pyspark.ml.classification import LinearSVC, LinearSVCModel, LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpusmill.learning.concurrency import map_concurrently
-from corpusmill.learning.training_set import TrainingSet
+from corpusmill.learning.training_set import MAX_ITERATIONS, Solution, TrainingSet, in_solver_tasks
+from corpusmill.operators.joins import local_table
 from corpusmill.operators.splits import dealer
 
 FOLDS = 3
 
-# The hinge loss is within about a percent of its minimum by then, and only creeps on.
-MAX_ITERATIONS = 30
+# The solver stops once its recent passes have gained less than this share of the first loss.
+TOLERANCE = 1e-4
 
 
 def fold_sizes(sizes: Mapping[str, int]) -> np.ndarray:
@@ -39,35 +40,51 @@ def _sigmoid(scored: DataFrame, n_true: int, n_false: int) -> tuple[float, float
     both = scored.select(
         score.alias("features"), F.posexplode(F.array(1 - target, target)).alias("label", "weight")
     )
-    model = LogisticRegression(weightCol="weight", tol=1e-3).fit(both)
+    model = LogisticRegression(weightCol="weight").fit(both)
     return model.coefficients[0], model.intercept
 
 
-def fit_calibrated_svm(data: TrainingSet) -> tuple[np.ndarray, np.ndarray]:
+def fit_hinge(rows: DataFrame, n_rows: int) -> LinearSVCModel:
+    """Minimise the summed hinge loss on ``features`` and ``label`` plus half the squared weights."""
+    estimator = LinearSVC(
+        regParam=1 / n_rows, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE
+    )
+    return estimator.fit(in_solver_tasks(rows, n_rows))
+
+
+def fit_calibrated_svm(data: TrainingSet) -> Solution:
     """Log odds as coefficients by fold, class and term, and intercepts by fold and class.
 
     A fold's classifiers are fitted on the other folds, with C = 1, and calibrated on the fold.
     """
     sizes = fold_sizes(data.sizes).tolist()
-    quotas = {name: by_fold[:-1] for name, by_fold in zip(data.sizes, sizes, strict=True)}
+    quotas = local_table(
+        data.rows.sparkSession,
+        [(name, by_fold[:-1]) for name, by_fold in zip(data.sizes, sizes, strict=True)],
+        "auto_label string, quotas array<bigint>",
+    )
     folded = data.vectors().transform(dealer(data.vectors(), quotas, "calibration folds"))
 
-    def fit_one(task: tuple[int, int]) -> tuple[np.ndarray, float]:
+    def fit_one(task: tuple[int, int]) -> Solution:
         fold, label = task
         n_true, n_held_true = sum(sizes[label]), sizes[label][fold]
         n_held = sum(by_fold[fold] for by_fold in sizes)
         n_fitted = data.size - n_held
         if not (n_held and 0 < n_true - n_held_true < n_fitted):
             # Nothing to separate or to calibrate on: all that is known is the class's share.
-            return np.zeros(data.vocabulary.dimension), math.log(n_true / (data.size - n_true))
+            log_odds = math.log(n_true / (data.size - n_true))
+            return Solution(np.zeros(data.vocabulary.dimension), log_odds)
         rows = folded.withColumn("label", (F.col("label") == label).cast("int"))
-        estimator = LinearSVC(regParam=1 / n_fitted, standardization=False, maxIter=MAX_ITERATIONS)
-        svm = estimator.fit(data.in_solver_tasks(rows.where(F.col("part") != fold)))
-        held_out = svm.transform(rows.where(F.col("part") == fold))
-        slope, offset = _sigmoid(data.in_solver_tasks(held_out), n_held_true, n_held - n_held_true)
-        return slope * data.basis.by_term(svm.coefficients.values), slope * svm.intercept + offset
+        svm = fit_hinge(rows.where(F.col("part") != fold), n_fitted)
+        held_out = svm.transform(in_solver_tasks(rows.where(F.col("part") == fold), n_held))
+        slope, offset = _sigmoid(held_out, n_held_true, n_held - n_held_true)
+        return Solution(
+            slope * data.basis.by_term(svm.coefficients.values),
+            slope * svm.intercept + offset,
+            svm.summary().totalIterations < MAX_ITERATIONS,
+        )
 
     shape = (FOLDS, len(sizes))
     fitted = map_concurrently(folded.sparkSession, fit_one, product(*map(range, shape)))
-    coefficients, intercepts = zip(*fitted, strict=True)
-    return np.reshape(coefficients, (*shape, -1)), np.reshape(intercepts, shape)
+    coefficients, intercepts, converged = map(np.array, zip(*fitted, strict=True))
+    return Solution(coefficients.reshape(*shape, -1), intercepts.reshape(shape), all(converged))

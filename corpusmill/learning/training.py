@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 from pyspark.sql import DataFrame
 
@@ -9,7 +11,7 @@ from corpusmill.learning.classifier import TextClassifier, check_model_key
 from corpusmill.learning.logistic import fit_logistic
 from corpusmill.learning.naive_bayes import fit_naive_bayes
 from corpusmill.learning.svm import fit_calibrated_svm
-from corpusmill.learning.training_set import TrainingSet
+from corpusmill.learning.training_set import Solution, TrainingSet
 from corpusmill.learning.vocabulary import VOCABULARY_SIZE
 
 
@@ -17,20 +19,24 @@ def fit(data: TrainingSet, model_key: str = "logreg") -> TextClassifier:
     """Fit one kind of model on a training set. With a single class, it always predicts that."""
     check_model_key(model_key)
     if len(data.sizes) == 1:
-        coefficients, intercepts = np.zeros((1, data.vocabulary.dimension)), np.zeros(1)
+        found = Solution(np.zeros((1, data.vocabulary.dimension)), np.zeros(1))
     elif model_key == "svm":
-        coefficients, intercepts = fit_calibrated_svm(data)
+        found = fit_calibrated_svm(data)
     elif model_key == "nb":
-        coefficients, intercepts = fit_naive_bayes(data)
+        found = fit_naive_bayes(data)
     else:
-        coefficients, intercepts = fit_logistic(data, balanced=model_key == "logreg_balanced")
+        found = fit_logistic(data, balanced=model_key == "logreg_balanced")
+    if not found.converged:
+        logging.getLogger(__name__).warning("%s reached its iteration limit unconverged", model_key)
     return TextClassifier(
         model_key,
         tuple(data.sizes),
+        tuple(data.sizes.values()),
         data.vocabulary,
-        np.array(coefficients, ndmin=3)[:, :, : len(data.vocabulary.terms)],
-        np.array(intercepts, ndmin=2),
+        np.array(found.coefficients, ndmin=3)[:, :, : len(data.vocabulary.terms)],
+        np.array(found.intercepts, ndmin=2),
         one_against_rest=model_key == "svm",
+        converged=found.converged,
     )
 
 

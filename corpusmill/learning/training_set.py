@@ -2,25 +2,48 @@
 
 from __future__ import annotations
 
-import math
 import threading
 from collections.abc import Mapping
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpusmill.functions.terms import tokenize
 from corpusmill.learning.vectors import SolverBasis
 from corpusmill.learning.vocabulary import VOCABULARY_SIZE, Vocabulary
-from corpusmill.operators.joins import local_table
-from corpusmill.operators.splits import class_sizes
+from corpusmill.operators.joins import join_lookup, local_table
 from corpusmill.storage.workspace import stage
 
-# Every solver task returns a gradient as large as the model, so it should cover many examples.
-_EXAMPLES_PER_TASK = 25_000
+# A solver that has not met its tolerance after this many iterations is reported as not converged.
+MAX_ITERATIONS = 1000
 
-# A model has coefficients for every class and term, and all of them travel with each task.
-_MAX_COEFFICIENTS = 50_000_000
+# In every pass a task returns a gradient as large as the model, or as this many examples.
+_FEWEST_PER_TASK = 1000
+
+# Spark ML keeps a model's coefficients for all classes and terms in one JVM array.
+_LARGEST_ARRAY = 2**31 - 9
+
+
+class Solution(NamedTuple):
+    """What a solver found, and whether it stopped on its tolerance."""
+
+    coefficients: np.ndarray
+    intercepts: np.ndarray
+    converged: bool = True
+
+
+def tokenized(examples: DataFrame) -> DataFrame:
+    """The examples with ``tokens`` and ``n_chars`` in place of their text, staged.
+
+    Profiles, splits, vocabularies, vectors and tests can all be derived from this, so the texts are
+    read and tokenised once. Examples that are in this form already are returned as they are.
+    """
+    if "text" not in examples.columns:
+        return examples
+    derived = F.length("text").alias("n_chars"), tokenize("text").alias("tokens")
+    return stage(examples.select("text_id", "auto_label", *derived))
 
 
 def balanced_weights(sizes: Mapping[str, int]) -> dict[str, float]:
@@ -29,21 +52,26 @@ def balanced_weights(sizes: Mapping[str, int]) -> dict[str, float]:
     return {name: n_examples / (len(sizes) * size) for name, size in sizes.items()}
 
 
+def _class_sizes(examples: DataFrame, n_terms: int) -> dict[str, int]:
+    """The examples per class, in code point order, once it is known that a model can hold them."""
+    most = _LARGEST_ARRAY // (n_terms + 1)
+    counts = examples.groupBy("auto_label").count().take(most + 1)
+    if len(counts) > most:
+        raise ValueError(f"Spark ML cannot hold over {most} classes of {n_terms} terms each.")
+    return dict(sorted(counts))
+
+
 class TrainingSet:
     """Examples with their vocabulary and class sizes, shared by all models fitted on them.
 
     ``rows`` has each example's ``tokens``, its class's index as ``label`` and its ``class_weight``.
     ``vocabulary`` is a fitted one, or the size of the one to fit on the examples.
-    ``hand_labeled`` marks a set whose size is a labelling budget, not a share of the corpus.
     """
 
-    def __init__(
-        self,
-        examples: DataFrame,
-        vocabulary: Vocabulary | int = VOCABULARY_SIZE,
-        hand_labeled: bool = False,
-    ):
-        self.sizes = class_sizes(examples)
+    def __init__(self, examples: DataFrame, vocabulary: Vocabulary | int = VOCABULARY_SIZE):
+        examples = tokenized(examples)
+        n_terms = vocabulary.dimension if isinstance(vocabulary, Vocabulary) else vocabulary
+        self.sizes = _class_sizes(examples, n_terms)
         self.size = sum(self.sizes.values())
         if not self.sizes:
             raise ValueError("There are no examples to train on.")
@@ -51,17 +79,14 @@ class TrainingSet:
             vocabulary = Vocabulary.fit(examples, vocabulary, n_texts=self.size)
         self.vocabulary = vocabulary
         self.basis = SolverBasis(vocabulary)
-        self.hand_labeled = hand_labeled
-        if len(self.sizes) * vocabulary.dimension > _MAX_COEFFICIENTS:
-            raise ValueError(f"{len(self.sizes)} classes are too many for this vocabulary.")
         weights = balanced_weights(self.sizes)
-        classes = local_table(
+        self.classes = local_table(
             examples.sparkSession,
             [(name, index, weights[name]) for index, name in enumerate(self.sizes)],
             "auto_label string, label int, class_weight double",
         )
-        texts = examples.select("text_id", "auto_label", tokenize("text").alias("tokens"))
-        self.rows = texts.join(F.broadcast(classes), "auto_label")
+        texts = examples.select("text_id", "auto_label", "tokens")
+        self.rows = join_lookup(texts, self.classes, ["auto_label"])
         self._vectors: DataFrame | None = None
         self._staging = threading.Lock()
 
@@ -73,6 +98,8 @@ class TrainingSet:
                 self._vectors = stage(self.rows.withColumn("features", features).drop("tokens"))
             return self._vectors
 
-    def in_solver_tasks(self, rows: DataFrame) -> DataFrame:
-        """Some of the rows, in no more tasks than an iterative solver can make good use of."""
-        return rows.coalesce(math.ceil(self.size / _EXAMPLES_PER_TASK))
+
+def in_solver_tasks(rows: DataFrame, n_rows: int) -> DataFrame:
+    """The rows in one task per core of the cluster, as far as they are enough to fill them."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(min(cores, n_rows // _FEWEST_PER_TASK + 1), "text_id")

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from corpusmill.learning.vocabulary import Vocabulary, row_lists, structs
 
-# A term is rare if at most this many texts hold it.
-_RARE_DOC_FREQ = 4
+# This share of the terms, those that the fewest texts hold, counts as rare in a corpus of any size.
+_RARE_SHARE = 0.9
 
 # An 8 x 8 Hadamard matrix, scaled so that it keeps lengths. It is its own inverse.
 _PAIR = np.array([[1, 1], [1, -1]]) / math.sqrt(2)
@@ -27,12 +27,12 @@ class SolverBasis:
     one very long text has next to none, and such terms cost the solver hundreds of extra passes.
     Blended, they have ordinary deviations. A rotation changes neither the scores nor the sum of
     squared coefficients, so the model that is turned back is exactly the one for the plain terms.
-    The vocabulary of a large corpus has no rare terms and is left as it is.
     """
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
-        rare = np.flatnonzero(vocabulary.doc_freq <= _RARE_DOC_FREQ)
+        commonest_first = np.argsort(-vocabulary.doc_freq, kind="stable")
+        rare = np.sort(commonest_first[round((1 - _RARE_SHARE) * len(commonest_first)) :])
         width = len(_BLEND)
         self._groups = rare[len(rare) % width :].reshape(width, -1).T
 

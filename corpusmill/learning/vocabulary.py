@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpusmill.functions.terms import tally, terms, tokenize
+from corpusmill.functions.terms import tally, terms, tokenize, tokens_of
 from corpusmill.operators.ranking import top_rows
 
 VOCABULARY_SIZE = 15_000
@@ -35,9 +35,9 @@ def vocabulary_table(
     aggregation by term gives both counts and no pair of document and term is shuffled.
     A caller who knows the number of non-null texts saves the pass that counts them.
     """
-    texts = documents.where(F.isnotnull("text"))
+    texts = documents.dropna(subset="text" if "text" in documents.columns else "tokens")
     counts = (
-        texts.select(terms(tokenize("text")).alias("terms"))
+        texts.select(terms(tokens_of(texts)).alias("terms"))
         .select(F.posexplode(F.array("terms", F.array_distinct("terms"))).alias("once", "terms"))
         .select("once", F.explode("terms").alias("term"))
         .groupBy("term")

@@ -28,6 +28,14 @@ def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _scan_tasks(rows: DataFrame) -> int:
+    """About how many tasks read the files beneath ``rows``."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sources = (leaves.apply(number) for number in range(leaves.size()))
+    size = sum(leaf.stats().sizeInBytes() for leaf in sources if leaf.nodeName() == "LogicalRelation")
+    return size // rows.sparkSession._jconf.filesMaxPartitionBytes()
+
+
 def top_rows(
     rows: DataFrame, order: Sequence[Column | str], k: int, rank: str = "rank"
 ) -> DataFrame:
@@ -36,7 +44,7 @@ def top_rows(
     Negate a number to rank by its greatest values. Each task keeps only its own best ``k``, and
     one task merges these; where they would be too many for it, a middle level merges them first.
     """
-    partitions = _shuffle_partitions(rows)
+    partitions = max(_shuffle_partitions(rows), _scan_tasks(rows))
     if partitions * k > _MERGED_BY_ONE_TASK:
         # The lower 33 bits of this id are a row's place within its partition.
         place = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
@@ -57,7 +65,7 @@ def top_rows_per_group(
     ``k`` is small. Beyond that, each group is salted and cut down slice by slice first.
     """
     threshold = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    salt = F.pmod(F.xxhash64(*rows.columns), F.lit(_bucket_count(rows)))
+    salt = F.pmod(F.xxhash64(*rows.columns), F.lit(bucket_count(rows)))
     scopes = [by] if k <= threshold else [[*by, salt], by]
     for scope in scopes:
         number = F.row_number().over(Window.partitionBy(*scope).orderBy(*order))
@@ -74,14 +82,14 @@ def random_key(purpose: str, seed: int, *identity: Column | str) -> Column:
     return F.xxhash64(F.lit(f"{purpose}:{seed}"), *identity)
 
 
-def _bucket_count(rows: DataFrame) -> int:
+def bucket_count(rows: DataFrame) -> int:
     """Enough buckets for each to be well below the size of one shuffle partition."""
     return max(64, 4 * _shuffle_partitions(rows))
 
 
 def with_key_buckets(rows: DataFrame, key: str) -> DataFrame:
     """Add ``bucket``, which rises with a :func:`random_key` column and splits the rows evenly."""
-    return rows.withColumn("bucket", F.shiftright(key, 64 - _bucket_count(rows).bit_length()))
+    return rows.withColumn("bucket", F.shiftright(key, 64 - bucket_count(rows).bit_length()))
 
 
 def with_range_buckets(rows: DataFrame, column: str) -> DataFrame:
@@ -89,7 +97,7 @@ def with_range_buckets(rows: DataFrame, column: str) -> DataFrame:
 
     The bounds are estimated once and then fixed, so retried tasks see the same buckets.
     """
-    count = _bucket_count(rows)
+    count = bucket_count(rows)
     shares = np.linspace(0, 1, min(count, _SKETCHED_QUANTILES))
     quantiles = rows.approxQuantile(column, shares.tolist(), 0.25 / len(shares)) or shares
     bounds = np.unique(np.interp(np.linspace(0, 1, count), shares, quantiles))

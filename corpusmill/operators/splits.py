@@ -3,105 +3,120 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable
+from dataclasses import dataclass
 from fractions import Fraction
-from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpusmill.operators.joins import local_table
-from corpusmill.operators.ranking import DEFAULT_SEED, number_rows, random_key, with_key_buckets
+from corpusmill.operators.joins import join_lookup
+from corpusmill.operators.ranking import (
+    DEFAULT_SEED,
+    bucket_count,
+    number_rows,
+    random_key,
+    with_key_buckets,
+)
 from corpusmill.storage.workspace import stage
 
 TEST_SHARE = 0.2
 SEED_SIZE = 50
 
-# A column with more values than this holds something other than classes.
-MAX_CLASSES = 100_000
 
+@dataclass(frozen=True)
+class ExampleColumns:
+    """The columns of a table that hold its unique integer id, its text and the class to learn."""
 
-def examples_of(rows: DataFrame) -> DataFrame:
-    """The rows that can be learned from: those with a text and an ``auto_label``."""
-    return rows.where(F.isnotnull("text") & F.isnotnull("auto_label"))
+    id: str = "text_id"
+    text: str = "text"
+    label: str = "auto_label"
 
 
-def class_sizes(examples: DataFrame) -> dict[str, int]:
-    """The number of examples of each class, in code point order of the classes."""
-    counts = examples.groupBy("auto_label").count().take(MAX_CLASSES + 1)
-    if len(counts) > MAX_CLASSES:
-        raise ValueError(f"auto_label has more than {MAX_CLASSES} values; these are not classes.")
-    return dict(sorted(counts))
+MACHINE_LABELS = ExampleColumns()
 
 
-def apportion(places: int, sizes: Mapping[str, int]) -> dict[str, int]:
-    """Share out places in proportion to the sizes, by largest remainder; ties go by class name."""
-    whole = sum(sizes.values()) or 1
-    shares = {name: divmod(places * size, whole) for name, size in sizes.items()}
-    spare = places - sum(quota for quota, _ in shares.values())
-    favoured = set(sorted(shares, key=lambda name: (-shares[name][1], name))[:spare])
-    return {name: quota + (name in favoured) for name, (quota, _) in shares.items()}
+def examples_of(rows: DataFrame, columns: ExampleColumns = MACHINE_LABELS) -> DataFrame:
+    """The rows that have a text and a class, as ``text_id``, ``text`` and ``auto_label``."""
+    return rows.select(
+        F.col(columns.id).alias("text_id"),
+        F.col(columns.text).alias("text"),
+        F.col(columns.label).cast("string").alias("auto_label"),
+    ).where(F.isnotnull("text") & F.isnotnull("auto_label"))
+
+
+def apportion(places: int, classes: DataFrame, size: Column, whole: int, name: str) -> DataFrame:
+    """Share out places, as column ``name``, in proportion to sizes that add up to ``whole``.
+
+    Spare places go to the largest remainders, and ties by ``auto_label``.
+    """
+    whole = max(whole, 1)
+    product = size.cast("decimal(18)") * F.lit(places).cast("decimal(18)")
+    shortfall = whole - (product % whole).cast("long")
+    shares = classes.withColumns(
+        {
+            name: F.call_function("div", product, F.lit(whole)),
+            "shortfall": shortfall,
+            "bucket": F.floor(shortfall / whole * bucket_count(classes)),
+        }
+    )
+    spare = places - shares.agg(F.sum(name)).scalar()
+    quota = F.col(name) + (F.col("number") <= spare).cast("long")
+    ranked = number_rows(shares, [], ["shortfall", "auto_label"])
+    return ranked.select(*classes.columns, quota.alias(name))
 
 
 def dealer(
-    members: DataFrame, quotas: Mapping[str, Sequence[int]], purpose: str, seed: int = DEFAULT_SEED
+    members: DataFrame, quotas: DataFrame, purpose: str, seed: int = DEFAULT_SEED
 ) -> Callable[[DataFrame], DataFrame]:
-    """A transform that adds ``part``: ``quotas[class][i]`` random members are in part ``i``.
+    """A transform that adds ``part``: as many random members are in part ``i`` as ``quotas[i]``.
 
-    The rest of a class form one more part, and the class's ``quotas`` are added as well. Each
-    member has a random key. Only the keys at which one part ends are looked up; comparing with
-    them then places every example where it lies, however large its class is.
+    ``quotas`` has that list for each ``auto_label``, and it is added as well. The rest of a class
+    form one more part. Each member has a random key. Only the keys at which one part ends are
+    looked up; comparing with them then places every example where it lies.
     """
-    spark = members.sparkSession
     key = random_key(purpose, seed, "text_id")
-    ends = {name: list(accumulate(sizes)) for name, sizes in quotas.items()}
 
-    # Both broadcast tables have one row per class, and class_sizes bounds the classes.
-    wanted = local_table(spark, ends.items(), "auto_label string, ends array<bigint>")
-    keys = members.select("auto_label", key.alias("key")).join(F.broadcast(wanted), "auto_label")
+    def running_total(_: Column, part: Column) -> Column:
+        return F.aggregate(F.slice("quotas", 1, part + 1), F.lit(0).cast("long"), lambda a, b: a + b)
+
+    wanted = stage(quotas.withColumn("ends", F.transform("quotas", running_total)))
+    keys = join_lookup(members.select("auto_label", key.alias("key")), wanted, ["auto_label"])
     found = number_rows(
         with_key_buckets(keys, "key"),
         by=["auto_label", "ends"],
         order=["key"],
         wanted=lambda first, last: F.exists("ends", lambda end: end.between(first, last)),
     )
-    key_at = {(row.auto_label, row.number): row.key for row in found.collect()}
-    bounds = local_table(
-        spark,
-        [(name, quotas[name], [key_at.get((name, end)) for end in ends[name]]) for name in quotas],
-        "auto_label string, quotas array<bigint>, last_keys array<bigint>",
-    )
+    key_at = F.map_from_entries(F.collect_list(F.struct("number", "key"))).alias("key_at")
+    last_keys = F.transform("ends", lambda end: F.try_element_at("key_at", end)).alias("last_keys")
+    ends_found = wanted.join(found.groupBy("auto_label").agg(key_at), "auto_label", "left")
+    bounds = stage(ends_found.select("auto_label", "quotas", last_keys))
 
     def with_parts(examples: DataFrame) -> DataFrame:
         # Leading parts without examples have no last key.
         passed = F.filter("last_keys", lambda last: F.isnull(last) | (key > last))
-        placed = examples.join(F.broadcast(bounds), "auto_label")
+        placed = join_lookup(examples, bounds, ["auto_label"])
         return placed.select(*examples.columns, "quotas", F.size(passed).alias("part"))
 
     return with_parts
 
 
-def _members(examples: DataFrame) -> DataFrame:
-    """The examples' ids and classes, staged so that working out a split reads the texts once."""
-    return stage(examples.select("text_id", "auto_label"))
-
-
-def _test_quotas(sizes: Mapping[str, int], test_share: float) -> dict[str, int]:
+def _split(
+    examples: DataFrame, test_share: float, rest: str, seed: int, others: dict[str, int]
+) -> DataFrame:
+    """Draw the test part and then ``others`` by size; add ``class_<part>_size`` and ``split``."""
     if not 0 <= test_share <= 1:
         raise ValueError(f"The test share must lie from 0 to 1, not at {test_share}.")
-    return apportion(math.ceil(sum(sizes.values()) * Fraction(str(test_share))), sizes)
-
-
-def _named_parts(
-    examples: DataFrame,
-    members: DataFrame,
-    parts: Mapping[str, Mapping[str, int]],
-    rest: str,
-    seed: int,
-) -> DataFrame:
-    """Add ``class_<part>_size`` for each part that has quotas, and the example's ``split``."""
-    classes = next(iter(parts.values()))
-    quotas = {name: [sizes[name] for sizes in parts.values()] for name in classes}
+    members = stage(examples.select("text_id", "auto_label"))
+    n_left = members.count()
+    parts = {"test": math.ceil(n_left * Fraction(str(test_share))), **others}
+    classes, left = members.groupBy("auto_label").count(), F.col("count")
+    for part, size in parts.items():
+        size = min(size, n_left)
+        classes = apportion(size, stage(classes), left, n_left, part)
+        left, n_left = left - F.col(part), n_left - size
+    quotas = classes.select("auto_label", F.array(*parts).alias("quotas"))
     return examples.transform(dealer(members, quotas, "split", seed)).select(
         *examples.columns,
         *(F.get("quotas", i).alias(f"class_{part}_size") for i, part in enumerate(parts)),
@@ -113,9 +128,7 @@ def train_test_split(
     examples: DataFrame, test_share: float = TEST_SHARE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Mark each example ``train`` or ``test`` so that every class meets its exact test quota."""
-    members = _members(examples)
-    test = _test_quotas(class_sizes(members), test_share)
-    return _named_parts(examples, members, {"test": test}, "train", seed)
+    return _split(examples, test_share, "train", seed, {})
 
 
 def active_learning_split(
@@ -128,12 +141,7 @@ def active_learning_split(
 
     The test examples are those of :func:`train_test_split`.
     """
-    members = _members(examples)
-    sizes = class_sizes(members)
-    test = _test_quotas(sizes, test_share)
-    others = {name: size - test[name] for name, size in sizes.items()}
-    starters = apportion(min(seed_size, sum(others.values())), others)
-    return _named_parts(examples, members, {"test": test, "seed": starters}, "pool", seed)
+    return _split(examples, test_share, "pool", seed, {"seed": seed_size})
 
 
 def stable_split(

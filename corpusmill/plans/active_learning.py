@@ -20,7 +20,7 @@ from corpusmill.learning.training import train
 from corpusmill.operators.cleaning import clean
 from corpusmill.operators.joins import local_table
 from corpusmill.operators.ranking import DEFAULT_SEED, top_rows
-from corpusmill.operators.splits import examples_of
+from corpusmill.operators.splits import MACHINE_LABELS, ExampleColumns, examples_of
 from corpusmill.plans.review import store_review_tasks
 from corpusmill.sources.tables import read_table
 from corpusmill.storage.folders import Location
@@ -53,8 +53,8 @@ def _curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return histories.distinct_points(read_table(spark, data_dir, "learning_histories"))
 
 
-def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return examples_of(read_table(spark, data_dir, "labeled_texts"))
+def _examples(spark: SparkSession, data_dir: str, columns: ExampleColumns) -> DataFrame:
+    return examples_of(read_table(spark, data_dir, "labeled_texts"), columns)
 
 
 def select_by_entropy(spark: SparkSession, data_dir: str, size: int = BATCH_SIZE) -> DataFrame:
@@ -83,10 +83,14 @@ def active_learning_step(
 
 
 def next_batch_to_label(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, size: int = BATCH_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    size: int = BATCH_SIZE,
+    columns: ExampleColumns = MACHINE_LABELS,
 ) -> DataFrame:
     """Train on the labelled texts and export the most uncertain unlabelled ones for review."""
-    model = train(_examples(spark, data_dir), "logreg", SELECTION_VOCABULARY_SIZE)
+    model = train(_examples(spark, data_dir, columns), "logreg", SELECTION_VOCABULARY_SIZE)
     cleaned = clean(read_table(spark, data_dir, "raw_texts"), "aggressive")
     pool = stage(cleaned.where(F.isnull("label")).select("row_id", "text"))
     scored = model.predict(pool).withColumn("entropy", entropy("probabilities"))
@@ -96,7 +100,7 @@ def next_batch_to_label(
     pool_size = pool.agg(F.count("*")).scalar()
     batch = StoredTable(out / "batch").write(picked.withColumn("pool_size", pool_size))
     tasks = batch.withColumnRenamed("predicted_label", "auto_label")
-    store_review_tasks(tasks, "row_id", out, model.classes)
+    store_review_tasks(tasks, "row_id", out, model.classes, model.model_key)
     return batch.select("rank", "row_id", "text", "predicted_label", "entropy", "pool_size")
 
 
@@ -137,11 +141,12 @@ def active_learning_cycle(
     out_dir: str | None = None,
     strategy: str = ENTROPY,
     model_key: str = "logreg",
+    columns: ExampleColumns = MACHINE_LABELS,
 ) -> DataFrame:
     """Grow a labelled set by one strategy, refitting and testing after every batch."""
     experiment = Experiment((strategy,), model_key)
     out = output_folder(spark, out_dir, "active-learning")
-    return _run_and_store(experiment, _examples(spark, data_dir), out).drop("strategy")
+    return _run_and_store(experiment, _examples(spark, data_dir, columns), out).drop("strategy")
 
 
 def compare_strategies(
@@ -149,10 +154,11 @@ def compare_strategies(
     data_dir: str,
     out_dir: str | None = None,
     experiment: Experiment = ALL_STRATEGIES,
+    columns: ExampleColumns = MACHINE_LABELS,
 ) -> DataFrame:
     """Run entropy, margin and random selection on the same split and report their curves."""
     out = output_folder(spark, out_dir, "active-learning")
-    return run_and_report(experiment, _examples(spark, data_dir), out)
+    return run_and_report(experiment, _examples(spark, data_dir, columns), out)
 
 
 def learning_curve_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from corpusmill.annotation.chat import LanguageModel
 from corpusmill.annotation.live import LiveAnnotator
 from corpusmill.annotation.task import SENTIMENT, AnnotationTask
+from corpusmill.learning import advisor
 from corpusmill.learning.experiment import Experiment
-from corpusmill.learning.model_choice import ACTIVE_LEARNING, TRAINING, ask_advisor
 from corpusmill.operators.cleaning import Preset, resolve_preset
 from corpusmill.operators.joins import local_table
-from corpusmill.operators.splits import examples_of
+from corpusmill.operators.splits import ExampleColumns, examples_of
 from corpusmill.plans.active_learning import ALL_STRATEGIES, REPORT_NAME, run_and_report
 from corpusmill.plans.collection import collect_texts
 from corpusmill.plans.exploration import report_corpus
@@ -57,14 +57,17 @@ class Run:
         return StoredTable(self.out / stage / name)
 
     def _examples(self) -> DataFrame:
+        """The labelled rows, without those that only got the fallback label at confidence 0."""
         labeled = self._table("annotate", "labeled").read()
-        return examples_of(labeled).select(F.col("row_id").alias("text_id"), "text", "auto_label")
+        return examples_of(labeled.where(F.col("confidence") > 0), ExampleColumns(id="row_id"))
 
-    def _advice(self, stage: str, evidence: str = "") -> Row | None:
-        if self.model is None:
-            return None
-        task = self.task.description
-        return ask_advisor(self._examples(), self.model, stage, task, evidence).first()
+    def _questions(self) -> advisor.Questions:
+        return advisor.Questions(self._examples(), self.task.description)
+
+    def _advice(self, question: DataFrame, out: Location) -> Row | None:
+        if advice := advisor.ask(question, self.model).first():
+            (out / "advice.json").write_json(advice.asDict())
+        return advice
 
     def collect(self, out: Location) -> StageResult:
         texts = collect_texts(self.collector, out)
@@ -95,18 +98,22 @@ class Run:
 
     def active_learning(self, out: Location) -> StageResult:
         examples, experiment = self._examples(), self.experiment
-        if advice := self._advice(ACTIVE_LEARNING):
-            (out / "advice.json").write_json(advice.asDict())
+        if self.model and (advice := self._advice(self._questions().from_samples(), out)):
             experiment = replace(experiment, model_key=advice.model_key, seed_size=advice.seed_size)
-        history = run_and_report(experiment, examples, out)
+        history = StoredTable(out / "history").write(run_and_report(experiment, examples, out))
         final = history.where(F.col("iteration") == experiment.iterations)
         return StageResult(examples.count(), *final.agg(F.max("n_labeled"), F.max("f1")).first())
 
     def train(self, out: Location) -> StageResult:
-        model_key, curves = None, (self.out / "active_learning" / REPORT_NAME).read_text()
-        if advice := self._advice(TRAINING, evidence=curves):
-            (out / "advice.json").write_json(advice.asDict())
-            model_key = advice.model_key
+        model_key = None
+        if self.model:
+            history = self._table("active_learning", "history").read()
+            report = [(1, (self.out / "active_learning" / REPORT_NAME).read_text())]
+            question = self._questions().from_results(
+                history.withColumn("experiment_id", F.lit(1)),
+                local_table(out.spark, report, "experiment_id int, report string"),
+            )
+            model_key = (advice := self._advice(question, out)) and advice.model_key
         classes = train_and_report(self._examples(), out, model_key).collect()
         n_train = sum(row.n_train for row in classes)
         n_test = sum(row.support for row in classes)

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from corpusmill.annotation.chat import LanguageModel
 from corpusmill.annotation.replies import prefer_existing_labels
+from corpusmill.annotation.reviews import merge_reviews, read_reviews
+from corpusmill.functions.labels import SENTIMENT_LABELS
+from corpusmill.learning import advisor
 from corpusmill.learning.classifier import MODEL_NAMES, TextClassifier, evaluate_together
 from corpusmill.learning.concurrency import map_concurrently
-from corpusmill.learning.model_choice import TRAINING, ask_advisor, read_advice, training_profile
+from corpusmill.learning.model_choice import TRAINING, read_advice, training_profile
 from corpusmill.learning.training import fit, train
-from corpusmill.learning.training_set import TrainingSet, balanced_weights
+from corpusmill.learning.training_set import TrainingSet, balanced_weights, tokenized
 from corpusmill.learning.vocabulary import Vocabulary
 from corpusmill.operators.cleaning import clean, repair
 from corpusmill.operators.evaluation import (
@@ -22,19 +25,29 @@ from corpusmill.operators.evaluation import (
 )
 from corpusmill.operators.joins import join_lookup, local_table, union_all
 from corpusmill.operators.ranking import top_rows
-from corpusmill.operators.splits import TEST_SHARE, class_sizes, examples_of, train_test_split
+from corpusmill.operators.relabeling import inverted_sources, swap_labels
+from corpusmill.operators.splits import (
+    MACHINE_LABELS,
+    TEST_SHARE,
+    ExampleColumns,
+    examples_of,
+    train_test_split,
+)
 from corpusmill.sources.tables import read_table
+from corpusmill.storage import reports
 from corpusmill.storage.folders import Location
-from corpusmill.storage.reports import markdown_table, write_report
 from corpusmill.storage.tables import StoredTable
 from corpusmill.storage.workspace import output_folder, stage
 
 __all__ = [
+    "build_advisor_questions",
     "choose_model_by_advisor",
     "choose_model_by_profile",
     "compare_models",
+    "evaluate_saved_model",
     "parse_model_advice",
     "pseudo_label_unlabeled",
+    "retrain_on_corrected_labels",
     "score_with_saved_model",
     "top_features",
     "train_calibrated_svm",
@@ -46,31 +59,70 @@ __all__ = [
 
 _POLAR_LABELS = ("neg", "pos")
 
+SOURCE_LABELS = ExampleColumns(label="label")
 
-def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    labeled = read_table(spark, data_dir, "labeled_texts")
-    return examples_of(labeled).select("text_id", "text", "auto_label")
+
+def _examples(spark: SparkSession, data_dir: str, columns: ExampleColumns) -> DataFrame:
+    return examples_of(read_table(spark, data_dir, "labeled_texts"), columns)
 
 
 def _side(parts: DataFrame, name: str) -> DataFrame:
     return parts.where(F.col("split") == name)
 
 
-def _train_and_predict(parts: DataFrame, model_key: str) -> DataFrame:
-    predictions = train(_side(parts, "train"), model_key).predict(parts)
+def _fit_on_split(
+    examples: DataFrame, model_key: str | None, test_share: float = TEST_SHARE
+) -> tuple[TextClassifier, DataFrame]:
+    """A model of the train split, and the split. Without a key, the examples' profile decides."""
+    examples = tokenized(examples)
+    if model_key is None:
+        profile = training_profile(examples).first()
+        model_key = profile.model_key if profile else "logreg"
+    parts = train_test_split(examples, test_share)
+    return train(_side(parts, "train"), model_key), parts
+
+
+def _predictions(model: TextClassifier, parts: DataFrame) -> DataFrame:
+    predictions = model.predict(parts)
     return predictions.select("text_id", "auto_label", "split", "predicted_label", "probabilities")
 
 
-def choose_model_by_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def choose_model_by_profile(
+    spark: SparkSession, data_dir: str, columns: ExampleColumns = MACHINE_LABELS
+) -> DataFrame:
     """Profile the examples, and choose the model and the size of a starting set by rule."""
-    return training_profile(examples_of(read_table(spark, data_dir, "labeled_texts")))
+    return training_profile(_examples(spark, data_dir, columns))
+
+
+def build_advisor_questions(
+    spark: SparkSession,
+    data_dir: str,
+    description: str = advisor.DEFAULT_TASK,
+    columns: ExampleColumns = MACHINE_LABELS,
+    experiment_reports: DataFrame | None = None,
+) -> DataFrame:
+    """Word the advisor's question before active learning, and one after each earlier experiment.
+
+    ``experiment_reports`` may hold a ``report`` to quote for an ``experiment_id``.
+    """
+    questions = advisor.Questions(_examples(spark, data_dir, columns), description)
+    histories = read_table(spark, data_dir, "learning_histories")
+    both = [questions.from_samples(), questions.from_results(histories, experiment_reports)]
+    return union_all(both).select(*advisor.QUESTION_COLUMNS)
 
 
 def choose_model_by_advisor(
-    spark: SparkSession, data_dir: str, *, model: LanguageModel, purpose: str = TRAINING
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model: LanguageModel,
+    purpose: str = TRAINING,
+    description: str = advisor.DEFAULT_TASK,
+    columns: ExampleColumns = MACHINE_LABELS,
 ) -> DataFrame:
     """Have a language model choose the model from the examples' profile, or else the rule."""
-    return ask_advisor(examples_of(read_table(spark, data_dir, "labeled_texts")), model, purpose)
+    questions = advisor.Questions(_examples(spark, data_dir, columns), description)
+    return advisor.ask(questions.from_samples(purpose), model).drop("experiment_id")
 
 
 def parse_model_advice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,24 +131,30 @@ def parse_model_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     return advice.select("advice_id", "parsed", "model_key", "seed_size")
 
 
-def train_logreg(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_logreg(
+    spark: SparkSession, data_dir: str, columns: ExampleColumns = MACHINE_LABELS
+) -> DataFrame:
     """Fit logistic regression on the train split and predict every example."""
-    return _train_and_predict(train_test_split(_examples(spark, data_dir)), "logreg")
+    return _predictions(*_fit_on_split(_examples(spark, data_dir, columns), "logreg"))
 
 
-def train_logreg_balanced(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_logreg_balanced(
+    spark: SparkSession, data_dir: str, columns: ExampleColumns = MACHINE_LABELS
+) -> DataFrame:
     """Fit logistic regression in which all classes weigh the same, and predict every example."""
-    parts = train_test_split(_examples(spark, data_dir))
-    weights = balanced_weights(class_sizes(_side(parts, "train")))
+    model, parts = _fit_on_split(_examples(spark, data_dir, columns), "logreg_balanced")
+    weights = balanced_weights(dict(zip(model.classes, model.class_sizes, strict=True)))
     by_class = local_table(spark, weights.items(), "auto_label string, class_weight double")
-    predictions = _train_and_predict(parts, "logreg_balanced")
+    predictions = _predictions(model, parts)
     weighted = join_lookup(predictions, by_class, ["auto_label"], "left")
     return weighted.select(*predictions.columns, "class_weight")
 
 
-def train_calibrated_svm(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_calibrated_svm(
+    spark: SparkSession, data_dir: str, columns: ExampleColumns = MACHINE_LABELS
+) -> DataFrame:
     """Fit support vector classifiers with calibrated probabilities, and predict every example."""
-    return _train_and_predict(train_test_split(_examples(spark, data_dir)), "svm")
+    return _predictions(*_fit_on_split(_examples(spark, data_dir, columns), "svm"))
 
 
 def fit_naive_bayes(labeled: DataFrame) -> TextClassifier:
@@ -114,9 +172,11 @@ def train_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_models(
+    spark: SparkSession, data_dir: str, columns: ExampleColumns = MACHINE_LABELS
+) -> DataFrame:
     """Fit all four kinds of model on the same features and rank them by macro F1 on the test."""
-    parts = train_test_split(_examples(spark, data_dir))
+    parts = train_test_split(tokenized(_examples(spark, data_dir, columns)))
     data = TrainingSet(_side(parts, "train"))
     models = map_concurrently(spark, lambda model_key: fit(data, model_key), MODEL_NAMES)
     scores = evaluate_together(models, _side(parts, "test"))
@@ -131,9 +191,12 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def top_features(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
+def top_features(
+    spark: SparkSession, data_dir: str, k: int = 15, columns: ExampleColumns = MACHINE_LABELS
+) -> DataFrame:
     """List the terms that push a pos-against-neg logistic regression most towards either side."""
-    model = train(_examples(spark, data_dir).where(F.col("auto_label").isin(*_POLAR_LABELS)))
+    examples = _examples(spark, data_dir, columns)
+    model = train(examples.where(F.col("auto_label").isin(*_POLAR_LABELS)))
     towards_pos = F.element_at("coefficients", -1).alias("coefficient")
     terms = spark.createDataFrame(model.term_table()).select("term", towards_pos)
     return union_all(
@@ -145,22 +208,52 @@ def top_features(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
 
 
 def _write_model_report(
-    model: TextClassifier, overall: dict, per_class: list[dict], out: Location
+    model: TextClassifier, overall: dict, by_class: DataFrame, out: Location
 ) -> None:
-    (out / "model_config.json").write_json(model.configuration())
-    (out / "metrics.json").write_json({**overall, "per_class": per_class})
+    metrics = [
+        reports.json_opening(overall) + '  "per_class": [\n',
+        reports.comma_separated(by_class, "class_label", F.to_json(F.struct("*"))),
+        "  ]\n}\n",
+    ]
+    reports.write_document(out / "metrics.json", metrics)
     figures = ["class_label", "precision", "recall", "f1", "support"]
+    listed = by_class.select(*figures).orderBy("class_label")
     sections = {
         "Model": (
             f"{MODEL_NAMES[model.model_key]} (`{model.model_key}`) on the TF-IDF weights of "
             f"{len(model.vocabulary.terms)} terms. Classes: {', '.join(model.classes)}."
         ),
-        "Overall metrics": markdown_table(["Metric", "Value"], overall.items()),
-        "Metrics per class": markdown_table(
-            figures, [[row[name] for name in figures] for row in per_class]
-        ),
+        "Overall metrics": reports.markdown_table(["Metric", "Value"], overall.items()),
+        "Metrics per class": reports.listed_table(figures, listed),
     }
-    write_report(out / "MODEL_REPORT.md", "Model report", sections)
+    reports.write_report(out / "MODEL_REPORT.md", "Model report", sections)
+
+
+def evaluate_and_report(model: TextClassifier, examples: DataFrame, out: Location) -> DataFrame:
+    """Write a model's confusion counts, metrics and report; return the figures per class."""
+    tested = model.predict(examples).withColumnRenamed("auto_label", "true_label")
+    counts = StoredTable(out / "confusion").write(full_matrix(confusion_counts(tested)), "json")
+    by_class = stage(class_metrics(counts))
+    overall = overall_metrics(by_class).first().asDict()
+    fitting = {"train_size": sum(model.class_sizes), "converged": model.converged}
+    _write_model_report(model, fitting | overall, by_class, out)
+
+    sizes = zip(model.classes, model.class_sizes, strict=True)
+    averages = ("accuracy", "f1_macro", "f1_weighted")
+    return (
+        local_table(out.spark, sizes, "class_label string, n_train bigint")
+        .join(by_class, "class_label", "full")
+        .fillna(0)
+        .withColumns({name: F.lit(overall[name]).cast("double") for name in averages})
+    )
+
+
+def _save_and_report(model: TextClassifier, parts: DataFrame, out: Location) -> DataFrame:
+    model.save(out / "model")
+    (out / "model_config.json").write_json(model.configuration())
+    figures = evaluate_and_report(model, _side(parts, "test"), out).drop("f1_weighted")
+    model_key = F.lit(model.model_key).alias("model_key")
+    return figures.select("class_label", model_key, *figures.columns[1:])
 
 
 def train_and_report(
@@ -170,32 +263,7 @@ def train_and_report(
 
     Without a ``model_key``, the examples' profile decides.
     """
-    if model_key is None:
-        profile = training_profile(examples).first()
-        model_key = profile.model_key if profile else "logreg"
-    parts = train_test_split(examples, test_share)
-    data = TrainingSet(_side(parts, "train"))
-    model = fit(data, model_key)
-    model.save(out / "model")
-
-    tested = model.predict(_side(parts, "test")).withColumnRenamed("auto_label", "true_label")
-    counts = StoredTable(out / "confusion").write(full_matrix(confusion_counts(tested)), "json")
-    by_class = stage(class_metrics(counts))
-    [overall] = overall_metrics(by_class).collect()
-    listed = [row.asDict() for row in sorted(by_class.collect())]
-    _write_model_report(model, {"train_size": data.size, **overall.asDict()}, listed, out)
-
-    trained = local_table(out.spark, data.sizes.items(), "class_label string, n_train bigint")
-    return (
-        trained.join(by_class, "class_label", "full")
-        .fillna(0)
-        .select(
-            "class_label",
-            F.lit(model_key).alias("model_key"),
-            *("n_train", "support", "n_predicted", "n_correct", "precision", "recall", "f1"),
-            *(F.lit(overall[name]).cast("double").alias(name) for name in ("accuracy", "f1_macro")),
-        )
-    )
+    return _save_and_report(*_fit_on_split(examples, model_key, test_share), out)
 
 
 def train_final_model(
@@ -204,10 +272,67 @@ def train_final_model(
     out_dir: str | None = None,
     model_key: str | None = None,
     test_share: float = TEST_SHARE,
+    columns: ExampleColumns = MACHINE_LABELS,
 ) -> DataFrame:
     """Choose, train, test and save the final classifier, with its metrics and a report."""
     out = output_folder(spark, out_dir, "train")
-    return train_and_report(_examples(spark, data_dir), out, model_key, test_share)
+    return train_and_report(_examples(spark, data_dir, columns), out, model_key, test_share)
+
+
+def retrain_on_corrected_labels(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Settle each text's class from reviews, corrected source labels and machine labels; retrain.
+
+    A review beats a source's label, and that beats the machine's. The ``swapped_sources``, the
+    corrected ``labeled`` table and the model with its metrics are stored.
+    """
+    out = output_folder(spark, out_dir, "retrain")
+    labeled = read_table(spark, data_dir, "labeled_texts")
+    swapped = StoredTable(out / "swapped_sources").write(inverted_sources(labeled), "json")
+    is_known = F.col("label").isin(*SENTIMENT_LABELS)
+    adopted = swap_labels(labeled, swapped).withColumns(
+        {
+            "auto_label": F.when(is_known, F.col("label")).otherwise(F.col("auto_label")),
+            "confidence": F.when(is_known, 1.0).otherwise(F.col("confidence")),
+            "decided_by": F.when(is_known, "source").when(F.isnotnull("auto_label"), "machine"),
+        }
+    )
+    reviewed = merge_reviews(adopted, read_reviews(read_table(spark, data_dir, "review_exports")))
+    decided_by = F.when(F.col("reviewed"), "review").otherwise(F.col("decided_by"))
+    corrected = StoredTable(out / "labeled").write(reviewed.withColumn("decided_by", decided_by))
+
+    model, parts = _fit_on_split(examples_of(corrected), None)
+    _save_and_report(model, parts, out)
+    settled = corrected.select("text_id", "label", "auto_label", "confidence", "decided_by")
+    return settled.withColumn("model_key", F.lit(model.model_key)).join(
+        _predictions(model, parts).drop("auto_label"), "text_id", "left"
+    )
+
+
+def evaluate_saved_model(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+    train_columns: ExampleColumns = SOURCE_LABELS,
+    test_table: str | None = None,
+    test_columns: ExampleColumns = ExampleColumns("row_id", "text", "label"),
+) -> DataFrame:
+    """Measure a saved model on labelled texts that it has not seen, and write its metrics.
+
+    These are ``test_table``, or by default the mildly cleaned raw texts. Without ``model_dir``, a
+    model is first fitted on all labelled texts and saved.
+    """
+    out = output_folder(spark, out_dir, "evaluate-model")
+    if model_dir is None:
+        train(_examples(spark, data_dir, train_columns)).save(out / "model")
+    model = TextClassifier.load(out / "model" if model_dir is None else Location(spark, model_dir))
+    if test_table is None:
+        rows = clean(read_table(spark, data_dir, "raw_texts"), "conservative")
+    else:
+        rows = read_table(spark, data_dir, test_table)
+    return evaluate_and_report(model, examples_of(rows, test_columns), out)
 
 
 def score_with_saved_model(
@@ -219,7 +344,7 @@ def score_with_saved_model(
     """
     out = output_folder(spark, out_dir, "score")
     if model_dir is None:
-        train_and_report(_examples(spark, data_dir), out)
+        train_and_report(_examples(spark, data_dir, MACHINE_LABELS), out)
     model = TextClassifier.load(out / "model" if model_dir is None else Location(spark, model_dir))
     scored = model.annotate(repair(read_table(spark, data_dir, "raw_texts"))).select(
         "row_id", F.col("auto_label").alias("predicted_label"), "confidence", "is_disputed"

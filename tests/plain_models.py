@@ -80,6 +80,23 @@ class ExactModel:
         return -(p * np.log(p + 1e-10)).sum(axis=1)
 
 
+def least_hinge_loss(features, signs, sweeps=60):
+    """A lower bound on the summed hinge loss plus half the squared weights, from the dual problem.
+
+    Coordinate ascent with a multiplier for the intercept; the result is then made feasible.
+    """
+    products = (features @ features.T + 1) * np.outer(signs, signs)
+    duals, intercept = np.zeros(len(signs)), 0
+    for _ in range(sweeps):
+        for i in np.random.default_rng(0).permutation(len(signs)):
+            slack = 1 - products[i] @ duals - intercept * signs[i]
+            duals[i] = min(1, max(0, duals[i] + slack / products[i, i]))
+        intercept += duals @ signs
+    sums = np.where(signs > 0, duals[signs > 0].sum(), duals[signs < 0].sum())
+    duals *= sums.min() / sums
+    return duals.sum() - duals @ products @ duals / 2
+
+
 def macro_f1(truth, predicted):
     right = Counter(label for label, guess in zip(truth, predicted) if label == guess)
     mentions = Counter(truth) + Counter(predicted)

@@ -100,6 +100,7 @@ def test_next_batch_is_the_most_uncertain_under_the_exact_model(spark, data, tmp
     assert max(entropies.values()) < batch[-1].entropy + 0.02
     tasks = [json.loads(line["value"]) for line in stored(spark, tmp_path / "review_tasks")]
     assert {task["id"] for task in tasks if task["predictions"]} == {row.row_id for row in batch}
+    assert {task["predictions"][0]["model_version"] for task in tasks} == {"logreg"}
 
 
 def test_random_selection_draws_from_each_models_whole_pool(spark, tmp_path):

@@ -13,6 +13,8 @@ from corpusmill.annotation.chat import ChatEndpoint, reply_or_none
 from corpusmill.annotation.classifiers import annotate
 from corpusmill.annotation.live import LiveAnnotator
 from corpusmill.annotation.task import SENTIMENT, AnnotationTask
+from corpusmill.learning.advisor import Questions, ask
+from corpusmill.operators.joins import local_table
 from corpusmill.plans import labeling, training
 from corpusmill.storage.folders import Location
 from tests.awkward import TABLES
@@ -91,6 +93,16 @@ def test_live_model_is_asked_again_only_for_unanswered_batches(spark, tmp_path):
     assert run() == (labels, ["dead"] * 6 + ["fine"] + ["flaky"] * 3)
 
 
+def test_a_dead_model_is_an_error_with_a_report(spark, tmp_path):
+    annotator = LiveAnnotator(lambda prompt: 1 / 0, batches_per_wave=2, retry_seconds=0)
+    rows = frame(spark, "raw_texts", enumerate(["text"] * 45))
+    with pytest.raises(RuntimeError, match="answered no batch"):
+        annotator.annotate(rows, Location(spark, str(tmp_path)))
+    failed = stored(spark, tmp_path / "failed_batches")
+    assert sorted(row_id for batch in failed for row_id in batch["row_ids"]) == list(range(45))
+    assert len(list(tmp_path.glob("wave-*"))) == 1
+
+
 def test_a_stopped_live_run_keeps_its_finished_waves(spark, tmp_path, monkeypatch):
     def labels(answer):
         reply = json.dumps([{"label": answer}] * 10)
@@ -120,7 +132,11 @@ def test_taxonomy_is_proposed_from_a_sample(spark, small_data):
         proposal = json.dumps({"assessment": "Too coarse.", "classes": classes})
         return f"```json\n{proposal}\n```" if len(prompts) > 1 else "{cut"
 
-    rows = labeling.propose_taxonomy(spark, small_data, model=model, sample_size=60).collect()
+    options = {"model": model, "sample_size": 60, "named_labels": 2}
+    rows = labeling.propose_taxonomy(spark, small_data, **options).collect()
+    counts = [int(count) for count in re.findall(r'"n_existing": (\d+)', prompts[0])]
+    n_texts = sum(bool((row["text"] or "").strip()) for row in table_rows(small_data, "raw_texts"))
+    assert (len(counts), sum(counts)) == (2 + 1, n_texts)
     assert {(row.label, row.is_new, row.n_existing > 0) for row in rows} == {
         ("pos", False, True),
         ("irony", True, False),
@@ -144,7 +160,7 @@ def test_guide_is_written_from_confident_examples(spark, small_data, tmp_path):
 
 def test_advisor_is_followed_and_the_rule_stands_in_for_it(spark, small_data):
     def advisor(prompt):
-        assert '"n_classes": 4' in prompt and "seed_size" in prompt
+        assert '"n_classes":4' in prompt and "seed_size" in prompt
         return '{"model": "svm", "seed_size": 24, "reasoning": "Sparse features."}'
 
     choose = training.choose_model_by_advisor
@@ -156,6 +172,29 @@ def test_advisor_is_followed_and_the_rule_stands_in_for_it(spark, small_data):
     assert fallback.model_key == by_rule.model_key
 
 
+def test_advisor_questions_quote_counts_samples_results_and_reports(spark, tmp_path):
+    rows = [{"text_id": -n, "text": f"{n}" * 200, "auto_label": label} for n, label in enumerate("bacbac b")]
+    curves = [(7, "random", 0, 50, 0.9, 0.9), *[(7, "random", 1, 70, 0.5, 0.25)] * 2, (7, "margin", 0, 50, 1, 0)]
+    data_dir = write_tables(tmp_path, labeled_texts=rows, learning_histories=curves)
+    reports = local_table(spark, [(7, "r" * 2000)], "experiment_id long, report string")
+    before, after = sorted(training.build_advisor_questions(spark, data_dir, experiment_reports=reports).collect())
+    classes, samples = (["b", "a", "c", " "], [3, 2, 2, 1]), [digit * 150 for digit in "76543"]
+    assert before[:-1] == ("active_learning", None, *classes, samples, [], [], [], [])
+    assert after[:-1] == ("training", 7, *classes, [], ["margin", "random"], [50, 70], [1, 0.5], [0, 0.25])
+    assert all(part in before.prompt for part in (*samples, "b: 3", '"imbalance":3.0', "seed_size"))
+    assert "r" * 1500 in after.prompt and "r" * 1501 not in after.prompt and "0.25" in after.prompt
+    no_examples = write_tables(tmp_path / "none", learning_histories=curves)
+    assert training.build_advisor_questions(spark, no_examples).count() == 0
+
+
+@pytest.mark.parametrize(("purpose", "answered"), [("active_learning", True), ("training", False)])
+def test_the_advisor_gets_four_tries_before_active_learning(spark, purpose, answered):
+    replies = ['{"model": "nb"}', "", " ", None]
+    questions = Questions(frame(spark, "labeled_texts", [{"text_id": 1, "text": "a", "auto_label": "b"}]))
+    advice = ask(questions.from_samples(purpose), lambda prompt: replies.pop(), retry_seconds=0)
+    assert advice.first().parsed == answered
+
+
 def test_chat_endpoint_speaks_the_protocol(monkeypatch):
     answers = [{"choices": [{"message": {"content": "hello"}}]}, {"error": "over quota"}]
 

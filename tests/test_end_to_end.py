@@ -6,8 +6,11 @@ import math
 import pytest
 
 from corpusmill.learning.experiment import Experiment
+from corpusmill.operators.joins import local_table
+from corpusmill.operators.splits import train_test_split
 from corpusmill.plans import end_to_end
 from corpusmill.statements import statement
+from tests.plain_models import ExactModel, macro_f1
 from tests.plain_readers import collected_rows
 from tests.support import assert_same_rows, sql_rows, stored, write_tables
 from tests.test_collection import first_copies
@@ -17,11 +20,20 @@ def stop(*arguments):
     raise ConnectionError("stopped")
 
 
+def exact_f1(spark, rows, model_key):
+    examples = [(row["row_id"], row["text"], row["label"]) for row in rows]
+    parts = train_test_split(local_table(spark, examples, "text_id long, text string, auto_label string"))
+    train, (texts, truth) = (
+        zip(*parts.where(parts.split == side).select("text", "auto_label").collect())
+        for side in ("train", "test")
+    )
+    return macro_f1(truth, ExactModel(*train, balanced=model_key == "logreg_balanced").predict(texts))
+
+
 def test_a_stopped_run_resumes_and_matches_the_plain_versions(spark, data, tmp_path, monkeypatch):
     out = tmp_path / "out"
 
     def run(**options):
-        options["experiment"] = Experiment(iterations=1)
         return end_to_end.end_to_end_run(spark, data, out, **options).collect()
 
     # The third stage stops after it has written its table.
@@ -35,15 +47,18 @@ def test_a_stopped_run_resumes_and_matches_the_plain_versions(spark, data, tmp_p
     collected = collected_rows(data)
     raw = [{"row_id": i} | row for i, row in enumerate(first_copies(collected), start=1)]
     cleaned = sql_rows(write_tables(tmp_path / "in", raw_texts=raw), statement("clean_aggressive"))
-    n_annotated = sum(row["label"] in ("pos", "neg", "neutral", "mixed") for row in cleaned)
+    annotated = [row for row in cleaned if row["label"] in ("pos", "neg", "neutral", "mixed")]
+    n_annotated = len(annotated)
     assert [stage[:3] for stage in stages] == [
         ("collect", len(collected), len(raw)),
         ("clean", len(raw), len(cleaned)),
         ("annotate", len(cleaned), n_annotated),
-        ("active_learning", n_annotated, 70),
+        ("active_learning", n_annotated, 150),
         ("train", n_annotated, n_annotated - math.ceil(n_annotated / 5)),
     ]
     assert [stage.macro_f1 is None for stage in stages] == [True, True, True, False, False]
+    model_key = json.loads((out / "train" / "model_config.json").read_text())["model_key"]
+    assert stages[-1].macro_f1 == pytest.approx(exact_f1(spark, annotated, model_key), abs=0.005)
     assert_same_rows(stored(spark, out / "collect" / "raw"), raw)
     assert_same_rows(stored(spark, out / "clean" / "cleaned"), cleaned)
     report = (out / "RUN_REPORT.md").read_text()

@@ -4,9 +4,12 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from corpusmill.jobs import JOBS
+from corpusmill.learning.experiment import Experiment
+from corpusmill.learning.training_set import in_solver_tasks
 from corpusmill.operators import joins
 from corpusmill.operators.cleaning import clean
 from corpusmill.operators.quality import flag_issues
@@ -90,6 +93,48 @@ def test_texts_are_scanned_once(spark, small_data, name):
     assert len(described(JOBS[name](spark, small_data), "Scan parquet")) == 1
 
 
+@pytest.mark.parametrize(
+    "name", ["dedup_exact", "dedup_near_whitespace", "dedup_near_punctuation", "build_batch_prompts"]
+)
+def test_texts_are_shuffled_at_most_once(spark, small_data, name):
+    shuffled = (node.schema().simpleString() for node in described(JOBS[name](spark, small_data), "Exchange"))
+    assert sum("text:" in schema or "buf:" in schema for schema in shuffled) <= 1
+
+
+@pytest.mark.parametrize(
+    ("name", "options"),
+    [
+        ("detect_quality_issues", {}),
+        ("train_final_model", {}),
+        ("compare_strategies", {"experiment": Experiment(model_key="nb", iterations=1)}),
+    ],
+)
+def test_a_job_of_many_steps_reads_the_texts_once(spark, small_data, monkeypatch, name, options):
+    plans = []
+
+    def record(owner, method, rows_of):
+        original = getattr(owner, method)
+
+        def recorded(self, *arguments, **named):
+            plans.append(rows_of(self)._jdf.queryExecution().sparkPlan())
+            return original(self, *arguments, **named)
+
+        monkeypatch.setattr(owner, method, recorded)
+
+    for method in ("parquet", "save", "text"):
+        record(DataFrameWriter, method, lambda writer: writer._df)
+    for method in ("collect", "toArrow", "count"):
+        record(type(spark.range(0)), method, lambda rows: rows)
+    JOBS[name](spark, small_data, **options).collect()
+    scans = [node for plan in plans for node in nodes(plan) if node.nodeName().startswith("Scan parquet")]
+    assert sum("text" in scan.requiredSchema().fieldNames() for scan in scans) == 1
+
+
+def test_fits_use_every_core(spark):
+    rows = in_solver_tasks(spark.range(0, 10**6, 1, 1).toDF("text_id"), 10**6)
+    assert rows.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
 def test_cleaning_repairs_and_shuffles_each_text_once(spark, small_data):
     cleaned = clean(spark.read.parquet(f"{small_data}/raw_texts.parquet"), "aggressive")
     assert len(described(cleaned, "Scan parquet")) == 1
@@ -105,15 +150,15 @@ def test_label_jobs_never_read_the_texts(spark, small_data, name):
 
 
 def json_parses(result):
-    """How many calls of the JSON parser the optimised plan holds."""
-    return result._jdf.queryExecution().optimizedPlan().toString().count("parseJson")
+    """How many calls of the JSON parser the optimised plan holds, second tries apart."""
+    return result._jdf.queryExecution().optimizedPlan().toString().count("parseJson(concat")
 
 
 def test_collecting_parses_each_item_once(spark, small_data):
     rows = Collector.open(spark, small_data).read()
     assert json_parses(rows) == len(["hub records", "API responses"])
     python_parsers = sum(step.udfs().size() for step in described(rows, "ArrowEvalPython"))
-    assert python_parsers == len(["archives", "pages", "feeds"])
+    assert python_parsers == len(["archives", "pages", "feeds", "refused records", "refused APIs"])
 
 
 @pytest.mark.parametrize(

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpusmill.learning.svm import fold_sizes
+from corpusmill.operators.joins import local_table
 from corpusmill.operators.splits import (
     active_learning_split,
     apportion,
@@ -26,6 +27,13 @@ def examples(spark, **sizes):
     return frame(spark, "labeled_texts", rows)
 
 
+def largest_remainders(places, sizes):
+    shares = {name: divmod(places * size, sum(sizes.values())) for name, size in sizes.items()}
+    spare = places - sum(quota for quota, _ in shares.values())
+    favoured = sorted(shares, key=lambda name: (-shares[name][1], name))[:spare]
+    return {name: quota + (name in favoured) for name, (quota, _) in shares.items()}
+
+
 def part_sizes(rows, split):
     return Counter(row.auto_label for row in rows if row.split == split)
 
@@ -39,8 +47,16 @@ def part_sizes(rows, split):
         (0, {"a": 0}, {"a": 0}),
     ],
 )
-def test_apportion(places, sizes, quotas):
-    assert apportion(places, sizes) == quotas
+def test_apportion(spark, places, sizes, quotas):
+    classes = local_table(spark, sizes.items(), "auto_label string, size bigint")
+    shared = apportion(places, classes, F.col("size"), sum(sizes.values()), "quota")
+    assert dict(shared.drop("size").collect()) == quotas
+
+
+def test_any_number_of_classes_can_be_split(spark):
+    rows = spark.range(120_000).selectExpr("id text_id", "format_string('%06d', id) auto_label")
+    tested = train_test_split(rows).where("split = 'test'").agg(F.count("*"), F.max("text_id"))
+    assert tested.first() == (24_000, 23_999)
 
 
 def test_folds_keep_the_class_proportions():
@@ -55,8 +71,8 @@ def test_splits_meet_their_quotas_and_share_the_test_rows(spark, data):
     three = splitting.seed_pool_test_split(spark, data).collect()
     assert len(two) == len(three) == sizes.total()
 
-    test = apportion(math.ceil(sizes.total() / 5), sizes)
-    starters = apportion(50, sizes - Counter(test))
+    test = largest_remainders(math.ceil(sizes.total() / 5), sizes)
+    starters = largest_remainders(50, sizes - Counter(test))
     assert part_sizes(two, "test") == test == {row.auto_label: row.class_test_size for row in two}
     assert part_sizes(three, "seed") == starters
     assert {row.auto_label: row.class_seed_size for row in three} == starters

@@ -6,13 +6,17 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from corpusmill.learning import logistic
 from corpusmill.learning.classifier import MODEL_NAMES, TextClassifier
-from corpusmill.learning.training import fit, train
-from corpusmill.learning.training_set import TrainingSet
+from corpusmill.learning.svm import fit_hinge
+from corpusmill.learning.training import train
+from corpusmill.learning.training_set import MAX_ITERATIONS, TrainingSet
+from corpusmill.operators.splits import ExampleColumns, examples_of
 from corpusmill.plans import training
+from corpusmill.sources.tables import read_table
 from corpusmill.statements import statement
 from corpusmill.storage.folders import Location
-from tests.plain_models import ExactModel, macro_f1
+from tests.plain_models import ExactModel, least_hinge_loss, macro_f1
 from tests.support import frame, sql_rows, stored, table_rows, write_tables
 
 
@@ -75,6 +79,65 @@ def test_calibrated_svm(spark, data):
     assert np.mean([max(row.probabilities) for row in test]) == pytest.approx(accuracy, abs=0.1)
 
 
+def test_the_svm_stops_on_its_tolerance_near_the_optimum(spark, data):
+    prepared = TrainingSet(examples_of(read_table(spark, data, "labeled_texts")))
+    rows = prepared.vectors().selectExpr("text_id", "features", "int(auto_label = 'pos') label")
+    svm, table = fit_hinge(rows, prepared.size), rows.collect()
+    features = np.array([row.features.toArray() for row in table])
+    signs, weights = np.array([2 * row.label - 1 for row in table]), svm.coefficients.toArray()
+    loss = np.maximum(0, 1 - signs * (features @ weights + svm.intercept)).sum() + weights @ weights / 2
+    assert svm.summary().totalIterations < MAX_ITERATIONS
+    assert 1 <= loss / least_hinge_loss(features, signs) < 1.005
+
+
+def test_a_fit_that_runs_out_of_iterations_says_so(spark, small_data, monkeypatch, caplog):
+    monkeypatch.setattr(logistic, "MAX_ITERATIONS", 2)
+    model = train(examples_of(read_table(spark, small_data, "labeled_texts")))
+    assert model.configuration()["converged"] is False and "unconverged" in caplog.text
+
+
+def test_a_model_of_the_source_labels_is_evaluated_from_its_files(spark, data, tmp_path):
+    figures = sorted(training.evaluate_saved_model(spark, data, tmp_path).collect())
+    fitted = [r for r in table_rows(data, "labeled_texts") if None not in (r["text"], r["label"])]
+    tested = [r for r in sql_rows(data, statement("clean_conservative")) if r["label"] is not None]
+    exact = ExactModel([row["text"] for row in fitted], [row["label"] for row in fitted])
+    truth, predicted = [row["label"] for row in tested], exact.predict([r["text"] for r in tested])
+    sizes = Counter(row["label"] for row in fitted)
+    assert Counter({row.class_label: row.n_train for row in figures}) == sizes
+    assert Counter({row.class_label: row.support for row in figures}) == Counter(truth)
+    assert figures[0].accuracy == pytest.approx(np.mean(np.array(truth) == predicted), abs=0.002)
+    assert figures[0].f1_macro == pytest.approx(macro_f1(truth, predicted), abs=0.002)
+
+    alone = write_tables(tmp_path / "in", documents=[tuple(row.values())[:3] for row in tested])
+    options = {"test_table": "documents", "test_columns": ExampleColumns("doc_id", "text", "lang")}
+    again = training.evaluate_saved_model(spark, alone, None, str(tmp_path / "model"), **options)
+    assert [row[:5] for row in sorted(again.collect())] == [row[:5] for row in figures]
+    with pytest.raises(FileNotFoundError):
+        training.evaluate_saved_model(spark, alone, model_dir=str(tmp_path / "absent"))
+
+
+def test_retraining_settles_the_labels_first(spark, data, texts, tmp_path):
+    rows = training.retrain_on_corrected_labels(spark, data, tmp_path).collect()
+    swapped = {row["text_id"]: row["label"] for row in sql_rows(data, statement("swap_inverted_labels"))}
+    adopted, deciders = table_rows(data, "labeled_texts"), {}
+    for row in adopted:
+        row["label"], deciders[row["text_id"]] = swapped[row["text_id"]], row["auto_label"] and "machine"
+        if row["label"] in ("pos", "neg", "neutral", "mixed"):
+            row["auto_label"], row["confidence"], deciders[row["text_id"]] = row["label"], 1, "source"
+    tables = {"labeled_texts": adopted, "review_exports": table_rows(data, "review_exports")}
+    reviewed = sql_rows(write_tables(tmp_path / "in", **tables), statement("import_reviews"))
+    deciders |= {row["text_id"]: "review" for row in reviewed if row["reviewed"]}
+    assert sorted(row[:5] for row in rows) == sorted(
+        (r["text_id"], r["label"], r["auto_label"], r["confidence"], deciders[r["text_id"]])
+        for r in reviewed
+    )
+    learnt = [row for row in rows if None not in (texts[row.text_id], row.auto_label)]
+    assert_near_the_optimum(learnt, texts, balanced=rows[0].model_key == "logreg_balanced")
+    assert_beats_the_largest_class(learnt)
+    assert stored(spark, tmp_path / "swapped_sources")
+    assert json.loads((tmp_path / "metrics.json").read_text())["converged"]
+
+
 def test_final_model_is_reported_saved_and_scores_from_its_files(
     spark, data, balanced_predictions, tmp_path
 ):
@@ -146,11 +209,11 @@ def test_pseudo_labels(spark, data):
 @pytest.mark.parametrize(
     ("labels", "model_key"), [("aab", "logreg"), ("aaaabc", "logreg_balanced")]
 )
-def test_hand_labeled_sets_reach_the_optimum(spark, texts, labels, model_key):
+def test_small_sets_reach_the_optimum(spark, texts, labels, model_key):
     sample = [text for text in texts.values() if text is not None][:57] + ["", "?", "one"]
     classes = [labels[i % len(labels)] for i in range(len(sample))]
     rows = examples(spark, *zip(sample, classes))
-    model = fit(TrainingSet(rows, hand_labeled=True), model_key)
+    model = train(rows, model_key)
     found = [row.probabilities for row in sorted(model.predict(rows).collect())]
     exact = ExactModel(sample, classes, balanced=model_key == "logreg_balanced")
     assert np.abs(found - exact.probabilities(sample)).max() < 1e-6
