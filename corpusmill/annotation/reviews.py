@@ -9,7 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusmill.functions.expressions import bind, total
-from corpusmill.functions.json_values import as_integer, as_list, as_string, at, is_object, with_json
+from corpusmill.functions.json_values import (
+    as_integer,
+    as_list,
+    as_string,
+    at,
+    is_object,
+    with_json,
+)
 from corpusmill.functions.labels import REVIEW_THRESHOLD, is_disputed
 from corpusmill.functions.text import digest
 from corpusmill.operators.dedup import drop_repeats
@@ -136,20 +143,22 @@ def _first_rows(index: DataFrame) -> DataFrame:
 
 
 def trace_reviews(reviews: DataFrame, index: DataFrame) -> DataFrame:
-    """Each review's ``choice``, the ``text_id`` that :func:`match_reviews` finds, and by which rule.
+    """Each review's ``choice``, the ``text_id`` that :func:`match_reviews` finds, and how.
 
     The ``outcome`` is ``by_id``, ``by_text``, ``unmatched`` or ``no_choice``.
     """
-    claim = F.struct("task_id", digest("review_text").alias("claimed"))
-    claiming = reviews.select("review_id", "choice", F.when(F.isnotnull("choice"), claim).alias("claim"))
-    resolved = _by_id(claiming.select("claim").dropna().distinct().select("claim", "claim.*"), index)
+    address = F.struct("task_id", digest("review_text").alias("claimed"))
+    claim = F.when(F.isnotnull("choice"), address).alias("claim")
+    claiming = reviews.select("review_id", "choice", claim)
+    claims = claiming.select("claim").dropna().distinct()
+    resolved = _by_id(claims.select("claim", "claim.*"), index)
     unresolved = resolved.where(F.isnull("text_id")).drop("text_id")
     found = {
         "by_id": resolved.where(F.isnotnull("text_id")),
         "by_text": join_lookup(unresolved, _first_rows(index), ["claimed"]),
     }
     targets = union_all(
-        rows.select("claim", F.lit(rule).alias("outcome"), "text_id") for rule, rows in found.items()
+        own.select("claim", F.lit(rule).alias("outcome"), "text_id") for rule, own in found.items()
     )
     failure = F.when(F.isnull("choice"), "no_choice").otherwise("unmatched")
     traced = join_lookup(claiming, stage(targets), ["claim"], "left")

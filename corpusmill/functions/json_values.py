@@ -52,7 +52,8 @@ def _rewritten(documents: pa.Array) -> pa.Array:
         except (ValueError, RecursionError):
             return None
 
-    return pa.array([rewrite(text) if text else None for text in documents.to_pylist()], pa.string())
+    texts = [rewrite(text) if text else None for text in documents.to_pylist()]
+    return pa.array(texts, pa.string())
 
 
 def with_json(rows: DataFrame, name: str, *texts: Column, valid: str | None = None) -> DataFrame:

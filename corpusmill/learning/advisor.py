@@ -67,17 +67,16 @@ class Questions:
         """The one question that shows the first texts, for when no experiment has been run."""
         if purpose not in _REQUESTS:
             raise ValueError(f"Unknown stage {purpose!r}; choose {ACTIVE_LEARNING} or {TRAINING}.")
-        shown = self._examples.select("text_id", F.substring("text", 1, _SAMPLE_LENGTH).alias("text"))
+        shown = self._examples.withColumn("text", F.substring("text", 1, _SAMPLE_LENGTH))
         samples = [row.text for row in sorted(top_rows(shown, ["text_id"], _N_SAMPLES).collect())]
-        row = local_table(
-            shown.sparkSession, [(None, samples)], "experiment_id bigint, sample_texts array<string>"
-        )
+        schema = "experiment_id bigint, sample_texts array<string>"
+        row = local_table(shown.sparkSession, [(None, samples)], schema)
         row = row.withColumns({name: F.array().cast(kind) for name, kind in _RESULT_TYPES.items()})
         evidence = F.concat_ws("\n- ", F.lit("Sample texts:"), "sample_texts")
         return self._worded(row, purpose, evidence)
 
     def from_results(self, histories: DataFrame, reports: DataFrame | None = None) -> DataFrame:
-        """One question per ``experiment_id``, which quotes its ``report`` if ``reports`` has one."""
+        """One question per ``experiment_id``, quoting its ``report`` if ``reports`` has one."""
         last = F.max(F.struct("iteration", "n_labeled", "accuracy", "f1")).alias("last")
         finals = F.sort_array(F.collect_list(F.struct("strategy", "last.*")))
         fields = zip(("strategy", "n_labeled", "accuracy", "f1"), _RESULT_TYPES, strict=True)
@@ -96,7 +95,8 @@ class Questions:
         evidence = [F.lit("Results of active learning:"), lines]
         if reports is not None:
             results = results.join(reports, "experiment_id", "left")
-            evidence.append(F.concat(F.lit("Its report:\n"), F.substring("report", 1, _REPORT_LENGTH)))
+            quoted = F.substring("report", 1, _REPORT_LENGTH)
+            evidence.append(F.concat(F.lit("Its report:\n"), quoted))
         return self._worded(results, TRAINING, F.concat_ws("\n", *evidence)).drop("report")
 
     def _worded(self, rows: DataFrame, purpose: str, evidence: Column) -> DataFrame:
@@ -104,7 +104,7 @@ class Questions:
         known = rows.withColumn("profile", profile).where(F.isnotnull("profile"))
         imbalance = F.bround("imbalance", 1).alias("imbalance")
         figures = F.to_json(F.struct("total", "n_classes", "avg_text_len", imbalance))
-        sizes = F.zip_with("class_labels", "class_counts", lambda name, n: F.concat_ws(": ", name, n))
+        sizes = F.zip_with("class_labels", "class_counts", lambda a, b: F.concat_ws(": ", a, b))
         prompt = F.concat_ws(
             "\n",
             F.concat(F.lit(f"These figures describe the examples for {self._task}: "), figures),

@@ -30,5 +30,6 @@ def fit_logistic(data: TrainingSet, balanced: bool) -> Solution:
     coefficients = data.basis.by_term(model.coefficientMatrix.toArray())
     intercepts = model.interceptVector.toArray()
     if len(data.sizes) == 2:
-        coefficients, intercepts = np.insert(coefficients, 0, 0, axis=0), np.insert(intercepts, 0, 0)
+        coefficients = np.insert(coefficients, 0, 0.0, axis=0)
+        intercepts = np.insert(intercepts, 0, 0.0)
     return Solution(coefficients, intercepts, model.summary.totalIterations < MAX_ITERATIONS)

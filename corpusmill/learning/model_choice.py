@@ -26,7 +26,7 @@ def _seed_size_by_rule() -> Column:
 def training_profile(examples: DataFrame, *extras: Column) -> DataFrame:
     """The examples' sizes, balance and mean length, and the model and seed size that suit them.
 
-    One row, or none without examples. ``extras`` aggregate each class's ``auto_label`` and ``size``.
+    One row, or none without examples. ``extras`` may aggregate ``auto_label`` and its ``size``.
     """
     length = F.length("text") if "text" in examples.columns else F.col("n_chars")
     classes = examples.groupBy("auto_label").agg(

@@ -45,7 +45,7 @@ def _sigmoid(scored: DataFrame, n_true: int, n_false: int) -> tuple[float, float
 
 
 def fit_hinge(rows: DataFrame, n_rows: int) -> LinearSVCModel:
-    """Minimise the summed hinge loss on ``features`` and ``label`` plus half the squared weights."""
+    """Minimise the summed hinge loss of the rows plus half the squared weights."""
     estimator = LinearSVC(
         regParam=1 / n_rows, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE
     )

@@ -32,7 +32,8 @@ def _scan_tasks(rows: DataFrame) -> int:
     """About how many tasks read the files beneath ``rows``."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     sources = (leaves.apply(number) for number in range(leaves.size()))
-    size = sum(leaf.stats().sizeInBytes() for leaf in sources if leaf.nodeName() == "LogicalRelation")
+    files = [leaf for leaf in sources if leaf.nodeName() == "LogicalRelation"]
+    size = sum(leaf.stats().sizeInBytes() for leaf in files)
     return size // rows.sparkSession._jconf.filesMaxPartitionBytes()
 
 

@@ -78,7 +78,8 @@ def dealer(
     key = random_key(purpose, seed, "text_id")
 
     def running_total(_: Column, part: Column) -> Column:
-        return F.aggregate(F.slice("quotas", 1, part + 1), F.lit(0).cast("long"), lambda a, b: a + b)
+        so_far = F.slice("quotas", 1, part + 1)
+        return F.aggregate(so_far, F.lit(0).cast("long"), lambda total, quota: total + quota)
 
     wanted = stage(quotas.withColumn("ends", F.transform("quotas", running_total)))
     keys = join_lookup(members.select("auto_label", key.alias("key")), wanted, ["auto_label"])

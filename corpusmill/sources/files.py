@@ -86,7 +86,8 @@ class FileCollector:
     def read(self) -> DataFrame:
         """The entry rows of all datasets, and a problem for each that cannot be opened."""
         readers = {HUB: read_hub, ARCHIVE: read_archives}
-        found = (readers[kind](self._specs, union_all(own)) for kind, own in self._items.items() if own)
+        opened = {kind: union_all(items) for kind, items in self._items.items() if items}
+        found = (readers[kind](self._specs, items) for kind, items in opened.items())
         return union_all([*found, self._problems])
 
     def report(self, rows: DataFrame) -> DataFrame:

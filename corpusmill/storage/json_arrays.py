@@ -41,6 +41,5 @@ def read_json_arrays(spark: SparkSession, paths: list[str]) -> DataFrame:
     elements = F.from_json(F.ltrim("value", F.lit("\ufeff")), "array<string>")
     parsed = files.select("_metadata.file_name", F.explode(F.array(elements)).alias("elements"))
     listed = parsed.where(F.isnull("elements") | (F.size("elements") > 0))
-    return listed.select("file_name", F.posexplode_outer("elements").alias("index", "value")).select(
-        "file_name", (F.col("index") + 1).alias("position"), "value"
-    )
+    numbered = listed.select("file_name", F.posexplode_outer("elements").alias("index", "value"))
+    return numbered.select("file_name", (F.col("index") + 1).alias("position"), "value")

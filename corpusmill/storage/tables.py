@@ -57,7 +57,9 @@ class StoredTable:
         if marker is None:
             return None
         schema = StructType.fromJson(marker["schema"])
-        return Version(number, folder.path, marker["format"], schema, marker["size"], marker["note"])
+        return Version(
+            number, folder.path, marker["format"], schema, marker["size"], marker["note"]
+        )
 
     def versions(self, after: int = 0) -> list[Version]:
         """The complete versions with a number above ``after``, oldest first."""
