@@ -34,8 +34,8 @@ class ChatTemplate:
     ``transitions`` gives the next state by state and role; its first state is the start, and a role
     that it does not list is out of order. A complete conversation ends in one of ``final_states``.
 
-    Inside a text, the markers, the ``reserved`` strings and the ``escape`` character itself are each
-    written as that character and a number, so a text can never open or close a turn.
+    Inside a text, the markers, the ``reserved`` strings and the ``escape`` character itself are
+    each written as that character and a number, so a text can never open or close a turn.
     """
 
     turn_start: str = "<|im_start|>"
@@ -79,19 +79,20 @@ class ChatTemplate:
 
     def next_state(self, state: Column, role: Column) -> Column:
         """One step of the machine. Null stands for the state that nothing leads out of."""
-        steps = (F.when(state == name, lookup(moves, role)) for name, moves in self.transitions.items())
-        return F.coalesce(*steps)
+        rules = self.transitions.items()
+        return F.coalesce(*(F.when(state == name, lookup(moves, role)) for name, moves in rules))
 
     def segments(self, turn: Column) -> Column:
         """What the machine emits for a turn: stretches of ``text``, each with its ``loss`` flag."""
-        role, trained = self.escaped(turn["role"], in_role=True), turn["role"].isin(*self.trained_roles)
+        role = self.escaped(turn["role"], in_role=True)
+        trained = turn["role"].isin(*self.trained_roles)
         emitted = (
             (F.concat(F.lit(self.turn_start), role, F.lit(self.role_end)), F.lit(False)),
             (self.escaped(turn["text"]), trained),
             (F.lit(self.turn_end), trained & F.lit(self.train_on_turn_end)),
             (F.lit(self.separator), F.lit(False)),
         )
-        return F.array(*(F.struct(text.alias("text"), loss.alias("loss")) for text, loss in emitted))
+        return F.array([F.struct(text.alias("text"), loss.alias("loss")) for text, loss in emitted])
 
     def read_turns(self, formatted: Column) -> Column:
         """The ``role`` and ``text`` of each turn of a formatted conversation, as they went in."""
@@ -113,7 +114,7 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
 
-    Returns one row for each range of ``turns_per_part`` turn numbers of a conversation: ``conv_id``,
+    Returns one row per range of ``turns_per_part`` turn numbers of a conversation: ``conv_id``,
     ``part`` (from 0), ``n_parts``, ``segments``, and for the whole conversation whether its roles
     are in ``valid`` order and whether it is ``complete``. Invalid ones are formatted all the same.
 
@@ -133,15 +134,15 @@ def format_conversations(
 
     # Maps cannot be sorted, so the moves of a part are carried as their entries.
     moves = by_part.agg(F.map_entries(run(_in_order("turn", role)["role"])).alias("moves"))
-    chains = moves.groupBy("key.conv_id").agg(_in_order("key.stretch", "key", "moves").alias("parts"))
+    parts = _in_order("key.stretch", "key", "moves").alias("parts")
+    chains = moves.groupBy("key.conv_id").agg(parts)
     end = F.aggregate(
         "parts.moves",
         F.lit(next(iter(template.transitions))),
         lambda state, entries: F.try_element_at(F.map_from_entries(entries), state),
     )
-    verdicts = chains.select(end.alias("end"), F.size("parts").alias("n_parts"), "parts.key").select(
-        "end", "n_parts", F.posexplode("key").alias("part", "key")
-    )
+    judged = chains.select(end.alias("end"), F.size("parts").alias("n_parts"), "parts.key")
+    verdicts = judged.select("end", "n_parts", F.posexplode("key").alias("part", "key"))
     segments = F.flatten(F.transform(_in_order("turn", role, text), template.segments))
     return by_part.agg(segments.alias("segments")).join(verdicts, "key").select(
         "key.conv_id",
@@ -168,9 +169,9 @@ def formatted_text(segments: Column) -> Column:
 def trained_text(segments: Column, template: ChatTemplate = ChatTemplate()) -> Column:
     """All that is under the loss mask, unescaped and with nothing between."""
     trained = F.filter(segments, lambda segment: segment["loss"])
-    return F.array_join(F.transform(trained, lambda segment: template.unescaped(segment["text"])), "")
+    return F.array_join(F.transform(trained["text"], lambda text: template.unescaped(text)), "")
 
 
 def _in_order(number: str, *fields: Column | str) -> Column:
-    """Aggregate: structs of ``fields``, ordered by ``number`` with null last, then by themselves."""
+    """Aggregate: structs of ``fields``, ordered by ``number`` with null last, then by value."""
     return F.sort_array(F.collect_list(F.struct(F.col(number).isNull(), number, *fields)))

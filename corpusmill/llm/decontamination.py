@@ -109,7 +109,7 @@ class WuManber:
         return np.concatenate(stops)
 
     def find(self, words: Words, hasher: WindowHasher) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Every occurrence, as arrays of positions and of the starts of the patterns found there."""
+        """Every occurrence, as arrays of positions and of the patterns found there."""
         at = self.stops(words, hasher)
         at = at[words.text_of(at) == words.text_of(at + self.length - 1)]
         keys = self._keys(hasher, at)
@@ -118,8 +118,8 @@ class WuManber:
             at, entry, end = at[untried], entry[untried], end[untried]
             found, patterns = at, self._starts[entry]
             for offset in range(self.length):
-                same = pc.equal(words.spelling(found + offset), self._patterns.spelling(patterns + offset))
-                same = same.to_numpy(zero_copy_only=False)
+                wanted = self._patterns.spelling(patterns + offset)
+                same = np.asarray(pc.equal(words.spelling(found + offset), wanted))
                 found, patterns = found[same], patterns[same]
             yield found, patterns
             entry = entry + 1

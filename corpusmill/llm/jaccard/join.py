@@ -18,9 +18,16 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from corpusmill.llm.batches import arrow_schema, unused_name
-from corpusmill.llm.jaccard import shingles
 from corpusmill.llm.jaccard.components import connected_components
 from corpusmill.llm.jaccard.prefixes import PREFIXED_SETS, Tile, prefixed_sets
+from corpusmill.llm.jaccard.shingles import (
+    bucket_count,
+    bucket_of,
+    describe_sets,
+    pack,
+    rank_shared_shingles,
+    unpack,
+)
 from corpusmill.operators.joins import summary_for_join
 from corpusmill.storage.workspace import Scratch, scratch_space
 
@@ -75,11 +82,12 @@ def near_duplicate_groups(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
         )
         by_set = classes.select("set_id", "root").join(groups, "root")
         alone = F.col("size") == 0
+        component_id = F.when(alone, F.col("doc_id")).otherwise(F.col("component_id"))
         return scratch.keep(
             search.rows.join(by_set, "set_id").select(
                 "doc_id",
                 F.col("size").alias("n_shingles"),
-                F.when(alone, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+                component_id.alias("component_id"),
                 F.when(alone, 1).otherwise(F.col("group_size")).alias("group_size"),
                 (alone | (F.col("node") == F.col("first_node"))).alias("is_first"),
                 "text_hash",
@@ -135,7 +143,7 @@ class _Search:
     def __init__(self, docs: DataFrame, join: JaccardJoin, scratch: Scratch):
         self._join, self._scratch = join, scratch
         texts = _numbered_texts(docs, scratch)
-        self.rows = scratch.stage(shingles.describe_sets(texts, join.width))
+        self.rows = scratch.stage(describe_sets(texts, join.width))
         self.classes = scratch.stage(
             self.rows.groupBy("set_id", "size").agg(
                 _first_node("doc_id").alias("node"),
@@ -148,21 +156,21 @@ class _Search:
 
     def _prefixed_sets(self, texts: DataFrame) -> DataFrame:
         join, fields = self._join, arrow_schema(PREFIXED_SETS)
-        n_buckets = shingles.bucket_count(self.rows)
+        n_buckets = bucket_count(self.rows)
 
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 nodes, sizes = batch["node"].to_numpy(), batch["size"].to_numpy()
-                buckets = shingles.bucket_of(nodes, n_buckets)
-                yield pa.record_batch(shingles.pack(buckets, nodes=nodes, sizes=sizes))
+                buckets = bucket_of(nodes, n_buckets)
+                yield pa.record_batch(pack(buckets, nodes=nodes, sizes=sizes))
 
         def assemble(wanted: pa.Table, blocks: pa.Table) -> pa.Table:
-            sizes = dict(zip(*(shingles.unpack(wanted, name).tolist() for name in ("nodes", "sizes"))))
-            nodes, ranks = shingles.unpack(blocks, "nodes"), shingles.unpack(blocks, "ranks")
+            sizes = dict(zip(*(unpack(wanted, name).tolist() for name in ("nodes", "sizes"))))
+            nodes, ranks = unpack(blocks, "nodes"), unpack(blocks, "ranks")
             sets = prefixed_sets(sizes, nodes, ranks, join.exact_threshold, join.max_matches)
             return pa.Table.from_pylist(list(sets), fields)
 
-        ranked = shingles.rank_shared_shingles(texts, self.rows, join.width, n_buckets, self._scratch)
+        ranked = rank_shared_shingles(texts, self.rows, join.width, n_buckets, self._scratch)
         wanted = self.classes.select("node", "size").mapInArrow(
             deal, "bucket int, nodes binary, sizes binary"
         )
@@ -170,8 +178,9 @@ class _Search:
         return both.applyInArrow(assemble, PREFIXED_SETS)
 
     def _circle_members(self) -> DataFrame:
-        """(``hub``, ``node``, ``load``), where the load is the share of a block that a set takes."""
-        load = F.greatest(F.col("size") / self._join.block_shingles, F.lit(1 / self._join.block_sets))
+        """(``hub``, ``node``, ``load``), where the load is a set's share of a block."""
+        join = self._join
+        load = F.greatest(F.col("size") / join.block_shingles, F.lit(1 / join.block_sets))
         entries = self.sets.select(
             "node",
             "commonness",
@@ -184,7 +193,8 @@ class _Search:
             F.max(F.struct("commonness", "node"))["node"].alias("hub"),
             F.count("*").alias("n_sets"),
         )
-        return entries.join(hubs.where("n_sets > 1"), "rank").select("hub", "node", "load").distinct()
+        met = entries.join(hubs.where("n_sets > 1"), "rank")
+        return met.select("hub", "node", "load").distinct()
 
     def components(self) -> DataFrame:
         """The ``root`` of every ``node`` that is linked to a smaller one."""
@@ -210,7 +220,8 @@ class _Search:
         """
         n_blocks = F.coalesce("n_blocks", F.lit(1))
         two = F.array_distinct(F.array(*(_random_block(n_blocks, draw) for draw in range(2))))
-        own = F.when(F.col("node") == F.col("hub"), F.sequence(F.lit(0), n_blocks - 1)).otherwise(two)
+        every = F.sequence(F.lit(0), n_blocks - 1)
+        own = F.when(F.col("node") == F.col("hub"), every).otherwise(two)
         seats = F.transform(own, lambda block: _seat(block, block))
         members = self.members.join(large, "hub", "left").withColumn("root", F.col("node"))
         return self._tiles(members, seats)

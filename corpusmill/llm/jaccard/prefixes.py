@@ -37,7 +37,11 @@ def cheapest_prefix(counts: np.ndarray, basic: int, max_matches: int) -> int:
 
 
 def prefixed_sets(
-    sizes: dict[int, int], nodes: np.ndarray, ranks: np.ndarray, threshold: Fraction, max_matches: int
+    sizes: dict[int, int],
+    nodes: np.ndarray,
+    ranks: np.ndarray,
+    threshold: Fraction,
+    max_matches: int,
 ) -> Iterator[dict]:
     """Assemble the sets named in ``sizes``, except those that share too little to have a link."""
     order = np.argsort(nodes)

@@ -107,7 +107,7 @@ def rank_shared_shingles(
     """Blocks of (``nodes``, ``ranks``) for all shared shingles, by the ``bucket`` of the node.
 
     A shingle is counted in the bucket of its fingerprint. Hot ones are spread by document instead
-    and ranked by their count in the batches where they stood out; any one order gives exact results.
+    and ranked by their count in the batches where they stood out; the join is exact in any order.
     """
     hottest = (
         described.select(F.inline("frequent"))

@@ -27,8 +27,8 @@ _DIMENSION_BITS = 14
 _DIMENSIONS = 2**_DIMENSION_BITS
 _GRAM_BYTES = (2, 3, 4)
 
-# Bounds the broadcast model, at 64 KiB for each centroid.
-_MAX_CENTROIDS = 4096
+# Bounds the broadcast model, at 128 KiB for each centroid.
+_MAX_CENTROIDS = 2048
 
 _ONLY_LETTERS = bytes(
     byte if byte > 127 or chr(byte) in string.ascii_letters else ord(" ") for byte in range(256)
@@ -130,24 +130,25 @@ def fit_language_model(
     def cluster(own: pa.Table) -> pa.Table:
         drawn = own.sort_by("draw")["text"][:sample_per_language].to_pylist()
         centroids = _spherical_means(_tfidf(drawn, idf), centroids_per_language)
-        return pa.table({"lang": own["lang"][:1], "centroids": [centroids.tobytes()]})
+        return pa.table({"lang": own["lang"][: len(centroids)], "centroid": list(centroids)})
 
-    fitted = sorted(sample.groupBy("lang").applyInArrow(cluster, "lang string, centroids binary").collect())
-    centroids = np.frombuffer(b"".join(row.centroids for row in fitted), np.float32)
-    languages = [row.lang for row in fitted for _ in range(len(row.centroids) // (4 * _DIMENSIONS))]
-    model = LanguageModel(idf, centroids.reshape(-1, _DIMENSIONS).astype(float), tuple(languages), {})
+    clustered = sample.groupBy("lang").applyInArrow(cluster, "lang string, centroid array<float>")
+    fitted = clustered.toArrow().sort_by("lang")
+    centroids = pc.list_flatten(fitted["centroid"]).to_numpy().reshape(-1, _DIMENSIONS)
+    model = LanguageModel(idf, centroids.astype(float), tuple(fitted["lang"].to_pylist()), {})
     return replace(model, floors=_floors(identify_languages(texts, model), tolerance))
 
 
 def _sample(texts: DataFrame, size: int, max_languages: int) -> DataFrame:
-    """The distinct texts with the lowest draws: somewhat over ``size``, and one at least, of each."""
+    """Each language's distinct texts with the lowest draws: somewhat over ``size``, never none."""
     extent = F.approx_count_distinct("draw"), F.min("draw")
     languages = texts.groupBy("lang").agg(*extent).take(max_languages + 1)
     if len(languages) > max_languages:
         raise ValueError(f"A model of this size holds at most {max_languages} languages")
     cuts = [(lang, max(1.3 * size / n * 2.0**63, float(low))) for lang, n, low in languages]
     cuts = local_table(texts.sparkSession, cuts, "lang string, cut double")
-    return texts.join(F.broadcast(cuts), "lang").where("draw <= cut").dropDuplicates(["lang", "draw"])
+    drawn = texts.join(F.broadcast(cuts), "lang").where("draw <= cut")
+    return drawn.dropDuplicates(["lang", "draw"])
 
 
 def _inverse_frequencies(texts: DataFrame) -> np.ndarray:

@@ -145,10 +145,10 @@ class Page:
             return
         values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
         names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
-        hides = tag in _UNSEEN or "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
+        hides = "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
         parent, depth = self._stack[-1], len(self._stack)
         block_depth = depth if is_block else parent.block_depth
-        hidden = parent.hidden or bool(hides)
+        hidden = parent.hidden or tag in _UNSEEN or bool(hides)
         element = Element(tag, names, parent, depth, block_depth, hidden, len(self.blocks))
         self.elements.append(element)
         self._stack.append(element)

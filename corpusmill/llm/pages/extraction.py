@@ -75,9 +75,9 @@ def extract_main_text(pages: DataFrame, weights: lstm.Weights) -> DataFrame:
     Scripts, styles, comments, controls and hidden elements are never text. Character references are
     decoded, white space within a block becomes one space, and blocks are joined by line feeds.
 
-    Returns every row, repeated or not, with ``text``, ``n_chars``, ``n_blocks`` and ``n_kept``, which
-    replace columns of those names. A null, empty or textless page has an empty text. Nothing is
-    shuffled, and the weights have a fixed size of about 120 KB.
+    Returns every row, repeated or not, with ``text``, ``n_chars``, ``n_blocks`` and ``n_kept``,
+    which replace columns of those names. A null, empty or textless page has an empty text. Nothing
+    is shuffled, and the weights have a fixed size of about 120 KB.
     """
     schema = "text string, n_chars long, n_blocks long, n_kept long"
     source = F.col("html").alias("text")
@@ -89,7 +89,8 @@ def main_texts(weights: lstm.Weights, batch: pa.RecordBatch) -> dict:
     blocks, lengths = list(chain.from_iterable(pages)), np.array(list(map(len, pages)))
     is_main = []
     if blocks:
-        chunks = (blocks[at : at + _VECTORS_AT_ONCE] for at in range(0, len(blocks), _VECTORS_AT_ONCE))
+        starts = range(0, len(blocks), _VECTORS_AT_ONCE)
+        chunks = (blocks[start : start + _VECTORS_AT_ONCE] for start in starts)
         embedded = np.concatenate([lstm.embed(weights, vectors(chunk)) for chunk in chunks])
         is_main = (lstm.probabilities(weights, embedded, lengths) > 0.5).tolist()
     kept = [

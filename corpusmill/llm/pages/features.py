@@ -119,7 +119,8 @@ def leaves(page: Page) -> list[Leaf]:
         ]
         for group in place.groups:
             measures += *described[group], at == group.first, at + 1 == group.last
-        found.append(Leaf(block.text, place.steps | cue_steps[around[block.element]], tuple(measures)))
+        path = place.steps | cue_steps[around[block.element]]
+        found.append(Leaf(block.text, path, tuple(measures)))
     return found
 
 

@@ -1,8 +1,8 @@
 """Labelled pages to learn from, made by setting the corpus's own texts in random layouts.
 
 Pages whose markup announces their article teach the labeller nothing about pages whose markup does
-not. In these layouts the article is known, while semantic tags and telling names are present, absent
-or mixed. Article and furniture draw on the same texts, so that only structure and context tell.
+not. In these layouts the article is known, while semantic tags and telling names are present,
+absent or mixed. Article and furniture draw on the same texts, so only structure and context tell.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ _ARTICLE_MARK = "\ue000"
 
 # What such parts of a page typically say.
 _STOCK_PHRASES = {
-    "menu": ("Home", "About us", "Contact", "News", "Privacy policy", "Log in", "Read more", "Share"),
+    "menu": ("Home", "About us", "Contact", "Privacy policy", "Log in", "Read more", "Share"),
     "notice": ("We use cookies to improve your experience. By continuing you accept our policy.",),
     "advert": ("Advertisement", "Sponsored: buy now and save on your first order!"),
     "form": ("Subscribe to our newsletter", "Your email address", "Leave a reply", "Search"),
@@ -78,7 +78,7 @@ class _Layout:
         if not (tag and self._chance(0.8 if cue == "form" else self._semantic)):
             tag = self._pick("div", "div", "div", "div", "section")
         telling = words and self._chance(self._named)
-        name = self._pick(*words.split()) if telling else self._pick("", f"c{self._random.random()}")
+        name = self._pick(*words.split() if telling else ("", f"c{self._random.random()}"))
         return f'<{tag} class="{name}">', f"</{tag}>"
 
     def _box(self, cue: str, inner: str) -> str:
@@ -139,7 +139,8 @@ class _Layout:
         return self._box("sidebar", self._heading("sidebar") + content)
 
     def _comments(self) -> str:
-        around = self._pick(("<li>", "</li>"), ("", ""), *[self._opening(self._pick("comments", ""))] * 4)
+        boxed = self._opening(self._pick("comments", ""))
+        around = self._pick(("<li>", "</li>"), ("", ""), *[boxed] * 4)
         if self._chance(0.2 * self._semantic):
             around = "<article>", "</article>"
         author, has_reply = self._pick("", "b", "a", "div", "p", "h4"), self._chance(0.4)
@@ -154,11 +155,13 @@ class _Layout:
 
         thread = self._some(comment, 1, self._pick(3, 8))
         thread = _tag("ul", thread) if around[0] == "<li>" else thread
-        return self._box("comments", self._heading("comments") + thread + self._any_of(0.2, self._form))
+        thread += self._any_of(0.2, self._form)
+        return self._box("comments", self._heading("comments") + thread)
 
     def _footer(self) -> str:
         lines = self._some(lambda: self._line(self._words(4, 35, "footer")), 1, 2, " ")
-        return self._box("footer", self._any_of(1, lambda: lines, lambda: self._any_of(0.5, self._links)))
+        links = self._any_of(0.5, self._links)
+        return self._box("footer", self._pick(lines + links, links + lines))
 
     def _own(self, tag: str, least: int, most: int) -> str:
         """A block of the article."""
@@ -171,7 +174,8 @@ class _Layout:
         """Something other than a paragraph within the article's text."""
 
         def row() -> str:
-            return _tag("tr", self._some(lambda: self._own(self._pick("td", "td", "th"), 1, 5), 2, 3))
+            cell = self._pick("td", "td", "th")
+            return _tag("tr", self._some(lambda: self._own(cell, 1, 5), 2, 3))
 
         def items(tag: str, most: int) -> str:
             return self._some(lambda: self._own(tag, 1, most), 2, 5)
@@ -192,18 +196,19 @@ class _Layout:
     def _article(self) -> str:
         tag, longest = self._pick("p", "p", "p", "p", "div"), self._pick(30, 70, 70, 160)
         inserts, intruders = self._pick(0, 0.15, 0.35), self._pick(0, 0, 0.03, 0.08)
+        around = self._opening("")
 
         def paragraph() -> str:
             before = self._insert() if self._chance(inserts) else ""
             own = self._own(tag, 1, 13) if self._chance(0.15) else self._own(tag, 10, longest)
-            furniture = self._advert, self._advert, self._pick(self._sidebar, self._form, self._notice)
-            return before + own + self._any_of(intruders, *furniture)
+            other = self._pick(self._sidebar, self._form, self._notice)
+            return before + own + self._any_of(intruders, self._advert, self._advert, other)
+
+        def section() -> str:
+            return self._some(paragraph, 1, 4).join(around) + self._any_of(0.2, self._advert)
 
         if self._chance(0.2):
-            around = self._opening("")
-            text = self._some(
-                lambda: self._some(paragraph, 1, 4).join(around) + self._any_of(0.2, self._advert), 2, 4
-            )
+            text = self._some(section, 2, 4)
         else:
             text = self._some(paragraph, self._pick(1, 2, 3), self._pick(3, 7, 14))
         text += self._insert() if self._chance(inserts) else ""
@@ -224,12 +229,13 @@ class _Layout:
             self._maybe_box("main", centre),
             self._any_of(0.35, self._sidebar, self._advert),
         ]
-        top = self._any_of(0.65, self._header, self._menu) + self._any_of(0.25, self._notice, self._advert)
+        top = self._any_of(0.65, self._header, self._menu)
+        top += self._any_of(0.25, self._notice, self._advert)
         bottom = self._any_of(0.15, self._advert, self._form) + self._any_of(0.85, self._footer)
         first, last = self._any_of(0.15, self._notice), self._any_of(0.2, self._notice)
         if self._in_table:
             top = self._pick(top, self._words(2, 25), self._line(self._words(2, 25)))
-            bottom = self._pick(bottom, self._line(self._words(4, 35, "footer")), self._words(4, 35))
+            bottom = self._pick(bottom, self._line(self._words(4, 35)), self._words(4, 35))
             columns[2] = self._pick(columns[2], columns[2], self._words(4, 30, "advert"))
             rows = ("".join(_tag("td", cell) for cell in row) for row in ([top], columns, [bottom]))
             return first + _tag("table", "".join(_tag("tr", row) for row in rows)) + last

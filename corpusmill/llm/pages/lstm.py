@@ -128,7 +128,7 @@ def train(
     learning_rate: float = 0.012,
     decay: float = 0.1,
 ) -> Weights:
-    """Fit by Adam with weight decay and a rate that falls to zero. Equal data give equal weights."""
+    """Fit by Adam with weight decay and a rate that falls to zero, from a fixed seed."""
     random = np.random.default_rng(0)
     weights = initial_weights(features[0].shape[1], random)
     means, squares = ({name: 0 * values for name, values in weights.items()} for _ in range(2))

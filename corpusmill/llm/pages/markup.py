@@ -11,16 +11,22 @@ from corpusmill.llm.pages.blocks import Element, Page
 CUES = {
     "main": ("main", "main content primary"),
     "article": ("article", "article post entry story prose body text"),
-    "menu": ("nav", "nav navbar navigation menu menubar breadcrumb breadcrumbs crumbs pagination pager toc"),
+    "menu": ("nav", "nav navbar navigation menu menubar breadcrumb breadcrumbs crumbs pagination"),
     "header": ("header", "header head hdr masthead banner topbar toolbar logo brand byline meta"),
     "footer": ("footer", "footer foot ftr contentinfo copyright legal colophon imprint"),
-    "sidebar": ("aside", "sidebar side aside complementary rail widget related recommended popular "
-                "trending teaser share sharing social tags"),
-    "notice": ("dialog", "notice cookie cookies consent gdpr alert dialog popup modal overlay disclaimer"),
-    "advert": ("", "ad ads advert adverts advertisement advertising adsbygoogle adslot adbox sponsor "
-               "sponsored promo promotion"),
+    "sidebar": (
+        "aside",
+        "sidebar side aside complementary rail widget related recommended popular trending teaser "
+        "share sharing social tags",
+    ),
+    "notice": ("dialog", "notice cookie cookies consent gdpr alert dialog popup modal disclaimer"),
+    "advert": (
+        "",
+        "ad ads advert adverts advertisement advertising adsbygoogle adslot adbox sponsor "
+        "sponsored promo promotion",
+    ),
     "form": ("form", "form search login signup subscribe newsletter"),
-    "comments": ("", "comment comments commentlist reply replies respond responses discussion disqus"),
+    "comments": ("", "comment comments commentlist reply replies respond responses discussion"),
 }
 CONTENT = frozenset(("main", "article"))
 
@@ -52,16 +58,16 @@ def cues_around(page: Page) -> dict[Element, tuple[str, ...]]:
         own, outer = _own_cues(element), around[element.parent]
         if own - CONTENT:
             own = own & CONTENT if wraps_content(element) else own - CONTENT
-        around[element] = (*(cue for cue in outer if cue not in own), *sorted(own)) if own else outer
+        around[element] = (*(cue for cue in outer if cue not in own), *sorted(own))
     return around
 
 
 def announced_labels(page: Page) -> list[bool] | None:
     """Which blocks are main text by the page's own markup; None if that does not say."""
     tags = {element.tag for element in page.elements}
-    around = cues_around(page)
+    around, holders = cues_around(page), [block.element for block in page.blocks]
     for landmark in ("article", "main"):
-        labels = [_is_announced(around[block.element], block.element, landmark) for block in page.blocks]
+        labels = [_is_announced(around[element], element, landmark) for element in holders]
         if landmark in tags and any(labels):
             return labels
     return None

@@ -77,10 +77,10 @@ def _twins(items: Column, key: Callable[[Column], Column]) -> Column:
     """The items whose key another item has too. Sorting must bring equal keys together."""
 
     def beside_equal(ordered: Column) -> Column:
-        return F.filter(
-            ordered,
-            lambda item, at: key(item).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1))),
-        )
+        def has_twin(item: Column, at: Column) -> Column:
+            return key(item).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_twin)
 
     return bind(F.sort_array(items), beside_equal)
 
@@ -130,7 +130,8 @@ def _fit_prior(hosts: DataFrame) -> tuple[float, float]:
     out of the variance.
     """
     rate = F.col("n_failed") / F.col("n_docs")
-    mean, variance, noise = hosts.agg(F.avg(rate), F.var_pop(rate), F.avg(1 / F.col("n_docs"))).first()
+    moments = hosts.agg(F.avg(rate), F.var_pop(rate), F.avg(1 / F.col("n_docs")))
+    mean, variance, noise = moments.first()
     weakest, strongest = _PRIOR_STRENGTH
     if mean is None:
         return 0.0, strongest
@@ -155,7 +156,8 @@ def host_verdicts(
     mean, strength = _fit_prior(hosts)
     evidence = F.col("n_docs") + strength
     rate = (F.col("n_failed") + mean * strength) / evidence
-    at_least = rate - rules.margin * F.sqrt(F.greatest(rate * (1 - rate), F.lit(0)) / (evidence + 1))
+    deviation = F.sqrt(F.greatest(rate * (1 - rate), F.lit(0)) / (evidence + 1))
+    at_least = rate - rules.margin * deviation
     return hosts.withColumns(
         {"host_rate": F.round(rate, 9), "host_rejected": at_least > max(rules.max_host_rate, mean)}
     )
@@ -167,13 +169,14 @@ def apply_host_rules(
     """Add ``host_rate``, ``host_rejected`` and ``kept`` to the rows of :func:`measure_documents`.
 
     A row is kept unless it or its host fails. A row without an ``origin`` has no host and is judged
-    alone; repeated rows each count. ``measured`` is staged, so drop the columns that are not needed.
+    alone; repeated rows each count. ``measured`` is staged, so drop its unneeded columns first.
     """
     key = unused_name()
     measured = stage(measured.drop("host_rate", "host_rejected", "kept"))
     hosts = host_verdicts(measured, rules, origin)
     verdicts = hosts.select(F.col("domain").alias(key), "host_rate", "host_rejected")
-    judged = join_lookup(measured.withColumn(key, domain_of(F.col(origin))), verdicts, [key], "left")
+    keyed = measured.withColumn(key, domain_of(F.col(origin)))
+    judged = join_lookup(keyed, verdicts, [key], "left")
     rejected = F.coalesce("host_rejected", F.lit(False))
     kept = ~F.col("base_failed") & ~rejected
     return judged.withColumns({"host_rejected": rejected, "kept": kept}).drop(key)

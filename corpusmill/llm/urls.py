@@ -77,7 +77,8 @@ def build_index(rules: DataFrame, file_bytes: int = 32 * 2**20, digest_bits: int
             own = entries.where(F.pmod("digest", F.lit(n_files)) == number).orderBy("digest")
             (folder / file).write_bytes(_as_file(own.select("digest", "rule", "blocks").toArrow()))
             spark.sparkContext.addFile((folder / file).uri())
-    return RuleIndex(files, tuple(sorted((shape[:2] for shape in shapes), reverse=True)), digest_bits)
+    deepest_first = sorted((shape[:2] for shape in shapes), reverse=True)
+    return RuleIndex(files, tuple(deepest_first), digest_bits)
 
 
 def _as_file(entries: pa.Table) -> bytes:
@@ -92,7 +93,7 @@ def _as_file(entries: pa.Table) -> bytes:
 def judge_urls(rows: DataFrame, index: RuleIndex, default: str = "allow") -> DataFrame:
     """Give each ``url`` the verdict of the longest rule that fits it, or else ``default``.
 
-    A rule fits its host and all subdomains, if the URL's path starts with the rule's. Of two equally
+    A rule fits its host and all subdomains, if the URL's path starts with the rule's. Of equally
     long rules, the one with the longer host wins. The host is what follows the first ``://`` up to
     ``/``, ``?`` or ``#``, with A to Z folded; the path runs on from there up to ``?`` or ``#``.
 

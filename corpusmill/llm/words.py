@@ -73,7 +73,8 @@ class Words:
         unread = slice(None)
         for offset in range(0, _SHORT_WORD, 8):
             wanted = _LOW_BYTES[np.minimum(lengths[unread] - offset, 8)]
-            hashes[unread] = mix(hashes[unread] ^ eight_bytes[self.starts[unread] + offset] & wanted)
+            chunk = eight_bytes[self.starts[unread] + offset] & wanted
+            hashes[unread] = mix(hashes[unread] ^ chunk)
             unread = np.flatnonzero(lengths > offset + 8)
         for word in unread:
             hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]])
