@@ -89,4 +89,5 @@ def _set_aside(docs: DataFrame) -> DataFrame:
 def _restore(rows: DataFrame, docs: DataFrame) -> DataFrame:
     """The columns of ``docs`` again, with the text of ``rows``."""
     rest = F.col("rest")
-    return rows.select(*(name if name == "text" else rest[name].alias(name) for name in docs.columns))
+    columns = (name if name == "text" else rest[name].alias(name) for name in docs.columns)
+    return rows.select(*columns)
