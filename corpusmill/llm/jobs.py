@@ -40,8 +40,8 @@ URL_RULES = (
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words that each document loses to 50-word passages of earlier documents."""
     cut = remove_repeated_passages(read_table(spark, data_dir, "documents"))
-    single_spaced = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
-    digest = F.sha2(F.coalesce(single_spaced, F.lit("")), 256)
+    single_spaced = F.regexp_replace(F.regexp_replace("text", r"[\x09-\x0D]", " "), "  +", " ")
+    digest = F.sha2(F.coalesce(F.trim(single_spaced), F.lit("")), 256)
     return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 

@@ -75,7 +75,8 @@ def _later_windows(passages: DataFrame, lengths: tuple[int, ...], scratch: Scrat
     """For each document, where the full windows start that an earlier document holds too."""
     for depth in range(1, len(lengths)):
         level = _Level(lengths[:depth], lengths[-1])
-        survivors = scratch.stage(_repeated_windows(passages, level, scratch))
+        with scratch_space(passages.sparkSession) as this_level:
+            survivors = scratch.stage(_repeated_windows(passages, level, this_level))
         if survivors.isEmpty():
             return survivors
         narrowed = map_texts(passages.join(survivors, _PASSAGE), level.narrow, _PASSAGES)
@@ -92,7 +93,9 @@ def _repeated_windows(passages: DataFrame, level: _Level, scratch: Scratch) -> D
     sightings = scratch.stage(map_texts(passages, level.sight, _SIGHTINGS))
     settled = sightings.where(F.col("head").isNull())
     unsettled = sightings.where(F.col("head").isNotNull())
-    extremes = F.min("doc_id").alias("earliest"), F.max("last_id").alias("latest")
+    # At full length, a window whose later sightings are all settled needs no answer.
+    latest = F.max("doc_id" if level.is_full else "last_id")
+    extremes = F.min("doc_id").alias("earliest"), latest.alias("latest")
     shared = summary_for_join(unsettled, ["head", "tail"], *extremes).where("earliest < latest")
     repeated = unsettled.join(shared, ["head", "tail"])
     if level.is_full:
