@@ -126,8 +126,10 @@ class _Layout:
         return self._box("form", self._line(self._words(2, 25, "form")) + fields)
 
     def _sidebar(self) -> str:
+        card = "article" if self._chance(0.3 * self._semantic) else "div"
+
         def teaser() -> str:
-            return _tag("div", _tag("h4", self._link(8)) + _tag("p", self._words(8, 30)))
+            return _tag(card, _tag("h4", self._link(8)) + _tag("p", self._words(8, 30)))
 
         def teasers() -> str:
             return self._some(teaser, 1, 4)

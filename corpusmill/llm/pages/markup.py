@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from itertools import accumulate
+from itertools import accumulate, compress
 
 from corpusmill.llm.pages.blocks import Element, Page
 
@@ -63,16 +63,26 @@ def cues_around(page: Page) -> dict[Element, tuple[str, ...]]:
 
 
 def announced_labels(page: Page) -> list[bool] | None:
-    """Which blocks are main text by the page's own markup; None if that does not say."""
+    """Which blocks are main text by the page's own markup; None if that leaves room for doubt.
+
+    It does where the announced text lies in several boxes, since any of them may be furniture.
+    """
     tags = {element.tag for element in page.elements}
     around, holders = cues_around(page), [block.element for block in page.blocks]
     for landmark in ("article", "main"):
         labels = [_is_announced(around[element], element, landmark) for element in holders]
         if landmark in tags and any(labels):
-            return labels
+            boxes = {_box_of(own) for own in compress(holders, labels) if own.tag != "h1"}
+            return labels if len(boxes) == 1 else None
     return None
 
 
+def _box_of(element: Element) -> Element:
+    while element.tag not in ("div", "section", "article", "main", "body"):
+        element = element.parent
+    return element
+
+
 def _is_announced(cues: tuple[str, ...], element: Element, landmark: str) -> bool:
     is_title = element.tag == "h1" and cues[-1:] == ("header",)
     return landmark in cues and CONTENT.issuperset(cues[:-1] if is_title else cues)
