@@ -99,7 +99,7 @@ def chat_digests(turns: DataFrame, template: chat.ChatTemplate = chat.ChatTempla
             "trained": chat.trained_text(F.col("segments"), template),
         }
     )
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     return read.select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),

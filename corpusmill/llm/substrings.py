@@ -45,7 +45,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, levels: int = 3)
     Returns every row with its ``text`` cut, and with ``n_words`` (before cutting), ``n_removed``
     and ``removed_spans``, which replace columns of those names. White space outside the cuts stays.
     A null or empty text has no words and is returned as it is. Rows with one id are not earlier
-    than each other, and a row without an id neither loses words nor causes a loss. No rows give none.
+    than each other, and a row without an id neither loses words nor causes a loss. An empty table
+    gives an empty one.
     """
     if window < 1 or levels < 1:
         raise ValueError("window and levels must be positive")
@@ -89,7 +90,7 @@ def _later_windows(passages: DataFrame, lengths: tuple[int, ...], scratch: Scrat
 
 
 def _repeated_windows(passages: DataFrame, level: _Level, scratch: Scratch) -> DataFrame:
-    """The starts of the level's windows that occur in another (at full length: earlier) document."""
+    """Where the level's windows start that another (at full length: earlier) document has."""
     sightings = scratch.stage(map_texts(passages, level.sight, _SIGHTINGS))
     settled = sightings.where(F.col("head").isNull())
     unsettled = sightings.where(F.col("head").isNotNull())
@@ -179,10 +180,11 @@ class _Level:
         runs = run_bounds(alive - np.arange(len(alive)))
         first, last = alive[runs[:-1]], alive[runs[1:] - 1] + self.window - 1
         passage = words.text_of(first)
+        fingerprints = hasher.at(alive, self.window).view(np.int64)
         return {name: batch[name].take(passage) for name in _DOCUMENT} | {
             "first_word": first - shift[passage],
             "text": [words.data[a:b] for a, b in zip(words.starts[first], words.ends[last])],
-            "likeness": np.minimum.reduceat(hasher.at(alive, self.window).view(np.int64), runs[:-1]),
+            "likeness": np.minimum.reduceat(fingerprints, runs[:-1]),
         }
 
 
