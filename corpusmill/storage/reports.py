@@ -38,8 +38,9 @@ def listed_table(header: Sequence[str], ordered: DataFrame) -> list[Part]:
         safe = F.replace(F.regexp_replace(text, r"\R", " "), F.lit("|"), F.lit("\\|"))
         return F.when(F.isnull(value), "n/a").otherwise(safe)
 
-    cells = (cell(ordered[number], kind) for number, (_, kind) in enumerate(ordered.dtypes))
-    lines = ordered.select(F.format_string("| %s |", F.concat_ws(" | ", *cells)))
+    rows = ordered.toDF(*(f"cell{number}" for number in range(len(header))))
+    cells = (cell(F.col(name), kind) for name, kind in rows.dtypes)
+    lines = rows.select(F.format_string("| %s |", F.concat_ws(" | ", *cells)))
     return [markdown_table(header, []) + "\n", lines]
 
 
