@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
-from corpusmill.learning.training_set import MAX_ITERATIONS, Solution, TrainingSet, in_solver_tasks
+from corpusmill.learning.training_set import MAX_ITERATIONS, Solution, TrainingSet
 
 # The solver stops once the gradient, or the loss gained in its recent passes, is this small.
 TOLERANCE = 1e-9
@@ -26,7 +26,7 @@ def fit_logistic(data: TrainingSet, balanced: bool) -> Solution:
         tol=TOLERANCE,
     )
     weight = F.col("class_weight") if balanced else F.lit(1.0)
-    model = estimator.fit(in_solver_tasks(data.vectors().withColumn("weight", weight), data.size))
+    model = estimator.fit(data.solver_input(data.vectors(), weight))
     coefficients = data.basis.by_term(model.coefficientMatrix.toArray())
     intercepts = model.interceptVector.toArray()
     if len(data.sizes) == 2:

@@ -44,12 +44,16 @@ def _sigmoid(scored: DataFrame, n_true: int, n_false: int) -> tuple[float, float
     return model.coefficients[0], model.intercept
 
 
-def fit_hinge(rows: DataFrame, n_rows: int) -> LinearSVCModel:
-    """Minimise the summed hinge loss of the rows plus half the squared weights."""
+def fit_hinge(data: TrainingSet, rows: DataFrame, n_rows: int) -> LinearSVCModel:
+    """Minimise the summed hinge loss of some of the vectors plus half the squared weights."""
     estimator = LinearSVC(
-        regParam=1 / n_rows, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE
+        regParam=1 / n_rows,
+        weightCol="weight",
+        standardization=False,
+        maxIter=MAX_ITERATIONS,
+        tol=TOLERANCE,
     )
-    return estimator.fit(in_solver_tasks(rows, n_rows))
+    return estimator.fit(data.solver_input(rows, F.lit(1.0)))
 
 
 def fit_calibrated_svm(data: TrainingSet) -> Solution:
@@ -75,7 +79,7 @@ def fit_calibrated_svm(data: TrainingSet) -> Solution:
             log_odds = math.log(n_true / (data.size - n_true))
             return Solution(np.zeros(data.vocabulary.dimension), log_odds)
         rows = folded.withColumn("label", (F.col("label") == label).cast("int"))
-        svm = fit_hinge(rows.where(F.col("part") != fold), n_fitted)
+        svm = fit_hinge(data, rows.where(F.col("part") != fold), n_fitted)
         held_out = svm.transform(in_solver_tasks(rows.where(F.col("part") == fold), n_held))
         slope, offset = _sigmoid(held_out, n_held_true, n_held - n_held_true)
         return Solution(

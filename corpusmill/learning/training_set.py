@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpusmill.functions.terms import tokenize
@@ -98,6 +98,12 @@ class TrainingSet:
                 self._vectors = stage(self.rows.withColumn("features", features).drop("tokens"))
             return self._vectors
 
+    def solver_input(self, vectors: DataFrame, weight: Column) -> DataFrame:
+        """Some or all of :meth:`vectors` with their ``weight``, ready for a Spark ML solver."""
+        weighted = vectors.select("text_id", "features", "label", weight.alias("weight"))
+        ballast = self.basis.ballast(vectors.sparkSession)
+        return in_solver_tasks(weighted.unionByName(ballast), self.size)
+
 
 def in_solver_tasks(rows: DataFrame, n_rows: int) -> DataFrame:
     """The rows in one task per core of the cluster, as far as they are enough to fill them."""

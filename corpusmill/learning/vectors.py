@@ -1,4 +1,4 @@
-"""TF-IDF features as Spark ML vectors, in a basis in which its solvers converge quickly."""
+"""TF-IDF features as Spark ML vectors, in a form in which its solvers converge quickly."""
 
 from __future__ import annotations
 
@@ -7,62 +7,66 @@ import math
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusmill.learning.vocabulary import Vocabulary, row_lists, structs
 
-# This share of the terms, those that the fewest texts hold, counts as rare in a corpus of any size.
-_RARE_SHARE = 0.9
-
-# An 8 x 8 Hadamard matrix, scaled so that it keeps lengths. It is its own inverse.
-_PAIR = np.array([[1, 1], [1, -1]]) / math.sqrt(2)
-_BLEND = np.kron(np.kron(_PAIR, _PAIR), _PAIR)
+# What ballast adds to a feature's sum of squares: about the penalty's curvature over the loss's.
+_BALLAST_SQUARES = 4.0
+_BALLAST_WEIGHT = 1e-10
 
 
 class SolverBasis:
-    """Blends a vocabulary's rare terms in groups of eight, by a rotation.
+    """Gives each term two equal features, and one ballast row in which they have opposite signs.
 
-    Spark ML divides every feature by its deviation while it solves. A term that occurs only in
-    one very long text has next to none, and such terms cost the solver hundreds of extra passes.
-    Blended, they have ordinary deviations. A rotation changes neither the scores nor the sum of
-    squared coefficients, so the model that is turned back is exactly the one for the plain terms.
+    Spark ML divides every feature by its deviation while it solves. A rare term has next to none,
+    so its penalty dwarfs the loss and the solver needs hundreds of extra passes. The ballast has
+    large values and almost no weight, which gives every feature a fair deviation. Examples depend
+    only on the sum of a term's two coefficients and ballast only on their difference, so the model
+    that is turned back is the one for the plain terms.
     """
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
-        commonest_first = np.argsort(-vocabulary.doc_freq, kind="stable")
-        rare = np.sort(commonest_first[round((1 - _RARE_SHARE) * len(commonest_first)) :])
-        width = len(_BLEND)
-        self._groups = rare[len(rare) % width :].reshape(width, -1).T
-
-    def _blended(self, token_lists: pa.ListArray) -> pa.StructArray:
-        dimension = self._vocabulary.dimension
-        slots = np.full(dimension, -1)
-        slots[self._groups.ravel()] = np.arange(self._groups.size)
-
-        plain = self._vocabulary.weigh(token_lists)
-        is_rare = slots[plain.term] >= 0
-        group, place = np.divmod(slots[plain.term[is_rare]], len(_BLEND))
-        rows = np.append(plain.row[~is_rare], plain.row[is_rare].repeat(len(_BLEND)))
-        columns = np.append(plain.term[~is_rare], self._groups[group])
-        parts = np.append(plain.weight[~is_rare], plain.weight[is_rare, None] * _BLEND[place])
-
-        cells, cell_of_part = np.unique(rows * dimension + columns, return_inverse=True)
-        row, column = np.divmod(cells, dimension)
+
+    def _twinned(
+        self, row: np.ndarray, term: np.ndarray, values: np.ndarray, n_rows: int
+    ) -> pa.StructArray:
+        """Sparse vectors from cells that each have a pair of values."""
+        columns = (2 * term[:, None] + [0, 1]).astype(np.int32)
         return structs(
-            type=np.zeros(plain.n_rows, np.int8),
-            size=np.full(plain.n_rows, dimension, np.int32),
-            indices=row_lists(row, plain.n_rows, column.astype(np.int32)),
-            values=row_lists(row, plain.n_rows, np.bincount(cell_of_part, parts).astype(float)),
+            type=np.zeros(n_rows, np.int8),
+            size=np.full(n_rows, 2 * self._vocabulary.dimension, np.int32),
+            indices=row_lists(row.repeat(2), n_rows, columns.ravel()),
+            values=row_lists(row.repeat(2), n_rows, values.ravel()),
         )
 
     def vectors(self, tokens: Column) -> Column:
-        """A tokenised text's features as a sparse vector."""
-        return F.arrow_udf(lambda token_lists: self._blended(token_lists), VectorUDT())(tokens)
+        """A tokenised text's features as a sparse vector of unit length."""
+
+        @F.arrow_udf(VectorUDT())
+        def features(token_lists: pa.Array) -> pa.Array:
+            cells = self._vocabulary.weigh(token_lists)
+            halves = np.outer(cells.weight / math.sqrt(2), [1, 1])
+            return self._twinned(cells.row, cells.term, halves, cells.n_rows)
+
+        return features(tokens)
+
+    def ballast(self, spark: SparkSession) -> DataFrame:
+        """Rows of ``text_id``, ``features``, ``label`` and ``weight`` to add to the examples."""
+
+        @F.arrow_udf(VectorUDT())
+        def features(terms: pa.Array) -> pa.Array:
+            value = math.sqrt(_BALLAST_SQUARES / _BALLAST_WEIGHT)
+            opposed = np.tile([value, -value], (len(terms), 1))
+            return self._twinned(np.arange(len(terms)), terms.to_numpy(), opposed, len(terms))
+
+        terms = spark.range(self._vocabulary.dimension, numPartitions=1).toDF("text_id")
+        return terms.withColumns(
+            {"features": features("text_id"), "label": F.lit(0), "weight": F.lit(_BALLAST_WEIGHT)}
+        )
 
     def by_term(self, coefficients: np.ndarray) -> np.ndarray:
         """Coefficients that were fitted on :meth:`vectors`, turned back along their last axis."""
-        turned = np.array(coefficients)
-        turned[..., self._groups] = turned[..., self._groups] @ _BLEND
-        return turned
+        return (coefficients[..., 0::2] + coefficients[..., 1::2]) / math.sqrt(2)

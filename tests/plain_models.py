@@ -80,21 +80,23 @@ class ExactModel:
         return -(p * np.log(p + 1e-10)).sum(axis=1)
 
 
-def least_hinge_loss(features, signs, sweeps=60):
-    """A lower bound on the summed hinge loss plus half the squared weights, from the dual problem.
+def least_hinge_loss(features, signs):
+    """The least summed hinge loss plus half the squared weights, from below.
 
-    Coordinate ascent with a multiplier for the intercept; the result is then made feasible.
+    This solves the dual problem by always moving the pair that most violates its conditions.
     """
-    products = (features @ features.T + 1) * np.outer(signs, signs)
-    duals, intercept = np.zeros(len(signs)), 0
-    for _ in range(sweeps):
-        for i in np.random.default_rng(0).permutation(len(signs)):
-            slack = 1 - products[i] @ duals - intercept * signs[i]
-            duals[i] = min(1, max(0, duals[i] + slack / products[i, i]))
-        intercept += duals @ signs
-    sums = np.where(signs > 0, duals[signs > 0].sum(), duals[signs < 0].sum())
-    duals *= sums.min() / sums
-    return duals.sum() - duals @ products @ duals / 2
+    products = features @ features.T
+    duals, slopes = np.zeros(len(signs)), signs.astype(float)
+    low, high = np.minimum(signs, 0), np.maximum(signs, 0)
+    while True:
+        up = np.where(duals < high, slopes, -np.inf).argmax()
+        down = np.where(duals > low, slopes, np.inf).argmin()
+        if (gap := slopes[up] - slopes[down]) < 1e-4:
+            return duals @ signs - duals @ products @ duals / 2
+        curvature = max(products[up, up] + products[down, down] - 2 * products[up, down], 1e-12)
+        step = min(gap / curvature, high[up] - duals[up], duals[down] - low[down])
+        duals[[up, down]] += step, -step
+        slopes -= step * (products[up] - products[down])
 
 
 def macro_f1(truth, predicted):
