@@ -35,9 +35,25 @@ def test_segments_and_loss_flags_follow_the_template(spark):
 
 def test_no_text_or_role_can_forge_a_turn(spark):
     draw = random.Random(1)
-    bits = ["<|im_end|>", "<|im_start|>", "<|im_", "end|>", "␛", "␛1;", "0;", "2;", "\n", "\\", "😀", "$1"]
+    bits = [
+        "<|im_end|>",
+        "<|im_start|>",
+        "<|im_",
+        "end|>",
+        "␛",
+        "␛1;",
+        "0;",
+        "2;",
+        "\n",
+        "\\",
+        "😀",
+        "$1",
+    ]
     texts = ["".join(draw.choices(bits, k=draw.randrange(7))) for _ in range(600)] + ["x" * 10**6]
-    rows = [(n % 40, n, draw.choice(["assistant", texts[n - 1][:30]]), text) for n, text in enumerate(texts)]
+    rows = [
+        (n % 40, n, draw.choice(["assistant", texts[n - 1][:30]]), text)
+        for n, text in enumerate(texts)
+    ]
     for conv_id, found in read_back(spark, rows, turns_per_part=100).items():
         own = [(role, text) for key, _, role, text in rows if key == conv_id]
         assert list(map(tuple, found.turns)) == own
@@ -50,9 +66,15 @@ def test_the_machine_judges_whole_conversations_however_they_are_cut(spark, turn
     expected = dict.fromkeys(["ua", "suaua", "uatauata"], (True, True))
     expected |= dict.fromkeys(["s", "uau"], (True, False))
     expected |= dict.fromkeys(["a", "uauua", "uasua", "ux", "u-a", "ssua"], (False, False))
-    rows = [(n, at, ROLES[role], "text") for n, roles in enumerate(expected) for at, role in enumerate(roles)]
+    rows = [
+        (n, at, ROLES[role], "text")
+        for n, roles in enumerate(expected)
+        for at, role in enumerate(roles)
+    ]
     found = read_back(spark, rows[::-1], turns_per_part=turns_per_part)
-    assert {roles: (found[n].valid, found[n].complete) for n, roles in enumerate(expected)} == expected
+    assert {
+        roles: (found[n].valid, found[n].complete) for n, roles in enumerate(expected)
+    } == expected
 
 
 def test_nulls_ties_repeats_and_no_rows(spark):

@@ -24,7 +24,9 @@ def test_disguised_partial_and_short_items_among_odd_rows(spark):
     items = [(9, " ".join(item)), (10, " ".join(item[5:20])), (2, "Café au-lait"), (3, "solo")]
     items += [(None, "no id here"), (4, None), (5, "?!"), (3, "solo"), (6, "y" * 50)]
     texts = ["-- ".join(item).upper(), " ".join(item[:9]), " ".join(item[:10]), " ".join(item[20:])]
-    texts += ["café, AU lait!", "CAFÉ au lait", "solos", "solo solo", "No id here.", "y" * 50, "y" * 51]
+    texts += [
+        "café, AU lait!", "CAFÉ au lait", "solos", "solo solo", "No id here.", "y" * 50, "y" * 51
+    ]
     texts += [*ODD_TEXTS, f"{prose(2, 200_000)} {' '.join(item)}"]
     rows = [*enumerate(texts), (None, "solo"), (1, "solo"), (1, "solo")]
     assert assert_like_brute_force(spark, rows, items) == 11
@@ -51,7 +53,9 @@ def search_for(pattern, texts):
 
 def test_most_positions_are_skipped_and_no_match_spans_two_texts():
     item = prose(1, 10).split()
-    stops, found = search_for(" ".join(item), [" ".join(item[:5]), " ".join(item[5:]), prose(2, 9000)])
+    stops, found = search_for(
+        " ".join(item), [" ".join(item[:5]), " ".join(item[5:]), prose(2, 9000)]
+    )
     assert len(stops) < 20 and found == []
 
 

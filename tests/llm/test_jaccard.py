@@ -48,7 +48,9 @@ def test_tiny_blocks_lose_no_link(spark):
 def test_all_pairs_are_found_at_any_prefix_length(spark, max_matches):
     rows = [(n, prose(n, 8 + n % 20, vocabulary=25)) for n in range(200)] + [(900, prose(0, 8, 25))]
     sets = {doc_id: shingle_set(text, 1) for doc_id, text in rows[:-1]}
-    scores = ((a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(sets, 2))
+    scores = (
+        (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(sets, 2)
+    )
     join = JaccardJoin(width=1, threshold=0.6, max_matches=max_matches, block_sets=30)
     pairs, membership = similar_pairs(documents(spark, rows), join)
     assert in_order(pairs.collect()) == in_order(pair for pair in scores if pair[2] >= 0.6)
@@ -63,8 +65,12 @@ def test_a_prefix_grows_over_rare_shingles_and_stops_before_common_ones():
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(1, 200)
-    rows = [(5, text), (5, text), (None, text), (6, edited(text, 1, 2)), (7, None), (8, None), (5, "b")]
-    docs = documents(spark, rows).withColumns({name: F.lit(1) for name in ("node", "text_hash", "a.b")})
+    rows = [
+        (5, text), (5, text), (None, text), (6, edited(text, 1, 2)), (7, None), (8, None), (5, "b")
+    ]
+    docs = documents(spark, rows).withColumns(
+        {name: F.lit(1) for name in ("node", "text_hash", "a.b")}
+    )
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     expected = [(5, text), (5, "b"), (7, None), (8, None)]

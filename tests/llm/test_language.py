@@ -8,7 +8,9 @@ from corpusmill.sources.tables import read_table
 from tests.llm.corpus import documents, prose
 
 # Made-up languages: the digits of generated words are spelled with letters of their own.
-ALPHABETS = {"aa": "abcdefghij", "bb": "klmnopqrst", "bb-other-script": "абвгдежзик", "new": "αβγδεζηθικ"}
+ALPHABETS = {
+    "aa": "abcdefghij", "bb": "klmnopqrst", "bb-other-script": "абвгдежзик", "new": "αβγδεζηθικ"
+}
 
 
 def speech(alphabet, seed, n_words=60):
@@ -44,7 +46,9 @@ def test_scripts_strangers_and_odd_rows(spark, model):
     expected = {speech("aa", 99).upper(): "aa", speech("bb", 99): "bb", long: "bb"}
     expected |= {speech("bb-other-script", 99): "bb", speech("new", 99): "und"}
     expected |= dict.fromkeys([None, "", "12 + 😀 …"], "und")
-    docs = documents(spark, [(None, text, "rare") for text in expected] * 2).withColumn("score", F.lit("x"))
+    docs = documents(
+        spark, [(None, text, "rare") for text in expected] * 2
+    ).withColumn("score", F.lit("x"))
     rows = identify_languages(docs, model).collect()
     assert len(rows) == 2 * len(expected) and {row.text: row.language for row in rows} == expected
     stranger = next(row for row in rows if row.text == speech("new", 99))

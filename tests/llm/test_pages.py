@@ -22,7 +22,7 @@ PARAGRAPHS = [
     "crossed it shortly after dawn while a small crowd watched from the quay.",
     "It was overdue.",
     "Engineers replaced most of the deck & all of the cables, which had rusted far more than the "
-    "first survey suggested, so that the work cost a third more than planned.",
+    "first review suggested, so that the work cost a third more than planned.",
     "The council now wants to turn to the tunnel, whose pumps date from the same decade and have "
     "failed twice this winter. A decision is expected in spring.",
 ]
@@ -35,17 +35,21 @@ PARTS = {
     "legal": "Published by the Daily Example, 1 Example Street. No part may be reprinted.",
 }
 LAYOUTS = [
-    """<header><h1>Daily Example</h1><nav>{links}</nav></header><main><article><header><h1>{title}</h1>
-    </header>{text}<aside><p>{pitch}</p></aside></article><section id=comments><article>{remark}
-    </article></section></main><form><p>{pitch}</p><input></form><footer>{legal}</footer>""",
-    """<div id=cookieBanner><p>{pitch}</p></div><div class="page has-sidebar"><div class=top-menu>{links}
-    </div><div class=post><h1>{title}</h1><div class=entry-content>{text}<div class=ad-slot>{pitch}</div>
-    </div><div class=comment-list><div>{remark}</div><div>{remark}</div></div></div>
+    """<header><h1>Daily Example</h1><nav>{links}</nav></header>
+    <main><article><header><h1>{title}</h1></header>{text}<aside><p>{pitch}</p></aside></article>
+    <section id=comments><article>{remark}</article></section></main>
+    <form><p>{pitch}</p><input></form><footer>{legal}</footer>""",
+    """<div id=cookieBanner><p>{pitch}</p></div>
+    <div class="page has-sidebar"><div class=top-menu>{links}</div><div class=post><h1>{title}</h1>
+    <div class=entry-content>{text}<div class=ad-slot>{pitch}</div></div>
+    <div class=comment-list><div>{remark}</div><div>{remark}</div></div></div>
     <div class=sidebar><p>{legal}</p>{links}</div></div><div class=site-footer>{legal}</div>""",
-    """<div class=a1>{links}</div><div class=b2>{pitch}</div><div class=c3><div class=d4><h1>{title}</h1>
-    {text}</div><div class=e5><h3>Readers say</h3><div>{remark}</div><div>{remark}</div></div></div>
+    """<div class=a1>{links}</div><div class=b2>{pitch}</div>
+    <div class=c3><div class=d4><h1>{title}</h1>{text}</div>
+    <div class=e5><h3>Readers say</h3><div>{remark}</div><div>{remark}</div></div></div>
     <div class=f6><h3>More</h3>{links}</div><div class=g7><p>{legal}</p></div>""",
-    """<table><tr><td colspan=2>{pitch}<tr><td>{links}<td><h1>{title}</h1>{text}<tr><td>{legal}</table>""",
+    """<table><tr><td colspan=2>{pitch}
+    <tr><td>{links}<td><h1>{title}</h1>{text}<tr><td>{legal}</table>""",
 ]
 
 
@@ -82,7 +86,8 @@ def test_blocks_of_awkward_markup(source, expected):
 
 def test_gradients_are_those_of_finite_differences():
     random = np.random.default_rng(1)
-    lengths, features, labels = np.array([3, 0, 5, 1]), random.normal(size=(9, 6)), random.integers(2, size=9)
+    lengths = np.array([3, 0, 5, 1])
+    features, labels = random.normal(size=(9, 6)), random.integers(2, size=9)
     weights = {name: w.astype(float) for name, w in lstm.initial_weights(6, random, 4, 3).items()}
 
     def loss(changed):
@@ -91,8 +96,8 @@ def test_gradients_are_those_of_finite_differences():
 
     for name, gradient in lstm.gradients(weights, features, labels, lengths).items():
         step = 1e-6 * random.normal(size=gradient.shape)
-        rise = loss(weights | {name: weights[name] + step}) - loss(weights | {name: weights[name] - step})
-        assert rise / 2 == pytest.approx((gradient * step).sum(), rel=1e-4, abs=1e-13)
+        up, down = (loss(weights | {name: weights[name] + change}) for change in (step, -step))
+        assert (up - down) / 2 == pytest.approx((gradient * step).sum(), rel=1e-4, abs=1e-13)
 
 
 def test_hand_written_pages_with_and_without_telling_markup(spark, weights):
@@ -106,7 +111,9 @@ def test_accuracy_on_held_out_layouts_and_words(weights):
         page, labels = labelled_page(texts, seed)
         if labels:
             embedded = lstm.embed(weights, vectors(leaves(page)))
-            right.extend((lstm.probabilities(weights, embedded, np.array([len(labels)])) > 0.5) == labels)
+            right.extend(
+                (lstm.probabilities(weights, embedded, np.array([len(labels)])) > 0.5) == labels
+            )
     assert np.mean(right) > 0.98
 
 
@@ -119,7 +126,8 @@ def test_unseen_sample_pages_yield_their_article_element(spark, data, weights):
 
 def test_null_empty_repeated_huge_and_deep_pages(spark, weights):
     lines = [f"{prose(n, 20)}." for n in range(5000)]
-    huge = f"<nav>{PARTS['links']}</nav><article><p>{'<p>'.join(lines)}</article><footer>end</footer>"
+    huge = f"<nav>{PARTS['links']}</nav><article><p>{'<p>'.join(lines)}</article>"
+    huge += "<footer>end</footer>"
     deep = "<div>" * 20_000 + f"<article>{PARTS['text']}"
     texts = extracted(spark, weights, [None, None, "", "<p> </p>", huge, deep])
     assert texts == ["", "", "", "", "\n".join(lines), "\n".join(PARAGRAPHS)]

@@ -32,7 +32,9 @@ def plain_measures(text):
 
 def test_measures_are_those_of_plain_counting(spark):
     half_repeated = " ".join([prose(1, 25), prose(2, 50), prose(1, 25)])
-    texts = [*ODD_TEXTS, "a a a", "a a a a", "x\n \n \nx\nx \nx\r\n<#>", "ab c d a bc d", half_repeated]
+    texts = [
+        *ODD_TEXTS, "a a a", "a a a a", "x\n \n \nx\nx \nx\r\n<#>", "ab c d a bc d", half_repeated
+    ]
     texts += [half_repeated.replace(prose(2, 50), prose(2, 49)), prose(3, 49), prose(3, 50)]
     # Among this many windows, some different ones have the same 32-bit hash.
     texts += [prose(4, 300_000), *(prose(n, 5 * n, vocabulary=6) for n in range(40))]
@@ -45,7 +47,9 @@ def test_measures_are_those_of_plain_counting(spark):
 @pytest.fixture(scope="module")
 def sites(spark):
     failures = {f"site{n}.example": (n % 5, 20) for n in range(30)}
-    failures |= {"https://WWW.Spam.example/a?b": (36, 40), "unlucky.example": (2, 3), None: (30, 31)}
+    failures |= {
+        "https://WWW.Spam.example/a?b": (36, 40), "unlucky.example": (2, 3), None: (30, 31)
+    }
     rows = [
         ("short" if n < n_failed else prose(n, 60), "en", source)
         for source, (n_failed, n_docs) in failures.items()

@@ -23,10 +23,14 @@ def test_passages_copies_and_odd_rows(spark):
     rows = [(n, f"{prose(n, n)} {passage}\n{prose(-n, 30)}") for n in range(10, 40)]
     rows += [(n, edited(prose(3, 400), n, n % 7)) for n in range(40, 60)]
     rows += [(60 + n, " ".join(passage.split()[5 : 5 + n])) for n in (49, 50, 51)]
-    rows += [(200, "la " * 300), (201, "la " * 49), (202, "x " + "la " * 60), (203, passage.upper())]
+    rows += [
+        (200, "la " * 300), (201, "la " * 49), (202, "x " + "la " * 60), (203, passage.upper())
+    ]
     rows += [(300, long), (301, edited(long, 4, 500)), *enumerate(ODD_TEXTS * 2, 400)]
     rows += [(None, passage), (-(2**62), prose(5, 60)), (2**62, prose(5, 70))]
-    rows += [(7, prose(6, 90)), (7, prose(6, 90)), (7, prose(6, 55)), (8, prose(6, 70)), (8, "other")]
+    rows += [
+        (7, prose(6, 90)), (7, prose(6, 90)), (7, prose(6, 55)), (8, prose(6, 70)), (8, "other")
+    ]
     assert assert_like_brute_force(spark, rows) > 300_000
 
 

@@ -15,7 +15,9 @@ from corpusmill.llm.tokens.vocabulary import SPLIT_PATTERN, Memo, Vocabulary, to
 from corpusmill.operators.joins import local_table
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "\xa0", "\x1c", "\x85", "'", "'re", "'ll", "ve", "s", "the", "aaa"]
+FRAGMENTS = [
+    " ", "  ", "\n", "\t", "\xa0", "\x1c", "\x85", "'", "'re", "'ll", "ve", "s", "the", "aaa"
+]
 FRAGMENTS += ["12", "é", "世界", "😀", "<|endoftext|>", "<|", "!", "====", "tion", "́"]
 TRICKY = st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join)
 TEXTS = [*ODD_TEXTS, "They're  here,\n\n\nwe'll <|endoftext|>see ", " " * 5000, prose(1, 100_000)]
@@ -34,7 +36,9 @@ def merges():
 @pytest.fixture(scope="module")
 def library_encoding(ranks):
     by_bytes = {token.encode("latin-1"): rank for token, rank in ranks.ids.items()}
-    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=by_bytes, special_tokens={})
+    return tiktoken.Encoding(
+        "own", pat_str=SPLIT_PATTERN, mergeable_ranks=by_bytes, special_tokens={}
+    )
 
 
 @pytest.fixture(scope="module")
@@ -86,7 +90,9 @@ def test_unknown_ids_decode_to_null(spark, ranks):
 
 
 def test_counts_and_cuts_of_whole_texts(spark, merges, library_count):
-    docs = documents(spark, [*enumerate(TEXTS), (None, "a b c d e")]).withColumn("n_bytes", F.lit("x"))
+    docs = documents(
+        spark, [*enumerate(TEXTS), (None, "a b c d e")]
+    ).withColumn("n_bytes", F.lit("x"))
     counted = count_tokens(docs, merges, limit=5, keep_prefixes=True)
     cut = truncate_to_budget(F.col("text"), F.col("prefix_tokens"), 5)
     for row in counted.withColumn("cut", cut).drop("prefix_tokens").collect():

@@ -11,7 +11,9 @@ from tests.llm.corpus import fold, in_order
 
 
 def judged(spark, urls, rules, **options):
-    index = build_index(local_table(spark, rules, "host string, path string, verdict string"), **options)
+    index = build_index(
+        local_table(spark, rules, "host string, path string, verdict string"), **options
+    )
     pages = local_table(spark, [(url,) for url in urls], "url string").coalesce(2)
     clashing = pages.withColumns({name: F.lit(1) for name in ("HOST", "rule", "text")})
     return in_order(judge_urls(clashing, index).select("host", "path", "rule", "verdict").collect())
@@ -31,7 +33,9 @@ def try_every_rule(url, rules):
 def test_the_longest_rule_wins_and_odd_urls_fit_none(spark):
     expected = {
         "https://A.Example.COM/en/1?x=/y#z": ("a.example.com", "/en/1", "example.com/en/", "block"),
-        "http://m.www.example.com/en/": ("m.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        "http://m.www.example.com/en/": (
+            "m.www.example.com", "/en/", "www.example.com/en/", "allow"
+        ),
         "http://notexample.com/en/": ("notexample.com", "/en/", "com/", "allow"),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
         "http://example.com?a=/en/": ("example.com", "", None, "allow"),
@@ -48,12 +52,16 @@ def test_colliding_digests_and_several_files_change_nothing(spark, options):
     draw = random.Random(1)
 
     def address(most):
-        labels, path = (draw.choices(letters, k=draw.randint(1, most)) for letters in ("abc", "xé/"))
+        labels, path = (
+            draw.choices(letters, k=draw.randint(1, most)) for letters in ("abc", "xé/")
+        )
         return ".".join(labels), "/" + "".join(path[1:])
 
     rules = [(*address(3), draw.choice(["allow", "block"])) for _ in range(200)]
     urls = ["http://" + "".join(address(5)) for _ in range(1000)]
-    assert judged(spark, urls, rules, **options) == in_order(try_every_rule(url, rules) for url in urls)
+    assert judged(spark, urls, rules, **options) == in_order(
+        try_every_rule(url, rules) for url in urls
+    )
 
 
 def test_odd_rules_and_empty_tables(spark):
