@@ -173,14 +173,25 @@ def test_advisor_is_followed_and_the_rule_stands_in_for_it(spark, small_data):
 
 
 def test_advisor_questions_quote_counts_samples_results_and_reports(spark, tmp_path):
-    rows = [{"text_id": -n, "text": f"{n}" * 200, "auto_label": label} for n, label in enumerate("bacbac b")]
-    curves = [(7, "random", 0, 50, 0.9, 0.9), *[(7, "random", 1, 70, 0.5, 0.25)] * 2, (7, "margin", 0, 50, 1, 0)]
+    rows = [
+        {"text_id": -n, "text": f"{n}" * 200, "auto_label": label}
+        for n, label in enumerate("bacbac b")
+    ]
+    curves = [
+        (7, "random", 0, 50, 0.9, 0.9),
+        *[(7, "random", 1, 70, 0.5, 0.25)] * 2,
+        (7, "margin", 0, 50, 1, 0),
+    ]
     data_dir = write_tables(tmp_path, labeled_texts=rows, learning_histories=curves)
     reports = local_table(spark, [(7, "r" * 2000)], "experiment_id long, report string")
-    before, after = sorted(training.build_advisor_questions(spark, data_dir, experiment_reports=reports).collect())
+    before, after = sorted(
+        training.build_advisor_questions(spark, data_dir, experiment_reports=reports).collect()
+    )
     classes, samples = (["b", "a", "c", " "], [3, 2, 2, 1]), [digit * 150 for digit in "76543"]
     assert before[:-1] == ("active_learning", None, *classes, samples, [], [], [], [])
-    assert after[:-1] == ("training", 7, *classes, [], ["margin", "random"], [50, 70], [1, 0.5], [0, 0.25])
+    assert after[:-1] == (
+        "training", 7, *classes, [], ["margin", "random"], [50, 70], [1, 0.5], [0, 0.25]
+    )
     assert all(part in before.prompt for part in (*samples, "b: 3", '"imbalance":3.0', "seed_size"))
     assert "r" * 1500 in after.prompt and "r" * 1501 not in after.prompt and "0.25" in after.prompt
     no_examples = write_tables(tmp_path / "none", learning_histories=curves)
@@ -190,7 +201,9 @@ def test_advisor_questions_quote_counts_samples_results_and_reports(spark, tmp_p
 @pytest.mark.parametrize(("purpose", "answered"), [("active_learning", True), ("training", False)])
 def test_the_advisor_gets_four_tries_before_active_learning(spark, purpose, answered):
     replies = ['{"model": "nb"}', "", " ", None]
-    questions = Questions(frame(spark, "labeled_texts", [{"text_id": 1, "text": "a", "auto_label": "b"}]))
+    questions = Questions(
+        frame(spark, "labeled_texts", [{"text_id": 1, "text": "a", "auto_label": "b"}])
+    )
     advice = ask(questions.from_samples(purpose), lambda prompt: replies.pop(), retry_seconds=0)
     assert advice.first().parsed == answered
 

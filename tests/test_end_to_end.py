@@ -22,12 +22,16 @@ def stop(*arguments):
 
 def exact_f1(spark, rows, model_key):
     examples = [(row["row_id"], row["text"], row["label"]) for row in rows]
-    parts = train_test_split(local_table(spark, examples, "text_id long, text string, auto_label string"))
+    parts = train_test_split(
+        local_table(spark, examples, "text_id long, text string, auto_label string")
+    )
     train, (texts, truth) = (
         zip(*parts.where(parts.split == side).select("text", "auto_label").collect())
         for side in ("train", "test")
     )
-    return macro_f1(truth, ExactModel(*train, balanced=model_key == "logreg_balanced").predict(texts))
+    return macro_f1(
+        truth, ExactModel(*train, balanced=model_key == "logreg_balanced").predict(texts)
+    )
 
 
 def test_a_stopped_run_resumes_and_matches_the_plain_versions(spark, data, tmp_path, monkeypatch):

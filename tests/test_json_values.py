@@ -12,16 +12,25 @@ from tests.support import write_tables
 
 def test_the_text_of_values_in_a_session_with_default_settings(spark):
     assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
-    printed = {"1.50": "1.5", "1.0": "1.0", "1": "1", '{"b": 1, "a": [ true ]}': '{"a":[true],"b":1}'}
+    printed = {
+        "1.50": "1.5", "1.0": "1.0", "1": "1", '{"b": 1, "a": [ true ]}': '{"a":[true],"b":1}'
+    }
     printed |= {'"é\\n"': "é\n", "null": None, "NaN": None, "1} x {": None, "'a'": None}
-    expected = {f'{{{lead}"v": {value}}}': text for value, text in printed.items() for lead in ("", '"v": 0, ')}
+    expected = {
+        f'{{{lead}"v": {value}}}': text
+        for value, text in printed.items()
+        for lead in ("", '"v": 0, ')
+    }
     rows = local_table(spark, [(document,) for document in expected], "document string")
     parsed = with_json(rows, "value", F.col("document"))
     assert dict(parsed.select("document", as_text(at(F.col("value"), "$.v"))).collect()) == expected
 
 
 def test_repeated_names_and_huge_strings_lose_no_entry(spark, tmp_path):
-    bodies = ['[{"text":"a"},{"text":"bc","id":1,"id":2}]', json.dumps([{"text": "x" * 21_000_000}, {"text": "abc"}])]
+    bodies = [
+        '[{"text":"a"},{"text":"bc","id":1,"id":2}]',
+        json.dumps([{"text": "x" * 21_000_000}, {"text": "abc"}]),
+    ]
     choice = '"annotations": [{"result": [{"type": "choices", "value": {"choices": ["neg"]}}]}]'
     hub = {"source_id": 2, "source_type": "hf_dataset", "locator": "h"}
     data_dir = write_tables(

@@ -174,13 +174,17 @@ def test_dataset_files_of_every_format_are_collected_in_order(spark, tmp_path):
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_text(content)
     write_tables(tmp_path, raw_texts=[(1, "привет", "pos")])
-    features = [{"name": "a.b", "dtype": "string"}, {"name": "label", "class_names": ["neg", "pos"]}]
+    features = [
+        {"name": "a.b", "dtype": "string"}, {"name": "label", "class_names": ["neg", "pos"]}
+    ]
     formats = {"one": "archive", "many": "archives", "plain.json": "json", "plain.csv": "csv"}
     formats |= dict.fromkeys(["raw_texts.parquet", "absent", "one/small.csv"], "parquet")
     datasets = [{"name": "hub", "path": "hub.json", "format": "json", "features": features}]
     datasets += [{"name": path, "path": path, "format": kind} for path, kind in formats.items()]
 
-    rows = collection.collect_dataset_files(spark, str(tmp_path), tmp_path / "out", datasets=datasets)
+    rows = collection.collect_dataset_files(
+        spark, str(tmp_path), tmp_path / "out", datasets=datasets
+    )
     assert sorted(row[:3] for row in rows.collect()) == [
         ('a\n"b"', "01", "kaggle:one"),
         ("c\\d, e", "02", "hf:plain.csv"),

@@ -67,7 +67,9 @@ def test_a_rerun_takes_in_new_rows_and_keeps_earlier_reviews(spark, tmp_path):
     rows = [(1, "old", None, None, None, "pos", 0.5), (2, "new"), (3, "also new")]
     for n_rows, review_id in ((1, 1), (3, 2)):
         exports = [(review_id, review_id, json.dumps(reviewed(None, None, "neg")))]
-        data_dir = write_tables(tmp_path / f"in{n_rows}", labeled_texts=rows[:n_rows], review_exports=exports)
+        data_dir = write_tables(
+            tmp_path / f"in{n_rows}", labeled_texts=rows[:n_rows], review_exports=exports
+        )
         result = review.import_reviews(spark, data_dir, tmp_path)
     found = sorted(result.select("text_id", "auto_label", "reviewed").collect())
     assert found == [(1, "neg", True), (2, "neg", True), (3, None, False)]
@@ -79,11 +81,15 @@ def test_export_files_are_imported_by_name_and_position(spark, tmp_path):
     first = [reviewed(1, "a", "neg"), reviewed(1, "b", "mixed"), reviewed(4, "c", None)]
     second = [reviewed(1, None, "neutral"), reviewed(4, "edited", "pos"), 7]
     files.mkdir()
-    contents = {"1": "\ufeff" + json.dumps(first, indent=2), "2": json.dumps(second), "3": "[{", "4": "[]"}
+    contents = {
+        "1": "\ufeff" + json.dumps(first, indent=2), "2": json.dumps(second), "3": "[{", "4": "[]"
+    }
     for name, content in contents.items():
         (files / f"{name}.json").write_text(content)
     for _ in range(2):
-        result = review.import_review_files(spark, data_dir, tmp_path / "out", export_path=str(files))
+        result = review.import_review_files(
+            spark, data_dir, tmp_path / "out", export_path=str(files)
+        )
         assert sorted(result.collect()) == [
             ("1.json", 1, "neg", "by_id", 1, "neg", "neutral", False),
             ("1.json", 2, "mixed", "by_text", 2, "pos", "mixed", True),

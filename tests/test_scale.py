@@ -94,10 +94,14 @@ def test_texts_are_scanned_once(spark, small_data, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["dedup_exact", "dedup_near_whitespace", "dedup_near_punctuation", "build_batch_prompts"]
+    "name",
+    ["dedup_exact", "dedup_near_whitespace", "dedup_near_punctuation", "build_batch_prompts"],
 )
 def test_texts_are_shuffled_at_most_once(spark, small_data, name):
-    shuffled = (node.schema().simpleString() for node in described(JOBS[name](spark, small_data), "Exchange"))
+    shuffled = (
+        node.schema().simpleString()
+        for node in described(JOBS[name](spark, small_data), "Exchange")
+    )
     assert sum("text:" in schema or "buf:" in schema for schema in shuffled) <= 1
 
 
@@ -126,7 +130,9 @@ def test_a_job_of_many_steps_reads_the_texts_once(spark, small_data, monkeypatch
     for method in ("collect", "toArrow", "count"):
         record(type(spark.range(0)), method, lambda rows: rows)
     JOBS[name](spark, small_data, **options).collect()
-    scans = [node for plan in plans for node in nodes(plan) if node.nodeName().startswith("Scan parquet")]
+    scans = [
+        node for plan in plans for node in nodes(plan) if node.nodeName().startswith("Scan parquet")
+    ]
     assert sum("text" in scan.requiredSchema().fieldNames() for scan in scans) == 1
 
 

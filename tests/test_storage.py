@@ -104,5 +104,7 @@ def test_markdown_cells_cannot_break_the_table(spark, folder):
 
 
 def test_a_listing_is_whole_and_in_order(spark, folder):
-    reports.write_document(folder / "ids.md", reports.listed_table(["id"], spark.range(0, 5000, 1, 12)))
+    reports.write_document(
+        folder / "ids.md", reports.listed_table(["id"], spark.range(0, 5000, 1, 12))
+    )
     assert (folder / "ids.md").read_text().splitlines()[2:] == [f"| {n} |" for n in range(5000)]

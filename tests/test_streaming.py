@@ -109,7 +109,8 @@ def test_a_one_row_delivery_does_not_rewrite_the_table(spark, small_data, tmp_pa
     before = JOBS["stream_clean_texts"](spark, arrivals.data_dir, tmp_path / "out").count()
     late = arrow_table("raw_texts", [(1, "A late text that is long enough to be kept.")])
     pq.write_table(late, tmp_path / "in" / "raw_texts.parquet" / "late.parquet")
-    assert JOBS["stream_clean_texts"](spark, arrivals.data_dir, tmp_path / "out").count() == before + 1
+    after = JOBS["stream_clean_texts"](spark, arrivals.data_dir, tmp_path / "out").count()
+    assert after == before + 1
     assert len(list(tmp_path.glob("out/cleaned/v*"))) == 1
     assert len(stored(spark, tmp_path / "out" / "cleaned" / "changes")) == 1
 

@@ -85,7 +85,8 @@ def test_the_svm_stops_on_its_tolerance_near_the_optimum(spark, data):
     svm, table = fit_hinge(prepared, rows, prepared.size), rows.collect()
     features = np.array([prepared.basis.by_term(row.features.toArray()) for row in table])
     signs, weights = np.array([2 * row.label - 1 for row in table]), svm.coefficients.toArray()
-    loss = np.maximum(0, 1 - signs * (features @ weights + svm.intercept)).sum() + weights @ weights / 2
+    loss = np.maximum(0, 1 - signs * (features @ weights + svm.intercept)).sum()
+    loss += weights @ weights / 2
     assert svm.summary().totalIterations < MAX_ITERATIONS
     assert 1 <= loss / least_hinge_loss(features, signs) < 1.01
 
@@ -118,12 +119,16 @@ def test_a_model_of_the_source_labels_is_evaluated_from_its_files(spark, data, t
 
 def test_retraining_settles_the_labels_first(spark, data, texts, tmp_path):
     rows = training.retrain_on_corrected_labels(spark, data, tmp_path).collect()
-    swapped = {row["text_id"]: row["label"] for row in sql_rows(data, statement("swap_inverted_labels"))}
+    swapped = {
+        row["text_id"]: row["label"] for row in sql_rows(data, statement("swap_inverted_labels"))
+    }
     adopted, deciders = table_rows(data, "labeled_texts"), {}
     for row in adopted:
-        row["label"], deciders[row["text_id"]] = swapped[row["text_id"]], row["auto_label"] and "machine"
+        row["label"] = swapped[row["text_id"]]
+        deciders[row["text_id"]] = row["auto_label"] and "machine"
         if row["label"] in ("pos", "neg", "neutral", "mixed"):
-            row["auto_label"], row["confidence"], deciders[row["text_id"]] = row["label"], 1, "source"
+            row["auto_label"], row["confidence"] = row["label"], 1
+            deciders[row["text_id"]] = "source"
     tables = {"labeled_texts": adopted, "review_exports": table_rows(data, "review_exports")}
     reviewed = sql_rows(write_tables(tmp_path / "in", **tables), statement("import_reviews"))
     deciders |= {row["text_id"]: "review" for row in reviewed if row["reviewed"]}

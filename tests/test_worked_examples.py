@@ -14,7 +14,7 @@ DULL = "dull plot &amp; плохо снято"
 JANUARY, FEBRUARY = "2026-02-01T00:30:00+01:00", "2026-02-01T00:30:00+00:00"
 
 # The lengths are 20, 20, 20, 19, 23, 27, 1 and 100, so the quartiles are 19.75 and 24. Repaired and
-# without exact copies they are 20, 20, 19, 23, 0 and 100; without near copies 20, 19, 23, 0 and 100.
+# without exact copies they are 20, 20, 19, 23, 0 and 100; the second is a near copy.
 RAW_TEXTS = [
     (1, FILM, "1", "a", FEBRUARY),
     (2, FILM, "neg", "a", JANUARY),
@@ -96,7 +96,10 @@ TABLES = {
         {"source_id": 2, "source_type": "api", "locator": "u", "label_field": "a.b"},
     ],
     "hub_rows": [
-        *((n, 1, "train", json.dumps({"body": f" t{n} ", "class": c})) for n, c in enumerate([1, 1, 0, 2, None])),
+        *(
+            (n, 1, "train", json.dumps({"body": f" t{n} ", "class": c}))
+            for n, c in enumerate([1, 1, 0, 2, None])
+        ),
         (5, 1, "test", '{"body": "other split"}'),
     ],
     "http_responses": [
@@ -113,7 +116,11 @@ POS_ODDS = 1 / 4 * (COMMON / NORM + 1) / ((COMMON + 2 * RARE) / NORM + 3) / (3 /
 
 # A job, the columns to look at and optionally a condition, and the rows that they must have.
 CASES = [
-    ("clean_text_noise", "row_id, text: changed", [(5, FILM), (6, "dull plot & плохо снято"), (7, "")]),
+    (
+        "clean_text_noise",
+        "row_id, text: changed",
+        [(5, FILM), (6, "dull plot & плохо снято"), (7, "")],
+    ),
     ("normalize_labels", "row_id, label: changed", [(n, "pos") for n in (1, 3, 4, 7, 8)]),
     ("clean_conservative", "row_id", [1, 3, 4, 6, 7, 8]),
     ("clean_balanced", "row_id", [1, 3, 4, 6]),
@@ -175,7 +182,11 @@ CASES = [
         "measure, minimum, q1, median, q3, maximum",
         [("chars", 1, 19.75, 20, 24, 100), ("words", 0, 2.5, 4, 4, 5)],
     ),
-    ("length_histograms", "bin, n: chart = 'words' and n > 0", [(0, 1), (10, 1), (30, 1), (40, 4), (49, 1)]),
+    (
+        "length_histograms",
+        "bin, n: chart = 'words' and n > 0",
+        [(0, 1), (10, 1), (30, 1), (40, 4), (49, 1)],
+    ),
     (
         "before_after_lengths",
         "bin, bin_start, bin_end, n: stage = 'cleaned' and n > 0",
@@ -213,7 +224,11 @@ CASES = [
         "row_id, auto_label, confidence, is_disputed: confidence > 0",
         [(5, "neg", 0.7, False), (6, "pos", 0.5, True), (8, "mixed", 1, False)],
     ),
-    ("label_unlabeled_only", "row_id, auto_label, confidence: row_id > 7", [(8, "pos", 1), (9, "pos", 0)]),
+    (
+        "label_unlabeled_only",
+        "row_id, auto_label, confidence: row_id > 7",
+        [(8, "pos", 1), (9, "pos", 0)],
+    ),
     ("clean_and_label_corpus", "row_id, auto_label, confidence", [(1, "pos", 1), (6, "pos", 0.5)]),
     ("examples_per_label", "*", [("pos", 1, 1, "aa bb"), ("neg", 1, 4, "?")]),
     (
@@ -222,17 +237,37 @@ CASES = [
         [(5, 3, 2 / 3, 0.4, 0.7625, 0.775, sqrt(0.136875 / 3), 1, 0.2, ["neg", "pos"], [3, 1])],
     ),
     ("agreement_by_source", "*", [("a", 2, 2, 1, 1, 0), ("b", 3, 1, 0, 0, 1 / 3)]),
-    ("confidence_histogram", "bin, n, n_disputed: n > 0", [(0, 1, 1), (7, 1, 0), (14, 1, 0), (19, 1, 0)]),
-    ("swap_inverted_labels", "text_id, label: source_inverted", [(3, "neg"), (4, None), (5, "pos")]),
+    (
+        "confidence_histogram",
+        "bin, n, n_disputed: n > 0",
+        [(0, 1, 1), (7, 1, 0), (14, 1, 0), (19, 1, 0)],
+    ),
+    (
+        "swap_inverted_labels",
+        "text_id, label: source_inverted",
+        [(3, "neg"), (4, None), (5, "pos")],
+    ),
     (
         "parse_review_exports",
         "review_id, readable, choice",
         [(1, True, "mixed"), (2, True, "pos"), (3, True, "pos"), (4, True, None), (5, False, None)],
     ),
-    ("import_reviews", "text_id, label, auto_label: reviewed", [(2, "neg", "pos"), (4, "mixed", "pos")]),
-    ("review_effect_report", "*: stage = 'after'", [("after", 5, 4, 0.25, -1 / 3, 0.8375, 1, 2, 2)]),
+    (
+        "import_reviews",
+        "text_id, label, auto_label: reviewed",
+        [(2, "neg", "pos"), (4, "mixed", "pos")],
+    ),
+    (
+        "review_effect_report",
+        "*: stage = 'after'",
+        [("after", 5, 4, 0.25, -1 / 3, 0.8375, 1, 2, 2)],
+    ),
     ("term_counts", "*", [(1, "aa", 3), (1, "aa aa", 2)]),
-    ("vocabulary_idf", "*", [("aa", 1, 3, 3, COMMON), ("aa bb", 2, 1, 1, RARE), ("bb", 3, 1, 1, RARE)]),
+    (
+        "vocabulary_idf",
+        "*",
+        [("aa", 1, 3, 3, COMMON), ("aa bb", 2, 1, 1, RARE), ("bb", 3, 1, 1, RARE)],
+    ),
     ("tfidf_weights", "text_id, weight: term = 'aa'", [(1, COMMON / NORM), (2, 1), (3, 1)]),
     ("tfidf_for_new_texts", "*: row_id in (5, 7)", [(5, 7, 0, [], []), (7, 0, 0, [], [])]),
     (
@@ -244,7 +279,12 @@ CASES = [
     (
         "parse_model_advice",
         "parsed, model_key, seed_size",
-        [(True, "nb", 8), (True, "logreg", 55), (False, "logreg", None), (False, "logreg_balanced", None)],
+        [
+            (True, "nb", 8),
+            (True, "logreg", 55),
+            (False, "logreg", None),
+            (False, "logreg_balanced", None),
+        ],
     ),
     ("confusion_matrix", "true_label, n: predicted_label = 'a'", [("a", 1), ("b", 0), ("c", 0)]),
     (
@@ -255,7 +295,11 @@ CASES = [
     ("evaluation_report", "*", [("m", 4, 3, 0.5, 4 / 9, 0.5, 7 / 18, 11 / 24)]),
     ("select_by_margin", "*", [("m", 1, 7, 0), ("m", 2, 5, 0.5), ("m", 3, 6, 0.5)]),
     ("select_by_entropy", "rank, example_id", [(1, 7), (2, 5), (3, 6)]),
-    ("active_learning_step", "example_id, added_in: example_id in (4, 7, 8)", [(4, 0), (7, 1), (8, None)]),
+    (
+        "active_learning_step",
+        "example_id, added_in: example_id in (4, 7, 8)",
+        [(4, 0), (7, 1), (8, None)],
+    ),
     ("learning_curve_table", "*: random_f1 = 0.25", [(1, 50, None, None, 0.75, 0.5, 0.5, 0.25)]),
     (
         "active_learning_report",
@@ -268,13 +312,21 @@ CASES = [
         [("margin", 2, 2, 0.75, sqrt(0.125), 1, 0, 1, 50), ("random", 1, 0, 0.5, None, 1, 0, 1, 0)],
     ),
     ("detect_source_columns", "*", [(1, "body", "class", True, 6, 6, 4)]),
-    ("load_hub_datasets", "text, label: hub_row_id > 1", [("t2", "no"), ("t3", None), ("t4", None)]),
+    (
+        "load_hub_datasets",
+        "text, label: hub_row_id > 1",
+        [("t2", "no"), ("t3", None), ("t4", None)],
+    ),
     ("stratified_source_cap", "hub_row_id", [0, 2, 3]),
     ("unwrap_api_responses", "*", [(1, 2, "42", "true", "api:u")]),
     ("stream_clean_texts", "row_id", [1, 6, 8]),
     ("stream_auto_label", "row_id, confidence: answered", [(5, 0.7), (6, 0.5), (8, 1), (9, 0)]),
     ("stream_review_upsert", "*", [(2, "neg", "pos", 1, 1, 3), (4, "mixed", "pos", 1, 2, 2)]),
-    ("stream_daily_source_quality", "n_rows, n_short, avg_chars: source = 'a'", [(5, 1, 39.75), (1, 0, 20)]),
+    (
+        "stream_daily_source_quality",
+        "n_rows, n_short, avg_chars: source = 'a'",
+        [(5, 1, 39.75), (1, 0, 20)],
+    ),
     ("stream_score_texts", "*: row_id > 7", [(8, "neg", 0.75, False)]),
 ]
 
