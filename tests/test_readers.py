@@ -166,7 +166,8 @@ def test_dataset_files_of_every_format_are_collected_in_order(spark, tmp_path):
         "one/v2/all rows.csv": 'id,note,class\n1," a\n""b"" ",01\n2,,1\n',
         "many/x/a.csv": "text,label\nfrom x,1",
         "many/y/deep/b.csv": "text,label\nfrom y,0\nfrom x,0",
-        "hub.json": '{"a.b": "x", "label": 1}\n{cut\n{"a.b": "y", "label": -1}\n{"a.b": "x", "label": 0}',
+        "hub.json": '{"a.b": "x", "label": 1}\n{cut\n'
+        '{"a.b": "y", "label": -1}\n{"a.b": "x", "label": 0}',
         "plain.json": '{"n": 1, "body": "z", "target": true}',
         "plain.csv": 'id,remark,class\n7,"c\\d, e",02\n8,y,3',
     }

@@ -84,7 +84,8 @@ def test_the_svm_stops_on_its_tolerance_near_the_optimum(spark, data):
     rows = prepared.vectors().selectExpr("text_id", "features", "int(auto_label = 'pos') label")
     svm, table = fit_hinge(prepared, rows, prepared.size), rows.collect()
     features = np.array([prepared.basis.by_term(row.features.toArray()) for row in table])
-    signs, weights = np.array([2 * row.label - 1 for row in table]), svm.coefficients.toArray()
+    signs = np.array([2 * row.label - 1 for row in table])
+    weights = prepared.basis.by_term(svm.coefficients.toArray())
     loss = np.maximum(0, 1 - signs * (features @ weights + svm.intercept)).sum()
     loss += weights @ weights / 2
     assert svm.summary().totalIterations < MAX_ITERATIONS
