@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from corpusmill.functions.json_values import as_text, parse_strict
+from corpusmill.functions.json_values import as_text, with_json
 from corpusmill.jobs import JOBS
 from corpusmill.operators.joins import local_table
 from corpusmill.statements import statement
@@ -51,7 +51,7 @@ def test_strict_json_agrees_with_python(spark):
         spark, [(text,) for text in set(mixtures(JSON_PIECES, 20_000, 5))], "t string"
     )
     value = F.col("value")
-    parsed = texts.withColumn("value", parse_strict(F.col("t")))
+    parsed = with_json(texts, "value", F.col("t"))
     for text, is_valid, shown in parsed.select("t", F.isnotnull(value), as_text(value)).collect():
         try:
             expected = json.loads(text, parse_constant=int)
