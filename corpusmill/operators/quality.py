@@ -98,13 +98,14 @@ def quality_indicators(
     forms = texts.groupBy(*by, "form").agg(
         F.sum(F.col("count") - 1).alias("duplicates"), (F.count("*") - 1).alias("near_duplicates")
     )
-    copies = forms.groupBy(*by).agg(*(total(name).alias(name) for name in forms.columns[-2:]))
+    kinds = ["duplicates", "near_duplicates"]
+    copies = forms.groupBy(*by).agg(*(total(kind).alias(kind) for kind in kinds))
 
     size = F.when(F.isnotnull("label"), F.col("count"))
     imbalance = F.coalesce(F.max(size) / F.min(size), F.lit(1.0))
     classes = profile.groupBy(*by, "label").count()
     balance = classes.groupBy(*by).agg(imbalance.alias("imbalance_ratio"))
-    return side_by_side([lengths, copies, balance], by)
+    return side_by_side([lengths, copies, balance], by).fillna(0, kinds)
 
 
 def class_counts(rows: DataFrame, label_map: LabelMap = CANONICAL_LABELS) -> DataFrame:
