@@ -100,13 +100,16 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
 
     Of rows with the same id and text one stays. Documents without words all stay.
     """
-    name = unused_name()
-    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-    place = F.row_number().over(Window.partitionBy(name).orderBy(F.lit(0)))
-    once = docs.withColumn(name, key).withColumn(f"{name}_place", place).where(f"{name}_place = 1")
+    key, place, is_copy = unused_name(), unused_name(), unused_name()
+    # With one key of one type, the window and the join share a single shuffle of the texts.
+    key_type = "struct<doc_id:bigint,text_hash:bigint>"
+    keyed = docs.withColumn(key, F.struct("doc_id", F.xxhash64("text")).cast(key_type))
+    number = F.row_number().over(Window.partitionBy(key).orderBy(F.lit(0)))
+    once = keyed.withColumn(place, number).where(F.col(place) == 1)
     copies = near_duplicate_groups(docs, join).where(~F.col("is_first"))
-    dropped = copies.select(F.struct("doc_id", "text_hash").alias(name)).distinct()
-    return once.join(dropped, name, "left_anti").drop(name, f"{name}_place")
+    marks = copies.select(F.struct("doc_id", "text_hash").cast(key_type).alias(key)).distinct()
+    marked = once.join(marks.withColumn(is_copy, F.lit(True)), key, "left")
+    return marked.where(F.isnull(is_copy)).drop(key, place, is_copy)
 
 
 def similar_pairs(

@@ -13,8 +13,10 @@ from corpusmill.llm.jaccard.join import (
     similar_pairs,
 )
 from corpusmill.llm.jaccard.prefixes import cheapest_prefix
-from corpusmill.storage.workspace import scratch_space
+from corpusmill.session import temporary_settings
+from corpusmill.storage.workspace import scratch_space, stage
 from tests.llm.corpus import ODD_TEXTS, documents, edited, groups, in_order, prose, shingle_set
+from tests.test_scale import described
 
 
 def found_groups(spark, rows, **options):
@@ -71,8 +73,11 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     docs = documents(spark, rows).withColumns(
         {name: F.lit(1) for name in ("node", "text_hash", "a.b")}
     )
-    kept = drop_near_duplicates(docs)
+    kept = drop_near_duplicates(stage(docs))
     assert kept.columns == docs.columns
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffles = described(kept, "Exchange")
+    assert sum("text" in shuffle.schema().fieldNames() for shuffle in shuffles) == 1
     expected = [(5, text), (5, "b"), (7, None), (8, None)]
     assert in_order(kept.select("doc_id", "text").collect()) == in_order(expected)
 
