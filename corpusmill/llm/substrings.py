@@ -63,7 +63,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, levels: int = 3)
     name = unused_name()
     found = F.col(name)
     same_row = [F.col("doc_id") == found["doc_id"], F.xxhash64("text") == found["text_hash"]]
-    marked = docs.join(repeats.select(F.struct("*").alias(name)), same_row, "left")
+    # A hash join spares the texts a sort.
+    cuts = repeats.select(F.struct("*").alias(name)).hint("shuffle_hash")
+    marked = docs.join(cuts, same_row, "left")
     return with_computed(
         marked,
         ["text", found["starts"].alias("starts")],
@@ -80,8 +82,8 @@ def _later_windows(passages: DataFrame, lengths: tuple[int, ...], scratch: Scrat
             survivors = scratch.stage(_repeated_windows(passages, level, this_level))
         if survivors.isEmpty():
             return survivors
-        narrowed = map_texts(passages.join(survivors, _PASSAGE), level.narrow, _PASSAGES)
-        passages = scratch.stage(narrowed)
+        surviving = passages.join(survivors.hint("shuffle_hash"), _PASSAGE)
+        passages = scratch.stage(map_texts(surviving, level.narrow, _PASSAGES))
     if len(lengths) > 1:
         # Like passages meet in one batch, where most of their windows are settled unshuffled.
         order = ["likeness", "doc_id"]
