@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpusmill.llm.batches import Compute, with_computed
-from corpusmill.llm.tokens.vocabulary import SPLIT_PATTERN, START, Memo, TokenMatcher, Vocabulary
+from corpusmill.llm.tokens.vocabulary import START, Memo, TokenMatcher, Vocabulary, splitter
 
 # A text that is cut at the end of one of these is split differently there than the whole text:
 # a run of white space keeps its last character, and half a contraction is no contraction.
@@ -80,7 +80,7 @@ class PrefixCounter:
     def __init__(self, vocabulary: Vocabulary):
         matcher = TokenMatcher(vocabulary)
         self._steps = Memo(lambda piece: _count_steps(matcher, piece))
-        self._split = regex.compile(SPLIT_PATTERN)
+        self._split = splitter()
         self._splits_differently = regex.compile(_SPLITS_DIFFERENTLY)
         longest_first = sorted(vocabulary.special, key=len, reverse=True)
         self._special = regex.compile("|".join(map(regex.escape, longest_first)) or "(?!)")
@@ -98,7 +98,7 @@ class PrefixCounter:
         return counts
 
     def _piece_steps(self, text: str) -> np.ndarray:
-        steps = b"".join(map(self._steps.__getitem__, self._split.findall(text)))
+        steps = b"".join(map(self._steps.__getitem__, self._split(text)))
         return np.frombuffer(steps, np.int16)
 
     def _ordinary_counts(self, text: str) -> np.ndarray:

@@ -14,13 +14,19 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpusmill.llm.arrays import bounds_of, to_lists
 from corpusmill.llm.batches import Compute, with_computed
-from corpusmill.llm.tokens.vocabulary import SPLIT_PATTERN, START, Memo, TokenMatcher, Vocabulary
+from corpusmill.llm.tokens.vocabulary import (
+    SPLIT_PATTERN,
+    START,
+    Memo,
+    TokenMatcher,
+    Vocabulary,
+    splitter,
+)
 
 _ENCODED = "token_ids array<int>, n_tokens long, ids_sha256 string"
 
@@ -107,9 +113,7 @@ class BacktrackingEncoder:
 
 
 def _batch_encoder(vocabulary: Vocabulary, pattern: str) -> Compute:
-    encoder, split = BacktrackingEncoder(vocabulary), regex.compile(pattern)
-    if split.groups:
-        raise ValueError("The split pattern may not have capturing groups")
+    encoder, split = BacktrackingEncoder(vocabulary), splitter(pattern)
 
     def packed_ids(piece: str) -> bytes:
         ids = encoder.encode(piece)
@@ -119,7 +123,7 @@ def _batch_encoder(vocabulary: Vocabulary, pattern: str) -> Compute:
 
     def compute(batch: pa.RecordBatch) -> dict:
         texts = batch["text"].fill_null("").to_pylist()
-        packed = [b"".join(map(known.__getitem__, split.findall(text))) for text in texts]
+        packed = [b"".join(map(known.__getitem__, split(text))) for text in texts]
         counts = np.array([len(ids) // 4 for ids in packed])
         return {
             "token_ids": to_lists(bounds_of(counts), np.frombuffer(b"".join(packed), "<i4")),

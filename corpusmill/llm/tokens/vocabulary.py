@@ -13,11 +13,13 @@ import math
 import os
 from collections.abc import Callable, Hashable
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 from typing import Any
 
 import ahocorasick
+import regex
 
 # The split of GPT-2 style tokenizers; merges never cross from one match to the next.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -34,6 +36,14 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder, name)
 
 
+def splitter(pattern: str = SPLIT_PATTERN) -> Callable[[str], list[str]]:
+    """Lists the matches in a text. Releasing the interpreter lock for each would take as long."""
+    compiled = regex.compile(pattern)
+    if compiled.groups:
+        raise ValueError("The split pattern may not have capturing groups")
+    return partial(compiled.findall, concurrent=False)
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """Token ``ids`` by spelling. Without ``merges``, a merge ranks as the id of its result."""
@@ -71,22 +81,25 @@ class Vocabulary:
             special,
         )
 
-    def _rank(self, left: str, right: str) -> float:
+    def rank(self, left: str, right: str) -> float:
         if self.merges is None:
             return self.ids.get(left + right, math.inf)
         return self.merges.get((left, right), math.inf)
 
-    def merge(self, data: str) -> list[str]:
-        """BPE by its definition, which is quadratic and meant for the bytes of two tokens."""
-        parts = list(data)
-        ranks = [self._rank(*pair) for pair in pairwise(parts)]
-        while ranks and (best := min(ranks)) < math.inf:
+    def history(self, token: str) -> list[tuple[float, str, str]]:
+        """BPE by its definition on one token's bytes, as its states before and between merges.
+
+        A state is the rank of the next merge, which is infinite in the last, and the outer parts.
+        """
+        parts, states = list(token), []
+        while True:
+            ranks = [self.rank(*pair) for pair in pairwise(parts)]
+            best = min(ranks, default=math.inf)
+            states.append((best, parts[0], parts[-1]))
+            if best == math.inf:
+                return states
             at = ranks.index(best)
             parts[at] += parts.pop(at + 1)
-            del ranks[at]
-            for changed in range(max(at - 1, 0), min(at + 1, len(ranks))):
-                ranks[changed] = self._rank(parts[changed], parts[changed + 1])
-        return parts
 
 
 def _is_plain_byte_bpe(file: dict) -> bool:
@@ -136,9 +149,24 @@ class TokenMatcher:
             self.automaton.add_word(token, (id_, len(token)))
         self.automaton.make_automaton()
         spelling = {id_: token for token, id_ in vocabulary.ids.items()}
+        histories = Memo(vocabulary.history)
 
         def survives(pair: tuple[int, int]) -> bool:
-            tokens = [spelling[id_] for id_ in pair if id_ != START]
-            return vocabulary.merge("".join(tokens)) == tokens
+            """Replay the merges of both tokens by rank, and watch for one across their border."""
+            right = histories[spelling[pair[1]]]
+            is_reached = right[-1][1] == spelling[pair[1]]
+            if pair[0] == START or not is_reached:
+                return is_reached
+            left, on_left, on_right = histories[spelling[pair[0]]], 0, 0
+            while True:
+                (left_rank, _, last), (right_rank, first, _) = left[on_left], right[on_right]
+                if left_rank > vocabulary.rank(last, first) <= right_rank:
+                    return False
+                if left_rank == right_rank == math.inf:
+                    return True
+                if left_rank <= right_rank:
+                    on_left += 1
+                else:
+                    on_right += 1
 
         self.compatible = Memo(survives)
