@@ -11,9 +11,9 @@ import base64
 import json
 import math
 import os
+import re
 from collections.abc import Callable, Hashable
 from dataclasses import dataclass
-from functools import partial
 from itertools import pairwise
 from pathlib import Path
 from typing import Any
@@ -24,6 +24,18 @@ import regex
 # The split of GPT-2 style tokenizers; merges never cross from one match to the next.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits that were added after Unicode 16. ``regex`` knows them, but to ``tiktoken``
+# and ``tokenizers`` they are unassigned code points, which split like punctuation.
+_RECENT_CHARACTERS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA
+    18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24
+    1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED
+    1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+""".split()
+_UNASSIGNED = "\uffff"
+
 # Stands for the token before the first.
 START = -1
 
@@ -37,11 +49,26 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 
 
 def splitter(pattern: str = SPLIT_PATTERN) -> Callable[[str], list[str]]:
-    """Lists the matches in a text. Releasing the interpreter lock for each would take as long."""
+    """Lists the matches in a text, with the character classes of the tokenizer libraries."""
     compiled = regex.compile(pattern)
     if compiled.groups:
         raise ValueError("The split pattern may not have capturing groups")
-    return partial(compiled.findall, concurrent=False)
+    recent = _any_of(_RECENT_CHARACTERS)
+
+    def split(text: str) -> list[str]:
+        if text.isascii() or not recent.search(text):
+            # Releasing the interpreter lock for each match would take as long as finding it.
+            return compiled.findall(text, concurrent=False)
+        matches = compiled.finditer(recent.sub(_UNASSIGNED, text))
+        return [text[match.start() : match.end()] for match in matches]
+
+    return split
+
+
+def _any_of(hex_ranges: list[str]) -> re.Pattern:
+    """Matches a character of ascending ranges; those below the first cost a single comparison."""
+    members = "".join("-".join(chr(int(end, 16)) for end in span.split("-")) for span in hex_ranges)
+    return re.compile(f"[{members[0]}-\U0010ffff](?<=[{members}])")
 
 
 @dataclass(frozen=True)

@@ -1,7 +1,10 @@
 import hashlib
 import struct
+import sys
+import unicodedata
 
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,7 +14,13 @@ from tokenizers import Tokenizer
 from corpusmill.llm.jobs import COUNTING_TOKENIZER, ENCODING_TOKENIZER
 from corpusmill.llm.tokens.counting import PrefixCounter, count_tokens, truncate_to_budget
 from corpusmill.llm.tokens.encoding import BacktrackingEncoder, decode, encode, round_trip
-from corpusmill.llm.tokens.vocabulary import SPLIT_PATTERN, Memo, Vocabulary, tokenizer_file
+from corpusmill.llm.tokens.vocabulary import (
+    SPLIT_PATTERN,
+    Memo,
+    Vocabulary,
+    splitter,
+    tokenizer_file,
+)
 from corpusmill.operators.joins import local_table
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
@@ -70,6 +79,29 @@ def test_backtracking_finds_the_merges_of_the_library(ranks, library_encoding):
     check()
 
 
+@pytest.mark.parametrize("character_class", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_code_point_is_classed_as_by_the_library(character_class):
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    library = tiktoken.Encoding(
+        "bytes", pat_str=character_class, mergeable_ranks=single_bytes, special_tokens={}
+    )
+    members = library.decode(library.encode_ordinary(everything))
+    assert set(splitter(character_class)(everything)) ^ set(members) == set()
+
+
+def test_recent_characters_are_split_as_by_the_libraries(
+    ranks, merges, library_encoding, library_count
+):
+    unknown = (c for c in map(chr, range(sys.maxunicode)) if unicodedata.category(c) == "Cn")
+    counter, encoder, split = PrefixCounter(merges), BacktrackingEncoder(ranks), splitter()
+    for character in regex.findall(r"[\p{L}\p{N}]", "".join(unknown)):
+        text = f"a{character}'s 1{character}'re"
+        assert counter.prefix_counts(text)[-1] == library_count(text)
+        ids = [id_ for piece in split(text) for id_ in encoder.encode(piece)]
+        assert ids == library_encoding.encode_ordinary(text)
+
+
 def test_encoding_and_decoding_whole_texts(spark, ranks, library_encoding):
     docs = documents(spark, [*enumerate(TEXTS), (None, "twice"), (None, "twice")])
     docs = docs.withColumn("n_tokens", F.lit("mine")).coalesce(1)
