@@ -6,10 +6,11 @@ import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
-from corpusmill.learning.training_set import MAX_ITERATIONS, Solution, TrainingSet
+from corpusmill.learning.training_set import MAX_ITERATIONS, Solution, TrainingSet, has_converged
 
 # The solver stops once the gradient, or the loss gained in its recent passes, is this small.
-TOLERANCE = 1e-9
+# A step gains about the gradient's square, so far below this it cannot be told from rounding.
+TOLERANCE = 1e-7
 
 
 def fit_logistic(data: TrainingSet, balanced: bool) -> Solution:
@@ -32,4 +33,5 @@ def fit_logistic(data: TrainingSet, balanced: bool) -> Solution:
     if len(data.sizes) == 2:
         coefficients = np.insert(coefficients, 0, 0.0, axis=0)
         intercepts = np.insert(intercepts, 0, 0.0)
-    return Solution(coefficients, intercepts, model.summary.totalIterations < MAX_ITERATIONS)
+    converged = has_converged(model.summary.objectiveHistory, TOLERANCE, MAX_ITERATIONS)
+    return Solution(coefficients, intercepts, converged)

@@ -13,7 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpusmill.learning.concurrency import map_concurrently
-from corpusmill.learning.training_set import MAX_ITERATIONS, Solution, TrainingSet, in_solver_tasks
+from corpusmill.learning.training_set import (
+    MAX_ITERATIONS,
+    Solution,
+    TrainingSet,
+    has_converged,
+    in_solver_tasks,
+)
 from corpusmill.operators.joins import local_table
 from corpusmill.operators.splits import dealer
 
@@ -85,7 +91,7 @@ def fit_calibrated_svm(data: TrainingSet) -> Solution:
         return Solution(
             slope * data.basis.by_term(svm.coefficients.values),
             slope * svm.intercept + offset,
-            svm.summary().totalIterations < MAX_ITERATIONS,
+            has_converged(svm.summary().objectiveHistory, TOLERANCE, MAX_ITERATIONS),
         )
 
     shape = (FOLDS, len(sizes))

@@ -27,7 +27,7 @@ def fit(data: TrainingSet, model_key: str = "logreg") -> TextClassifier:
     else:
         found = fit_logistic(data, balanced=model_key == "logreg_balanced")
     if not found.converged:
-        logging.getLogger(__name__).warning("%s reached its iteration limit unconverged", model_key)
+        logging.getLogger(__name__).warning("The solver of %s stopped unconverged", model_key)
     return TextClassifier(
         model_key,
         tuple(data.sizes),

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -34,16 +34,32 @@ class Solution(NamedTuple):
     converged: bool = True
 
 
+def has_converged(losses: Sequence[float], tolerance: float, max_iterations: int) -> bool:
+    """Whether a solver settled, judged by its loss at the start and after each iteration.
+
+    A solver also stops when its line search fails, which leaves the loss as it was. That counts as
+    settled only if the last step that did succeed gained next to nothing.
+    """
+    gains = -np.diff(losses)
+    if len(gains) >= max_iterations:
+        return False
+    if len(gains) == 0 or gains[-1] != 0:
+        return True
+    made = gains[gains != 0]
+    return bool(len(made) > 0 and made[-1] <= tolerance * losses[0])
+
+
 def tokenized(examples: DataFrame) -> DataFrame:
     """The examples with ``tokens`` and ``n_chars`` in place of their text, staged.
 
     Profiles, splits, vocabularies, vectors and tests can all be derived from this, so the texts are
-    read and tokenised once. Examples that are in this form already are returned as they are.
+    read and tokenised once. They are first spread evenly, because all those passes inherit the
+    staged files as their tasks. Examples that are in this form already are returned as they are.
     """
     if "text" not in examples.columns:
         return examples
     derived = F.length("text").alias("n_chars"), tokenize("text").alias("tokens")
-    return stage(examples.select("text_id", "auto_label", *derived))
+    return stage(examples.hint("rebalance").select("text_id", "auto_label", *derived))
 
 
 def balanced_weights(sizes: Mapping[str, int]) -> dict[str, float]:
@@ -99,10 +115,15 @@ class TrainingSet:
             return self._vectors
 
     def solver_input(self, vectors: DataFrame, weight: Column) -> DataFrame:
-        """Some or all of :meth:`vectors` with their ``weight``, ready for a Spark ML solver."""
+        """Some or all of :meth:`vectors` with their ``weight``, ready for a Spark ML solver.
+
+        The lightest rows come first. Added to a large sum, their tiny losses would each be rounded
+        the same way, and the solver's line search would get lost in that noise near the optimum.
+        """
         weighted = vectors.select("text_id", "features", "label", weight.alias("weight"))
         ballast = self.basis.ballast(vectors.sparkSession)
-        return in_solver_tasks(weighted.unionByName(ballast), self.size)
+        spread = in_solver_tasks(weighted.unionByName(ballast), self.size)
+        return spread.sortWithinPartitions("weight", "text_id")
 
 
 def in_solver_tasks(rows: DataFrame, n_rows: int) -> DataFrame:

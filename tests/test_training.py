@@ -10,7 +10,7 @@ from corpusmill.learning import logistic
 from corpusmill.learning.classifier import MODEL_NAMES, TextClassifier
 from corpusmill.learning.svm import fit_hinge
 from corpusmill.learning.training import train
-from corpusmill.learning.training_set import MAX_ITERATIONS, TrainingSet
+from corpusmill.learning.training_set import MAX_ITERATIONS, TrainingSet, has_converged
 from corpusmill.operators.splits import ExampleColumns, examples_of
 from corpusmill.plans import training
 from corpusmill.sources.tables import read_table
@@ -98,6 +98,21 @@ def test_a_fit_that_runs_out_of_iterations_says_so(spark, small_data, monkeypatc
     assert model.configuration()["converged"] is False and "unconverged" in caplog.text
 
 
+@pytest.mark.parametrize(
+    ("losses", "converged"),
+    [
+        pytest.param([1.0], True, id="starts at the optimum"),
+        pytest.param([1.0, 0.5, 0.49], True, id="meets the tolerance"),
+        pytest.param([1.0, 0.5, 0.5 - 1e-12, 0.5 - 1e-12], True, id="stalls at the optimum"),
+        pytest.param([1.0, 0.5, 0.5, 0.5], False, id="stalls on the way"),
+        pytest.param([1.0, 1.0, 1.0], False, id="never moves"),
+        pytest.param([1.0, 0.9, 0.8, 0.7, 0.6], False, id="runs out of iterations"),
+    ],
+)
+def test_a_stalled_solver_has_converged_only_at_the_optimum(losses, converged):
+    assert has_converged(losses, tolerance=1e-7, max_iterations=4) is converged
+
+
 def test_a_model_of_the_source_labels_is_evaluated_from_its_files(spark, data, tmp_path):
     figures = sorted(training.evaluate_saved_model(spark, data, tmp_path).collect())
     fitted = [r for r in table_rows(data, "labeled_texts") if None not in (r["text"], r["label"])]
@@ -223,6 +238,7 @@ def test_small_sets_reach_the_optimum(spark, texts, labels, model_key):
     found = [row.probabilities for row in sorted(model.predict(rows).collect())]
     exact = ExactModel(sample, classes, balanced=model_key == "logreg_balanced")
     assert np.abs(found - exact.probabilities(sample)).max() < 1e-6
+    assert model.converged
 
 
 @pytest.mark.parametrize("model_key", MODEL_NAMES)
