@@ -1,6 +1,6 @@
 """Allow and block rules for URLs, looked up in memory-mapped arrays of sorted digests.
 
-Spark hashes and sorts the rules into index files, which every executor fetches once and all its
+Tasks hash and sort the rules into index files, which every executor fetches once and all its
 workers map into memory. A URL is probed by the few rule strings that could fit it, each by binary
 search. A digest only finds the place; the full string stored beside it confirms the rule.
 """
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from corpusmill.llm.arrays import from_lists, run_heads
 from corpusmill.llm.batches import with_computed
+from corpusmill.storage.folders import Location
 from corpusmill.storage.workspace import scratch_space, shared_folder
 
 VERDICTS = ("allow", "block")
@@ -32,12 +33,14 @@ _ENTRY_BYTES = 13
 
 @dataclass(frozen=True)
 class RuleIndex:
-    """The index ``files`` of a rule list, known to the session that built them.
+    """The index ``files`` of a rule list by shard, known to the session that built them.
 
+    A rule lies in the shard of its digest modulo ``n_shards``; a shard without rules has no file.
     ``shapes`` are the pairs of host labels and path length that rules have, deepest host first.
     """
 
-    files: tuple[str, ...]
+    files: dict[int, str]
+    n_shards: int
     shapes: tuple[tuple[int, int], ...]
     digest_bits: int
 
@@ -51,7 +54,7 @@ def _digest(rule: Column, bits: int) -> Column:
 
 
 def build_index(rules: DataFrame, file_bytes: int = 32 * 2**20, digest_bits: int = 64) -> RuleIndex:
-    """Index rules of a ``host``, a ``path`` and a ``verdict``, one file of bounded size at a time.
+    """Index rules of a ``host``, a ``path`` and a ``verdict``, in files of about ``file_bytes``.
 
     A null path fits every path, and any other is taken to start with a slash. Rules without a host
     or with an unknown verdict are left out. A rule that is listed with both verdicts blocks.
@@ -65,29 +68,49 @@ def build_index(rules: DataFrame, file_bytes: int = 32 * 2**20, digest_bits: int
         F.length(path).alias("path_length"),
     ).agg(F.bool_or(F.col("verdict") == "block").alias("blocks"))
 
-    name = f"url-rules-{uuid.uuid4().hex}"
-    folder = (shared_folder(spark) / name).make_temporary()
+    folder = (shared_folder(spark) / f"url-rules-{uuid.uuid4().hex}").make_temporary()
     with scratch_space(spark) as scratch:
         entries = scratch.stage(entries.withColumn("digest", _digest(F.col("rule"), digest_bits)))
         size = F.sum(F.octet_length("rule") + _ENTRY_BYTES)
         shapes = entries.groupBy("n_labels", "path_length").agg(size).collect()
-        n_files = -(-sum(shape[2] for shape in shapes) // file_bytes)
-        files = tuple(f"{name}-{number}.arrow" for number in range(n_files))
-        for number, file in enumerate(files):
-            own = entries.where(F.pmod("digest", F.lit(n_files)) == number).orderBy("digest")
-            (folder / file).write_bytes(_as_file(own.select("digest", "rule", "blocks").toArrow()))
-            spark.sparkContext.addFile((folder / file).uri())
+        n_shards = sum(shape[2] for shape in shapes) // file_bytes + 1
+        _write_shards(entries, n_shards, folder / "shards")
     deepest_first = sorted((shape[:2] for shape in shapes), reverse=True)
-    return RuleIndex(files, tuple(deepest_first), digest_bits)
+    return RuleIndex(_distribute(folder / "shards"), n_shards, tuple(deepest_first), digest_bits)
 
 
-def _as_file(entries: pa.Table) -> bytes:
-    """An Arrow file of one uncompressed batch, so that it can be searched where it is mapped."""
-    batch = pa.record_batch([column.combine_chunks() for column in entries.columns], entries.schema)
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_file(sink, entries.schema) as writer:
-        writer.write_batch(batch)
-    return sink.getvalue().to_pybytes()
+def _write_shards(entries: DataFrame, n_shards: int, folder: Location) -> None:
+    """Write each shard as one sorted, uncompressed Arrow batch, which can be searched in place.
+
+    Spark's text writer copies a value's bytes as they are, to any file system. The line break that
+    it adds lies behind the end of the Arrow stream and is never read.
+    """
+
+    def packed(shard: pa.Table) -> pa.Table:
+        ordered = shard.select(["digest", "rule", "blocks"]).sort_by("digest").combine_chunks()
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, ordered.schema) as writer:
+            writer.write_table(ordered)
+        return pa.table({"shard": shard["shard"][:1], "content": [sink.getvalue().to_pybytes()]})
+
+    sharded = entries.select("digest", "rule", "blocks", F.pmod("digest", n_shards).alias("shard"))
+    shards = sharded.repartition(n_shards, "shard").groupBy("shard")
+    contents = shards.applyInArrow(packed, "shard long, content binary")
+    as_text = contents.withColumn("content", F.col("content").cast("string"))
+    as_text.write.partitionBy("shard").text(folder.path, compression="none")
+
+
+def _distribute(folder: Location) -> dict[int, str]:
+    """Have all executors fetch the shards, under names that are unique within the application."""
+    files = {}
+    for partition in folder.names():
+        if partition.startswith("shard="):
+            [part] = (folder / partition).names()
+            name = f"url-rules-{uuid.uuid4().hex}.arrows"
+            (folder / partition / part).rename(folder / name)
+            folder.spark.sparkContext.addFile((folder / name).uri())
+            files[int(partition.removeprefix("shard="))] = name
+    return files
 
 
 def judge_urls(rows: DataFrame, index: RuleIndex, default: str = "allow") -> DataFrame:
@@ -128,16 +151,20 @@ class _MappedIndex:
     """The index files, opened in a task."""
 
     def __init__(self, index: RuleIndex, default: str):
-        mapped = (pa.memory_map(SparkFiles.get(file)) for file in index.files)
-        self._files = [pa.ipc.open_file(file).get_batch(0) for file in mapped]
+        self._files = {
+            shard: pa.ipc.open_stream(pa.memory_map(SparkFiles.get(name))).read_next_batch()
+            for shard, name in index.files.items()
+        }
+        self._n_shards = index.n_shards
         self._default = default
 
     def _look_up(self, rules: pa.Array, digests: np.ndarray) -> np.ndarray:
         """For each rule string its place in :data:`VERDICTS`, or -1 if it is not listed."""
         verdicts = np.full(len(rules), -1)
-        for number, file in enumerate(self._files):
+        shards = digests % self._n_shards
+        for shard, file in self._files.items():
             keys = file["digest"].to_numpy()
-            asked = np.flatnonzero(digests % len(self._files) == number)
+            asked = np.flatnonzero(shards == shard)
             entry, end = (keys.searchsorted(digests[asked], side) for side in ("left", "right"))
             while (untried := entry < end).any():
                 asked, entry, end = asked[untried], entry[untried], end[untried]

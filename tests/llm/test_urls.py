@@ -64,6 +64,16 @@ def test_colliding_digests_and_several_files_change_nothing(spark, options):
     )
 
 
+def test_a_long_rule_list_is_indexed_whole(spark):
+    host = F.format_string("h%d.test", "id")
+    columns = {"host": host, "path": F.lit("/"), "verdict": F.lit("block")}
+    index = build_index(spark.range(0, 200_000, 2).withColumns(columns), file_bytes=2**20)
+    assert len(index.files) == index.n_shards == 3
+    pages = spark.range(200_000).withColumn("url", F.format_string("http://www.%s/a", host))
+    outcomes = judge_urls(pages, index).groupBy(F.col("id") % 2, "verdict").count().collect()
+    assert sorted(outcomes) == [(0, "block", 100_000), (1, "allow", 100_000)]
+
+
 def test_odd_rules_and_empty_tables(spark):
     rules = [(None, "/", "block"), ("b", "/", None), ("A", None, "block"), ("c", "x", "block")]
     assert judged(spark, ["x://a", "x://b/", "x://c/xy", "x://cx"], rules) == [
