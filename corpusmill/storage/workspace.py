@@ -5,8 +5,8 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import cache
 from pathlib import Path
@@ -89,3 +89,18 @@ def scratch_space(spark: SparkSession) -> Iterator[Scratch]:
     """A new scratch folder on shared storage, for the length of a ``with`` block."""
     with (shared_folder(spark) / f"scratch-{uuid.uuid4().hex}").made_for_block() as folder:
         yield Scratch(folder)
+
+
+def stage_steps(rows: DataFrame, steps: Sequence[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply the steps in turn, and stage the result of each.
+
+    A step's table is removed as soon as the next is written, so no more than two exist at a time.
+    The last one stays until the application ends.
+    """
+    with ExitStack() as latest:
+        for number, step in enumerate(steps, 1):
+            with latest.pop_all():
+                scratch = latest.enter_context(scratch_space(rows.sparkSession))
+                store = scratch.keep if number == len(steps) else scratch.stage
+                rows = store(step(rows))
+    return rows
