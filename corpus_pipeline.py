@@ -8,6 +8,7 @@ stage that is run alone passes them on. No rows give none.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from corpusmill.llm.substrings import remove_repeated_passages
 from corpusmill.llm.tokens.encoding import round_trip
 from corpusmill.llm.tokens.vocabulary import Vocabulary, tokenizer_file
 from corpusmill.sources.tables import read_table
-from corpusmill.storage.workspace import scratch_space
+from corpusmill.storage.workspace import stage_steps
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -73,12 +74,12 @@ STAGES: list[tuple[str, Stage]] = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, through Parquet tables on shared storage."""
-    docs = read_table(spark, sf_dir, "documents")
-    *earlier, last = (apply for _, apply in STAGES)
-    with scratch_space(spark) as scratch:
-        for apply in earlier:
-            docs = scratch.stage(apply(spark, docs, sf_dir))
-        return scratch.keep(last(spark, docs, sf_dir))
+
+    def step(apply: Stage, docs: DataFrame) -> DataFrame:
+        return apply(spark, docs, sf_dir)
+
+    steps = [partial(step, apply) for _, apply in STAGES]
+    return stage_steps(read_table(spark, sf_dir, "documents"), steps)
 
 
 def _set_aside(docs: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import string
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from corpusmill.llm.arrays import from_lists, ranges
 from corpusmill.llm.batches import with_computed
 from corpusmill.llm.words import SPANS, WindowHasher, Words
-from corpusmill.storage.workspace import stage
+from corpusmill.storage.workspace import stage_steps
 
 # Everything in ASCII but letters and digits.
 _SEPARATORS = bytes(sorted(set(range(128)) - set((string.ascii_letters + string.digits).encode())))
@@ -47,21 +48,23 @@ def find_benchmark_passages(
     words but is not listed. Repeated documents are each marked; repeated items count once.
 
     The documents are never shuffled. The benchmark is broadcast in shards of about ``shard_bytes``
-    of text, and each shard takes one pass over the documents.
+    of text, and each shard takes one pass over the documents; at most two passes are on disk.
     """
     if window < 1:
         raise ValueError("window must be positive")
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     n_shards = -(-size // shard_bytes)
-    marked = docs.withColumns(
+    unmarked = docs.withColumns(
         {"hit_spans": F.lit(None).cast(SPANS), "item_ids": F.array().cast("array<string>")}
     )
-    for shard in range(n_shards):
+
+    def search(shard: int, rows: DataFrame) -> DataFrame:
         in_shard = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shards)) == shard
-        own = items.where(in_shard & (F.col("text") != ""))
-        marked = _mark(stage(marked) if shard else marked, own.toArrow(), window)
-    return marked.withColumn("contaminated", F.col("n_hit") > 0)
+        return _mark(rows, items.where(in_shard & (F.col("text") != "")).toArrow(), window)
+
+    *earlier, last = (partial(search, shard) for shard in range(n_shards))
+    return last(stage_steps(unmarked, earlier)).withColumn("contaminated", F.col("n_hit") > 0)
 
 
 def _mark(docs: DataFrame, items: pa.Table, window: int) -> DataFrame:
