@@ -78,7 +78,8 @@ class Experiment:
         return _history([step for steps in runs for step in steps], test)
 
     def _fit(self, labeled: DataFrame) -> TextClassifier:
-        return fit(TrainingSet(labeled, self.vocabulary_size), self.model_key)
+        with TrainingSet(labeled, self.vocabulary_size) as data:
+            return fit(data, self.model_key)
 
     def _grow(self, start: _Step, pool: DataFrame) -> list[_Step]:
         luck = random_key("batch", self.seed, "text_id")

@@ -26,8 +26,10 @@ def fit_logistic(data: TrainingSet, balanced: bool) -> Solution:
         maxIter=MAX_ITERATIONS,
         tol=TOLERANCE,
     )
-    weight = F.col("class_weight") if balanced else F.lit(1.0)
-    model = estimator.fit(data.solver_input(data.vectors(), weight))
+    rows = data.shared_input()
+    if balanced:
+        rows = rows.withColumn("weight", F.coalesce("class_weight", "weight"))
+    model = estimator.fit(rows)
     coefficients = data.basis.by_term(model.coefficientMatrix.toArray())
     intercepts = model.interceptVector.toArray()
     if len(data.sizes) == 2:

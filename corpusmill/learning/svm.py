@@ -13,13 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpusmill.learning.concurrency import map_concurrently
-from corpusmill.learning.training_set import (
-    MAX_ITERATIONS,
-    Solution,
-    TrainingSet,
-    has_converged,
-    in_solver_tasks,
-)
+from corpusmill.learning.training_set import MAX_ITERATIONS, Solution, TrainingSet, has_converged
 from corpusmill.operators.joins import local_table
 from corpusmill.operators.splits import dealer
 
@@ -59,13 +53,14 @@ def fit_hinge(data: TrainingSet, rows: DataFrame, n_rows: int) -> LinearSVCModel
         maxIter=MAX_ITERATIONS,
         tol=TOLERANCE,
     )
-    return estimator.fit(data.solver_input(rows, F.lit(1.0)))
+    return estimator.fit(data.solver_input(rows))
 
 
 def fit_calibrated_svm(data: TrainingSet) -> Solution:
     """Log odds as coefficients by fold, class and term, and intercepts by fold and class.
 
     A fold's classifiers are fitted on the other folds, with C = 1, and calibrated on the fold.
+    All of them pick their rows from the shared input where they lie, without a shuffle.
     """
     sizes = fold_sizes(data.sizes).tolist()
     quotas = local_table(
@@ -73,7 +68,8 @@ def fit_calibrated_svm(data: TrainingSet) -> Solution:
         [(name, by_fold[:-1]) for name, by_fold in zip(data.sizes, sizes, strict=True)],
         "auto_label string, quotas array<bigint>",
     )
-    folded = data.vectors().transform(dealer(data.vectors(), quotas, "calibration folds"))
+    folded = data.shared_input().transform(dealer(data.rows, quotas, "calibration folds"))
+    is_example = ~F.col("is_ballast")
 
     def fit_one(task: tuple[int, int]) -> Solution:
         fold, label = task
@@ -84,9 +80,10 @@ def fit_calibrated_svm(data: TrainingSet) -> Solution:
             # Nothing to separate or to calibrate on: all that is known is the class's share.
             log_odds = math.log(n_true / (data.size - n_true))
             return Solution(np.zeros(data.vocabulary.dimension), log_odds)
-        rows = folded.withColumn("label", (F.col("label") == label).cast("int"))
-        svm = fit_hinge(data, rows.where(F.col("part") != fold), n_fitted)
-        held_out = svm.transform(in_solver_tasks(rows.where(F.col("part") == fold), n_held))
+        rows = folded.withColumn("label", (is_example & (F.col("label") == label)).cast("int"))
+        is_held = is_example & (F.col("part") == fold)
+        svm = fit_hinge(data, rows.where(~is_held), n_fitted)
+        held_out = svm.transform(rows.where(is_held))
         slope, offset = _sigmoid(held_out, n_held_true, n_held - n_held_true)
         return Solution(
             slope * data.basis.by_term(svm.coefficients.values),

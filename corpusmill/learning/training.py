@@ -45,4 +45,5 @@ def train(
 ) -> TextClassifier:
     """Fit a vocabulary and a model on all the examples."""
     check_model_key(model_key)
-    return fit(TrainingSet(examples, vocabulary_size), model_key)
+    with TrainingSet(examples, vocabulary_size) as data:
+        return fit(data, model_key)

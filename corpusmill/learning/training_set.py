@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpusmill.functions.terms import tokenize
 from corpusmill.learning.vectors import SolverBasis
 from corpusmill.learning.vocabulary import VOCABULARY_SIZE, Vocabulary
-from corpusmill.operators.joins import join_lookup, local_table
+from corpusmill.operators.joins import join_lookup, local_table, union_all
 from corpusmill.storage.workspace import stage
 
 # A solver that has not met its tolerance after this many iterations is reported as not converged.
@@ -81,7 +82,8 @@ class TrainingSet:
     """Examples with their vocabulary and class sizes, shared by all models fitted on them.
 
     ``rows`` has each example's ``tokens``, its class's index as ``label`` and its ``class_weight``.
-    ``vocabulary`` is a fitted one, or the size of the one to fit on the examples.
+    ``vocabulary`` is a fitted one, or the size of the one to fit on the examples. Leaving a ``with``
+    block frees what the solvers have shared.
     """
 
     def __init__(self, examples: DataFrame, vocabulary: Vocabulary | int = VOCABULARY_SIZE):
@@ -103,28 +105,51 @@ class TrainingSet:
         )
         texts = examples.select("text_id", "auto_label", "tokens")
         self.rows = join_lookup(texts, self.classes, ["auto_label"])
-        self._vectors: DataFrame | None = None
-        self._staging = threading.Lock()
+        self._shared: DataFrame | None = None
+        self._sharing = threading.Lock()
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        if self._shared is not None:
+            self._shared.unpersist()
+            self._shared = None
 
     def vectors(self) -> DataFrame:
-        """The rows with ``features`` in place of tokens, staged once for all passes and models."""
-        with self._staging:
-            if self._vectors is None:
-                features = self.basis.vectors(F.col("tokens"))
-                self._vectors = stage(self.rows.withColumn("features", features).drop("tokens"))
-            return self._vectors
+        """The rows with ``features`` in place of tokens."""
+        return self.rows.withColumn("features", self.basis.vectors(F.col("tokens"))).drop("tokens")
 
-    def solver_input(self, vectors: DataFrame, weight: Column) -> DataFrame:
-        """Some or all of :meth:`vectors` with their ``weight``, ready for a Spark ML solver.
+    def solver_input(self, vectors: DataFrame) -> DataFrame:
+        """Some or all of :meth:`vectors` and the ballast, with ``weight`` and ``is_ballast``.
 
         The lightest rows come first. Added to a large sum, their tiny losses would each be rounded
         the same way, and the solver's line search would get lost in that noise near the optimum.
+        Rows that are in this form already are returned as they are.
         """
-        weighted = vectors.select("text_id", "features", "label", weight.alias("weight"))
-        ballast = self.basis.ballast(vectors.sparkSession)
-        spread = in_solver_tasks(weighted.unionByName(ballast), self.size)
+        if "is_ballast" in vectors.columns:
+            return vectors
+        examples = vectors.withColumns({"weight": F.lit(1.0), "is_ballast": F.lit(False)})
+        ballast = self.basis.ballast(vectors.sparkSession).withColumns(
+            {"auto_label": F.lit(next(iter(self.sizes))), "is_ballast": F.lit(True)}
+        )
+        spread = in_solver_tasks(union_all([examples, ballast]), self.size)
         return spread.sortWithinPartitions("weight", "text_id")
 
+    def shared_input(self) -> DataFrame:
+        """The :meth:`solver_input` of all rows, shuffled once for all models, folds and classes.
+
+        Spark ML plans its input up to five times in one fit, and each time runs the shuffles
+        beneath it anew. A cache prevents that and, unlike a staged table, keeps the tasks as they
+        were dealt. It lies on disk to leave the memory to the solvers, and a lost part is made
+        again from the staged tokens.
+        """
+        with self._sharing:
+            if self._shared is None:
+                self._shared = self.solver_input(self.vectors()).persist(StorageLevel.DISK_ONLY)
+                self._shared.count()
+            return self._shared
+
 
 def in_solver_tasks(rows: DataFrame, n_rows: int) -> DataFrame:
     """The rows in one task per core of the cluster, as far as they are enough to fill them."""

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from corpusmill.operators.cleaning import clean
 from corpusmill.operators.quality import flag_issues
 from corpusmill.operators.sampling import take_first
 from corpusmill.sources.collector import Collector
+from tests.support import write_tables
 
 
 def final_plan(result):
@@ -141,6 +143,39 @@ def test_fits_use_every_core(spark):
     assert rows.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
 
 
+@pytest.fixture
+def opinions(tmp_path):
+    """A data folder of labelled texts that are made up for the test."""
+    pairs = [("good fun", "pos"), ("bad and dull", "neg")] * 10
+    rows = [
+        {"text_id": i, "text": text, "auto_label": label} for i, (text, label) in enumerate(pairs)
+    ]
+    return write_tables(tmp_path, labeled_texts=rows)
+
+
+@pytest.fixture
+def solver_inputs(monkeypatch):
+    """For each Spark ML fit, the number of shuffles beneath its input and the caches it reads."""
+    found, original = [], Estimator.fit
+
+    def recorded(estimator, rows):
+        steps = list(nodes(rows._jdf.queryExecution().executedPlan()))
+        cached = (step.relation() for step in steps if step.nodeName() == "InMemoryTableScan")
+        caches = tuple(table.cacheBuilder().cachedColumnBuffers().id() for table in cached)
+        found.append((sum(step.nodeName() == "Exchange" for step in steps), caches))
+        return original(estimator, rows)
+
+    monkeypatch.setattr(Estimator, "fit", recorded)
+    return found
+
+
+def test_compared_models_share_one_shuffle_of_the_vectors(spark, opinions, solver_inputs):
+    assert [row.accuracy for row in JOBS["compare_models"](spark, opinions).collect()] == [1] * 4
+    [(n_shuffles, caches)] = set(solver_inputs)
+    assert (n_shuffles, len(caches)) == (0, 1)
+    assert caches[0] not in spark.sparkContext._jsc.getPersistentRDDs()
+
+
 def test_cleaning_repairs_and_shuffles_each_text_once(spark, small_data):
     cleaned = clean(spark.read.parquet(f"{small_data}/raw_texts.parquet"), "aggressive")
     assert len(described(cleaned, "Scan parquet")) == 1
