@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from corpusmill.jobs import JOBS
 from corpusmill.learning.experiment import Experiment
+from corpusmill.learning.svm import FOLDS
 from corpusmill.learning.training_set import in_solver_tasks
 from corpusmill.operators import joins
 from corpusmill.operators.cleaning import clean
@@ -176,6 +177,13 @@ def test_compared_models_share_one_shuffle_of_the_vectors(spark, opinions, solve
     assert caches[0] not in spark.sparkContext._jsc.getPersistentRDDs()
 
 
+def test_folds_are_fitted_and_calibrated_without_a_shuffle(spark, opinions, solver_inputs):
+    rows = JOBS["train_calibrated_svm"](spark, opinions).collect()
+    assert [row.predicted_label == row.auto_label for row in rows] == [True] * 20
+    n_fits = FOLDS * len(["neg", "pos"]) * len(["classifier", "sigmoid"])
+    assert [n_shuffles for n_shuffles, _ in solver_inputs] == [0] * n_fits
+
+
 def test_cleaning_repairs_and_shuffles_each_text_once(spark, small_data):
     cleaned = clean(spark.read.parquet(f"{small_data}/raw_texts.parquet"), "aggressive")
     assert len(described(cleaned, "Scan parquet")) == 1
