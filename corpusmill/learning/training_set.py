@@ -96,7 +96,7 @@ class TrainingSet:
         if not isinstance(vocabulary, Vocabulary):
             vocabulary = Vocabulary.fit(examples, vocabulary, n_texts=self.size)
         self.vocabulary = vocabulary
-        self.basis = SolverBasis(vocabulary)
+        self.basis = SolverBasis(vocabulary, self.size)
         weights = balanced_weights(self.sizes)
         self.classes = local_table(
             examples.sparkSession,

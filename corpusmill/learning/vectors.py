@@ -16,30 +16,50 @@ from corpusmill.learning.vocabulary import Vocabulary, row_lists, structs
 _BALLAST_SQUARES = 4.0
 _BALLAST_WEIGHT = 1e-10
 
+# Ballast that would add less than this share to a term's own squared deviations is left out.
+_LEAST_BALLAST_SHARE = 0.25
+
+
+def _squared_deviations(vocabulary: Vocabulary, n_texts: int) -> np.ndarray:
+    """An estimate of each term's summed squared deviations, from the texts' unit length."""
+    squares = vocabulary.doc_freq * vocabulary.idf**2
+    return squares / squares.sum() * (n_texts - vocabulary.doc_freq)
+
 
 class SolverBasis:
-    """Gives each term two equal features, and one ballast row in which they have opposite signs.
+    """Gives a rare term two equal features, and one ballast row in which they have opposite signs.
 
     Spark ML divides every feature by its deviation while it solves. A rare term has next to none,
     so its penalty dwarfs the loss and the solver needs hundreds of extra passes. The ballast has
     large values and almost no weight, which gives every feature a fair deviation. Examples depend
     only on the sum of a term's two coefficients and ballast only on their difference, so the model
     that is turned back is the one for the plain terms.
+
+    A term that deviates enough by itself has a single feature. A twin would not save a pass, and
+    would double what the term costs in each of them.
     """
 
-    def __init__(self, vocabulary: Vocabulary):
+    def __init__(self, vocabulary: Vocabulary, n_texts: int):
         self._vocabulary = vocabulary
+        deviations = _squared_deviations(vocabulary, n_texts)
+        self._widths = np.full(vocabulary.dimension, 2, np.int32)
+        self._widths[np.flatnonzero(_LEAST_BALLAST_SHARE * deviations > _BALLAST_SQUARES)] = 1
+        self._firsts = self._widths.cumsum(dtype=np.int32) - self._widths
 
-    def _twinned(
-        self, row: np.ndarray, term: np.ndarray, values: np.ndarray, n_rows: int
+    def _sparse(
+        self, row: np.ndarray, term: np.ndarray, value: np.ndarray, twin_sign: int, n_rows: int
     ) -> pa.StructArray:
-        """Sparse vectors from cells that each have a pair of values."""
-        columns = (2 * term[:, None] + [0, 1]).astype(np.int32)
+        """Sparse vectors from cells, whose value a term's twin repeats with the given sign."""
+        widths = self._widths[term]
+        row, columns, values = (cells.repeat(widths) for cells in (row, self._firsts[term], value))
+        twins = widths.cumsum()[widths == 2] - 1
+        columns[twins] += 1
+        values[twins] *= twin_sign
         return structs(
             type=np.zeros(n_rows, np.int8),
-            size=np.full(n_rows, 2 * self._vocabulary.dimension, np.int32),
-            indices=row_lists(row.repeat(2), n_rows, columns.ravel()),
-            values=row_lists(row.repeat(2), n_rows, values.ravel()),
+            size=np.full(n_rows, self._widths.sum(), np.int32),
+            indices=row_lists(row, n_rows, columns),
+            values=row_lists(row, n_rows, values),
         )
 
     def vectors(self, tokens: Column) -> Column:
@@ -48,25 +68,26 @@ class SolverBasis:
         @F.arrow_udf(VectorUDT())
         def features(token_lists: pa.Array) -> pa.Array:
             cells = self._vocabulary.weigh(token_lists)
-            halves = np.outer(cells.weight / math.sqrt(2), [1, 1])
-            return self._twinned(cells.row, cells.term, halves, cells.n_rows)
+            values = cells.weight / np.sqrt(self._widths)[cells.term]
+            return self._sparse(cells.row, cells.term, values, 1, cells.n_rows)
 
         return features(tokens)
 
     def ballast(self, spark: SparkSession) -> DataFrame:
         """Rows of ``text_id``, ``features``, ``label`` and ``weight`` to add to the examples."""
+        twinned = np.flatnonzero(self._widths == 2)
 
         @F.arrow_udf(VectorUDT())
-        def features(terms: pa.Array) -> pa.Array:
-            value = math.sqrt(_BALLAST_SQUARES / _BALLAST_WEIGHT)
-            opposed = np.tile([value, -value], (len(terms), 1))
-            return self._twinned(np.arange(len(terms)), terms.to_numpy(), opposed, len(terms))
+        def features(numbers: pa.Array) -> pa.Array:
+            terms = twinned[numbers.to_numpy()]
+            values = np.full(len(terms), math.sqrt(_BALLAST_SQUARES / _BALLAST_WEIGHT))
+            return self._sparse(np.arange(len(terms)), terms, values, -1, len(terms))
 
-        terms = spark.range(self._vocabulary.dimension, numPartitions=1).toDF("text_id")
-        return terms.withColumns(
+        rows = spark.range(len(twinned), numPartitions=1).toDF("text_id")
+        return rows.withColumns(
             {"features": features("text_id"), "label": F.lit(0), "weight": F.lit(_BALLAST_WEIGHT)}
         )
 
     def by_term(self, coefficients: np.ndarray) -> np.ndarray:
         """Coefficients that were fitted on :meth:`vectors`, turned back along their last axis."""
-        return (coefficients[..., 0::2] + coefficients[..., 1::2]) / math.sqrt(2)
+        return np.add.reduceat(coefficients, self._firsts, axis=-1) / np.sqrt(self._widths)

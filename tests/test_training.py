@@ -241,6 +241,17 @@ def test_small_sets_reach_the_optimum(spark, texts, labels, model_key):
     assert model.converged
 
 
+@pytest.mark.parametrize("rare", [[], [("odd one", "a")]], ids=["no rare terms", "rare terms"])
+def test_only_rare_terms_cost_the_solver_a_second_feature(spark, rare):
+    pairs = [("good fun", "a"), ("bad day", "b"), ("plain news", "c")] * 100 + rare
+    rows = examples(spark, *pairs)
+    vectors = TrainingSet(rows).vectors().orderBy("text_id").collect()
+    assert [row.features.numNonzeros() for row in vectors] == [3] * 300 + [6] * len(rare)
+    sample, classes = zip(*pairs)
+    found = [row.probabilities for row in sorted(train(rows).predict(rows).collect())]
+    assert np.abs(found - ExactModel(sample, classes).probabilities(sample)).max() < 1e-6
+
+
 @pytest.mark.parametrize("model_key", MODEL_NAMES)
 def test_a_loaded_model_scores_exactly_as_the_saved_one(spark, tmp_path, model_key):
     rows = examples(spark, *[("good fun", "pos"), ("плохо и скучно", "neg")] * 3, ("", "rare"))
