@@ -28,7 +28,8 @@ def fit_logistic(data: TrainingSet, balanced: bool) -> Solution:
     )
     rows = data.shared_input()
     if balanced:
-        rows = rows.withColumn("weight", F.coalesce("class_weight", "weight"))
+        weighted = rows.withColumn("weight", F.coalesce("class_weight", "weight"))
+        rows = weighted.sortWithinPartitions("weight", "text_id")
     model = estimator.fit(rows)
     coefficients = data.basis.by_term(model.coefficientMatrix.toArray())
     intercepts = model.interceptVector.toArray()

@@ -31,17 +31,16 @@ def vocabulary_table(
 ) -> DataFrame:
     """The ``size`` most frequent terms, with ``rank``, ``n``, ``doc_freq`` and smoothed ``idf``.
 
-    Each text emits its terms once as they occur and once without repeats, so that one
-    aggregation by term gives both counts and no pair of document and term is shuffled.
+    Both counts are taken within each Arrow batch of texts and then summed by term, so Spark
+    handles a row for each distinct term of a batch, and none for a single occurrence.
     A caller who knows the number of non-null texts saves the pass that counts them.
     """
     texts = documents.dropna(subset="text" if "text" in documents.columns else "tokens")
     counts = (
-        texts.select(terms(tokens_of(texts)).alias("terms"))
-        .select(F.posexplode(F.array("terms", F.array_distinct("terms"))).alias("once", "terms"))
-        .select("once", F.explode("terms").alias("term"))
+        texts.select(tokens_of(texts).alias("tokens"))
+        .mapInArrow(_batch_counts, "term string, n bigint, doc_freq bigint")
         .groupBy("term")
-        .agg(F.sum(1 - F.col("once")).alias("n"), F.sum("once").alias("doc_freq"))
+        .agg(F.sum("n").alias("n"), F.sum("doc_freq").alias("doc_freq"))
     )
     n_documents = texts.agg(F.count("*")).scalar() if n_texts is None else n_texts
     idf = F.ln((1 + n_documents) / (1 + F.col("doc_freq"))) + 1
@@ -94,6 +93,17 @@ def _occurrences(token_lists: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
     return np.concatenate([rows, rows[1:][within_text]]), found
 
 
+def _batch_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per batch of tokenised texts: each ``term``, its occurrences and the texts that hold it."""
+    for batch in batches:
+        rows, found = _occurrences(batch.column(0))
+        coded = found.dictionary_encode()
+        codes = coded.indices.to_numpy().astype(np.int64)
+        cells, _ = np.unique(codes * batch.num_rows + rows, return_counts=True)
+        counts = {"n": np.bincount(codes), "doc_freq": np.bincount(cells // batch.num_rows)}
+        yield pa.record_batch({"term": coded.dictionary, **counts})
+
+
 def row_lists(row: np.ndarray, n_rows: int, values: np.ndarray | pa.Array) -> pa.ListArray:
     """Gather values, which are ordered by their ``row``, into one list per row."""
     starts = np.searchsorted(row, np.arange(n_rows + 1))

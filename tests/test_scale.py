@@ -12,6 +12,7 @@ from corpusmill.jobs import JOBS
 from corpusmill.learning.experiment import Experiment
 from corpusmill.learning.svm import FOLDS
 from corpusmill.learning.training_set import in_solver_tasks
+from corpusmill.learning.vocabulary import vocabulary_table
 from corpusmill.operators import joins
 from corpusmill.operators.cleaning import clean
 from corpusmill.operators.quality import flag_issues
@@ -184,6 +185,16 @@ def test_folds_are_fitted_and_calibrated_without_a_shuffle(spark, opinions, solv
     assert [n_shuffles for n_shuffles, _ in solver_inputs] == [0] * n_fits
 
 
+def test_counting_terms_makes_no_row_per_occurrence(spark):
+    texts = F.array(F.lit("ho ho hum"), F.lit("hum"), F.lit("?"), F.lit(None))
+    documents = spark.range(0, 400, 1, 4).select(F.get(texts, F.spark_partition_id()).alias("text"))
+    table = vocabulary_table(documents)
+    counts = [("ho", 200, 100), ("hum", 200, 200), ("ho ho", 100, 100), ("ho hum", 100, 100)]
+    assert [(row.term, row.n, row.doc_freq) for row in table.collect()] == counts
+    made = (node.metrics().get("numOutputRows") for node in nodes(final_plan(table)))
+    assert max(n_rows.get().value() for n_rows in made if n_rows.isDefined()) == 400
+
+
 def test_cleaning_repairs_and_shuffles_each_text_once(spark, small_data):
     cleaned = clean(spark.read.parquet(f"{small_data}/raw_texts.parquet"), "aggressive")
     assert len(described(cleaned, "Scan parquet")) == 1
