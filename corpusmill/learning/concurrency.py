@@ -13,7 +13,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 # Every running fit caches its own copy of the examples.
-_MAX_THREADS = 4
+MAX_THREADS = 4
 
 
 def map_concurrently(
@@ -23,7 +23,7 @@ def map_concurrently(
 
     An iterative fit leaves the cluster idle between its passes; several at once fill the gaps.
     """
-    with ThreadPoolExecutor(_MAX_THREADS) as pool:
+    with ThreadPoolExecutor(MAX_THREADS) as pool:
         # Each call gets its own copy of the thread's properties, which Spark changes as it runs.
         started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in started]

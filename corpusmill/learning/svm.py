@@ -13,7 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpusmill.learning.concurrency import map_concurrently
-from corpusmill.learning.training_set import MAX_ITERATIONS, Solution, TrainingSet, has_converged
+from corpusmill.learning.training_set import (
+    MAX_ITERATIONS,
+    Solution,
+    TrainingSet,
+    has_converged,
+    in_concurrent_tasks,
+)
 from corpusmill.operators.joins import local_table
 from corpusmill.operators.splits import dealer
 
@@ -69,6 +75,7 @@ def fit_calibrated_svm(data: TrainingSet) -> Solution:
         "auto_label string, quotas array<bigint>",
     )
     folded = data.shared_input().transform(dealer(data.rows, quotas, "calibration folds"))
+    folded = in_concurrent_tasks(folded, data.size - data.size // FOLDS)
     is_example = ~F.col("is_ballast")
 
     def fit_one(task: tuple[int, int]) -> Solution:

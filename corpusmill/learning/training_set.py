@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import threading
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple, Self
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpusmill.functions.terms import tokenize
+from corpusmill.learning.concurrency import MAX_THREADS
 from corpusmill.learning.vectors import SolverBasis
 from corpusmill.learning.vocabulary import VOCABULARY_SIZE, Vocabulary
 from corpusmill.operators.joins import join_lookup, local_table, union_all
@@ -23,6 +25,9 @@ MAX_ITERATIONS = 1000
 # In every pass a task returns a gradient as large as the model, or as this many examples.
 _FEWEST_PER_TASK = 1000
 
+# Beside a pass over this many examples, the cost of a task and its gradient no longer counts.
+_AMPLE_PER_TASK = 200_000
+
 # Spark ML keeps a model's coefficients for all classes and terms in one JVM array.
 _LARGEST_ARRAY = 2**31 - 9
 
@@ -155,3 +160,15 @@ def in_solver_tasks(rows: DataFrame, n_rows: int) -> DataFrame:
     """The rows in one task per core of the cluster, as far as they are enough to fill them."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(min(cores, n_rows // _FEWEST_PER_TASK + 1), "text_id")
+
+
+def in_concurrent_tasks(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Solver input in fewer tasks, for one of several fits of ``n_rows`` each that run together.
+
+    Spark ML shuffles a whole gradient per task and pass, and the other fits keep the other cores
+    busy. So the tasks are merged, without a shuffle, to this fit's share of the cores, but never to
+    one. Only a fit with ample rows for each keeps more, to take up the cores that fall idle.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(2, math.ceil(cores / MAX_THREADS), n_rows // _AMPLE_PER_TASK)
+    return rows.coalesce(tasks) if tasks < cores else rows

@@ -4,14 +4,17 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark import SparkContext
 from pyspark.ml import Estimator
+from pyspark.ml.classification import LinearSVC
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from corpusmill.jobs import JOBS
 from corpusmill.learning.experiment import Experiment
 from corpusmill.learning.svm import FOLDS
-from corpusmill.learning.training_set import in_solver_tasks
+from corpusmill.learning.training import train
+from corpusmill.learning.training_set import in_concurrent_tasks, in_solver_tasks
 from corpusmill.learning.vocabulary import vocabulary_table
 from corpusmill.operators import joins
 from corpusmill.operators.cleaning import clean
@@ -185,6 +188,35 @@ def test_folds_are_fitted_and_calibrated_without_a_shuffle(spark, opinions, solv
     assert [n_shuffles for n_shuffles, _ in solver_inputs] == [0] * n_fits
 
 
+def test_concurrent_fits_together_shuffle_one_gradient_per_core(spark, monkeypatch):
+    inputs = []
+
+    def recorded(estimator, rows):
+        inputs.append((rows.rdd.getNumPartitions(), rows.where("not is_ballast").count()))
+        return Estimator.fit(estimator, rows)
+
+    monkeypatch.setattr(LinearSVC, "fit", recorded)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 12)
+    # The texts are made up for the test.
+    examples = spark.range(12_000).selectExpr(
+        "id text_id", "if(id % 2 = 0, 'good fun', 'bad and dull') text", "string(id % 2) auto_label"
+    )
+    predictions = train(examples, "svm").predict(examples)
+    assert inputs == [(3, 8000)] * (FOLDS * 2)
+    assert predictions.where("predicted_label = auto_label").count() == 12_000
+
+
+@pytest.mark.parametrize(
+    ("cores", "n_rows", "tasks"), [(4, 10**4, 2), (12, 10**6, 5), (12, 10**7, 12), (64, 10**6, 16)]
+)
+def test_a_concurrent_fit_spreads_with_its_rows_and_the_cluster(
+    spark, monkeypatch, cores, n_rows, tasks
+):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+    rows = in_concurrent_tasks(spark.range(0, n_rows, 1, cores), n_rows)
+    assert (rows.rdd.getNumPartitions(), rows.count()) == (tasks, n_rows)
+
+
 def test_counting_terms_makes_no_row_per_occurrence(spark):
     texts = F.array(F.lit("ho ho hum"), F.lit("hum"), F.lit("?"), F.lit(None))
     documents = spark.range(0, 400, 1, 4).select(F.get(texts, F.spark_partition_id()).alias("text"))
