merge_monthly_collections: fold the corpus once

Symptom: The job read about seven rows for each input row, and wrote whole versions of the corpus only to rewrite them.
Evidence: On 300,000 rows it folded twice, each time through an anti and a semi join that scanned one side twice. The folds made up 999,293 of the 2,169,025 rows read.
Fix: A bulk option on the stored table, which this job sets, leaves folding to the final compaction. Changes as large as the table are merged with it in one pass, in tasks sized from the stored bytes. Each delivery is still stored and readable in turn.
Effect: at 1 GB of input CPU 493 -> 388 s, shuffle 2.08 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 4.05 -> 2.53 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 147 -> 143 MB; at 6 GB of input CPU 1378 -> 1012 s, shuffle 12.58 -> 12.18 GB, spill 0.00 -> 0.00 GB, read 24.51 -> 15.31 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 319 -> 319 MB; with hot keys, at 1 GB of input CPU 439 -> 319 s, shuffle 2.08 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 4.05 -> 2.53 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 147 -> 143 MB.

@@ -29,10 +29,13 @@ def _first_delivered(rows: DataFrame) -> DataFrame:
 
 
 class GrowingCorpus:
-    """A text keeps the row under which it first arrived; copies only add to ``times_seen``."""
+    """A text keeps the row under which it first arrived; copies only add to ``times_seen``.
 
-    def __init__(self, folder: Location):
-        self._table = MergedTable(folder, ["text_digest"], _first_delivered)
+    With ``bulk``, the corpus is rewritten only by :meth:`compact`, not between deliveries.
+    """
+
+    def __init__(self, folder: Location, bulk: bool = False):
+        self._table = MergedTable(folder, ["text_digest"], _first_delivered, bulk)
 
     def merge(self, delivery: str, rows: DataFrame) -> None:
         """Take in a delivery's stripped, non-empty texts. A known delivery changes nothing."""

@@ -237,7 +237,7 @@ def merge_monthly_collections(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Merge the raw texts month by month into a stored corpus that holds each text once."""
-    corpus = GrowingCorpus(output_folder(spark, out_dir, "monthly-merge") / "corpus")
+    corpus = GrowingCorpus(output_folder(spark, out_dir, "monthly-merge") / "corpus", bulk=True)
     for name, rows in monthly_deliveries(read_table(spark, data_dir, "raw_texts")).items():
         corpus.merge(name, rows)
     corpus.compact()

@@ -8,6 +8,7 @@ here. ``superseded()`` lists them, and they may be expired at any time that no j
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -16,6 +17,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from corpusmill.session import temporary_settings
 from corpusmill.storage.folders import Location
 from corpusmill.storage.json_arrays import read_json_arrays, write_json_arrays
 
@@ -24,6 +26,8 @@ JSON_ARRAYS = "json_arrays"
 
 _MARKER = "_version.json"
 _VERSION_NAME = re.compile(r"v(\d+)")
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 
 
 @dataclass(frozen=True)
@@ -117,15 +121,24 @@ class MergedTable:
     versions are always whole. A new one is written when the changes have grown as large as the
     last, which keeps all rewriting linear in the data taken in, and on :meth:`compact`. Opening the
     table reads only the last whole version's marker and those of the changes since.
+
+    ``bulk`` is for a caller that takes in a run of batches and then compacts. Each batch is stored
+    and readable as usual, but no whole version is written on the way only to be rewritten, and
+    changes as large as the table are merged with it in one pass.
     """
 
     def __init__(
-        self, folder: Location, key: Sequence[str], merge: Callable[[DataFrame], DataFrame]
+        self,
+        folder: Location,
+        key: Sequence[str],
+        merge: Callable[[DataFrame], DataFrame],
+        bulk: bool = False,
     ):
         self._table = StoredTable(folder)
         self._change_log = StoredTable(folder / "changes")
         self._key = list(key)
         self._merge = merge
+        self._bulk = bulk
         self._whole = self._table.latest()
         self._pending = self._change_log.versions(after=self._last_folded) if self._whole else []
 
@@ -134,6 +147,11 @@ class MergedTable:
         """The number of the last change that the whole version holds."""
         return self._whole.note["last_change"] if self._whole else 0
 
+    @property
+    def _outgrown(self) -> bool:
+        """Whether the pending changes have grown as large as the whole version."""
+        return sum(change.size for change in self._pending) >= self._whole.size
+
     @property
     def batches(self) -> set[str]:
         """The names of the batches taken in so far."""
@@ -146,6 +164,14 @@ class MergedTable:
         self._whole = self._table.add_version(rows, last_change=last_change, batches=batches)
         self._pending = []
 
+    def _one_pass_settings(self) -> dict[str, str]:
+        """Give each task half an input split: sorting and shuffling may hold its rows twice."""
+        spark = self._table.folder.spark
+        task_bytes = math.ceil(spark._jconf.filesMaxPartitionBytes() / 2)
+        size = sum(version.size for version in (self._whole, *self._pending))
+        partitions = max(math.ceil(size / task_bytes), int(spark.conf.get(_SHUFFLE_PARTITIONS)))
+        return {_SPLIT_BYTES: str(task_bytes), _SHUFFLE_PARTITIONS: str(partitions)}
+
     def start_from(self, rows: DataFrame) -> None:
         """Make ``rows``, which have one row per key, the content of a table that has none yet."""
         if not self._whole:
@@ -157,13 +183,15 @@ class MergedTable:
             self._add_whole(self._merge(rows), batch)
         elif batch not in self.batches:
             self._pending.append(self._change_log.add_version(self._merge(rows), batch=batch))
-            if sum(change.size for change in self._pending) >= self._whole.size:
+            if self._outgrown and not self._bulk:
                 self.compact()
 
     def compact(self) -> None:
         """Fold the pending changes into a new version, for readers that know only Parquet."""
         if self._pending:
-            self._add_whole(self.read())
+            settings = self._one_pass_settings() if self._bulk and self._outgrown else {}
+            with temporary_settings(self._table.folder.spark, settings):
+                self._add_whole(self.read())
 
     def superseded(self) -> list[str]:
         """The folders that may be expired. The last folded change stays, to number the next."""
@@ -175,6 +203,9 @@ class MergedTable:
         if not self._pending:
             return whole
         changes = self._change_log.read_versions(*self._pending)
+        if self._bulk and self._outgrown:
+            # Joins with this many keys would shuffle the untouched rows just to set them aside.
+            return self._merge(whole.unionByName(changes))
         same_key = [whole[name].eqNullSafe(changes[name]) for name in self._key]
         untouched = whole.join(changes, same_key, "left_anti")
         touched = whole.join(changes, same_key, "left_semi")

@@ -191,3 +191,54 @@ def test_growing_corpus_keeps_held_rows_and_ignores_repeated_deliveries(spark, t
     merged = merge("january", (1, " a", "pos"), (2, "b"), (3, " "))
     assert merged == [("a", 5, "march", 3), ("b", 2, "january", 1)]
     assert merge("march", (5, "a"), (6, "a ")) == merged
+
+
+def test_monthly_merge_of_odd_rows(spark, tmp_path):
+    # Made up for the test: missing and repeated ids, missing and blank texts, unreadable times.
+    raw_texts = [
+        (9, "a", None, "web", "2026-01-31"),
+        (9, "a", None, "web", "2026-01-31"),
+        (1, "\u00a0a", "pos", "feed", "2026-02-01"),
+        (9, "b", "neg", None, "2026-01-31T23:30-01:00"),
+        (2, None, "pos", "web", "2026-03-01"),
+        (3, " ", "pos", "web", "2026-03-01"),
+        (4, "c", "pos", "web", "2026-04-01"),
+        (None, "c", "neg", "web", "2026-04-01"),
+        (5, "b ", "pos", "web", None),
+        (6, "d", "pos", "web", "yesterday"),
+    ]
+    data_dir, out = write_tables(tmp_path, raw_texts=raw_texts), tmp_path / "out"
+    merged = collection.merge_monthly_collections(spark, data_dir, str(out))
+    assert merged.orderBy("text").collect() == [
+        (9, "a", None, "web", "2026-01", 3),
+        (9, "b", "neg", None, "2026-02", 2),
+        (None, "c", "neg", "web", "2026-04", 2),
+        (6, "d", "pos", "web", "unknown", 1),
+    ]
+    assert len(stored(spark, out / "corpus")) == 4
+
+
+@pytest.mark.parametrize("raw_texts", [[], [(1, None), (2, " ", None, None, "2026-01-01")]])
+def test_monthly_merge_of_no_texts(spark, tmp_path, raw_texts):
+    data_dir = write_tables(tmp_path, raw_texts=raw_texts)
+    assert collection.merge_monthly_collections(spark, data_dir).collect() == []
+
+
+def test_a_stopped_monthly_merge_is_readable_and_resumes(spark, tmp_path, monkeypatch):
+    raw_texts = [(month, "a", None, None, f"2026-{month:02d}-01") for month in (1, 2, 3, 4)]
+    data_dir, out = write_tables(tmp_path, raw_texts=raw_texts), str(tmp_path / "out")
+    write_json = Location.write_json
+
+    def stop_before_april_counts(location, marker):
+        if marker["note"].get("batch") == "2026-04":
+            raise InterruptedError
+        write_json(location, marker)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Location, "write_json", stop_before_april_counts)
+        collection.merge_monthly_collections(spark, data_dir, out)
+    held = GrowingCorpus(Location(spark, out) / "corpus").read()
+    assert held.select("row_id", "times_seen").collect() == [(1, 3)]
+    for _ in range(2):
+        merged = collection.merge_monthly_collections(spark, data_dir, out)
+        assert merged.select("row_id", "times_seen").collect() == [(1, 4)]

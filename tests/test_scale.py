@@ -20,6 +20,7 @@ from corpusmill.operators import joins
 from corpusmill.operators.cleaning import clean
 from corpusmill.operators.quality import flag_issues
 from corpusmill.operators.sampling import take_first
+from corpusmill.session import temporary_settings
 from corpusmill.sources.collector import Collector
 from tests.support import write_tables
 
@@ -143,6 +144,59 @@ def test_a_job_of_many_steps_reads_the_texts_once(spark, small_data, monkeypatch
     assert sum("text" in scan.requiredSchema().fieldNames() for scan in scans) == 1
 
 
+@pytest.fixture
+def saved_plans(monkeypatch):
+    """The plan nodes of every table version that is written, by its folder."""
+    plans, save = {}, DataFrameWriter.save
+
+    def recorded(writer, path):
+        plans[path] = list(nodes(writer._df._jdf.queryExecution().sparkPlan()))
+        save(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "save", recorded)
+    return plans
+
+
+def merge_months(spark, folder, sizes):
+    """Merge months of the given numbers of texts, made up for the test, into ``folder``."""
+    raw_texts = [
+        (10_000 * month + n, f"text {month} {n}", None, None, f"2026-{month:02d}-01")
+        for month, size in enumerate(sizes, 1)
+        for n in range(size)
+    ]
+    data_dir = write_tables(folder / f"{len(sizes)}-months", raw_texts=raw_texts)
+    return JOBS["merge_monthly_collections"](spark, data_dir, str(folder))
+
+
+def test_monthly_deliveries_are_folded_in_one_pass(spark, tmp_path, saved_plans):
+    assert merge_months(spark, tmp_path, [50] * 6).count() == 300
+    folds = [plan for path, plan in saved_plans.items() if "/changes/" not in path][1:]
+    assert len(folds) == 1
+    names = [node.nodeName().strip() for node in folds[0]]
+    assert names.count("Scan parquet") == len(["the first month", "the later months"])
+    assert not any("Join" in name for name in names)
+
+
+def test_a_fold_of_many_months_is_spread_by_its_size(spark, tmp_path):
+    settings = {
+        "spark.sql.shuffle.partitions": "1",
+        "spark.sql.files.maxPartitionBytes": "16k",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with temporary_settings(spark, settings):
+        few, many = (merge_months(spark, tmp_path / str(n), [500] * n) for n in (3, 6))
+        assert {name: spark.conf.get(name) for name in settings} == settings
+    assert 2 < len(few.inputFiles()) < len(many.inputFiles())
+
+
+def test_a_small_new_month_does_not_shuffle_the_corpus(spark, tmp_path, saved_plans):
+    merge_months(spark, tmp_path, [2000])
+    assert merge_months(spark, tmp_path, [2000, 1]).count() == 2001
+    fold = saved_plans[f"{tmp_path}/corpus/v000002"]
+    assert any(re.match("BroadcastHashJoin.*LeftAnti", node.simpleString(25)) for node in fold)
+
+
 def test_fits_use_every_core(spark):
     rows = in_solver_tasks(spark.range(0, 10**6, 1, 1).toDF("text_id"), 10**6)
     assert rows.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
